@@ -29,7 +29,7 @@ def is_true(condition: Column) -> Column:
 
 def all_present(*names: str) -> Column:
     """True where none of the columns is null, in a form that file scans can push down."""
-    return ~any_of(F.isnull(name) for name in names)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

@@ -13,9 +13,10 @@ from tillwatch.models.amount_estimates import AmountModel
 from tillwatch.models.delivery_volumes import forecast_weekly_rows
 from tillwatch.models.dormancy_risk import score_dormancy_risk
 from tillwatch.models.trimmed_baseline import trimmed_baselines
-from tillwatch.models.unusual_rows import TRAIT_SOURCES, most_unusual, score_rows
+from tillwatch.models.unusual_rows import TRAIT_SOURCES, learn_norms, most_unusual, score_rows
 from tillwatch.operators import key_checks
-from tillwatch.operators.duplicates import BUSINESS_KEY, flag_duplicates
+from tillwatch.operators.duplicates import BUSINESS_KEY, repeated_keys
+from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.warehouse import DAILY, Warehouse
 
 
@@ -72,12 +73,22 @@ def store_dormancy_risk(
 
 
 def unusual_row_scores(
-    spark: SparkSession, data_dir: str, *, top: int = 100, today: date = defaults.TODAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_score: float = 3.0,
+    top: int = 100,
+    today: date = defaults.TODAY,
 ) -> DataFrame:
-    """Rank each retailer's oddest rows among those that pass the row, duplicate and key checks."""
-    checks = [*defaults.single_row_checks(today), key_checks.store_key(), key_checks.product_key()]
+    """Rank each retailer's oddest rows among those that pass the row, duplicate and key checks.
+
+    Every row is scored by its quantity, its unit price and how its amount fits its shelf price. A
+    row is odd from ``min_score`` robust deviations on, and each retailer's ``top`` are returned.
+    """
     sales = Warehouse(spark, data_dir).sales()
+    key = ["market", *BUSINESS_KEY]
     shown = ["market", "retailer_id", "transaction_key", *BUSINESS_KEY, *TRAIT_SOURCES]
-    sound = sales.where(~is_true(any_of(check.fails for check in checks))).select(*shown)
-    unique = flag_duplicates(sound, ["market", *BUSINESS_KEY]).where(~F.col("duplicate"))
-    return most_unusual(score_rows(unique, shown), top)
+    checks = [*defaults.single_row_checks(today), key_checks.store_key(), key_checks.product_key()]
+    sound = sales.where(~is_true(any_of(check.fails for check in checks)))
+    odd = score_rows(sound, learn_norms(sales), shown).where(F.col("score") >= min_score)
+    return most_unusual(lookup_join(odd, repeated_keys(sales, key), key, "copies", "left_anti"), top)

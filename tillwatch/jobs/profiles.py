@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import defaults
 from tillwatch.operators import profiling
-from tillwatch.sources.schemas import DELIVERED_COLUMNS
+from tillwatch.sources.schemas import COLUMN_FAMILIES, DELIVERED_COLUMNS
 from tillwatch.sources.warehouse import Warehouse
 
 
@@ -24,7 +24,8 @@ def column_profile(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = DELIVERED_COLUMNS
 ) -> DataFrame:
     """Count each column's missing and distinct values per market, to see which rules would help."""
-    return profiling.profile_columns(Warehouse(spark, data_dir).sales(), columns, ["market"])
+    rows = Warehouse(spark, data_dir).sales()
+    return profiling.profile_columns(rows, columns, ["market"], list(COLUMN_FAMILIES.values()))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillwatch.plans import results
 from tillwatch.plans.results import ALL_RESULTS
 from tillwatch.plans.run import QualityRun
 from tillwatch.plans.suite import Options, Suite
-from tillwatch.runtime import cached, concurrently, output_folder, union_all
+from tillwatch.runtime import cached, checkpoint, concurrently, output_folder, union_all
 from tillwatch.sources.markets import load_markets
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.storage.report import Report
@@ -140,8 +140,10 @@ def consecutive_runs(
     for number, (day, options) in enumerate(schedule, start=1):
         run = QualityRun(warehouse, folder, day, results=[results.KEY_LOG], options=options)
         before = run.status().select("market", "row_count", "checkpoint")
-        slices = run.execute()
-        found = run.suite.key_findings().groupBy("country").agg(F.count("*").alias("findings"))
+        findings = run.suite.key_findings()
+        with cached(findings):
+            slices = run.execute()
+            found = checkpoint(findings.groupBy("country").agg(F.count("*").alias("findings")))
         reports.append(
             run.status()
             .join(before.toDF("market", "rows_before", "start_date"), "market")

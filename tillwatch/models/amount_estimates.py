@@ -13,59 +13,50 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.amounts import ratio
-from tillwatch.models.prices import full_price_units, positive, with_list_value
+from tillwatch.functions.amounts import or_zero, ratio
+from tillwatch.functions.values import finite
+from tillwatch.models.prices import with_list_value
+from tillwatch.models.quantiles import binned_quantiles
 from tillwatch.operators.joins import lookup_join
 from tillwatch.runtime import checkpoint
 
-# The only columns that an estimate may depend on.
-PREDICTORS = (
-    "market",
-    "retailer_id",
-    "prod_key",
-    "pos_unit_sales_qty",
-    "shelf_price_amt",
-    "discount",
-)
+RETAILER = ["market", "retailer_id"]
+PRODUCT = ["market", "prod_key"]
 
-_MEDIAN_ACCURACY = 200
+# The only columns that an estimate may depend on.
+PREDICTORS = (*RETAILER, "prod_key", "pos_unit_sales_qty", "shelf_price_amt", "discount")
 
 
 @dataclass(frozen=True)
 class AmountModel:
-    """The usual ``takings`` (amount over list value) and ``unit_price`` per retailer and product."""
+    """Median logarithms: of amount over list value per retailer, and of unit price per product."""
 
-    listings: DataFrame
+    takings: DataFrame
+    prices: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame) -> AmountModel:
         """Learn from those of the rows whose amount and quantity are above zero."""
-        amount = F.col("pos_sales_amt")
-        sound = with_list_value(rows.where((amount > 0) & (F.col("pos_unit_sales_qty") > 0)))
-        listings = sound.groupBy("prod_key", "retailer_id", "market").agg(
-            _median(ratio(amount, F.col("list_value"))).alias("takings"),
-            _median(ratio(amount, full_price_units())).alias("unit_price"),
-            F.count("*").alias("sales"),
-        )
-        return cls(checkpoint(listings))
+        sound = with_list_value(rows.where("pos_sales_amt > 0 AND pos_unit_sales_qty > 0"))
+
+        def log_amount_per(divisor: str) -> Column:
+            return F.log(ratio(F.col("pos_sales_amt"), F.col(divisor)))
+
+        takings = _median(sound, RETAILER, log_amount_per("list_value"), "takings")
+        prices = _median(sound, PRODUCT, log_amount_per("paid_units"), "product_price")
+        return cls(takings, checkpoint(prices))
 
     def estimate(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Every row's ``keep`` columns and its ``estimated_amount``; zero if nothing is known."""
+        markets = _median(self.prices, ["market"], F.col("product_price"), "market_price")
         known = with_list_value(rows.select(*dict.fromkeys([*keep, *PREDICTORS])))
-        known = self._with_usual(known, "takings", ["market", "retailer_id"], "_takings")
-        known = self._with_usual(known, "unit_price", ["market", "prod_key"], "_product_price")
-        known = self._with_usual(known, "unit_price", ["market"], "_market_price")
-        from_shelf = F.col("list_value") * F.coalesce("_takings", F.lit(1.0))
-        from_history = full_price_units() * F.coalesce("_product_price", "_market_price")
-        estimate = F.coalesce(positive(from_shelf), positive(from_history), F.lit(0.0))
+        for learned, keys in [(self.takings, RETAILER), (self.prices, PRODUCT), (markets, ["market"])]:
+            known = lookup_join(known, learned, keys, "row_count", "left").drop("row_count")
+        from_shelf = F.col("list_value") * F.exp(or_zero("takings"))
+        from_history = F.col("paid_units") * F.exp(F.coalesce("product_price", "market_price"))
+        estimate = or_zero(F.coalesce(finite(from_shelf), from_history))
         return known.select(*keep, estimate.alias("estimated_amount"))
 
-    def _with_usual(self, rows: DataFrame, measure: str, by: list[str], name: str) -> DataFrame:
-        usual = self.listings.groupBy(*by).agg(
-            _median(F.col(measure)).alias(name), F.sum("sales").alias("_sales")
-        )
-        return lookup_join(rows, usual, by, size="_sales", how="left").drop("_sales")
-
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)
+def _median(rows: DataFrame, by: Sequence[str], logarithm: Column, name: str) -> DataFrame:
+    return binned_quantiles(rows, by, logarithm, {name: 0.5}, step=0.002)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import or_zero
 from tillwatch.functions.dates import month_number, month_of
 from tillwatch.functions.logic import all_present
-from tillwatch.models.prices import positive, usable_discount
+from tillwatch.models.prices import usable_discount
 from tillwatch.runtime import checkpoint
 
 STORE = ["market", "store_key"]
@@ -51,7 +51,7 @@ def _examples(rows: DataFrame) -> DataFrame:
         .groupBy(*STORE, month_of().alias("month"))
         .agg(
             F.count_if(sold).alias("sales"),
-            F.avg(F.when(sold, F.log1p(positive(F.col("pos_unit_sales_qty"))))).alias("basket"),
+            F.avg(F.when(sold, F.log1p(F.abs("pos_unit_sales_qty")))).alias("basket"),
             F.avg((usable_discount() >= CLEARANCE_DISCOUNT).cast("int")).alias("clearance_share"),
             F.avg((F.col("pos_sales_amt") == 0).cast("int")).alias("zero_share"),
             F.max(F.when(sold & (F.col("data_grain") != "MONTH"), F.col("sales_date"))).alias("last"),

@@ -8,24 +8,20 @@ from pyspark.sql import functions as F
 from tillwatch.functions.values import finite, parse_number
 
 
-def positive(number: Column) -> Column:
-    """The number as a double if it is finite and above zero; otherwise null."""
-    number = number.cast("double")
-    return F.when(number > 0, finite(number))
-
-
 def usable_discount() -> Column:
     """The price cut as a fraction from 0 to below 1. Anything else is read as no discount."""
-    discount = F.col("discount")
-    return F.when((discount > 0) & (discount < 1), discount).otherwise(0.0)
-
-
-def full_price_units() -> Column:
-    """The units sold, weighted by the share of the full price that was charged for them."""
-    return F.col("pos_unit_sales_qty").cast("double") * (1 - usable_discount())
+    return F.expr("if(discount > 0 AND discount < 1, discount, 0)")
 
 
 def with_list_value(rows: DataFrame) -> DataFrame:
-    """Add ``list_value``: the units at their discounted shelf price, or null without such a price."""
-    priced = rows.withColumn("list_value", parse_number(F.col("shelf_price_amt")))
-    return priced.withColumn("list_value", positive(F.col("list_value") * full_price_units()))
+    """Add ``paid_units``, the units less their discount, and ``list_value``, those at shelf price.
+
+    The list value is null unless it is a finite number above zero.
+    """
+    paid_units = F.col("pos_unit_sales_qty").cast("double") * (1 - usable_discount())
+    value = F.col("list_value")
+    return (
+        rows.withColumn("paid_units", paid_units)
+        .withColumn("list_value", parse_number(F.col("shelf_price_amt")) * F.col("paid_units"))
+        .withColumn("list_value", F.when(value > 0, finite(value)))
+    )

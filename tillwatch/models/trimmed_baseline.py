@@ -1,107 +1,127 @@
 """A mean and standard deviation per group that mistyped amounts cannot distort.
 
 Each pass removes the amounts that lie too many deviations from the mean of those that are left.
-Amounts are first counted per value. Ordinary groups are then shuffled once and do all their passes
-in windows. The few with too many different amounts for one task stay spread out, and each of their
-passes is an aggregation whose result is broadcast back.
+Amounts are counted per value and packed into pieces of bounded size. A group that fits one piece
+does all its passes inside that row. The pieces of a larger group stay spread over the cluster and
+exchange only their moments between passes.
+
+Moments are structs of a count ``n``, a ``mean`` and the sum of ``squares`` around it. A counted
+amount has the same form, so one formula pools amounts into a piece and pieces into a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.logic import all_present, is_true
-from tillwatch.operators.joins import hottest
+from tillwatch import tuning
+from tillwatch.functions.logic import all_present
+from tillwatch.operators.joins import lookup_join
 from tillwatch.runtime import checkpoint
 
-MAX_AMOUNTS_PER_TASK = 100_000
-
 # A few units in the last place of a double: an amount exactly on the limit must not be removed
 # because of how the mean was rounded.
 _ROUNDING = 2e-15
 
-# Gives each row of a frame some aggregates over the row's group, as columns of the given names.
-AddTotals = Callable[[DataFrame, Mapping[str, Column]], DataFrame]
-
 
 def trimmed_baselines(
-    rows: DataFrame,
-    by: Sequence[str],
-    deviations: float = 3.0,
-    max_passes: int = 10,
-    amounts_per_task: int = MAX_AMOUNTS_PER_TASK,
+    rows: DataFrame, by: Sequence[str], deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
     """Per group of rows with an amount above zero: what was trimmed, and the statistics after it."""
-    by = list(by)
+    by, piece = list(by), F.col("piece")
     amounts = checkpoint(
         rows.where(all_present(*by) & (F.col("pos_sales_amt") > 0))
         .groupBy(*by, F.col("pos_sales_amt").cast("double").alias("amount"))
         .agg(F.count("*").alias("copies"))
-        .withColumn("removed_in", F.lit(None).cast("int"))
     )
     sizes = amounts.groupBy(*by).agg(F.count("*").alias("size"))
-    large = F.broadcast(checkpoint(hottest(sizes, by, "size", amounts_per_task).select(*by)))
+    sized = lookup_join(amounts, sizes.where(F.col("size") > _piece_size(rows)), by, "size", "left")
 
-    def in_windows(frame: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-        group = Window.partitionBy(*by)
-        return frame.withColumns({name: total.over(group) for name, total in totals.items()})
+    def next_pass(current: Column, number: Column) -> Column:
+        trimmed = _pooled(current["left"], lambda own: _trim(current, own, number, deviations))
+        return F.when(current["passes"] == number - 1, trimmed).otherwise(current)
 
-    def by_broadcast(frame: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-        per_group = frame.groupBy(*by).agg(*[total.alias(name) for name, total in totals.items()])
-        return frame.join(F.broadcast(per_group), by)
-
-    ordinary = amounts.join(large, by, "left_anti")
-    for number in range(1, max_passes + 1):
-        ordinary = _trim(ordinary, number, deviations, in_windows)
-    baselines = _summary(ordinary, by, in_windows)
-    if large.isEmpty():
-        return baselines
+    all_passes = F.aggregate(F.sequence(F.lit(1), F.lit(max_passes)), piece, next_pass)
+    whole = _pack(sized.where("size IS NULL"), by).withColumn("piece", all_passes)
 
-    spread_out = amounts.join(large, by, "left_semi")
+    split = checkpoint(_pack(sized.where("size IS NOT NULL"), by))
     for number in range(1, max_passes + 1):
-        spread_out = checkpoint(_trim(spread_out, number, deviations, by_broadcast))
-        if spread_out.where(F.col("removed_in") == number).isEmpty():
+        if split.where(piece["passes"] == number - 1).isEmpty():
             break
-    return baselines.unionByName(_summary(spread_out, by, by_broadcast))
+        moments = _per_group(split, by).select(*by, "moments", "pieces")
+        trimmed = _trim(piece, F.col("moments"), F.lit(number), deviations)
+        joined = lookup_join(split, moments, by, size="pieces")
+        split = checkpoint(joined.withColumn("piece", trimmed).drop("moments", "pieces"))
+
+    moments = F.col("moments")
+    return _per_group(whole.unionByName(split), by).select(
+        *by,
+        "row_count",
+        (F.col("row_count") - moments["n"].cast("bigint")).alias("removed_rows"),
+        F.col("passes").alias("rounds"),
+        moments["mean"].alias("mean_amount"),
+        _deviation(moments).alias("stddev_amount"),
+    )
 
 
-def _copies_left() -> Column:
-    return F.when(F.isnull("removed_in"), F.col("copies"))
+def _piece_size(rows: DataFrame) -> int:
+    return tuning.HOT_GROUP_ROWS.of(rows)
 
 
-def _with_mean(amounts: DataFrame, add_totals: AddTotals) -> DataFrame:
-    left = _copies_left()
-    totals = add_totals(amounts, {"left": F.sum(left), "total": F.sum(left * F.col("amount"))})
-    return totals.withColumn("offset", F.col("amount") - F.col("total") / F.col("left"))
+def _pack(amounts: DataFrame, by: list[str]) -> DataFrame:
+    """One row per ``piece``: its amounts ``left``, and the last of the ``passes`` that removed any."""
+    number = F.pmod(F.xxhash64("amount"), F.ceil(F.col("size") / _piece_size(amounts)))
+    moments = F.expr("named_struct('mean', amount, 'n', double(copies), 'squares', 0D)")
+    piece = F.struct(F.sort_array(F.collect_list(moments)).alias("left"), F.lit(0).alias("passes"))
+    return amounts.groupBy(*by, number.alias("number")).agg(
+        F.sum("copies").alias("row_count"), piece.alias("piece")
+    )
 
 
-def _trim(amounts: DataFrame, number: int, deviations: float, add_totals: AddTotals) -> DataFrame:
-    """Mark the amounts that one pass removes with the number of that pass."""
-    offset = F.col("offset")
-    squares = F.sum(_copies_left() * offset * offset)
-    limit = deviations * F.sqrt(F.try_divide("squares", F.col("left") - 1))
-    too_far = is_true(F.abs(offset) > limit + (F.col("amount") + limit) * _ROUNDING)
-    return (
-        add_totals(_with_mean(amounts, add_totals), {"squares": squares})
-        .withColumn("removed_in", F.coalesce("removed_in", F.when(too_far, number)))
-        .select(*amounts.columns)
+def _per_group(pieces: DataFrame, by: list[str]) -> DataFrame:
+    summaries = pieces.select(*by, "row_count", "piece.passes", _pooled(F.col("piece.left")).alias("own"))
+    return summaries.groupBy(*by).agg(
+        F.count("*").alias("pieces"),
+        F.sum("row_count").alias("row_count"),
+        F.max("passes").alias("passes"),
+        _pooled(F.sort_array(F.collect_list("own"))).alias("moments"),
     )
 
 
-def _summary(amounts: DataFrame, by: list[str], add_totals: AddTotals) -> DataFrame:
-    left, offset = _copies_left(), F.col("offset")
-    squares = F.when(F.count(left) > 1, F.sum(left * offset * offset)).otherwise(0.0)
-    return (
-        _with_mean(amounts, add_totals)
-        .groupBy(*by)
-        .agg(
-            F.sum("copies").alias("row_count"),
-            (F.sum("copies") - F.sum(left)).alias("removed_rows"),
-            F.coalesce(F.max("removed_in"), F.lit(0)).alias("rounds"),
-            (F.max("total") / F.max("left")).alias("mean_amount"),
-            F.sqrt(F.try_divide(squares, F.sum(left) - 1)).alias("stddev_amount"),
-        )
-    )
+def _trim(piece: Column, moments: Column, number: Column, deviations: float) -> Column:
+    """A piece after one pass, given the moments of its whole group."""
+    limit = F.coalesce(deviations * _deviation(moments), F.lit(0.0))
+    reach = limit + (moments["mean"] + limit) * _ROUNDING
+
+    def without_outliers(bound: Column) -> Column:
+        return F.filter(piece["left"], lambda one: F.abs(one["mean"] - moments["mean"]) <= bound)
+
+    def as_piece(left: Column) -> Column:
+        passes = F.when(F.size(left) < F.size(piece["left"]), number).otherwise(piece["passes"])
+        return F.struct(left.alias("left"), passes.alias("passes"))
+
+    return _once(_once(reach, without_outliers), as_piece)
+
+
+def _pooled(parts: Column, then: Callable[[Column], Column] | None = None) -> Column:
+    """The moments of an array of moments, by the stable pairwise update of Chan et al. (1979)."""
+
+    def add(total: Column, part: Column) -> Column:
+        n = total["n"] + part["n"]
+        gap = part["mean"] - total["mean"]
+        shift = gap * (part["n"] / F.greatest(n, F.lit(1.0)))
+        squares = total["squares"] + part["squares"] + gap * shift * total["n"]
+        return F.struct((total["mean"] + shift).alias("mean"), n.alias("n"), squares.alias("squares"))
+
+    return F.aggregate(parts, F.expr("named_struct('mean', 0D, 'n', 0D, 'squares', 0D)"), add, then)
+
+
+def _deviation(moments: Column) -> Column:
+    return F.sqrt(F.try_divide(moments["squares"], moments["n"] - 1))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value a single time, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

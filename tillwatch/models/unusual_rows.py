@@ -1,4 +1,4 @@
-"""Sales rows that break no rule but do not look like their retailer's other rows.
+"""Sales rows that do not look like their retailer's other rows.
 
 Each row is described by a few traits. Its score is its distance from the median traits of its
 retailer and grain, measured in robust standard deviations.
@@ -11,23 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.amounts import or_zero, ratio
-from tillwatch.models.prices import full_price_units, positive, with_list_value
+from tillwatch.functions.amounts import ratio
+from tillwatch.models.prices import with_list_value
+from tillwatch.models.quantiles import binned_quantiles
 from tillwatch.operators.joins import lookup_join
 
 RETAILER = ["market", "retailer_id"]
+PEERS = [*RETAILER, "data_grain"]
 
 # The columns from which the traits are computed.
-TRAIT_SOURCES = (
-    "pos_unit_sales_qty",
-    "pos_sales_amt",
-    "pos_sales_online_amt",
-    "shelf_price_amt",
-    "discount",
-)
+TRAIT_SOURCES = ("pos_unit_sales_qty", "pos_sales_amt", "shelf_price_amt", "discount")
 
 # The middle 80% of a normal distribution spans this many standard deviations.
-_QUANTILES = [0.1, 0.5, 0.9]
+_QUANTILES = {"low": 0.1, "middle": 0.5, "high": 0.9}
 _DEVIATIONS_SPANNED = 2.563
 
 # A trait that hardly varies would make any rounding look extreme, so spreads have this floor.
@@ -35,42 +31,45 @@ _LEAST_SPREAD = 0.1
 
 
 def _traits() -> dict[str, Column]:
-    """Sizes and prices are logarithms, so ten times too much weighs like ten times too little."""
-    amount = positive(F.col("pos_sales_amt"))
+    """All are logarithms, so ten times too much weighs like ten times too little."""
+    amount = F.col("pos_sales_amt")
     return {
-        "quantity": F.log(positive(F.col("pos_unit_sales_qty"))),
-        "unit_price": F.log(ratio(amount, full_price_units())),
-        "amount_against_shelf_price": F.log(positive(ratio(amount, F.col("list_value")))),
-        "online_share": F.log1p(F.abs(ratio(F.col("pos_sales_online_amt"), amount))),
+        "quantity": F.log("pos_unit_sales_qty"),
+        "unit_price": F.log(ratio(amount, F.col("paid_units"))),
+        "amount_against_shelf_price": F.log(amount) - F.log("list_value"),
     }
 
 
-def score_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Every row's ``keep`` columns, its ``score`` and the ``oddest_trait`` that drives it."""
+def learn_norms(rows: DataFrame) -> DataFrame:
+    """The middle and spread of each trait per retailer and grain. Faulty rows hardly move them."""
     traits = _traits()
-    described = with_list_value(rows).select(
-        *keep,
-        # A hash makes null retailers and grains ordinary groups; sharing one would merely pool two.
-        F.xxhash64(*RETAILER, "data_grain").alias("_peers"),
-        *[trait.alias(f"_{name}") for name, trait in traits.items()],
-    )
-    norms = described.groupBy("_peers").agg(
-        F.count("*").alias("_peer_rows"),
-        *[F.percentile_approx(f"_{name}", _QUANTILES, 1000).alias(f"_{name}_norm") for name in traits],
+    cells = with_list_value(rows).withColumns(traits).unpivot(PEERS, list(traits), "trait", "value")
+    spread = F.greatest((F.col("high") - F.col("low")) / _DEVIATIONS_SPANNED, F.lit(_LEAST_SPREAD))
+    return (
+        binned_quantiles(cells, [*PEERS, "trait"], F.col("value"), _QUANTILES, step=0.01)
+        .groupBy(*PEERS, "row_count")
+        .pivot("trait", list(traits))
+        .agg(F.max("middle").alias("middle"), F.max(spread).alias("spread"))
     )
 
-    def deviation(name: str) -> Column:
-        low, middle, high = (F.col(f"_{name}_norm")[place] for place in range(3))
-        spread = F.greatest((high - low) / _DEVIATIONS_SPANNED, F.lit(_LEAST_SPREAD))
-        return or_zero(F.abs(F.col(f"_{name}") - middle) / spread)
 
-    deviations = lookup_join(described, norms, ["_peers"], size="_peer_rows").select(
-        *keep, *[deviation(name).alias(f"_{name}") for name in traits]
+def score_rows(rows: DataFrame, norms: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Every row's ``keep`` columns, its ``score`` and the ``oddest_trait`` that drives it.
+
+    A trait that cannot be computed, or that has no norm, adds nothing to the score.
+    """
+    traits = _traits()
+    narrow = rows.select(*dict.fromkeys([*keep, *PEERS, *TRAIT_SOURCES]))
+    described = with_list_value(narrow).withColumns(traits)
+    deviations = [f"nvl(abs({name} - {name}_middle) / {name}_spread, 0) AS {name}" for name in traits]
+    each = F.array(*traits)
+    oddest = F.get(F.lit(list(traits)), (F.array_position(each, F.array_max(each)) - 1).cast("int"))
+    score = F.sqrt(sum(F.col(name) * F.col(name) for name in traits))
+    return (
+        lookup_join(described, norms, PEERS, "row_count", "left")
+        .selectExpr(*keep, *deviations)
+        .select(*keep, score.alias("score"), oddest.alias("oddest_trait"))
     )
-    each = F.array(*[f"_{name}" for name in traits])
-    oddest = F.element_at(F.lit(list(traits)), F.array_position(each, F.array_max(each)).cast("int"))
-    score = F.sqrt(sum(F.col(f"_{name}") ** 2 for name in traits))
-    return deviations.select(*keep, score.alias("score"), oddest.alias("oddest_trait"))
 
 
 def most_unusual(scored: DataFrame, top: int) -> DataFrame:

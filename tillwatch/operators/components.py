@@ -6,72 +6,70 @@ MapReduce and Beyond" (2014). The links never grow in number, and a chain halves
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import HOT_GROUP_ROWS, salted_join
+from tillwatch import tuning
+from tillwatch.operators.joins import lookup_join
 from tillwatch.runtime import checkpoint
 
 
-def least_connected_nodes(
-    links: DataFrame, within: Sequence[str] = (), hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
+def least_connected_nodes(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """For each ``node`` that is connected to a lesser one, the least such node as ``other``.
 
     ``links`` has the columns ``node`` and ``other``, in either direction, and those in ``within``,
     whose values keep separate graphs apart.
     """
-    within = list(within)
-    edges = links.where(F.col("node") != F.col("other")).select(
-        *within, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    within, hot_rows = list(within), tuning.HOT_GROUP_ROWS.of(links)
+    edges = links.where("node <> other").selectExpr(
+        *within, "greatest(node, other) AS node", "least(node, other) AS other"
     )
     while True:
         edges = checkpoint(edges.distinct())
-        edge_count, unsettled = _progress(edges, within)
+        nodes = _ends(edges).groupBy(*within, "point").agg(
+            F.expr("count(*) AS degree"), F.expr("count(lesser) AS lesser_neighbours")
+        )
+        # The graph is settled when it consists of stars: a node with a lesser neighbour has no other.
+        unsettled, edge_count, top_degree = nodes.selectExpr(
+            "count_if(lesser_neighbours > 0 AND degree > 1)", "sum(lesser_neighbours)", "max(degree)"
+        ).first()
         if not unsettled:
             return edges
-        # No node can be hot while the whole graph is smaller than a hot group.
-        salt_from = hot_rows if edge_count > hot_rows else None
-        edges = _small_star(checkpoint(_large_star(edges, within, salt_from)), within, salt_from)
+        edges = edges.coalesce(math.ceil(edge_count / hot_rows))
+        edges = _large_star(edges, within, has_hubs=top_degree > hot_rows)
+        # A large-star step can hand a node all the neighbours of its neighbours.
+        edges = _small_star(edges, within, has_hubs=min(2 * top_degree**2, edge_count) > hot_rows)
 
 
-def _progress(edges: DataFrame, within: list[str]) -> tuple[int, int]:
-    """Count the edges, and the nodes that are neither the centre nor a plain tip of a star."""
-    ends = edges.select(*within, F.posexplode(F.array("other", "node")).alias("leaves", "node"))
-    nodes = ends.groupBy(*within, "node").agg(
-        F.sum("leaves").alias("leaving"), F.count("*").alias("degree")
-    )
-    unsettled = (F.col("leaving") > 0) & (F.col("degree") > 1)
-    return nodes.agg(F.sum("leaving"), F.count_if(unsettled)).first()
-
-
-def _large_star(edges: DataFrame, within: list[str], salt_from: int | None) -> DataFrame:
+def _large_star(edges: DataFrame, within: list[str], has_hubs: bool) -> DataFrame:
     """Move the lesser end of each edge on to that node's least neighbour, if it has a lesser one."""
-    joined = _with_least_neighbour(edges, within, "other", salt_from)
-    return joined.select(*within, "node", F.coalesce("least", "other").alias("other"))
+    joined = _with_least_neighbour(edges, within, "other", has_hubs)
+    return joined.selectExpr(*within, "node", "coalesce(least, other) AS other")
 
 
-def _small_star(edges: DataFrame, within: list[str], salt_from: int | None) -> DataFrame:
+def _small_star(edges: DataFrame, within: list[str], has_hubs: bool) -> DataFrame:
     """Attach each node, and all its lesser neighbours, to the least of those neighbours."""
-    joined = _with_least_neighbour(edges, within, "node", salt_from)
-    attached = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return joined.select(*within, attached.alias("node"), F.col("least").alias("other"))
-
-
-def _with_least_neighbour(
-    edges: DataFrame, within: list[str], end: str, salt_from: int | None
-) -> DataFrame:
-    """Add ``least``: the least of the lesser neighbours of each edge's given end, or null."""
-    keys = [*within, end]
-    ends = edges.select(*within, "other", F.explode(F.array("node", "other")).alias("end"))
-    lesser = F.when(F.col("other") < F.col("end"), F.col("other"))
-    nodes = (
-        ends.groupBy(*within, "end")
-        .agg(F.min(lesser).alias("least"), F.count("*").alias("degree"))
-        .withColumnRenamed("end", end)
-    )
-    if salt_from is None:
-        return edges.join(nodes, keys)
-    return salted_join(edges, nodes, keys, size="degree", hot_rows=salt_from)
+    joined = _with_least_neighbour(edges, within, "node", has_hubs)
+    return joined.selectExpr(*within, "if(other = least, node, other) AS node", "least AS other")
+
+
+def _with_least_neighbour(edges: DataFrame, within: list[str], end: str, has_hubs: bool) -> DataFrame:
+    """Add ``least``: the least of the lesser neighbours of each edge's given end, or null.
+
+    A window does that in one shuffle, but gathers a node's edges, so it is not used for hubs.
+    """
+    if has_hubs:
+        nodes = _ends(edges).groupBy(*within, F.col("point").alias(end))
+        least = nodes.agg(F.min("lesser").alias("least"), F.count("*").alias("degree"))
+        return lookup_join(edges, least, [*within, end], size="degree")
+    least = F.min("lesser").over(Window.partitionBy(*within, "point"))
+    return _ends(edges).withColumn("least", least).where(f"point = {end}")
+
+
+def _ends(edges: DataFrame) -> DataFrame:
+    """Each edge once per end ``point``, with the opposite end as ``lesser`` if it is that."""
+    both = edges.selectExpr("*", "explode(array(node, other)) AS point")
+    return both.selectExpr("*", "nullif(other, point) AS lesser")

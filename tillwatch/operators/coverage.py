@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import sum_or_zero
 from tillwatch.functions.dates import month_from_number, month_number, month_of, utc_day
 from tillwatch.functions.logic import all_present
-from tillwatch.operators.joins import has_few_rows
+from tillwatch.operators.joins import fits_broadcast
 from tillwatch.runtime import checkpoint, local_frame
 from tillwatch.sources.schemas import CHECKPOINTS
 
@@ -130,7 +130,7 @@ def overlapping_months(rows: DataFrame, daily: str, monthly: str, today: date) -
     rows = rows.withColumn("month", month_of())
     months = rows.groupBy(*group).agg(*[count.alias(name) for name, count in counts.items()])
     overlaps = checkpoint(months.where(in_both).select(*group))
-    if has_few_rows(overlaps):
+    if fits_broadcast(overlaps):
         rows = rows.join(F.broadcast(overlaps), group, "left_semi")
 
     measures = {**counts, **sales}

@@ -1,7 +1,7 @@
 """Sales that collapse against the previous month, and stores and products that then fall silent.
 
 A series is the rows that share some columns, such as a market and a store. Windows run only over a
-series' monthly totals. Single sales meet those totals in a salted join, and the first drop of a
+series' monthly totals. Single sales meet those totals in a lookup join, and the first drop of a
 series is picked by an aggregate, so a series of any size is spread over many tasks.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import falls_below_mean, ratio
 from tillwatch.functions.dates import month_of, year_month
 from tillwatch.functions.logic import all_present
-from tillwatch.operators.joins import join_null_safe, salted_join
+from tillwatch.operators.joins import lookup_join
 
 AMOUNT = "pos_sales_amt"
 
@@ -84,11 +84,11 @@ def dormant_series(
     else:
         before_a_zero = (
             rows.where(F.col(AMOUNT) == 0)
-            .select(*confirm_by, F.add_months(month_of(), -1).alias("month"))
-            .distinct()
+            .groupBy(*confirm_by, F.add_months(month_of(), -1).alias("month"))
+            .count()
         )
         drops = _drops(rows, months, series, percent)
-        confirmed = join_null_safe(drops, before_a_zero, [*confirm_by, "month"], "left_semi")
+        confirmed = lookup_join(drops, before_a_zero, [*confirm_by, "month"], "count", "left_semi")
     return _first_drops(confirmed, series)
 
 
@@ -130,12 +130,15 @@ def _with_neighbours(months: DataFrame, series: Sequence[str]) -> DataFrame:
 def _drops(rows: DataFrame, months: DataFrame, series: Sequence[str], percent: float) -> DataFrame:
     """The rows of the given months that lie more than ``percent`` below the previous mean."""
     sales = rows.where(all_present(*series, "sales_date", AMOUNT)).withColumn("month", month_of())
-    comparable = months.where(F.col("previous_total") != 0)
-    amount, mean = F.col(AMOUNT), F.col("previous_average_sale")
+    unused = ("row_count", "amount_total", "zero_count", "previous_month")
+    baselines = months.where("previous_total <> 0").drop(*unused)
+    drop = F.expr(f"try_divide(previous_average_sale - {AMOUNT}, previous_average_sale) * 100")
+    # Doubles clear the ordinary sales cheaply, and exact arithmetic judges the few that are left.
+    exact = falls_below_mean(F.col(AMOUNT), F.col("previous_total"), F.col("previous_count"), percent)
     return (
-        salted_join(sales, comparable, [*series, "month"], size="amount_count")
-        .where(falls_below_mean(amount, F.col("previous_total"), F.col("previous_count"), percent))
-        .withColumns({"sales_amount": amount, "drop_percentage": ratio(mean - amount, mean) * 100})
+        lookup_join(sales, baselines, [*series, "month"], size="amount_count")
+        .withColumns({"sales_amount": F.col(AMOUNT), "drop_percentage": drop})
+        .where((F.col("drop_percentage") > percent - 1) & exact)
     )
 
 

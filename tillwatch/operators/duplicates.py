@@ -1,40 +1,33 @@
-"""Finding every row that shares its key with another."""
+"""Finding every row that shares its key with another; null equals null.
+
+Only the keys are shuffled to be counted, and each task counts its own copies first. The repeated
+keys are then looked up for each row, so a key with any number of copies never gathers in one task.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import HOT_GROUP_ROWS, hottest, join_null_safe, scatter
+from tillwatch.operators.joins import lookup_join
 
 # What identifies a sale within a market.
 BUSINESS_KEY = ("prod_key", "store_key", "sales_date", "data_grain")
 
-_SAMPLED_ROWS_PER_HOT_KEY = 20
-
-
-def flag_duplicates(
-    rows: DataFrame, keys: Sequence[str], flag: str = "duplicate", hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
-    """Add a boolean column that is true where another row has the same keys; null equals null.
-
-    Rows are shuffled once and counted by key. A key with very many rows would swamp one task, so a
-    sample looks for such keys first. Being seen repeatedly already proves them duplicates, which
-    frees their rows to go to any task. The sample only steers the shuffle, never the answer.
-    """
-    keys = list(keys)
-    share = min(_SAMPLED_ROWS_PER_HOT_KEY / hot_rows, 1.0)
-    sampled = rows.select(keys).sample(share, seed=1).groupBy(keys).agg(F.count("*").alias("_seen"))
-    hot = hottest(sampled, keys, "_seen", at_least=max(share * hot_rows / 2, 2))
-
-    proven = F.isnotnull("_seen")
-    # Leading with a hash also lets the window's sort compare numbers instead of text.
-    bucket = F.when(proven, scatter(rows)).otherwise(F.xxhash64(*keys))
-    copies = F.count("*").over(Window.partitionBy("_bucket", *keys))
-    return (
-        join_null_safe(rows, F.broadcast(hot), keys, "left")
-        .withColumn("_bucket", bucket)
-        .select(*rows.columns, (proven | (copies > 1)).alias(flag))
-    )
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that occur more than once, with their number of ``copies``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
+
+
+def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All members of every group of rows with equal keys, the first one too."""
+    return lookup_join(rows, repeated_keys(rows, keys), keys, "copies", "left_semi")
+
+
+def flag_duplicates(rows: DataFrame, keys: Sequence[str], flag: str = "duplicate") -> DataFrame:
+    """Add a boolean column that is true for the ``duplicate_rows``."""
+    counted = lookup_join(rows, repeated_keys(rows, keys), keys, "copies", "left")
+    return counted.withColumn(flag, F.isnotnull("copies")).drop("copies")

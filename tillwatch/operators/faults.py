@@ -13,15 +13,24 @@ from tillwatch.operators.duplicates import BUSINESS_KEY, flag_duplicates
 
 FAULTS = ("missing", "negative", "mismatch", "country", "retailer", "duplicate")
 
+_SALE_KEY = ("market", *BUSINESS_KEY)
+_JUDGED_COLUMNS = (
+    *_SALE_KEY,
+    "retailer_id",
+    "retailer_name",
+    "country_code",
+    "pos_sales_amt",
+    "pos_unit_sales_qty",
+)
+
 
 def own_faults() -> dict[str, Column]:
     """The faults that a row shows by itself, as conditions that are never null."""
-    amount, quantity = F.col("pos_sales_amt"), F.col("pos_unit_sales_qty")
     return {
         "missing": ~all_present("prod_key", "store_key", "sales_date", "pos_sales_amt"),
-        "negative": is_true((amount < 0) | (quantity < 0)),
-        "mismatch": is_true((amount == 0) != (quantity == 0)),
-        "country": ~F.equal_null("country_code", "market"),
+        "negative": F.expr("(pos_sales_amt < 0 OR pos_unit_sales_qty < 0) IS TRUE"),
+        "mismatch": F.expr("((pos_sales_amt = 0) <> (pos_unit_sales_qty = 0)) IS TRUE"),
+        "country": F.expr("country_code IS DISTINCT FROM market"),
     }
 
 
@@ -30,19 +39,15 @@ def has_own_fault() -> Column:
 
 
 def flag_faults(rows: DataFrame, retailers: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Every row with the columns in ``keep`` and a boolean column for each of the ``FAULTS``.
-
-    Only duplicates need a shuffle, so the other faults are judged first and travel as flags.
-    """
+    """Every row with the columns in ``keep`` and a boolean column for each of the ``FAULTS``."""
+    needed = {*keep, *_JUDGED_COLUMNS}
+    narrow = rows.drop(*[name for name in rows.columns if name not in needed])
+    listed = key_checks.with_listed_retailer(flag_duplicates(narrow, _SALE_KEY), retailers)
     flags = {**own_faults(), "retailer": key_checks.retailer_name().fails}
-    key = ["market", *BUSINESS_KEY]
-    narrow = key_checks.with_listed_retailer(rows, retailers).select(
-        *dict.fromkeys([*keep, *key]), *[flag.alias(name) for name, flag in flags.items()]
-    )
-    return flag_duplicates(narrow, key, "duplicate").select(*keep, *FAULTS)
+    return listed.withColumns(flags).selectExpr(*keep, *FAULTS)
 
 
 def list_faults(rows: DataFrame, retailers: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every row with the columns in ``keep`` and ``faults``, the names of its faults in order."""
     faults = names_where({name: F.col(name) for name in FAULTS})
-    return flag_faults(rows, retailers, keep).select(*keep, faults.alias("faults"))
+    return flag_faults(rows, retailers, keep).withColumn("faults", faults).drop(*FAULTS)

@@ -1,97 +1,79 @@
-"""Joins that treat null as a value, check what they broadcast and stand up to hot keys."""
+"""Joins that treat null as a value, measure what they broadcast and stand up to hot keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.values import is_nested
+from tillwatch import tuning
+from tillwatch.functions.values import is_nested, is_text
 from tillwatch.runtime import checkpoint
 
-MAX_BROADCAST_ROWS = 500_000
-
-# A group counts as hot from this many rows on, and is cut into pieces of about this size.
-HOT_GROUP_ROWS = 20_000
+# Only the largest groups are salted, which bounds what is broadcast about them. Each of the others
+# holds less than a thousandth of all rows, and adaptive execution can still split it.
+MAX_HOT_GROUPS = 1_000
 MAX_PIECES = 10_000
 
-# Only the largest groups get special care, which bounds what is broadcast about them. Each of the
-# others takes the ordinary route and holds less than a thousandth of all rows.
-MAX_HOT_GROUPS = 1_000
+# What a cell takes up in a broadcast hash table, apart from its text.
+_BYTES_PER_CELL = 16
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on columns of the same name, where null equals null, keeping the left side's keys.
-
-    Spark shuffles both sides afresh for such keys, even a side that was just grouped by them. That
-    is the shape in which adaptive execution can split a hot partition of the left side.
-    """
+    """Join on columns of the same name, where null equals null, keeping the left side's keys."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def has_few_rows(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether the rows are few enough to broadcast. Runs a job, so pass stored or cached rows."""
-    return rows.count() <= limit
-
-
-def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The rows marked for broadcast if they are few, and left to a shuffle join otherwise."""
-    return F.broadcast(rows) if has_few_rows(rows, limit) else rows
-
-
-def hottest(groups: DataFrame, keys: Sequence[str], size: str, at_least: float) -> DataFrame:
-    """The groups of at least the given size, at most ``MAX_HOT_GROUPS`` of the largest."""
-    return groups.where(F.col(size) >= at_least).orderBy(F.desc(size), *keys).limit(MAX_HOT_GROUPS)
-
-
-def scatter(rows: DataFrame) -> Column:
-    """A number that spreads rows evenly and comes out the same when a lost task is run again.
+def lookup_join(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to facts about their groups, however many groups there are and however skewed.
 
-    The input partition is hashed too, so even exact copies part ways.
+    ``groups`` has one row per key, and its column ``size`` says about how many rows share that key.
+    It is computed and measured at once. If it is small it is broadcast and the rows stay where they
+    are; otherwise both sides go through a ``salted_join``. Null equals null.
     """
-    plain = [field.name for field in rows.schema if not is_nested(field)]
-    return F.xxhash64(F.spark_partition_id(), *plain)
+    groups = checkpoint(groups)
+    if fits_broadcast(groups):
+        return join_null_safe(rows, F.broadcast(groups), keys, how)
+    return salted_join(rows, groups, keys, size, how)
 
 
 def salted_join(
-    rows: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    size: str,
-    how: str = "inner",
-    hot_rows: int = HOT_GROUP_ROWS,
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
 ) -> DataFrame:
-    """Give each row the facts about its group, without sending a hot group to a single task.
+    """A shuffle join that deals each hot group's rows into pieces and repeats its facts per piece.
 
-    ``groups`` has one row per key, and its column ``size`` says about how many rows share that key.
-    A hot group's rows are dealt into pieces and its facts are repeated once per piece. ``how`` is
-    ``inner`` or ``left``. Select the columns that are needed first, because all of them are hashed.
+    ``how`` may be any kind that adds no rows for unmatched groups. Select the columns that are
+    needed first, because a hot row's piece is a hash of all of them.
     """
-    keys = list(keys)
+    hot_rows = tuning.HOT_GROUP_ROWS.of(rows)
     pieces = F.greatest(F.least(F.ceil(F.col(size) / hot_rows), F.lit(MAX_PIECES)), F.lit(1))
-    hot = hottest(groups, keys, size, hot_rows).select(*keys, pieces.alias("_pieces"))
-    piece = F.when(F.isnull("_pieces"), 0).otherwise(F.pmod(scatter(rows), "_pieces"))
-    dealt = rows.join(F.broadcast(hot), keys, "left").select(*rows.columns, piece.alias("_piece"))
+    hottest = groups.where(F.col(size) > hot_rows).orderBy(F.desc(size), *keys).limit(MAX_HOT_GROUPS)
+    hot = F.broadcast(hottest.select(*keys, pieces.alias("_pieces")))
+
+    # Unlike a random salt, this one is the same when a lost task is run again. The input partition
+    # is part of it so that exact copies part ways too.
+    plain = [field.name for field in rows.schema if not is_nested(field)]
+    salt = F.xxhash64(F.spark_partition_id(), *plain)
+    piece = F.when(F.isnull("_pieces"), 0).otherwise(F.pmod(salt, "_pieces"))
+
+    dealt = join_null_safe(rows, hot, keys, "left").withColumn("_piece", piece)
     repeated = groups.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
+    return join_null_safe(dealt, repeated, [*keys, "_piece"], how).drop("_piece", "_pieces")
 
 
-def lookup_join(
-    rows: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    size: str,
-    how: str = "inner",
-    limit: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Like ``salted_join``, but leave the rows unshuffled if the groups prove few enough.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows of plain columns are small enough to broadcast. Pass stored or cached rows."""
+    lengths = [f"nvl(octet_length(`{field.name}`), 0)" for field in rows.schema if is_text(field)]
+    row_bytes = " + ".join([str(_BYTES_PER_CELL * len(rows.columns)), *lengths])
+    total_bytes = rows.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
+    return total_bytes <= tuning.MAX_BROADCAST_BYTES.of(rows)
 
-    The groups are computed and counted at once, and broadcast only within ``limit``.
-    """
-    groups = checkpoint(groups)
-    if has_few_rows(groups, limit):
-        return rows.join(F.broadcast(groups), list(keys), how)
-    return salted_join(rows, groups, keys, size, how)
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows marked for broadcast if they fit, and left to a shuffle join otherwise."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows

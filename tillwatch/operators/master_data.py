@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.logic import all_present
 from tillwatch.functions.values import matches_whole
 from tillwatch.operators.components import least_connected_nodes
-from tillwatch.operators.joins import salted_join
+from tillwatch.operators.joins import lookup_join
 from tillwatch.runtime import checkpoint
 
 ITEM = ["market", "retailer_id", "retailer_prod_id"]
@@ -65,7 +65,7 @@ def items_with_several_keys(rows: DataFrame) -> DataFrame:
     )
     items = bookings.groupBy(*ITEM).agg(F.count("*").alias("product_count"))
     conflicts = items.where(F.col("product_count") > 1)
-    return salted_join(bookings, conflicts, ITEM, size="product_count").select(
+    return lookup_join(bookings, conflicts, ITEM, size="product_count").select(
         *ITEM, "prod_key", "product_count", "row_count", "first_date", "last_date"
     )
 
@@ -93,7 +93,7 @@ def group_rekeyed_products(rows: DataFrame, today: date) -> DataFrame:
         .agg(F.min("prod_key").alias("other"), F.count("*").alias("carriers"))
         .where(F.col("carriers") > 1)
     )
-    links = salted_join(carriers, shared, identifier, size="carriers").select(
+    links = lookup_join(carriers, shared, identifier, size="carriers").select(
         "market", F.col("prod_key").alias("node"), "other"
     )
 
@@ -107,5 +107,5 @@ def group_rekeyed_products(rows: DataFrame, today: date) -> DataFrame:
     groups = members.groupBy("market", "group_key").agg(
         F.count("*").alias("group_size"), F.max("last_date").alias("group_last_date")
     )
-    grouped = salted_join(members.drop("last_date"), groups, ["market", "group_key"], "group_size")
+    grouped = lookup_join(members.drop("last_date"), groups, ["market", "group_key"], "group_size")
     return grouped.select(*product, "group_key", "group_size", "group_last_date")

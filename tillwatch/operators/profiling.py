@@ -7,7 +7,6 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillwatch.functions import values
 from tillwatch.functions.amounts import sum_or_zero
@@ -23,8 +22,6 @@ _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 5_000
 
-_COLUMNS_PER_SCAN = 12
-
 
 def count_empty_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group, its rows and how many of them have no value in any of the columns."""
@@ -34,59 +31,55 @@ def count_empty_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
     )
 
 
-def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+def profile_columns(
+    rows: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    families: Sequence[Sequence[str]] = (),
+) -> DataFrame:
     """Per group and column: rows, missing values, exact distinct values and text lengths.
 
     Cells are first counted per value. That collapses frequent values before the shuffle and spreads
-    a column's distinct values over all tasks. Each scan reads only a few of the columns, which
-    keeps its hash table small and costs no extra reading in a columnar format.
+    a column's distinct values over all tasks. Each column is read by one scan. ``families`` are
+    columns that vary together, such as a product's master data: counting their combinations first
+    costs one lookup per row instead of one per cell. They affect the speed only.
     """
-    fields = [rows.schema[name] for name in columns]
-    cells = []
-    for slot in ("_text", "_whole", "_other"):
-        members = [field for field in fields if _slot(field) == slot]
-        for start in range(0, len(members), _COLUMNS_PER_SCAN):
-            chosen = members[start : start + _COLUMNS_PER_SCAN]
-            converted = rows.select(*by, *[_comparable(field).alias(field.name) for field in chosen])
-            cells.append(converted.unpivot(list(by), None, "column_name", slot))
-    blanks = {"_text": "string", "_whole": "bigint", "_other": "string"}
-    stacked = union_all(cells)
-    stacked = stacked.withColumns(
-        {slot: F.lit(None).cast(kind) for slot, kind in blanks.items() if slot not in stacked.columns}
-    )
-    present = any_of(map(F.isnotnull, blanks))
+    related = [[name for name in family if name in columns] for family in families]
+    together = [_count_values(rows, family, by) for family in related if family]
+    counts = [
+        _count_values(rows, [name], by)
+        for name in columns
+        if not any(name in family for family in related)
+    ]
+    if together:
+        values_of_all = union_all(together).groupBy(*by, "column_name", "value")
+        counts.append(values_of_all.agg(F.sum("count").alias("count")))
+
+    texts = [name for name in columns if values.is_text(rows.schema[name])]
+    length = F.when(F.col("column_name").isin(texts), F.length("value"))
     return (
-        stacked.groupBy(*by, "column_name", *blanks)
-        .agg(F.count("*").alias("_rows"))
+        union_all(counts)
         .groupBy(*by, "column_name")
         .agg(
-            F.sum("_rows").alias("row_count"),
-            sum_or_zero(F.when(~present, F.col("_rows"))).alias("missing_count"),
-            F.count_if(present).alias("distinct_count"),
-            F.min(F.length("_text")).alias("min_length"),
-            F.max(F.length("_text")).alias("max_length"),
+            F.sum("count").alias("row_count"),
+            F.expr("sum(if(value IS NULL, count, 0)) AS missing_count"),
+            F.count("value").alias("distinct_count"),
+            F.min(length).alias("min_length"),
+            F.max(length).alias("max_length"),
         )
     )
 
 
-def _slot(field: T.StructField) -> str:
-    """Which of three shared columns carries a field's values once the table is stacked."""
-    whole = (T.IntegralType, T.BooleanType, T.DateType, T.TimestampType)
-    if values.is_text(field):
-        return "_text"
-    return "_whole" if isinstance(field.dataType, whole) else "_other"
-
-
-def _comparable(field: T.StructField) -> Column:
-    """A field in the type of its slot, with equal values equal and missing ones null."""
-    value = values.present_value(field)
-    if isinstance(field.dataType, T.TimestampType):
-        return F.unix_micros(value)
-    if isinstance(field.dataType, T.DateType):
-        value = F.unix_date(value)
-    if values.is_floating(field):
-        value = F.when(value == 0, 0.0).otherwise(value)
-    return value.cast("bigint" if _slot(field) == "_whole" else "string")
+def _count_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Count the columns' combinations, then give each cell as text. Grouping makes -0.0 into 0.0."""
+    as_text = [
+        f"string(nanvl(`{name}`, NULL)) AS `{name}`"
+        if values.is_floating(rows.schema[name])
+        else f"string(`{name}`) AS `{name}`"
+        for name in columns
+    ]
+    combinations = rows.groupBy(*by, *columns).count().selectExpr(*by, "count", *as_text)
+    return combinations.unpivot([*by, "count"], None, "column_name", "value")
 
 
 def suggest_rules(

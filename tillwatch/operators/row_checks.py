@@ -16,9 +16,9 @@ from tillwatch.functions import values
 from tillwatch.functions.dates import DATE_FORMATS, is_after, parse_datetime
 from tillwatch.functions.logic import NAME_SEPARATOR, all_present, translate
 from tillwatch.functions.markets import in_markets
-from tillwatch.operators.duplicates import flag_duplicates
+from tillwatch.operators.duplicates import duplicate_rows
 from tillwatch.operators.findings import Check, apply_checks
-from tillwatch.operators.joins import join_null_safe
+from tillwatch.operators.joins import lookup_join
 from tillwatch.runtime import local_frame
 from tillwatch.sources.schemas import TEXT, schema_of
 
@@ -146,11 +146,9 @@ def duplicate_findings(rows: DataFrame, keys: ColumnsByMarket) -> DataFrame:
         if name not in common
     }
     tested = rows.where(in_markets(keys)).withColumns(blanked)
-    flagged = flag_duplicates(tested, ["market", *common, *blanked], "_duplicate")
+    duplicates = duplicate_rows(tested, ["market", *common, *blanked]).drop(*blanked)
     blamed = translate("market", {code: NAME_SEPARATOR.join(names) for code, names in keys.items()})
-    return flagged.where("_duplicate").select(
-        *rows.columns, F.lit(DUPLICATE_ERROR).alias("error_type"), blamed.alias("columns")
-    )
+    return duplicates.withColumns({"error_type": F.lit(DUPLICATE_ERROR), "columns": blamed})
 
 
 def odd_type_findings(rows: DataFrame, columns: ColumnsByMarket) -> DataFrame:
@@ -161,11 +159,12 @@ def odd_type_findings(rows: DataFrame, columns: ColumnsByMarket) -> DataFrame:
     users = markets_by_column(columns)
     if not users:
         return apply_checks(rows, [])
-    tested = rows.where(in_markets(code for code, names in columns.items() if names))
-    kinds = {
-        name: F.when(in_markets(markets), values.value_kind(rows.schema[name]))
-        for name, markets in users.items()
-    }
+    codes = [code for code, names in columns.items() if names]
+    tested = rows.where(in_markets(codes))
+    kinds = {}
+    for name, markets in users.items():
+        kind = values.value_kind(rows.schema[name])
+        kinds[name] = kind if markets == codes else F.when(in_markets(markets), kind)
     # One row per market named in ``columns``, which is what bounds the broadcast.
     usual = tested.groupBy("market").agg(
         *[F.mode(kind, deterministic=True).alias(f"_usual_{name}") for name, kind in kinds.items()]
@@ -175,15 +174,15 @@ def odd_type_findings(rows: DataFrame, columns: ColumnsByMarket) -> DataFrame:
         for name, kind in kinds.items()
     ]
     findings = apply_checks(tested.join(F.broadcast(usual), "market"), checks)
-    return findings.select(*rows.columns, "error_type", "columns")
+    return findings.drop(*usual.columns[1:])
 
 
 def confirm_findings(
     findings: DataFrame, rows: DataFrame, keys: Sequence[str] = CONFIRMATION_KEY
 ) -> DataFrame:
     """Keep the findings that some row equals in all keys. A null matches nothing."""
-    witnesses = rows.where(all_present(*keys)).select(*keys).distinct()
-    return join_null_safe(findings, witnesses, keys, "left_semi")
+    witnesses = rows.where(all_present(*keys)).groupBy(*keys).count()
+    return lookup_join(findings, witnesses, keys, "count", "left_semi")
 
 
 def control_character_counts(

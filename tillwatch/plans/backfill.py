@@ -12,15 +12,19 @@ from pyspark.sql import types as T
 from tillwatch.functions.amounts import sum_or_zero
 from tillwatch.functions.dates import month_of
 from tillwatch.functions.logic import any_of
-from tillwatch.operators.faults import list_faults
+from tillwatch.operators.faults import FAULTS, flag_faults
 from tillwatch.operators.findings import RECORD_SOURCES
-from tillwatch.runtime import collect_small
+from tillwatch.runtime import collect_small, session_settings
 from tillwatch.sources.schemas import DATE, FEED, TEXT
 from tillwatch.storage.table import Table
 
 # The first day of a month, or None for the rows that have no date.
 Month = date | None
 
+# Opening a folder costs the same however few rows it gets, so small ones must not all be handed to
+# the same task.
+_MANY_SMALL_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+
 
 class FaultArchive:
     """One finding per sales row and standard fault, filed by market and month.
@@ -51,15 +55,16 @@ class FaultArchive:
         self, sales: DataFrame, retailers: DataFrame, months: Collection[Month], revision: str
     ) -> None:
         """Replace the findings of some months in all markets, leaving other months alone."""
-        rows = sales.where(any_of(map(_dated_in, months)))
-        findings = list_faults(rows, retailers, RECORD_SOURCES).select(
-            *RECORD_SOURCES, F.explode("faults").alias("fault"), month_of().alias("month")
-        )
-        self.table.replace(
-            findings.hint("rebalance", "market", "month"),
-            {"month": months},
-            [_label(revision, month) for month in months],
+        flagged = flag_faults(sales.where(_dated_in(months)), retailers, RECORD_SOURCES)
+        findings = (
+            flagged.unpivot(list(RECORD_SOURCES), list(FAULTS), "fault", "found")
+            .where("found")
+            .withColumn("month", month_of())
+            .hint("rebalance", "market", "month")
         )
+        with session_settings(sales.sparkSession, _MANY_SMALL_FOLDERS):
+            labels = [_label(revision, month) for month in months]
+            self.table.replace(findings, {"month": months}, labels)
 
     def counts(self) -> DataFrame:
         """The stored findings and the amount that they affect, per market, month and fault."""
@@ -77,7 +82,11 @@ def _label(revision: str, month: Month) -> str:
     return f"{revision}/{month or 'undated'}"
 
 
-def _dated_in(month: Month) -> Column:
-    """A condition on the date itself, which a file scan can use to skip data."""
-    day = F.col("sales_date")
-    return day.isNull() if month is None else day.between(month, F.last_day(F.lit(month)))
+def _dated_in(months: Collection[Month]) -> Column:
+    day, dated = F.col("sales_date"), [month for month in months if month]
+    conditions = [day.isNull()] if None in months else []
+    if dated:
+        # The range adds nothing to the condition, but a file scan can use it to skip data.
+        span = day.between(min(dated), F.last_day(F.lit(max(dated))))
+        conditions.append(span & month_of().isin(dated))
+    return any_of(conditions)

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwatch.functions.dates import month_of
 from tillwatch.functions.logic import all_present
 from tillwatch.operators.merging import greatest_per_key
 from tillwatch.operators.trends import totals_per_month
 from tillwatch.runtime import checkpoint, concurrently
-from tillwatch.sources.schemas import AMOUNT, BIGINT, DATE, FEED, TEXT, schema_of
+from tillwatch.sources.schemas import AMOUNT, BIGINT, DATE, FEED, INT, TEXT, schema_of
 from tillwatch.storage.table import Table
 from tillwatch.storage.updates import merge_into
 
@@ -29,25 +28,25 @@ VERSION_ORDER = ("bq_update_timestamp", "transaction_key", "pos_sales_amt", "pos
 
 
 class CurrentSales:
-    """The newest version of each sale, filed by month, and the rows rejected for lack of a key."""
+    """The newest version of each sale, filed by year, and the rows rejected for lack of a key."""
 
     def __init__(self, spark: SparkSession, path: str):
         sale = T.StructType([FEED[name] for name in SALE_KEY + SALE_VALUES])
-        self.table = Table(spark, f"{path}/current_sales", sale.add("month", DATE), ["month"])
+        self.table = Table(spark, f"{path}/current_sales", sale.add("year", INT), ["year"])
         self.rejects = Table(spark, f"{path}/rejected_sales", FEED)
 
     def load(self, rows: DataFrame, name: str) -> None:
-        """Upsert a delivery, rewriting only the months that it has rows for."""
+        """Upsert a delivery, rewriting only the years that it has rows for."""
         has_key = all_present(*SALE_KEY)
 
         def newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
             pooled = stored.unionByName(delivered)
-            return greatest_per_key(pooled, [*SALE_KEY, "month"], VERSION_ORDER)
+            return greatest_per_key(pooled, [*SALE_KEY, "year"], VERSION_ORDER)
 
         def accept() -> None:
             if name not in self.table.labels():
                 sales = rows.where(has_key).select(*SALE_KEY, *SALE_VALUES)
-                merge_into(self.table, sales.withColumn("month", month_of()), newest, [name])
+                merge_into(self.table, sales.withColumn("year", F.year("sales_date")), newest, [name])
 
         def reject() -> None:
             if name not in self.rejects.labels():
@@ -56,7 +55,7 @@ class CurrentSales:
         concurrently(rows.sparkSession, [accept, reject])
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read().drop("year")
 
 
 class RunningTotals:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from datetime import date
 from functools import partial
 
@@ -49,7 +50,7 @@ class QualityRun:
         suite = self.suite
         checked_until = F.max(F.when(F.col("sales_date") <= suite.today, F.col("sales_date")))
         # The slice is a small part of the feeds that a dozen scans need, so it is read only once.
-        with cached(suite.slice):
+        with cached(suite.slice) if len(self.results) > 1 else nullcontext():
             per_market = suite.slice.groupBy("market").agg(
                 F.count("*").alias("slice_rows"), checked_until.alias("latest_date")
             )

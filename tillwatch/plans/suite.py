@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -220,11 +220,14 @@ class Suite:
         users: dict[tuple[str, tuple[str, ...]], list[str]] = {}
         for header in builders:
             for code, columns in self._columns_for(header).items():
-                if columns:
-                    users.setdefault((header, columns), []).append(code)
+                # Negatives are judged cell by cell, so markets can share them column by column.
+                for chosen in zip(columns) if header == "check_negatives" else [columns]:
+                    users.setdefault((header, chosen), []).append(code)
+        among = cache(in_markets)
         return [
-            check.only_where(in_markets(codes))
+            check.only_where(among(tuple(codes))) if len(codes) < len(self.markets) else check
             for (header, columns), codes in users.items()
+            if columns
             for check in builders[header](self.slice.schema, columns)
         ]
 

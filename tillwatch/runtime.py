@@ -77,6 +77,22 @@ def cached(*frames: DataFrame) -> Iterator[None]:
             frame.unpersist()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block. A stream that starts in it keeps its own copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Outcome]]) -> list[Outcome]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle.
 

@@ -76,6 +76,22 @@ FEED = schema_of(
 # The market column says whose source a row came from. All the others are what that source sent.
 DELIVERED_COLUMNS = tuple(name for name in FEED.names if name != "market")
 
+# Feed columns that vary together, because they describe the same thing.
+COLUMN_FAMILIES = {
+    "load": """
+        retailer_id retailer_name country_code data_grain file_type source_system delta_flag
+        bq_job_name bq_updated_by bq_inserted_by""".split(),
+    "product": """
+        prod_key prod_hist_key material_id material_name internal_item_id internal_item_name
+        ean_code ean_name segment_id segment_name mfgr_name is_innovation retailer_prod_id
+        sales_prod_key_reference""".split(),
+    "store": """
+        store_key store_hist_key retailer_store_id retailer_store_name store_id sales_rep_id
+        channel_name sales_store_key_reference""".split(),
+    "promotion": "is_promo promo_year promo_week promo_description promo_definition discount".split(),
+    "period": "sales_date price_start_date price_end_date".split(),
+}
+
 PROFILES = schema_of(market=TEXT, country=TEXT, expected_columns=TEXTS)
 
 RETAILERS = schema_of(retailer_id=BIGINT, market=TEXT, retailer_name=TEXT, key_suffixes=TEXTS)

@@ -12,11 +12,13 @@ from tillwatch.runtime import local_frame
 from tillwatch.sources import schemas
 from tillwatch.sources.feeds import Feed, delivered_schema, read_feeds, stream_feeds
 from tillwatch.storage.location import Location
+from tillwatch.tuning import MAX_BROADCAST_BYTES
 
 DAILY = "pos_daily"
 MONTHLY = "pos_monthly"
 
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+# Rows are taken to need up to this many times the size of their Parquet files in memory.
+_EXPANSION = 16
 
 # A backlog is worked off in batches of this size, each with its own commit.
 BYTES_PER_STREAM_BATCH = 256 * 1024**3
@@ -61,8 +63,9 @@ class Warehouse:
 
     def retailer_lookup(self) -> DataFrame:
         """The retailers as the small side of a join: broadcast if their files are small enough."""
-        size = Location(self.spark, self._path("retailer_lookup")).size()
-        return F.broadcast(self.retailers()) if size <= MAX_BROADCAST_BYTES else self.retailers()
+        retailers = self.retailers()
+        size = Location(self.spark, self._path("retailer_lookup")).size() * _EXPANSION
+        return F.broadcast(retailers) if size <= MAX_BROADCAST_BYTES.of(retailers) else retailers
 
     def gap_history(self, kind: str) -> DataFrame:
         """The gaps that earlier runs stored for ``retailer`` or ``product``, copies included."""

@@ -32,7 +32,7 @@ class Table:
         self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()
     ):
         self.spark = spark
-        self.schema = schema
+        self.schema = schema.toNullable()
         self.partition_by = list(partition_by)
         self._root = Location(spark, path)
         self._log = CommitLog(self._root)
@@ -52,7 +52,7 @@ class Table:
         reader = self.spark.read.schema(self.schema).options(
             basePath=self._root.uri, ignoreCorruptFiles=False, ignoreMissingFiles=False
         )
-        rows = reader.parquet(*folders).select(*self.schema.names)
+        rows = reader.parquet(*folders).to(self.schema)
         # A partition of empty text comes back as null, which these columns cannot be.
         texts = [name for name in self.partition_by if is_text(self.schema[name])]
         return rows.fillna("", texts) if texts else rows
@@ -89,14 +89,12 @@ class Table:
     def _write(
         self, rows: DataFrame, replaces: dict[str, list[str]] | None, labels: list[str]
     ) -> None:
-        rows = rows.select(*self.schema.names)
-        if rows.schema.simpleString() != self.schema.simpleString():
-            raise TypeError(
-                f"{self._root.uri} holds {self.schema.simpleString()}, "
-                f"not {rows.schema.simpleString()}"
-            )
+        offered = dict(rows.dtypes)
+        wrong = [f.simpleString() for f in self.schema if offered.get(f.name) != f.dataType.simpleString()]
+        if wrong:
+            raise TypeError(f"the rows for {self._root.uri} lack the columns {wrong}")
         folder = self._log.new_folder()
-        rows.write.partitionBy(*self.partition_by).parquet(folder.uri)
+        rows.to(self.schema).write.partitionBy(*self.partition_by).parquet(folder.uri)
 
         parts = [""]
         for _ in self.partition_by:

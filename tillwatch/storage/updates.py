@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import broadcast_if_few, join_null_safe
+from tillwatch.operators.joins import join_null_safe, lookup_join
 from tillwatch.runtime import checkpoint, collect_small
 from tillwatch.storage.table import Table
 
@@ -20,7 +20,7 @@ def append_new(table: Table, batch: DataFrame, among: Column | None = None) -> N
     """
     if table.exists():
         stored = table.read() if among is None else table.read().where(among)
-        batch = join_null_safe(batch, stored.distinct(), table.schema.names, "left_anti")
+        batch = _match_whole_rows(batch, stored, "left_anti")
     table.append(batch)
 
 
@@ -30,18 +30,21 @@ def append_unless_stored(table: Table, batch: DataFrame, per: str = "market") ->
     Returns a row per market in the batch, counting its rows ``offered``, ``matched`` by a stored
     row, and ``appended``.
     """
-    stored = table.read().distinct().withColumn("_stored", F.lit(True))
     verdicts = checkpoint(
-        join_null_safe(batch, stored, table.schema.names, "left")
+        _match_whole_rows(batch, table.read(), "left")
         .groupBy(per)
         .agg(F.count("*").alias("offered"), F.count("_stored").alias("matched"))
-        .withColumn("appended", F.when(F.col("matched") == 0, F.col("offered")).otherwise(0))
+        .withColumn("appended", F.expr("if(matched = 0, offered, 0)"))
     )
-    accepted = broadcast_if_few(verdicts.where(F.col("appended") > 0).select(per))
-    table.append(join_null_safe(batch, accepted, [per], "left_semi"))
+    table.append(lookup_join(batch, verdicts.where("appended > 0"), [per], "offered", "left_semi"))
     return verdicts
 
 
+def _match_whole_rows(batch: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    copies = stored.groupBy(*stored.columns).agg(F.count("*").alias("_stored"))
+    return lookup_join(batch, copies, stored.columns, "_stored", how)
+
+
 def merge_into(
     table: Table,
     changes: DataFrame,
@@ -50,8 +53,7 @@ def merge_into(
 ) -> None:
     """Replace the partitions that the changes touch with ``merge(their stored rows, changes)``.
 
-    Other partitions are neither read nor written. Rebalancing gives a small partition one file
-    and splits a large one over many tasks.
+    Other partitions are neither read nor written.
     """
     scope = None
     if table.partition_by and table.exists():
@@ -59,14 +61,15 @@ def merge_into(
         if not touched:
             return
         scope = {column: {row[column] for row in touched} for column in table.partition_by}
-    merged = merge(table.read(scope), changes)
-    table.replace(merged.hint("rebalance", *table.partition_by), scope, labels)
+    table.replace(merge(table.read(scope), changes), scope, labels)
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
     """Insert the changes in place of stored rows with the same keys; null equals null."""
 
     def overlay(stored: DataFrame, newer: DataFrame) -> DataFrame:
-        return join_null_safe(stored, newer.select(*keys), keys, "left_anti").unionByName(newer)
+        kept = join_null_safe(stored, newer.select(*keys), keys, "left_anti")
+        # Without rebalancing, every upsert would leave the table in more and smaller files.
+        return kept.unionByName(newer).hint("rebalance", *table.partition_by)
 
     merge_into(table, changes, overlay)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwatch.runtime import cached
+from tillwatch.runtime import cached, session_settings
 from tillwatch.storage.table import Table
 from tillwatch.storage.updates import upsert
 
@@ -19,6 +18,7 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # For state with a row per market or retailer and date. Tasks aggregate their rows before the
@@ -84,25 +84,9 @@ class Destination:
         settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Hand each batch to a function, which must bear getting the last batch a second time."""
-        with _session_settings(rows.sparkSession, settings or {}):
+        with session_settings(rows.sparkSession, settings or {}):
             return self._start(rows.writeStream.outputMode(mode).foreachBatch(apply))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a block. A stream that starts in it keeps its own copy of them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
