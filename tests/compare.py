@@ -23,10 +23,9 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, with timestamps in UTC whatever the machine's zone is."""
-    table = frame.toArrow() if isinstance(frame, DataFrame) else frame
     columns = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
+        for column in _as_arrow(frame).columns
     ]
     return list(zip(*[column.to_pylist() for column in columns], strict=True))
 
@@ -41,16 +40,20 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str | Path) -> int:
+def assert_matches_sql(frame: DataFrame | pa.Table, statement: str, data_dir: str | Path) -> int:
     """The frame has the columns, types and rows of the statement. Returns the number of rows."""
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
-    actual = frame.toArrow()
-    assert _layout(actual) == _layout(expected)
+    actual = _as_arrow(frame)
+    assert _layout(actual) == _layout(expected), f"{_layout(actual)} is not {_layout(expected)}"
     assert_rows(actual, rows_of(expected))
     return actual.num_rows
 
 
+def _as_arrow(frame: DataFrame | pa.Table) -> pa.Table:
+    return frame.toArrow() if isinstance(frame, DataFrame) else frame
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):

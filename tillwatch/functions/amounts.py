@@ -20,6 +20,11 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def difference(amount: Column, less: Column) -> Column:
+    """One amount less another. Without a digit to spare, Spark would round it to six places."""
+    return amount.cast("decimal(37,9)") - less.cast("decimal(37,9)")
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient as a double; null if the denominator is zero."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -14,7 +14,7 @@ from tillwatch.functions.values import is_text, matches_whole
 
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy")
 
-# The fields that a format may use, from year to second, with the digits that each accepts.
+# The fields that a format may use, with the digits that each accepts.
 _FORMAT_FIELDS = {
     "yyyy": "(?!0000)[0-9]{4}",
     "MM": "[0-9]{2}",
@@ -23,6 +23,7 @@ _FORMAT_FIELDS = {
     "mm": "[0-9]{2}",
     "ss": "[0-5][0-9]",
 }
+_ISO_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _SECONDS_PER_DAY = 86_400
 _EPOCH = date(1970, 1, 1)
 
@@ -68,20 +69,18 @@ def parse_datetime(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Colum
     Formats have fixed width and use ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss``. Nothing
     is trimmed or guessed, and the day must exist, so ``2024-2-3`` and ``2024-02-30`` give null.
     """
-    return F.coalesce(*[_parse_in_format(text, layout) for layout in formats])
+    return F.coalesce(*[_as_iso(text, layout) for layout in formats]).try_cast("timestamp_ntz")
 
 
-def _parse_in_format(text: Column, layout: str) -> Column:
+def _as_iso(text: Column, layout: str) -> Column:
+    """The text with its fields in ISO order if it has the shape of the format; otherwise null."""
     if not all(field in layout for field in ("yyyy", "MM", "dd")):
         raise ValueError(f"the date format {layout!r} needs yyyy, MM and dd")
-    shape = re.sub("|".join(_FORMAT_FIELDS), lambda hit: _FORMAT_FIELDS[hit[0]], re.escape(layout))
-    parts = [
-        F.substring(text, layout.index(field) + 1, len(field)).try_cast("int")
-        if field in layout
-        else F.lit(0)
-        for field in _FORMAT_FIELDS
-    ]
-    return F.when(matches_whole(text, shape), F.try_make_timestamp_ntz(*parts))
+    fields = re.compile("|".join(_FORMAT_FIELDS))
+    shape = fields.sub(lambda hit: f"(?<{hit[0]}>{_FORMAT_FIELDS[hit[0]]})", re.escape(layout))
+    template = fields.sub(lambda hit: f"${{{hit[0]}}}" if hit[0] in layout else "00", _ISO_FORMAT)
+    in_order = text if _ISO_FORMAT.startswith(layout) else F.regexp_replace(text, shape, template)
+    return F.when(matches_whole(text, shape), in_order)
 
 
 def is_after(field: T.StructField, now: datetime, formats: Sequence[str] = DATE_FORMATS) -> Column:

@@ -28,6 +28,11 @@ class Grain:
     in_months: bool = False
     origin: date | None = None
 
+    @property
+    def min_days(self) -> int:
+        """A length that every bin reaches."""
+        return self.width * (28 if self.in_months else 1)
+
 
 _A_MONDAY = date(1970, 1, 5)
 
@@ -45,6 +50,7 @@ def each_grain(grains: Sequence[Grain], first_day: Column) -> Column:
         F.struct(
             F.lit(grain.name).alias("name"),
             F.lit(grain.width).alias("width"),
+            F.lit(grain.min_days).alias("min_days"),
             F.lit(grain.in_months).alias("in_months"),
             (F.lit(grain.origin) if grain.origin else first_day).alias("origin"),
         )

@@ -1,4 +1,4 @@
-"""Conditions that pick the rows of markets. They are made of literals, so file scans can use them."""
+"""Conditions that pick markets' rows. They are made of literals, so file scans can use them."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tillwatch.functions.logic import any_of
 
 
 def in_markets(codes: Iterable[str]) -> Column:
-    return F.col("market").isin(list(codes))
+    return F.col("market").isin(sorted(codes))
 
 
 def since(starts: Mapping[str, date]) -> Column:

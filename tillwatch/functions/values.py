@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Characters that cannot be displayed: the C0 controls, DEL and the C1 controls.
-CONTROL_CHARACTER = r"[\x00-\x1F\x7F-\x9F]"
+# The characters that cannot be displayed are Unicode's category Cc: U+0000-001F and U+007F-009F.
+CONTROL_CHARACTER = r"\p{Cc}"
+DISPLAYABLE_CHARACTER = r"\P{Cc}"
 
 # An optional sign, ASCII digits with at most one point, and an optional exponent.
 NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -108,8 +109,12 @@ def safe_number(field: T.StructField) -> Column:
     return F.coalesce(finite(value) if is_floating(field) else value, F.lit(0).cast(field.dataType))
 
 
+def is_displayable(text: Column) -> Column:
+    return matches_whole(text, f"{DISPLAYABLE_CHARACTER}*")
+
+
 def has_control_character(field: T.StructField) -> Column:
-    return F.col(field.name).rlike(CONTROL_CHARACTER) if is_text(field) else F.lit(False)
+    return ~is_displayable(F.col(field.name)) if is_text(field) else F.lit(False)
 
 
 def control_character_count(field: T.StructField) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.jobs.defaults import TODAY
 from tillwatch.operators import coverage, gaps
 from tillwatch.operators.gaps import Bounds
+from tillwatch.runtime import union_all
 from tillwatch.sources.markets import load_checkpoints, load_countries
 from tillwatch.sources.warehouse import DAILY, MONTHLY, Warehouse
 
@@ -55,10 +56,22 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.freshness(Warehouse(spark, data_dir).sales())
 
 
+def last_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when the files holding each market's feeds were last written, whatever their rows claim."""
+    return union_all(feed.file_times(spark) for feed in Warehouse(spark, data_dir).feeds)
+
+
+def load_delays(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
+    """Tell how many days each retailer's rows take to arrive, to choose the lookback of a run."""
+    rows = Warehouse(spark, data_dir).sales().where(F.col("sales_date") <= today)
+    by = ["market", "retailer_id", "data_grain"]
+    return coverage.delay_percentiles(rows, by, [50, 95, 99, 100])
+
+
 def unscanned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the late and undated rows that runs never see, and the lookback that they call for."""
     warehouse = Warehouse(spark, data_dir)
-    return coverage.rows_out_of_reach(warehouse.sales(), load_checkpoints(warehouse.checkpoints()))
+    return coverage.size_out_of_reach(warehouse.sales(), load_checkpoints(warehouse.checkpoints()))
 
 
 def feed_overlap(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:

@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from tillwatch.jobs.shared_sql import FEEDS, LOAD_DAY, MONTH, TODAY, WEEK, calendar_bins, gaps
+from tillwatch.jobs.shared_sql import (
+    FEEDS,
+    LOAD_DAY,
+    MONTH,
+    OUT_OF_REACH,
+    TODAY,
+    WEEK,
+    calendar_bins,
+    gaps,
+)
 
 MISSING_RETAILER_PERIODS = gaps(FEEDS, "retailer_name", "retailer")
 
@@ -84,13 +93,23 @@ SELECT market, coalesce(f.feed, 'all') AS feed, count(*) AS row_count,
 FROM {FEEDS} f GROUP BY GROUPING SETS ((market, f.feed), (market))
 """
 
+LOAD_DELAYS = f"""
+SELECT market, retailer_id, data_grain, n AS row_count,
+    delays[(n * 50 + 99) // 100] AS p50_days, delays[(n * 95 + 99) // 100] AS p95_days,
+    delays[(n * 99 + 99) // 100] AS p99_days, delays[n] AS p100_days
+FROM (
+    SELECT market, retailer_id, data_grain, count(*) AS n,
+        list_sort(list(({LOAD_DAY} - sales_date)::INT)) AS delays
+    FROM {FEEDS} WHERE sales_date <= {TODAY} AND bq_insert_timestamp IS NOT NULL GROUP BY ALL
+)
+"""
+
 UNSCANNED_ROWS = f"""
 SELECT market, retailer_id, if(sales_date IS NULL, 'no date', 'late') AS reason,
     count(*) AS row_count, coalesce(sum(pos_sales_amt), 0) AS total_sales,
     (latest_date - min(sales_date))::INT AS lookback_days
 FROM {FEEDS} JOIN run_checkpoints USING (market)
-WHERE latest_date IS NOT NULL
-    AND (sales_date IS NULL OR (sales_date < latest_date AND {LOAD_DAY} > latest_date))
+WHERE latest_date IS NOT NULL AND {OUT_OF_REACH}
 GROUP BY market, retailer_id, reason, latest_date
 """
 

@@ -7,16 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.logic import all_present, any_of, is_true
+from tillwatch.functions.logic import all_present, is_true
 from tillwatch.jobs import defaults
 from tillwatch.models.amount_estimates import AmountModel
 from tillwatch.models.delivery_volumes import forecast_weekly_rows
 from tillwatch.models.dormancy_risk import score_dormancy_risk
 from tillwatch.models.trimmed_baseline import trimmed_baselines
-from tillwatch.models.unusual_rows import TRAIT_SOURCES, learn_norms, most_unusual, score_rows
+from tillwatch.models.unusual_rows import TRAIT_SOURCES, learn_norms, most_unusual, odd_rows
 from tillwatch.operators import key_checks
-from tillwatch.operators.duplicates import BUSINESS_KEY, repeated_keys
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.duplicates import BUSINESS_KEY, without_duplicates
+from tillwatch.operators.findings import fails_any
+from tillwatch.operators.key_checks import KEY_COLUMNS
+from tillwatch.runtime import checkpoint
 from tillwatch.sources.warehouse import DAILY, Warehouse
 
 
@@ -86,9 +88,10 @@ def unusual_row_scores(
     row is odd from ``min_score`` robust deviations on, and each retailer's ``top`` are returned.
     """
     sales = Warehouse(spark, data_dir).sales()
-    key = ["market", *BUSINESS_KEY]
-    shown = ["market", "retailer_id", "transaction_key", *BUSINESS_KEY, *TRAIT_SOURCES]
     checks = [*defaults.single_row_checks(today), key_checks.store_key(), key_checks.product_key()]
-    sound = sales.where(~is_true(any_of(check.fails for check in checks)))
-    odd = score_rows(sound, learn_norms(sales), shown).where(F.col("score") >= min_score)
-    return most_unusual(lookup_join(odd, repeated_keys(sales, key), key, "copies", "left_anti"), top)
+    shown = ["market", "retailer_id", "transaction_key", *BUSINESS_KEY, *TRAIT_SOURCES]
+    judged = sales.select(*dict.fromkeys([*shown, *defaults.SINGLE_ROW_COLUMNS, *KEY_COLUMNS]))
+    # Scoring is cheaper than the rules and leaves few rows, so it comes first.
+    odd = checkpoint(odd_rows(judged, learn_norms(sales), min_score))
+    sound = odd.where(~is_true(fails_any(checks))).select(*shown, "score", "oddest_trait")
+    return most_unusual(without_duplicates(sound, sales, ["market", *BUSINESS_KEY]), top)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators import fault_reports
+from tillwatch.operators import duplicates, fault_reports
 from tillwatch.plans.backfill import FaultArchive
 from tillwatch.plans.quarantine import CLEAN, QUARANTINE, SortedSales
 from tillwatch.runtime import output_folder, union_all
@@ -72,6 +72,11 @@ def findings_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return fault_reports.fault_resolutions(Warehouse(spark, data_dir).sales())
 
 
+def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell copies, corrections and resends apart, and size how much each overstates a month."""
+    return duplicates.surplus_by_cause(Warehouse(spark, data_dir).sales())
+
+
 def sampled_error_rates(
     spark: SparkSession,
     data_dir: str,

@@ -104,3 +104,21 @@ SELECT market, transaction_key, fault,
     first_loaded, last_loaded
 FROM sightings WHERE in_first OR in_newest
 """
+
+DUPLICATE_CAUSES = f"""
+WITH versions AS (
+    SELECT *, count(*) OVER sale AS n, count(DISTINCT [transaction_key]) OVER sale AS ids,
+        count(DISTINCT [pos_sales_amt, pos_unit_sales_qty]) OVER sale AS measures,
+        row_number() OVER (
+            sale ORDER BY bq_update_timestamp DESC NULLS LAST, transaction_key DESC NULLS LAST,
+                pos_sales_amt DESC NULLS LAST
+        ) AS age
+    FROM {FEEDS} WINDOW sale AS (PARTITION BY market, prod_key, store_key, sales_date, data_grain)
+)
+SELECT market, {MONTH} AS month,
+    CASE WHEN (prod_key || store_key || sales_date || data_grain) IS NULL THEN 'incomplete key'
+        WHEN ids > 1 THEN 'resend' WHEN measures > 1 THEN 'correction' ELSE 'copy' END AS cause,
+    count(*) FILTER (age = 1) AS repeated_sales, count(*) FILTER (age > 1) AS surplus_rows,
+    coalesce(sum(pos_sales_amt) FILTER (age > 1), 0) AS surplus_amount
+FROM versions WHERE n > 1 GROUP BY ALL
+"""

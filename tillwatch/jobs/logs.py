@@ -1,7 +1,7 @@
 """Single results of the check suite.
 
-Each job brings one stored table up to date for all markets that have a profile and a checkpoint,
-following their rule sheets, and returns that whole table. None of them moves a checkpoint.
+Each job brings a stored table up to date for all markets that have a profile and a checkpoint,
+following their rule sheets, and answers from that whole table. None of them moves a checkpoint.
 """
 
 from __future__ import annotations
@@ -11,10 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.defaults import TODAY
+from tillwatch.operators import findings
 from tillwatch.plans import results
 from tillwatch.plans.run import QualityRun
-from tillwatch.runtime import output_folder
+from tillwatch.runtime import output_folder, union_all
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.storage.table import Table
+from tillwatch.storage.updates import append_new
 
 
 def table_summary(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -67,6 +70,30 @@ def dormant_products(spark: SparkSession, data_dir: str, *, output: str | None =
     return _update(spark, data_dir, results.DORMANT_PRODUCTS, output)
 
 
+def late_violation_log(
+    spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
+) -> DataFrame:
+    """Log what each market's rules find in the late and undated rows that its runs never reach.
+
+    Only the checks that judge a row by itself apply, the three key checks among them.
+    """
+    folder = output_folder(spark, output)
+    suite = QualityRun(Warehouse(spark, data_dir), folder, today, results=[]).suite
+    log = Table(spark, f"{folder}/late_violation_log", findings.RECORD_SCHEMA, ["country"])
+    append_new(log, suite.findings_out_of_reach())
+    return log.read()
+
+
+def findings_digest(
+    spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
+) -> DataFrame:
+    """Update the row and key logs, and sum them up as the list of issues to raise with each retailer."""
+    logs = [results.ROW_LOG, results.KEY_LOG]
+    run = QualityRun(Warehouse(spark, data_dir), output_folder(spark, output), today, results=logs)
+    run.store(logs)
+    return findings.digest(union_all(table.read() for table in run.tables.values()))
+
+
 def _update(
     spark: SparkSession,
     data_dir: str,

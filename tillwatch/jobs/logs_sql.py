@@ -12,6 +12,7 @@ from tillwatch.jobs.shared_sql import (
     FIRST_SHEET_ROWS,
     IN_TREND,
     MONTH,
+    OUT_OF_REACH,
     PROFILED,
     READY_MARKETS,
     SLICE,
@@ -91,31 +92,42 @@ _CELL_CHECKS = {
             make_timestamp(epoch_us(try_cast(cell AS TIMESTAMPTZ))), {time_in("cell")}
         ) > {TODAY}""",
 }
-_CELL_FINDINGS = "UNION ALL".join(
-    records(error_type, "blamed", f"numbered JOIN ({check}) failing(id, blamed) USING (id)", "true")
-    for error_type, check in _CELL_CHECKS.items()
-)
+_NEED_OTHER_ROWS = ("Duplicate Value error", "Data Type Mismatch error")
+
+
+def _cell_findings(rows: str, leave_out: tuple[str, ...] = ()) -> str:
+    failing = "numbered JOIN ({}) failing(id, blamed) USING (id)"
+    findings = "UNION ALL".join(
+        records(error_type, "blamed", failing.format(check), "true")
+        for error_type, check in _CELL_CHECKS.items()
+        if error_type not in leave_out
+    )
+    return f"""
+    WITH numbered AS MATERIALIZED (
+        SELECT row_number() OVER () AS id, * FROM {rows}
+    ), chosen AS (
+        SELECT market, check_name, column_name, column_type,
+            row_number() OVER (PARTITION BY market, check_name ORDER BY min(sheet_row)) AS place
+        FROM {CHOSEN_CELLS} JOIN {FEED_COLUMNS} USING (column_name)
+        GROUP BY market, check_name, column_name, column_type
+    ), texts AS (
+        SELECT id, owner AS market, column_name, cell
+        FROM (SELECT id, market AS owner, COLUMNS(* EXCLUDE (id))::VARCHAR FROM numbered)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (id, owner))))
+    ), cells AS MATERIALIZED (
+        SELECT *,
+            if(regexp_matches(column_type, 'INT|DECIMAL|DOUBLE'), try_cast(cell AS DOUBLE), NULL)
+                AS number,
+            cell IS NULL OR coalesce(isnan(number), false) AS absent,
+            if(column_type = 'VARCHAR' OR cell IS NULL, {kind_of("cell")}, 'value') AS kind
+        FROM texts JOIN chosen USING (market, column_name)
+    )
+    SELECT * FROM ({findings})
+    """
+
 
 ROW_VIOLATION_LOG = f"""
-WITH numbered AS MATERIALIZED (
-    SELECT row_number() OVER () AS id, * FROM {SLICE}
-), chosen AS (
-    SELECT market, check_name, column_name, column_type,
-        row_number() OVER (PARTITION BY market, check_name ORDER BY min(sheet_row)) AS place
-    FROM {CHOSEN_CELLS} JOIN {FEED_COLUMNS} USING (column_name)
-    GROUP BY market, check_name, column_name, column_type
-), texts AS (
-    SELECT id, owner AS market, column_name, cell
-    FROM (SELECT id, market AS owner, COLUMNS(* EXCLUDE (id))::VARCHAR FROM numbered)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (id, owner))))
-), cells AS MATERIALIZED (
-    SELECT *,
-        if(regexp_matches(column_type, 'INT|DECIMAL|DOUBLE'), try_cast(cell AS DOUBLE), NULL) AS number,
-        cell IS NULL OR coalesce(isnan(number), false) AS absent,
-        if(column_type = 'VARCHAR' OR cell IS NULL, {kind_of("cell")}, 'value') AS kind
-    FROM texts JOIN chosen USING (market, column_name)
-)
-SELECT * FROM ({_CELL_FINDINGS})
+{_cell_findings(SLICE)}
 UNION ALL BY NAME
 SELECT * FROM ({NUMERIC_COLUMN_CHECK}) SEMI JOIN {READY_MARKETS} USING (country)
 """
@@ -131,6 +143,20 @@ def key_findings(rows: str) -> str:
 
 KEY_VIOLATION_LOG = key_findings(SLICE)
 
+_UNREACHED = f"(SELECT * FROM {FEEDS} JOIN {READY_MARKETS} USING (market) WHERE {OUT_OF_REACH})"
+
+LATE_VIOLATION_LOG = f"""
+{_cell_findings(_UNREACHED, leave_out=_NEED_OTHER_ROWS)} UNION ALL {key_findings(_UNREACHED)}
+"""
+
+FINDINGS_DIGEST = f"""
+SELECT country, retailer_id, error_type, "columns", count(*) AS findings,
+    coalesce(sum(abs(sales_amount)), 0) AS amount_affected,
+    min(sales_date) AS first_date, max(sales_date) AS last_date
+FROM (({ROW_VIOLATION_LOG}) UNION ALL BY NAME ({KEY_VIOLATION_LOG}))
+GROUP BY ALL
+"""
+
 
 def _gap_log(kind: str, entity: str) -> str:
     """Each stored row walks from gap to gap for as long as one starts where it now ends."""

@@ -20,6 +20,13 @@ def empty_rows(
     return profiling.count_empty_rows(rows, columns, ["market", "feed"])
 
 
+def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the expected columns that the feeds lack or misspell, or that a retailer never fills."""
+    warehouse = Warehouse(spark, data_dir)
+    delivered = warehouse.delivered_schema().names
+    return profiling.unfilled_columns(warehouse.sales(), warehouse.profiles(), delivered)
+
+
 def column_profile(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = DELIVERED_COLUMNS
 ) -> DataFrame:

@@ -14,10 +14,10 @@ from tillwatch.functions.dates import midnight
 from tillwatch.functions.logic import all_present
 from tillwatch.functions.markets import since
 from tillwatch.jobs import defaults
-from tillwatch.operators import row_checks
+from tillwatch.operators import row_checks, rule_sheets
 from tillwatch.operators.duplicates import BUSINESS_KEY
 from tillwatch.operators.findings import RECORD_SOURCES, Check, check_rows, violation_records
-from tillwatch.sources.markets import load_checkpoints, load_countries, load_rule_sheets
+from tillwatch.sources.markets import load_checkpoints, load_countries
 from tillwatch.sources.schemas import DELIVERED_COLUMNS, FEED
 from tillwatch.sources.warehouse import Warehouse
 
@@ -91,21 +91,17 @@ def odd_type_check(
 ) -> DataFrame:
     """Report each cell of another kind than most in its column, such as a word among numbers."""
     warehouse = Warehouse(spark, data_dir)
-    countries = load_countries(warehouse.profiles())
-    findings = row_checks.odd_type_findings(warehouse.sales(), dict.fromkeys(countries, columns))
-    return violation_records(findings, countries)
+    sales, countries = warehouse.sales(), load_countries(warehouse.profiles())
+    checks = row_checks.odd_types(sales, dict.fromkeys(countries, columns))
+    return check_rows(sales, checks, countries)
 
 
 def numeric_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the columns that a market's rules want numeric but the feeds deliver as another type."""
+    """Report the columns that a market's rules want numeric but that come as another type."""
     warehouse = Warehouse(spark, data_dir)
-    delivered = warehouse.delivered_schema()
-    chosen = {
-        market: sheet.columns_for("numeric_check", delivered.names)
-        for market, sheet in load_rule_sheets(warehouse.rule_matrix()).items()
-    }
-    countries = load_countries(warehouse.profiles())
-    return row_checks.non_numeric_findings(spark, delivered, chosen, countries)
+    chosen = rule_sheets.chosen_columns(warehouse.rule_matrix(), "numeric_check")
+    profiled = chosen.join(warehouse.profiles(), "market")
+    return row_checks.non_numeric_findings(profiled, warehouse.delivered_schema())
 
 
 def mismatch_in_slice(spark: SparkSession, data_dir: str) -> DataFrame:

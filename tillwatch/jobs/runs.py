@@ -8,14 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.amounts import or_zero
 from tillwatch.functions.logic import translate
 from tillwatch.jobs.defaults import TODAY
+from tillwatch.operators.merging import side_by_side
 from tillwatch.plans import results
 from tillwatch.plans.results import ALL_RESULTS
 from tillwatch.plans.run import QualityRun
 from tillwatch.plans.suite import Options, Suite
-from tillwatch.runtime import cached, checkpoint, concurrently, output_folder, union_all
+from tillwatch.runtime import cached, checkpoint, concurrently, local_frame, output_folder
 from tillwatch.sources.markets import load_markets
+from tillwatch.sources.schemas import BIGINT, TEXT, schema_of
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.storage.report import Report
 
@@ -139,27 +142,24 @@ def consecutive_runs(
     reports = []
     for number, (day, options) in enumerate(schedule, start=1):
         run = QualityRun(warehouse, folder, day, results=[results.KEY_LOG], options=options)
-        before = run.status().select("market", "row_count", "checkpoint")
+        before = run.status().selectExpr("market", "row_count AS earlier", "checkpoint AS start_date")
         findings = run.suite.key_findings()
         with cached(findings):
             slices = run.execute()
             found = checkpoint(findings.groupBy("country").agg(F.count("*").alias("findings")))
-        reports.append(
-            run.status()
-            .join(before.toDF("market", "rows_before", "start_date"), "market")
-            .join(slices, "market", "left")
-            .join(found, translate("market", run.suite.countries()) == F.col("country"), "left")
-            .select(
-                "market",
-                F.lit(number).alias("run_number"),
-                "start_date",
-                "slice_rows",
-                "findings",
-                (F.col("row_count") - F.col("rows_before")).alias("appended"),
-                "checkpoint",
-            )
-        )
-    return union_all(reports).fillna(0, ["slice_rows", "findings"])
+        markets = {country: code for code, country in run.suite.countries().items()}
+        found = found.withColumn("market", translate("country", markets))
+        parts = [before, slices, found, run.status()]
+        reports += [part.withColumn("run_number", F.lit(number)) for part in parts]
+    return side_by_side(reports, ["market", "run_number"]).select(
+        "market",
+        "run_number",
+        "start_date",
+        or_zero("slice_rows").alias("slice_rows"),
+        or_zero("findings").alias("findings"),
+        (F.col("row_count") - F.col("earlier")).alias("appended"),
+        "checkpoint",
+    )
 
 
 def report_folder_export(
@@ -180,13 +180,16 @@ def report_folder_export(
     )
     suite = Suite(warehouse, markets, today)
     report = Report(spark, output_folder(spark, output), {r.name: r.schema for r in ALL_RESULTS})
-    frames = concurrently(spark, [partial(result.rows, suite) for result in ALL_RESULTS])
+    columns = ("first_rows", "merged_rows")
+    if not markets:
+        layout = schema_of(result=TEXT, **dict.fromkeys(columns, BIGINT))
+        return local_frame(spark, [], layout)
 
     counts = []
-    with cached(suite.slice, *frames):
-        for column in ("first_rows", "merged_rows"):
-            if markets:
+    with cached(suite.slice):
+        frames = concurrently(spark, [partial(result.rows, suite) for result in ALL_RESULTS])
+        with cached(*frames):
+            for column in columns:
                 report.export(dict(zip(report.schemas, frames, strict=True)))
-            counts.append(report.row_counts().toDF("result", column))
-    first, merged = counts
-    return first.join(merged, "result")
+                counts.append(report.row_counts().toDF("result", column))
+    return side_by_side(counts, ["result"])

@@ -11,6 +11,7 @@ MONTH = "date_trunc('month', sales_date)::DATE"
 WEEK = "date_trunc('week', sales_date)::DATE"
 LOAD_DAY = "make_timestamp(epoch_us(bq_insert_timestamp))::DATE"
 IN_TREND = f"sales_date BETWEEN DATE '2022-01-01' AND {TODAY}"
+OUT_OF_REACH = f"(sales_date IS NULL OR (sales_date < latest_date AND {LOAD_DAY} > latest_date))"
 
 FEEDS = """(
     SELECT *, 'pos_daily' AS feed FROM pos_daily

@@ -18,7 +18,7 @@ from tillwatch.operators.coverage import latest_sales_dates
 from tillwatch.operators.findings import apply_checks, check_rows
 from tillwatch.operators.flatten import flatten_values
 from tillwatch.operators.gap_history import compact_ranges
-from tillwatch.operators.merging import merge_keeping_old
+from tillwatch.operators.merging import merge_keeping_old, side_by_side
 from tillwatch.plans.checkpoints import CheckpointStore
 from tillwatch.plans.deliveries import CurrentSales, RunningTotals
 from tillwatch.runtime import checkpoint, local_frame, output_folder, union_all
@@ -90,9 +90,9 @@ def guarded_append(spark: SparkSession, data_dir: str, *, output: str | None = N
         batch = findings.join(F.broadcast(markets), "market").where(in_batch).drop("latest_date")
         verdicts = append_unless_stored(log, batch)
         stored = log.read().groupBy("market").agg(F.count("*").alias("stored"))
-        every_market = markets.select("market", F.lit(number).alias("batch"))
-        reports.append(every_market.join(verdicts, "market", "left").join(stored, "market", "left"))
-    return union_all(reports).fillna(0)
+        parts = [markets.select("market"), verdicts, stored]
+        reports += [part.withColumn("batch", F.lit(number)) for part in parts]
+    return side_by_side(reports, ["market", "batch"]).fillna(0)
 
 
 def merge_history(

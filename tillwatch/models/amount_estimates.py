@@ -50,8 +50,9 @@ class AmountModel:
         """Every row's ``keep`` columns and its ``estimated_amount``; zero if nothing is known."""
         markets = _median(self.prices, ["market"], F.col("product_price"), "market_price")
         known = with_list_value(rows.select(*dict.fromkeys([*keep, *PREDICTORS])))
-        for learned, keys in [(self.takings, RETAILER), (self.prices, PRODUCT), (markets, ["market"])]:
-            known = lookup_join(known, learned, keys, "row_count", "left").drop("row_count")
+        lookups = [(self.takings, RETAILER), (self.prices, PRODUCT), (markets, ["market"])]
+        for learned, keys in lookups:
+            known = lookup_join(known, learned, keys, "left", size="row_count").drop("row_count")
         from_shelf = F.col("list_value") * F.exp(or_zero("takings"))
         from_history = F.col("paid_units") * F.exp(F.coalesce("product_price", "market_price"))
         estimate = or_zero(F.coalesce(finite(from_shelf), from_history))

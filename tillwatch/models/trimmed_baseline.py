@@ -12,6 +12,7 @@ amount has the same form, so one formula pools amounts into a piece and pieces i
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ def trimmed_baselines(
     rows: DataFrame, by: Sequence[str], deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
     """Per group of rows with an amount above zero: what was trimmed, and the statistics after it."""
+    if deviations < 1:
+        raise ValueError("a limit below one deviation could remove every amount")
     by, piece = list(by), F.col("piece")
     amounts = checkpoint(
         rows.where(all_present(*by) & (F.col("pos_sales_amt") > 0))
@@ -37,10 +40,12 @@ def trimmed_baselines(
         .agg(F.count("*").alias("copies"))
     )
     sizes = amounts.groupBy(*by).agg(F.count("*").alias("size"))
-    sized = lookup_join(amounts, sizes.where(F.col("size") > _piece_size(rows)), by, "size", "left")
+    too_large = sizes.where(F.col("size") > _piece_size(rows))
+    sized = lookup_join(amounts, too_large, by, "left", size="size")
 
     def next_pass(current: Column, number: Column) -> Column:
-        trimmed = _pooled(current["left"], lambda own: _trim(current, own, number, deviations))
+        moments = _pooled(current["left"])
+        trimmed = _once(moments, lambda own: _trim(current, own, number, deviations))
         return F.when(current["passes"] == number - 1, trimmed).otherwise(current)
 
     all_passes = F.aggregate(F.sequence(F.lit(1), F.lit(max_passes)), piece, next_pass)
@@ -81,7 +86,8 @@ def _pack(amounts: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _per_group(pieces: DataFrame, by: list[str]) -> DataFrame:
-    summaries = pieces.select(*by, "row_count", "piece.passes", _pooled(F.col("piece.left")).alias("own"))
+    own = _pooled(F.col("piece.left")).alias("own")
+    summaries = pieces.select(*by, "row_count", "piece.passes", own)
     return summaries.groupBy(*by).agg(
         F.count("*").alias("pieces"),
         F.sum("row_count").alias("row_count"),
@@ -105,17 +111,22 @@ def _trim(piece: Column, moments: Column, number: Column, deviations: float) ->
     return _once(_once(reach, without_outliers), as_piece)
 
 
-def _pooled(parts: Column, then: Callable[[Column], Column] | None = None) -> Column:
-    """The moments of an array of moments, by the stable pairwise update of Chan et al. (1979)."""
+def _pooled(parts: Column) -> Column:
+    """The moments of an array of moments. Squares are taken around the mean, which is stable."""
 
-    def add(total: Column, part: Column) -> Column:
-        n = total["n"] + part["n"]
-        gap = part["mean"] - total["mean"]
-        shift = gap * (part["n"] / F.greatest(n, F.lit(1.0)))
-        squares = total["squares"] + part["squares"] + gap * shift * total["n"]
-        return F.struct((total["mean"] + shift).alias("mean"), n.alias("n"), squares.alias("squares"))
+    def total(term: Callable[[Column], Column], use: Callable[[Column], Column]) -> Column:
+        return F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + term(part), use)
 
-    return F.aggregate(parts, F.expr("named_struct('mean', 0D, 'n', 0D, 'squares', 0D)"), add, then)
+    def around(n: Column, mean: Column) -> Column:
+        return total(
+            lambda part: part["squares"] + part["n"] * F.pow(part["mean"] - mean, 2),
+            lambda squares: F.struct(mean.alias("mean"), n.alias("n"), squares.alias("squares")),
+        )
+
+    def given(n: Column) -> Column:
+        return total(lambda part: part["mean"] * (part["n"] / n), partial(around, n))
+
+    return total(lambda part: part["n"], given)
 
 
 def _deviation(moments: Column) -> Column:

@@ -6,8 +6,6 @@ retailer and grain, measured in robust standard deviations.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,22 +51,23 @@ def learn_norms(rows: DataFrame) -> DataFrame:
     )
 
 
-def score_rows(rows: DataFrame, norms: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Every row's ``keep`` columns, its ``score`` and the ``oddest_trait`` that drives it.
+def odd_rows(rows: DataFrame, norms: DataFrame, min_score: float) -> DataFrame:
+    """The rows whose ``score`` reaches ``min_score``, with the ``oddest_trait`` that drives it.
 
     A trait that cannot be computed, or that has no norm, adds nothing to the score.
     """
     traits = _traits()
-    narrow = rows.select(*dict.fromkeys([*keep, *PEERS, *TRAIT_SOURCES]))
-    described = with_list_value(narrow).withColumns(traits)
-    deviations = [f"nvl(abs({name} - {name}_middle) / {name}_spread, 0) AS {name}" for name in traits]
-    each = F.array(*traits)
-    oddest = F.get(F.lit(list(traits)), (F.array_position(each, F.array_max(each)) - 1).cast("int"))
+    described = with_list_value(rows).withColumns(traits)
+    deviations = [f"nvl(abs({t} - {t}_middle) / {t}_spread, 0) AS {t}" for t in traits]
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in traits))
+    named = [F.struct(F.col(name).alias("size"), F.lit(name).alias("trait")) for name in traits]
+    # Coming from a generator, the score is filtered as it is and not worked out again per mention.
     return (
-        lookup_join(described, norms, PEERS, "row_count", "left")
-        .selectExpr(*keep, *deviations)
-        .select(*keep, score.alias("score"), oddest.alias("oddest_trait"))
+        lookup_join(described, norms, PEERS, "left", size="row_count")
+        .selectExpr(*rows.columns, *deviations)
+        .withColumn("score", F.explode(F.array(score)))
+        .where(F.col("score") >= min_score)
+        .select(*rows.columns, "score", F.greatest(*named)["trait"].alias("oddest_trait"))
     )
 
 

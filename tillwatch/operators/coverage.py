@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import sum_or_zero
 from tillwatch.functions.dates import month_from_number, month_number, month_of, utc_day
 from tillwatch.functions.logic import all_present
-from tillwatch.operators.joins import fits_broadcast
-from tillwatch.runtime import checkpoint, local_frame
+from tillwatch.operators.joins import thin_out
+from tillwatch.runtime import local_frame
 from tillwatch.sources.schemas import CHECKPOINTS
 
 RETAILER = ["market", "retailer_id"]
@@ -92,25 +92,57 @@ def store_turnover(rows: DataFrame, today: date) -> DataFrame:
 
 
 def rows_out_of_reach(rows: DataFrame, checkpoints: Mapping[str, date]) -> DataFrame:
-    """Per retailer, the rows that no run from the checkpoint sees: undated ones and late ones.
+    """The rows that no run from the checkpoint sees, with the ``reason`` and their ``days_behind``.
 
-    A row is late if it was loaded after the checkpoint's day but is dated before it.
+    A row has "no date", or is "late": loaded after the checkpoint's day but dated before it.
     """
     starts = local_frame(rows.sparkSession, checkpoints.items(), CHECKPOINTS)
     day, start = F.col("sales_date"), F.col("latest_date")
     is_late = (day < start) & (utc_day("bq_insert_timestamp") > start)
+    reason = F.when(day.isNull(), "no date").otherwise("late")
     return (
         rows.join(F.broadcast(starts), "market")
         .where(day.isNull() | is_late)
-        .groupBy(*RETAILER, F.when(day.isNull(), "no date").otherwise("late").alias("reason"))
+        .withColumns({"reason": reason, "days_behind": F.datediff(start, day)})
+        .drop("latest_date")
+    )
+
+
+def size_out_of_reach(rows: DataFrame, checkpoints: Mapping[str, date]) -> DataFrame:
+    """Per retailer and reason, the ``rows_out_of_reach`` and the lookback that would catch them."""
+    return (
+        rows_out_of_reach(rows, checkpoints)
+        .groupBy(*RETAILER, "reason")
         .agg(
             F.count("*").alias("row_count"),
             sum_or_zero("pos_sales_amt").alias("total_sales"),
-            F.max(F.datediff(start, day)).alias("lookback_days"),
+            F.max("days_behind").alias("lookback_days"),
         )
     )
 
 
+def delay_percentiles(rows: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Per group, within how many days of their sales date some percent of the rows were loaded.
+
+    The percentiles are exact. Rows are counted per delay first, so the window sees only a histogram.
+    """
+    group = Window.partitionBy(*by)
+    delay = F.datediff(utc_day("bq_insert_timestamp"), "sales_date")
+
+    def first_reaching(percent: int) -> Column:
+        return F.min(F.when(F.col("_loaded") * 100 >= F.col("row_count") * percent, F.col("_days")))
+
+    return (
+        rows.where(all_present("sales_date", "bq_insert_timestamp"))
+        .groupBy(*by, delay.alias("_days"))
+        .count()
+        .withColumn("_loaded", F.sum("count").over(group.orderBy("_days")))
+        .withColumn("row_count", F.sum("count").over(group))
+        .groupBy(*by, "row_count")
+        .agg(*[first_reaching(percent).alias(f"p{percent}_days") for percent in percents])
+    )
+
+
 def overlapping_months(rows: DataFrame, daily: str, monthly: str, today: date) -> DataFrame:
     """The retailer months that both named feeds deliver, with the store-product pairs they share.
 
@@ -129,13 +161,10 @@ def overlapping_months(rows: DataFrame, daily: str, monthly: str, today: date) -
     rows = rows.where(all_present("retailer_id") & (F.col("sales_date") <= today))
     rows = rows.withColumn("month", month_of())
     months = rows.groupBy(*group).agg(*[count.alias(name) for name, count in counts.items()])
-    overlaps = checkpoint(months.where(in_both).select(*group))
-    if fits_broadcast(overlaps):
-        rows = rows.join(F.broadcast(overlaps), group, "left_semi")
-
     measures = {**counts, **sales}
     return (
-        rows.groupBy(*group, "store_key", "prod_key")
+        thin_out(rows, months.where(in_both).select(*group))
+        .groupBy(*group, "store_key", "prod_key")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .groupBy(*group)
         .agg(

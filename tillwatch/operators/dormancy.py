@@ -84,11 +84,11 @@ def dormant_series(
     else:
         before_a_zero = (
             rows.where(F.col(AMOUNT) == 0)
-            .groupBy(*confirm_by, F.add_months(month_of(), -1).alias("month"))
-            .count()
+            .select(*confirm_by, F.add_months(month_of(), -1).alias("month"))
+            .distinct()
         )
         drops = _drops(rows, months, series, percent)
-        confirmed = lookup_join(drops, before_a_zero, [*confirm_by, "month"], "count", "left_semi")
+        confirmed = lookup_join(drops, before_a_zero, [*confirm_by, "month"], "left_semi")
     return _first_drops(confirmed, series)
 
 

@@ -8,14 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import lookup_join
+from tillwatch.functions.amounts import difference, or_zero, sum_or_zero
+from tillwatch.functions.dates import month_of
+from tillwatch.functions.logic import all_present
+from tillwatch.operators.joins import lookup_join, thin_out
 
 # What identifies a sale within a market.
 BUSINESS_KEY = ("prod_key", "store_key", "sales_date", "data_grain")
 
+# The greatest row by these columns is a sale's newest version. They cover all of its values, so
+# the winner does not depend on the order in which versions arrive.
+VERSION_ORDER = ("bq_update_timestamp", "transaction_key", "pos_sales_amt", "pos_unit_sales_qty")
+
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``."""
@@ -24,10 +31,49 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All members of every group of rows with equal keys, the first one too."""
-    return lookup_join(rows, repeated_keys(rows, keys), keys, "copies", "left_semi")
+    return lookup_join(rows, repeated_keys(rows, keys), keys, "left_semi", size="copies")
 
 
 def flag_duplicates(rows: DataFrame, keys: Sequence[str], flag: str = "duplicate") -> DataFrame:
     """Add a boolean column that is true for the ``duplicate_rows``."""
-    counted = lookup_join(rows, repeated_keys(rows, keys), keys, "copies", "left")
+    counted = lookup_join(rows, repeated_keys(rows, keys), keys, "left", size="copies")
     return counted.withColumn(flag, F.isnotnull("copies")).drop("copies")
+
+
+def without_duplicates(chosen: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of some chosen rows whose key occurs only once among all the rows."""
+    rivals = thin_out(rows, chosen.select(*keys).distinct())
+    return lookup_join(chosen, repeated_keys(rivals, keys), keys, "left_anti", size="copies")
+
+
+def surplus_by_cause(rows: DataFrame) -> DataFrame:
+    """Per market, month and ``cause``: the repeated sales, and what their surplus rows add up to.
+
+    A sale was a "resend" if it came under several transaction keys, a "correction" if its amount or
+    quantity changed under one, and otherwise a "copy". Rows with an "incomplete key" may well be
+    different sales. The surplus is all rows of a sale but its newest version.
+    """
+
+    def varies(*columns: str) -> Column:
+        return F.min(F.struct(*columns)) != F.max(F.struct(*columns))
+
+    key = ["market", *BUSINESS_KEY]
+    cause = (
+        F.when(~all_present(*key), "incomplete key")
+        .when(varies("transaction_key"), "resend")
+        .when(varies("pos_sales_amt", "pos_unit_sales_qty"), "correction")
+        .otherwise("copy")
+    )
+    newest_amount = F.max(F.struct(*VERSION_ORDER))["pos_sales_amt"]
+    surplus = difference(sum_or_zero("pos_sales_amt"), or_zero(newest_amount))
+    return (
+        duplicate_rows(rows.select(*key, *VERSION_ORDER), key)
+        .groupBy(*key)
+        .agg(cause.alias("cause"), F.count("*").alias("copies"), surplus.alias("surplus"))
+        .groupBy("market", month_of().alias("month"), "cause")
+        .agg(
+            F.count("*").alias("repeated_sales"),
+            F.sum(F.col("copies") - 1).alias("surplus_rows"),
+            F.sum("surplus").alias("surplus_amount"),
+        )
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.logic import all_present, any_of, is_true, names_where
 from tillwatch.operators import key_checks
 from tillwatch.operators.duplicates import BUSINESS_KEY, flag_duplicates
+from tillwatch.operators.findings import fails_any
 
 FAULTS = ("missing", "negative", "mismatch", "country", "retailer", "duplicate")
 
@@ -43,7 +44,7 @@ def flag_faults(rows: DataFrame, retailers: DataFrame, keep: Sequence[str]) -> D
     needed = {*keep, *_JUDGED_COLUMNS}
     narrow = rows.drop(*[name for name in rows.columns if name not in needed])
     listed = key_checks.with_listed_retailer(flag_duplicates(narrow, _SALE_KEY), retailers)
-    flags = {**own_faults(), "retailer": key_checks.retailer_name().fails}
+    flags = {**own_faults(), "retailer": fails_any([key_checks.retailer_name()])}
     return listed.withColumns(flags).selectExpr(*keep, *FAULTS)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -9,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwatch.functions.amounts import sum_or_zero
 from tillwatch.functions.logic import NAME_SEPARATOR, any_of, joined_names_where, translate
 from tillwatch.functions.markets import in_markets
-from tillwatch.sources.schemas import FEED, TEXT
+from tillwatch.sources.schemas import FEED, TEXT, TEXTS
 
 RECORD_ID = "transaction_key"
 
@@ -47,24 +49,44 @@ RECORD_SCHEMA = T.StructType(
 
 @dataclass(frozen=True, eq=False)
 class Check:
-    """A test of single rows: what its finding is called, when it fails and which columns to blame."""
+    """A test of single rows that gives at most one finding per row.
+
+    ``failures`` maps each name that a finding can blame to the condition under which it is at
+    fault. A check applies to all rows unless it is limited to some ``markets``.
+    """
 
     error_type: str
-    fails: Column
-    columns: Column
+    failures: Mapping[str, Column]
+    markets: frozenset[str] | None = None
 
     @classmethod
     def on(cls, error_type: str, fails: Column, columns: Iterable[str]) -> Check:
-        """A check that always blames the same columns."""
-        return cls(error_type, fails, F.lit(NAME_SEPARATOR.join(columns)))
+        """A check with one condition, which blames all of its columns together."""
+        return cls(error_type, {NAME_SEPARATOR.join(columns): fails})
 
-    @classmethod
-    def on_any(cls, error_type: str, failures: Mapping[str, Column]) -> Check:
-        """A check of several columns that fails once per row and blames those that are at fault."""
-        return cls(error_type, any_of(failures.values()), joined_names_where(failures))
+    def only_in(self, markets: Iterable[str]) -> Check:
+        return replace(self, markets=frozenset(markets))
 
-    def only_where(self, condition: Column) -> Check:
-        return replace(self, fails=condition & self.fails)
+
+def fails_any(checks: Iterable[Check]) -> Column:
+    """True where a row fails one of the checks.
+
+    Every row meets this condition, so a test that several checks share is in it only once.
+    """
+    tests: dict[str, Column] = {}
+    users: dict[str, list[frozenset[str] | None]] = defaultdict(list)
+    for check in checks:
+        for test in check.failures.values():
+            spelling = str(test)
+            tests[spelling] = test
+            users[spelling].append(check.markets)
+    by_markets = defaultdict(list)
+    for spelling, limits in users.items():
+        by_markets[None if None in limits else frozenset().union(*limits)].append(tests[spelling])
+    return any_of(
+        any_of(shared) if markets is None else in_markets(markets) & any_of(shared)
+        for markets, shared in by_markets.items()
+    )
 
 
 def apply_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -73,18 +95,21 @@ def apply_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     However many checks there are, this is one pass without a shuffle, and it works on streams.
     Sound rows are dropped by a plain filter before any finding is built.
     """
-    if not checks:
-        blank = F.lit(None).cast(TEXT)
-        return rows.where(F.lit(False)).withColumns({"error_type": blank, "columns": blank})
-    verdicts = [
-        F.when(
-            check.fails,
-            F.struct(F.lit(check.error_type).alias("error_type"), check.columns.alias("columns")),
-        )
-        for check in checks
-    ]
-    failing = rows.where(any_of(check.fails for check in checks))
-    return failing.select("*", F.inline(F.array(*verdicts))).where(F.isnotnull("error_type"))
+    error_types = F.lit([check.error_type for check in checks]).cast(TEXTS)
+    blames = F.array(*map(_blame, checks)).cast(TEXTS)
+    return (
+        rows.where(fails_any(checks))
+        .select("*", F.posexplode(blames).alias("_check", "columns"))
+        .where("columns <> ''")
+        .withColumn("error_type", error_types[F.col("_check")])
+        .drop("_check")
+    )
+
+
+def _blame(check: Check) -> Column:
+    """The names that a check blames a row on; empty or null if the row passes."""
+    names = joined_names_where(check.failures)
+    return names if check.markets is None else F.when(in_markets(check.markets), names)
 
 
 def violation_records(findings: DataFrame, countries: Mapping[str, str]) -> DataFrame:
@@ -99,6 +124,16 @@ def check_rows(rows: DataFrame, checks: Sequence[Check], countries: Mapping[str,
     return violation_records(apply_checks(chosen, checks), countries)
 
 
+def digest(records: DataFrame) -> DataFrame:
+    """Count violation records per country, retailer, error type and blamed columns."""
+    return records.groupBy("country", "retailer_id", "error_type", "columns").agg(
+        F.count("*").alias("findings"),
+        sum_or_zero(F.abs("sales_amount")).alias("amount_affected"),
+        F.min("sales_date").alias("first_date"),
+        F.max("sales_date").alias("last_date"),
+    )
+
+
 def with_content_id(rows: DataFrame) -> DataFrame:
     """Give rows from a source without ids one that depends only on their content.
 

@@ -77,9 +77,12 @@ def missing_periods(
     """One row per series, grain and empty bin between the series' first and last bin."""
     grain, empty = F.col("_grain"), F.col("_empty")
     skipped = F.sequence(F.col("_previous_bin") + 1, F.col("_bin") - 1)
+    # Most steps from day to day are too short to skip a bin, and are dropped before any is numbered.
+    step = F.datediff("sales_date", "_previous_day")
+    long_steps = _days(rows, series).where(step > min(each.min_days for each in grains))
     empty_bins = (
-        _binned_days(rows, series, grains)
-        .where(F.col("_bin") - F.col("_previous_bin") > 1)
+        _with_bins(long_steps, grains)
+        .where((step > grain["min_days"]) & (F.col("_bin") - F.col("_previous_bin") > 1))
         .select(*series, "_grain", F.explode(skipped).alias("_empty"))
     )
     start, end = bin_start(grain, empty), bin_end(grain, empty)
@@ -121,7 +124,7 @@ def counts_per_period(
     # Each day stands for its own bin and for the empty ones since the day before it.
     covered = F.sequence(F.least(F.col("_previous_bin") + 1, own), own)
     return (
-        _binned_days(rows, series, grains)
+        _with_bins(_days(rows, series), grains)
         .withColumn("_each", F.explode(covered))
         .groupBy(
             *series,
@@ -133,10 +136,9 @@ def counts_per_period(
     )
 
 
-def _binned_days(rows: DataFrame, series: Sequence[str], grains: Sequence[Grain]) -> DataFrame:
-    """Per series, day with rows and grain: the day's bin, and the bin of the day before it."""
+def _days(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per series and day with rows: their number, the series' first day and its previous one."""
     in_order = Window.partitionBy(*series).orderBy("sales_date")
-    grain = F.col("_grain")
     return (
         rows.where(all_present(*series, "sales_date"))
         .groupBy(*series, "sales_date")
@@ -147,13 +149,17 @@ def _binned_days(rows: DataFrame, series: Sequence[str], grains: Sequence[Grain]
                 "_previous_day": F.lag("sales_date").over(in_order),
             }
         )
-        .withColumn("_grain", each_grain(grains, F.col("_first_day")))
-        .withColumns(
-            {
-                "_bin": bin_number(grain, F.col("sales_date")),
-                "_previous_bin": bin_number(grain, F.col("_previous_day")),
-            }
-        )
+    )
+
+
+def _with_bins(days: DataFrame, grains: Sequence[Grain]) -> DataFrame:
+    """Each day once per grain, with its own bin and that of the series' previous day."""
+    grain = F.col("_grain")
+    return days.withColumn("_grain", each_grain(grains, F.col("_first_day"))).withColumns(
+        {
+            "_bin": bin_number(grain, F.col("sales_date")),
+            "_previous_bin": bin_number(grain, F.col("_previous_day")),
+        }
     )
 
 

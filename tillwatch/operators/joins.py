@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tillwatch import tuning
 from tillwatch.functions.values import is_nested, is_text
-from tillwatch.runtime import checkpoint
+from tillwatch.runtime import checkpoint, checkpoint_and_measure
 
 # Only the largest groups are salted, which bounds what is broadcast about them. Each of the others
 # holds less than a thousandth of all rows, and adaptive execution can still split it.
 MAX_HOT_GROUPS = 1_000
 MAX_PIECES = 10_000
 
+# Where group sizes are estimated, a group that is just hot shows up this often in the sample.
+_SAMPLED_PER_HOT_GROUP = 100
+
 # What a cell takes up in a broadcast hash table, apart from its text.
 _BYTES_PER_CELL = 16
 
@@ -27,53 +30,79 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def lookup_join(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
-) -> DataFrame:
-    """Join rows to facts about their groups, however many groups there are and however skewed.
+def measure_for_join(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute rows of plain columns once, and tell whether they are small enough to broadcast.
 
-    ``groups`` has one row per key, and its column ``size`` says about how many rows share that key.
-    It is computed and measured at once. If it is small it is broadcast and the rows stay where they
-    are; otherwise both sides go through a ``salted_join``. Null equals null.
+    If they are, they come back marked for it.
     """
-    groups = checkpoint(groups)
-    if fits_broadcast(groups):
-        return join_null_safe(rows, F.broadcast(groups), keys, how)
-    return salted_join(rows, groups, keys, size, how)
+    lengths = [f"nvl(octet_length(`{field.name}`), 0)" for field in rows.schema if is_text(field)]
+    row_bytes = " + ".join([str(_BYTES_PER_CELL * len(rows.columns)), *lengths])
+    stored, measured = checkpoint_and_measure(rows, size=F.expr(f"sum({row_bytes})"))
+    is_small = (measured["size"] or 0) <= tuning.MAX_BROADCAST_BYTES.of(rows)
+    return (F.broadcast(stored) if is_small else stored), is_small
 
 
-def salted_join(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
+def thin_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that match no wanted key, provided that the keys are few enough to broadcast.
+
+    Otherwise all rows stay, so this can only save work ahead of a shuffle and never decides a result.
+    """
+    wanted, are_few = measure_for_join(wanted)
+    return join_null_safe(rows, wanted, wanted.columns, "left_semi") if are_few else rows
+
+
+def lookup_join(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    size: str | None = None,
 ) -> DataFrame:
-    """A shuffle join that deals each hot group's rows into pieces and repeats its facts per piece.
+    """Join rows to facts about their groups, however many groups there are and however skewed.
+
+    ``groups`` has one row per key, and null equals null. If it turns out small it is broadcast and
+    the rows stay where they are. Otherwise both sides are shuffled, with the hot groups salted.
+    ``how`` may be any kind that adds no rows for unmatched groups.
 
-    ``how`` may be any kind that adds no rows for unmatched groups. Select the columns that are
-    needed first, because a hot row's piece is a hash of all of them.
+    ``size`` names a column of ``groups`` that says about how many of the rows share the key.
+    Without one, the rows are stored and sampled to find that out.
     """
+    groups, is_small = measure_for_join(groups)
+    if is_small:
+        return join_null_safe(rows, groups, keys, how)
+    if size:
+        sizes = groups.select(*keys, F.col(size).alias("_size"))
+    else:
+        rows = checkpoint(rows)
+        share = min(1.0, _SAMPLED_PER_HOT_GROUP / tuning.HOT_GROUP_ROWS.of(rows))
+        sizes = rows.sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_size"))
+    return _salted_join(rows, groups, keys, how, sizes)
+
+
+def _salted_join(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str, sizes: DataFrame
+) -> DataFrame:
+    """A shuffle join that deals each hot group's rows into pieces and repeats its facts for each."""
     hot_rows = tuning.HOT_GROUP_ROWS.of(rows)
-    pieces = F.greatest(F.least(F.ceil(F.col(size) / hot_rows), F.lit(MAX_PIECES)), F.lit(1))
-    hottest = groups.where(F.col(size) > hot_rows).orderBy(F.desc(size), *keys).limit(MAX_HOT_GROUPS)
-    hot = F.broadcast(hottest.select(*keys, pieces.alias("_pieces")))
+    hot, measured = checkpoint_and_measure(
+        sizes.where(F.col("_size") > hot_rows)
+        .orderBy(F.desc("_size"))
+        .limit(MAX_HOT_GROUPS)
+        .selectExpr(*keys, f"least(ceil(_size / {hot_rows}), {MAX_PIECES}) AS _pieces"),
+        count=F.count("*"),
+    )
+    if not measured["count"]:
+        return join_null_safe(rows, groups, keys, how)
+
+    def with_pieces(side: DataFrame) -> DataFrame:
+        return join_null_safe(side, F.broadcast(hot), keys, "left").fillna(1, ["_pieces"])
 
     # Unlike a random salt, this one is the same when a lost task is run again. The input partition
     # is part of it so that exact copies part ways too.
     plain = [field.name for field in rows.schema if not is_nested(field)]
-    salt = F.xxhash64(F.spark_partition_id(), *plain)
-    piece = F.when(F.isnull("_pieces"), 0).otherwise(F.pmod(salt, "_pieces"))
-
-    dealt = join_null_safe(rows, hot, keys, "left").withColumn("_piece", piece)
-    repeated = groups.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_null_safe(dealt, repeated, [*keys, "_piece"], how).drop("_piece", "_pieces")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows of plain columns are small enough to broadcast. Pass stored or cached rows."""
-    lengths = [f"nvl(octet_length(`{field.name}`), 0)" for field in rows.schema if is_text(field)]
-    row_bytes = " + ".join([str(_BYTES_PER_CELL * len(rows.columns)), *lengths])
-    total_bytes = rows.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
-    return total_bytes <= tuning.MAX_BROADCAST_BYTES.of(rows)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The rows marked for broadcast if they fit, and left to a shuffle join otherwise."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), "_pieces")
+    dealt = with_pieces(rows).withColumn("_piece", F.when(F.col("_pieces") > 1, salt).otherwise(0))
+    repeated = with_pieces(groups).withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
+    joined = join_null_safe(dealt.drop("_pieces"), repeated.drop("_pieces"), [*keys, "_piece"], how)
+    return joined.drop("_piece")

@@ -21,6 +21,7 @@ STORE_KEY = "sales_store_key_reference"
 STORE_KEY_PARTS = ("country_code", "retailer_id", "retailer_store_id")
 PRODUCT_KEY = "sales_prod_key_reference"
 PRODUCT_KEY_PARTS = ("country_code", "retailer_id", "mfgr_name", "retailer_prod_id")
+KEY_COLUMNS = (STORE_KEY, *STORE_KEY_PARTS, PRODUCT_KEY, *PRODUCT_KEY_PARTS)
 
 
 def with_listed_retailer(rows: DataFrame, retailers: DataFrame) -> DataFrame:

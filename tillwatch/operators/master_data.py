@@ -104,8 +104,9 @@ def group_rekeyed_products(rows: DataFrame, today: date) -> DataFrame:
         .join(leaders, product, "left")
         .select(*product, F.coalesce("_least", "prod_key").alias("group_key"), "last_date")
     )
-    groups = members.groupBy("market", "group_key").agg(
+    group = ["market", "group_key"]
+    groups = members.groupBy(*group).agg(
         F.count("*").alias("group_size"), F.max("last_date").alias("group_last_date")
     )
-    grouped = lookup_join(members.drop("last_date"), groups, ["market", "group_key"], "group_size")
+    grouped = lookup_join(members.drop("last_date"), groups, group, size="group_size")
     return grouped.select(*product, "group_key", "group_size", "group_last_date")

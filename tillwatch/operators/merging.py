@@ -1,13 +1,14 @@
-"""Merging two versions of a table so that each row or key is kept once."""
+"""Merging tables so that each row or key is kept once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.values import is_nested
+from tillwatch.runtime import union_all
 
 
 def merge_keeping_old(old: DataFrame, new: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
@@ -19,17 +20,32 @@ def merge_keeping_old(old: DataFrame, new: DataFrame, ignore: Sequence[str] = ()
     keys = [field.name for field in old.schema if not (is_nested(field) or field.name in ignore)]
     if len(keys) == len(old.columns):
         return old.unionByName(new).distinct()
+    carried = [name for name in old.columns if name not in keys]
     pooled = old.withColumn("_old", F.lit(True)).unionByName(new.withColumn("_old", F.lit(False)))
-    return greatest_per_key(pooled, keys, ["_old"]).drop("_old")
+    return _one_per_key(pooled, keys, F.max_by(F.struct(*carried), "_old")).select(*old.columns)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest by the ``order`` columns, with null lowest.
 
-    This is an aggregate rather than a window, so each task passes on only one row per key.
+    Ties are broken by the remaining columns, so the winner never depends on the order of the rows.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    return _one_per_key(rows, keys, F.max(F.struct(*order, *others))).select(*rows.columns)
+
+
+def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Line up frames that between them have at most one value per key and column.
+
+    It gives what a chain of full outer joins would, in one shuffle.
+    """
+    pooled = union_all(frames)
+    others = [name for name in pooled.columns if name not in keys]
+    return pooled.groupBy(*keys).agg(*[F.max(name).alias(name) for name in others])
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], winner: Column) -> DataFrame:
+    """Pick by an aggregate rather than a window, so each task passes on only one row per key."""
     # Spark sorts to aggregate structs. Leading with a hash lets it compare numbers instead of text.
-    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(winner)
-    return winners.select(*[name if name in keys else f"_winner.{name}" for name in rows.columns])
+    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(winner.alias("_winner"))
+    return winners.select(*keys, "_winner.*")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions import values
 from tillwatch.functions.amounts import sum_or_zero
 from tillwatch.functions.dates import month_of, year_month
-from tillwatch.functions.logic import all_present, any_of
+from tillwatch.functions.logic import all_present, any_of, names_where
 from tillwatch.operators.joins import join_null_safe
 from tillwatch.runtime import local_frame, union_all
 from tillwatch.sources.schemas import CHECKPOINTS
@@ -22,6 +22,9 @@ _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 5_000
 
+# A double holds any decimal of this many digits.
+_DOUBLE_DIGITS = 15
+
 
 def count_empty_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group, its rows and how many of them have no value in any of the columns."""
@@ -31,6 +34,35 @@ def count_empty_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
     )
 
 
+def unfilled_columns(rows: DataFrame, profiles: DataFrame, delivered: Sequence[str]) -> DataFrame:
+    """The columns that a market expects but gets nothing in, each with its ``problem``.
+
+    A column is "absent" from the feeds, is there only in the "wrong case", or is "empty" in all
+    rows of the retailer given. ``row_count`` is the number of that retailer's rows.
+    """
+    name = F.col("column_name")
+    expected = profiles.select(
+        "market", F.explode(F.array_distinct("expected_columns")).alias("column_name")
+    )
+    other_case = F.lower(name).isin([column.lower() for column in delivered])
+    undelivered = expected.where(~name.isin(list(delivered))).withColumn(
+        "problem", F.when(other_case, "wrong case").otherwise("absent")
+    )
+
+    fields = [field for field in rows.schema if field.name in delivered]
+    never_filled = names_where({f.name: F.bool_and(values.is_missing(f)) for f in fields})
+    empty = (
+        rows.where(all_present("retailer_id"))
+        .groupBy("market", "retailer_id")
+        .agg(F.count("*").alias("row_count"), never_filled.alias("column_name"))
+        .withColumns({"column_name": F.explode(name), "problem": F.lit("empty")})
+        .join(expected, ["market", "column_name"], "left_semi")
+    )
+    return union_all([empty, undelivered]).select(
+        "market", "retailer_id", "column_name", "problem", "row_count"
+    )
+
+
 def profile_columns(
     rows: DataFrame,
     columns: Sequence[str],
@@ -163,8 +195,11 @@ def estimate_quantiles(
         .agg(F.count("*").alias("row_count"), estimates.alias("_estimates"))
         .select(*by, "row_count", F.posexplode("_estimates").alias("_place", "_double"))
     )
+    # Shorter values always survive, and saying so lets the second scan skip nearly all of the data.
+    always_exact = 10 ** (_DOUBLE_DIGITS - getattr(exact_type, "scale", 0))
+    is_long = (value >= always_exact) | (value <= -always_exact)
     too_precise = (
-        present.where(~F.equal_null(as_double.try_cast(exact_type), value))
+        present.where(is_long & ~F.equal_null(as_double.try_cast(exact_type), value))
         .groupBy(*by, as_double.alias("_double"))
         .agg(F.min(value).alias("_exact"))
     )

@@ -5,10 +5,11 @@ Most functions here only describe checks. ``findings.apply_checks`` runs any mix
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,8 +20,8 @@ from tillwatch.functions.markets import in_markets
 from tillwatch.operators.duplicates import duplicate_rows
 from tillwatch.operators.findings import Check, apply_checks
 from tillwatch.operators.joins import lookup_join
-from tillwatch.runtime import local_frame
-from tillwatch.sources.schemas import TEXT, schema_of
+from tillwatch.runtime import collect_small
+from tillwatch.sources.schemas import TEXT, TEXTS
 
 # The error types under which the row checks log their findings.
 NULL_ERROR = "Null Value Error"
@@ -54,19 +55,19 @@ ColumnsByMarket = Mapping[str, Sequence[str]]
 def nulls(schema: T.StructType, columns: Sequence[str], strict: bool = False) -> list[Check]:
     """One finding per row with a null or NaN in the columns; with ``strict``, only for null."""
     test = (lambda field: F.isnull(field.name)) if strict else values.is_missing
-    return [Check.on_any(NULL_ERROR, {name: test(schema[name]) for name in columns})]
+    return [Check(NULL_ERROR, {name: test(schema[name]) for name in columns})]
 
 
 def nans(schema: T.StructType, columns: Sequence[str], strict: bool = False) -> list[Check]:
     """One finding per row with a NaN or null in the columns; with ``strict``, only for NaN."""
     test = values.is_nan if strict else values.is_missing
-    return [Check.on_any(NAN_ERROR, {name: test(schema[name]) for name in columns})]
+    return [Check(NAN_ERROR, {name: test(schema[name]) for name in columns})]
 
 
 def control_characters(schema: T.StructType, columns: Sequence[str]) -> list[Check]:
     """One finding per row with a character that cannot be displayed in the columns."""
     failures = {name: values.has_control_character(schema[name]) for name in columns}
-    return [Check.on_any(CONTROL_CHARACTER_ERROR, failures)]
+    return [Check(CONTROL_CHARACTER_ERROR, failures)]
 
 
 def negatives(schema: T.StructType, columns: Sequence[str]) -> list[Check]:
@@ -104,20 +105,19 @@ def future_dates(
     ]
 
 
-def non_numeric_findings(
-    spark: SparkSession, schema: T.StructType, columns: ColumnsByMarket, countries: Mapping[str, str]
-) -> DataFrame:
-    """A finding per market and column whose type is neither a number nor a boolean.
+def non_numeric_findings(chosen: DataFrame, schema: T.StructType) -> DataFrame:
+    """A finding per ``country`` and chosen ``column_name`` that is neither a number nor a boolean.
 
-    It is about the whole column, so it has no row context and no data is read.
+    It is about the declared type of the whole column, so it has no row context and no sales are
+    read. Names that the schema does not have are skipped.
     """
-    findings = [
-        (country, NOT_NUMERIC_ERROR, name)
-        for market, country in countries.items()
-        for name in columns.get(market, ())
-        if not isinstance(schema[name].dataType, (T.NumericType, T.BooleanType))
-    ]
-    return local_frame(spark, findings, schema_of(country=TEXT, error_type=TEXT, columns=TEXT))
+    numbers = (T.NumericType, T.BooleanType)
+    failing = [field.name for field in schema if not isinstance(field.dataType, numbers)]
+    return chosen.where(F.col("column_name").isin(failing)).select(
+        "country",
+        F.lit(NOT_NUMERIC_ERROR).alias("error_type"),
+        F.col("column_name").alias("columns"),
+    )
 
 
 def markets_by_column(columns: ColumnsByMarket) -> dict[str, list[str]]:
@@ -151,51 +151,65 @@ def duplicate_findings(rows: DataFrame, keys: ColumnsByMarket) -> DataFrame:
     return duplicates.withColumns({"error_type": F.lit(DUPLICATE_ERROR), "columns": blamed})
 
 
-def odd_type_findings(rows: DataFrame, columns: ColumnsByMarket) -> DataFrame:
-    """A finding for every cell that is not of its column's most frequent kind in its market.
+def odd_types(rows: DataFrame, columns: ColumnsByMarket) -> list[Check]:
+    """One finding per cell that is not of its column's most frequent kind in its market.
 
-    Null counts as a kind, and a tie goes to the kind that is first in the alphabet.
+    Null counts as a kind, and a tie goes to the kind that is first in the alphabet. The kinds are
+    counted at once, in one pass over the rows that leaves a few counts per market and column.
     """
     users = markets_by_column(columns)
     if not users:
-        return apply_checks(rows, [])
-    codes = [code for code, names in columns.items() if names]
-    tested = rows.where(in_markets(codes))
-    kinds = {}
-    for name, markets in users.items():
-        kind = values.value_kind(rows.schema[name])
-        kinds[name] = kind if markets == codes else F.when(in_markets(markets), kind)
-    # One row per market named in ``columns``, which is what bounds the broadcast.
-    usual = tested.groupBy("market").agg(
-        *[F.mode(kind, deterministic=True).alias(f"_usual_{name}") for name, kind in kinds.items()]
+        return []
+    kinds = [
+        F.when(in_markets(markets), values.value_kind(rows.schema[name]))
+        for name, markets in users.items()
+    ]
+    tally = (
+        rows.where(in_markets(code for code, names in columns.items() if names))
+        .select("market", F.posexplode(F.array(*kinds)).alias("place", "kind"))
+        .where(all_present("kind"))
+        .groupBy("market", "place", "kind")
+        .agg(F.count("*").alias("cells"))
     )
-    checks = [
-        Check.on(ODD_TYPE_ERROR, kind != F.col(f"_usual_{name}"), [name])
-        for name, kind in kinds.items()
+    usual: dict[tuple[str, int], str] = {}
+    for row in sorted(collect_small(tally, "kinds of cell"), key=lambda r: (-r.cells, r.kind)):
+        usual.setdefault((row.market, row.place), row.kind)
+
+    sharing = defaultdict(list)
+    for (market, place), kind in usual.items():
+        sharing[list(users)[place], kind].append(market)
+    return [
+        Check(ODD_TYPE_ERROR, {name: values.value_kind(rows.schema[name]) != kind}).only_in(markets)
+        for (name, kind), markets in sorted(sharing.items())
     ]
-    findings = apply_checks(tested.join(F.broadcast(usual), "market"), checks)
-    return findings.drop(*usual.columns[1:])
 
 
 def confirm_findings(
     findings: DataFrame, rows: DataFrame, keys: Sequence[str] = CONFIRMATION_KEY
 ) -> DataFrame:
     """Keep the findings that some row equals in all keys. A null matches nothing."""
-    witnesses = rows.where(all_present(*keys)).groupBy(*keys).count()
-    return lookup_join(findings, witnesses, keys, "count", "left_semi")
+    witnesses = rows.where(all_present(*keys)).select(*keys).distinct()
+    return lookup_join(findings, witnesses, keys, "left_semi")
 
 
 def control_character_counts(
     rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
     """One row per cell with undisplayable characters: ``keep``, ``column_name``, ``char_count``."""
-    texts = [rows.schema[name] for name in columns if values.is_text(rows.schema[name])]
-    names = [field.name for field in texts]
+    texts = [name for name in columns if values.is_text(rows.schema[name])]
+    cells = F.posexplode(F.array(*texts).cast(TEXTS)).alias("_place", "_cell")
+    count = values.control_character_count(T.StructField("_cell", TEXT))
     # One search of the whole row passes over sound rows faster than one search per column.
-    suspects = rows.where(F.concat_ws("", *names).rlike(values.CONTROL_CHARACTER))
-    counts = F.map_from_arrays(F.lit(names), F.array(*map(values.control_character_count, texts)))
-    cells = suspects.select(*keep, F.explode(counts).alias("column_name", "char_count"))
-    return cells.where(F.col("char_count") > 0)
+    return (
+        rows.where(~values.is_displayable(F.concat_ws("", *texts)))
+        .select(*keep, cells)
+        .select(
+            *keep,
+            F.lit(texts).cast(TEXTS)[F.col("_place")].alias("column_name"),
+            count.alias("char_count"),
+        )
+        .where("char_count > 0")
+    )
 
 
 def sanitize_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,11 +13,20 @@ from tillwatch.runtime import union_all
 from tillwatch.sources.schemas import COLUMN_CHECKS, SWITCHES
 
 
+def says_yes(cell: Column) -> Column:
+    """True where a cell is exactly "yes" in any case. Nothing is trimmed."""
+    return matches_whole(cell, "(?i:yes)")
+
+
 def headers_switched_on() -> Column:
-    """The headers under which a sheet row says exactly "yes", in any case and untrimmed."""
-    headers = COLUMN_CHECKS + SWITCHES
-    cells = F.map_from_arrays(F.split(F.lit(" ".join(headers)), " "), F.array(*headers))
-    return F.map_keys(F.map_filter(cells, lambda _, cell: matches_whole(cell, "(?i:yes)")))
+    """The headers under which a sheet row says yes."""
+    cells = ", ".join(f"'{header}', {header}" for header in COLUMN_CHECKS + SWITCHES)
+    return F.map_keys(F.map_filter(F.expr(f"map({cells})"), lambda _, cell: says_yes(cell)))
+
+
+def chosen_columns(rule_matrix: DataFrame, check: str) -> DataFrame:
+    """Each ``market`` and distinct ``column_name`` for which a column check is switched on."""
+    return rule_matrix.where(says_yes(F.col(check))).select("market", "column_name").distinct()
 
 
 def list_enabled_rules(rule_matrix: DataFrame) -> DataFrame:

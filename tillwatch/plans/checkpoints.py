@@ -31,11 +31,14 @@ class CheckpointStore:
         return self.table.read() if self.table.exists() else self._warehouse.checkpoints()
 
     def advance(self, latest_dates: DataFrame) -> None:
-        """Move markets on to their ``latest_date``, but never back. Other entries are untouched."""
+        """Move markets on to their ``latest_date``, but never back. Other entries stay."""
 
-        def later_of(stored: DataFrame, found: DataFrame) -> DataFrame:
-            both = stored.unionByName(found)
+        def later_of(stored: DataFrame, offered: DataFrame) -> DataFrame:
+            both = stored.unionByName(offered)
             return both.groupBy("market").agg(F.max("latest_date").alias("latest_date"))
 
-        self.seed()
-        merge_into(self.table, latest_dates.where(F.isnotnull("latest_date")), later_of)
+        found = latest_dates.where(F.isnotnull("latest_date"))
+        if self.table.exists():
+            merge_into(self.table, found, later_of)
+        else:
+            self.table.replace(later_of(self._warehouse.checkpoints(), found))

@@ -1,6 +1,6 @@
 """Tables that are kept current delivery by delivery.
 
-Each delivery has a name that is committed together with its effect, so offering it again is harmless.
+A delivery's name is committed together with its effect, so offering it again is harmless.
 """
 
 from __future__ import annotations
@@ -12,20 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.functions.logic import all_present
+from tillwatch.operators.duplicates import VERSION_ORDER
 from tillwatch.operators.merging import greatest_per_key
 from tillwatch.operators.trends import totals_per_month
 from tillwatch.runtime import checkpoint, concurrently
 from tillwatch.sources.schemas import AMOUNT, BIGINT, DATE, FEED, INT, TEXT, schema_of
 from tillwatch.storage.table import Table
-from tillwatch.storage.updates import merge_into
+from tillwatch.storage.updates import in_full_files, merge_into
 
 SALE_KEY = ("market", "data_grain", "sales_date", "store_key", "prod_key")
 SALE_VALUES = ("transaction_key", "pos_sales_amt", "pos_unit_sales_qty", "bq_update_timestamp")
 
-# The greatest row by these columns is a sale's newest version. They cover all of its values, so
-# the winner does not depend on the order in which versions arrive.
-VERSION_ORDER = ("bq_update_timestamp", "transaction_key", "pos_sales_amt", "pos_unit_sales_qty")
-
 
 class CurrentSales:
     """The newest version of each sale, filed by year, and the rows rejected for lack of a key."""
@@ -45,12 +42,13 @@ class CurrentSales:
 
         def accept() -> None:
             if name not in self.table.labels():
-                sales = rows.where(has_key).select(*SALE_KEY, *SALE_VALUES)
-                merge_into(self.table, sales.withColumn("year", F.year("sales_date")), newest, [name])
+                year = F.year("sales_date").alias("year")
+                sales = rows.where(has_key).select(*SALE_KEY, *SALE_VALUES, year)
+                merge_into(self.table, sales, newest, [name])
 
         def reject() -> None:
             if name not in self.rejects.labels():
-                self.rejects.append(rows.where(~has_key), [name])
+                self.rejects.append(in_full_files(rows.where(~has_key), self.rejects), [name])
 
         concurrently(rows.sparkSession, [accept, reject])
 

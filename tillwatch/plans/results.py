@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,8 +27,8 @@ class Result(ABC):
     name: str
     schema: T.StructType
 
-    def table(self, warehouse: Warehouse, output: str) -> Table:
-        return Table(warehouse.spark, f"{output}/{self.name}", self.schema, ["country"])
+    def table(self, spark: SparkSession, output: str) -> Table:
+        return Table(spark, f"{output}/{self.name}", self.schema, ["country"])
 
     def seed(self, warehouse: Warehouse, table: Table) -> None:
         """Give a new table the state that it starts from. Most results start from nothing."""
@@ -52,6 +52,8 @@ class Log(Result):
         return self.compute(suite)
 
     def store(self, suite: Suite, table: Table) -> None:
+        if not suite.markets:
+            return
         comparable = F.col("country").isin(*suite.countries().values())
         if "sales_date" in self.schema.names:
             day = F.col("sales_date")
@@ -90,7 +92,9 @@ class GapLog(Result):
         return self._merged(suite, history.where(own))
 
     def store(self, suite: Suite, table: Table) -> None:
-        if countries := suite.countries(f"check_missing_{self.subject.kind}"):
+        if not table.exists():
+            table.replace(self._merged(suite, suite.warehouse.gap_history(self.subject.kind)))
+        elif countries := suite.countries(f"check_missing_{self.subject.kind}"):
             scope = {"country": countries.values()}
             table.replace(self._merged(suite, table.read(scope)), scope)
 
@@ -142,3 +146,8 @@ ALL_RESULTS = (
     DORMANT_STORES,
     DORMANT_PRODUCTS,
 )
+
+
+def read_results(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The stored results of an output location by name, as a dashboard would read them."""
+    return {result.name: result.table(spark, output).read() for result in ALL_RESULTS}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 from datetime import date
@@ -13,11 +14,15 @@ from pyspark.sql import functions as F
 from tillwatch.plans.checkpoints import CheckpointStore
 from tillwatch.plans.results import ALL_RESULTS, Result
 from tillwatch.plans.suite import Options, Suite
-from tillwatch.runtime import cached, checkpoint, concurrently, local_frame, union_all
+from tillwatch.runtime import cached, collect_small, concurrently, local_frame, union_all
 from tillwatch.sources.markets import load_markets
-from tillwatch.sources.schemas import TEXT, schema_of
+from tillwatch.sources.schemas import BIGINT, DATE, TEXT, schema_of
 from tillwatch.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+_EXTENTS = schema_of(market=TEXT, slice_rows=BIGINT, latest_date=DATE)
+
 
 class QualityRun:
     """Checks the chosen markets, or all of them, into the tables of one output location.
@@ -25,6 +30,8 @@ class QualityRun:
     Markets without a profile or a checkpoint are left out. Every result is stored by one write that
     is safe to repeat, and the checkpoints move last. So a run that stopped at any point is finished
     by starting it again, with no memory of the first attempt.
+
+    Runs of different markets may share a location at the same time once it has been seeded.
     """
 
     def __init__(
@@ -38,53 +45,51 @@ class QualityRun:
     ):
         self.spark = warehouse.spark
         self.results = list(results)
-        self.tables = {result.name: result.table(warehouse, output) for result in results}
+        self.tables = {result.name: result.table(self.spark, output) for result in results}
         self.checkpoints = CheckpointStore(warehouse, output)
         ready = load_markets(
             warehouse.profiles(), self.checkpoints.read(), warehouse.rule_matrix(), markets
         )
         self.suite = Suite(warehouse, ready, today, options)
+        for code in sorted(set(markets or ()) - set(self.suite.starts)):
+            logger.warning("market %s is not checked: it lacks a profile or a checkpoint", code)
 
     def execute(self) -> DataFrame:
         """Do the whole run. Returns ``slice_rows`` for each market whose slice has any."""
-        suite = self.suite
-        checked_until = F.max(F.when(F.col("sales_date") <= suite.today, F.col("sales_date")))
-        # The slice is a small part of the feeds that a dozen scans need, so it is read only once.
-        with cached(suite.slice) if len(self.results) > 1 else nullcontext():
-            per_market = suite.slice.groupBy("market").agg(
-                F.count("*").alias("slice_rows"), checked_until.alias("latest_date")
-            )
-            extent, _ = concurrently(self.spark, [partial(checkpoint, per_market), self.seed])
-            self.store(self.results)
-        self.checkpoints.advance(extent.select("market", "latest_date"))
-        return extent.select("market", "slice_rows")
+        extents = local_frame(self.spark, [], _EXTENTS)
+        if self.suite.markets:
+            # The slice is a small part of the feeds that a dozen scans need, so it is read once.
+            with cached(self.suite.slice) if len(self.results) > 1 else nullcontext():
+                extents = self._measure_slices()
+                self.store(self.results)
+            self.checkpoints.advance(extents.drop("slice_rows"))
+        return extents.drop("latest_date")
 
     def seed(self) -> None:
-        """Give a new output location the warehouse's checkpoints and gap histories."""
+        """Give a new location the warehouse's checkpoints and gap histories, and check nothing."""
         warehouse = self.suite.warehouse
-        seeds = [partial(result.seed, warehouse, self.tables[result.name]) for result in self.results]
+        seeds = [partial(r.seed, warehouse, self.tables[r.name]) for r in self.results]
         concurrently(self.spark, [self.checkpoints.seed, *seeds])
 
     def store(self, results: Sequence[Result]) -> None:
         """Store some results, side by side, without moving any checkpoint."""
 
         def store_one(result: Result) -> None:
-            table = self.tables[result.name]
-            result.seed(self.suite.warehouse, table)
-            if self.suite.markets:
-                result.store(self.suite, table)
+            result.store(self.suite, self.tables[result.name])
+            logger.info("stored %s for %s", result.name, ", ".join(self.suite.starts))
 
         concurrently(self.spark, [partial(store_one, result) for result in results])
 
     def status(self) -> DataFrame:
-        """What is stored at this moment: per market and result, ``row_count`` and ``checkpoint``."""
+        """What is stored right now: per market and result, ``row_count`` and ``checkpoint``."""
         countries = self.suite.countries()
+        own = {"country": countries.values()}
         stored = union_all(
-            table.read({"country": countries.values()}).select("country", F.lit(name).alias("result"))
+            table.read(own).select("country", F.lit(name).alias("result"))
             for name, table in self.tables.items()
         )
         counts = stored.groupBy("country", "result").agg(F.count("*").alias("row_count"))
-        slots = [(code, country, name) for code, country in countries.items() for name in self.tables]
+        slots = [(*market, name) for market in countries.items() for name in self.tables]
         return (
             local_frame(self.spark, slots, schema_of(market=TEXT, country=TEXT, result=TEXT))
             .join(counts, ["country", "result"], "left")
@@ -92,3 +97,11 @@ class QualityRun:
             .select("market", "result", "row_count", F.col("latest_date").alias("checkpoint"))
             .fillna(0, ["row_count"])
         )
+
+    def _measure_slices(self) -> DataFrame:
+        """Each slice's size and its last day up to today, fixed before any result is stored."""
+        day = F.col("sales_date")
+        extents = self.suite.slice.groupBy("market").agg(
+            F.count("*"), F.max(F.when(day <= self.suite.today, day))
+        )
+        return local_frame(self.spark, collect_small(extents, "markets"), _EXTENTS)

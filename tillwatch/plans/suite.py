@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cache, cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillwatch.functions.amounts import or_zero
 from tillwatch.functions.dates import midnight, year_month
@@ -17,9 +17,9 @@ from tillwatch.functions.grains import ALL_GRAINS, Grain
 from tillwatch.functions.logic import any_of, translate
 from tillwatch.functions.markets import in_markets, since
 from tillwatch.operators import key_checks, row_checks
+from tillwatch.operators.coverage import rows_out_of_reach
 from tillwatch.operators.dormancy import DROP_PERCENT, dormant_series
 from tillwatch.operators.findings import (
-    RECORD_SCHEMA,
     RECORD_SOURCES,
     Check,
     apply_checks,
@@ -28,7 +28,7 @@ from tillwatch.operators.findings import (
 )
 from tillwatch.operators.gaps import Bounds, Subject, gap_records
 from tillwatch.operators.trends import TREND_START, totals_per_month
-from tillwatch.runtime import local_frame, union_all
+from tillwatch.runtime import concurrently, local_frame, union_all
 from tillwatch.sources import schemas
 from tillwatch.sources.markets import Market
 from tillwatch.sources.schemas import INT, TEXT, TEXTS, schema_of
@@ -80,7 +80,7 @@ class Suite:
         lookback = timedelta(days=options.lookback_days)
         self.starts = {market.code: market.checkpoint - lookback for market in markets}
         ruled = {name for m in markets for names in m.rules.columns.values() for name in names}
-        needed = {*RECORD_SOURCES, key_checks.PRODUCT_KEY, *key_checks.PRODUCT_KEY_PARTS, *ruled}
+        needed = {*RECORD_SOURCES, *key_checks.KEY_COLUMNS, *ruled}
         self.slice = self.sales.where(since(self.starts)).select(
             *[name for name in schemas.FEED.names if name in needed]
         )
@@ -131,33 +131,29 @@ class Suite:
         keyed = self.slice.select(
             *dict.fromkeys([*RECORD_SOURCES, *row_checks.markets_by_column(keys)])
         )
-        findings = [
-            apply_checks(self.slice, self._single_row_checks()),
-            row_checks.duplicate_findings(keyed, keys),
-            row_checks.odd_type_findings(self.slice, self._columns_for("check_odd_data_types")),
-        ]
-        records = violation_records(union_all(findings), self.countries())
-        whole_columns = row_checks.non_numeric_findings(
+        duplicates, odd_types, single_row_checks = concurrently(
             self.warehouse.spark,
-            self._delivered,
-            self._columns_for("numeric_check"),
-            self.countries(),
+            [
+                partial(row_checks.duplicate_findings, keyed, keys),
+                partial(row_checks.odd_types, self.slice, self._columns_for("check_odd_data_types")),
+                self._single_row_checks,
+            ],
         )
-        return union_all([records, whole_columns]).select(*RECORD_SCHEMA.names)
+        findings = union_all([apply_checks(self.slice, single_row_checks + odd_types), duplicates])
+        records = violation_records(findings, self.countries())
+        return union_all([records, self._non_numeric_findings()])
 
     def key_findings(self) -> DataFrame:
         """The records of the retailer, store key and product key checks."""
-        by_switch = {
-            "check_retailer_key": key_checks.retailer_name(),
-            "check_store_key": key_checks.store_key(self.options.allow_store_suffixes),
-            "check_product_key": key_checks.product_key(),
-        }
-        checks = [
-            check.only_where(in_markets(self.countries(switch)))
-            for switch, check in by_switch.items()
-        ]
         rows = key_checks.with_listed_retailer(self.slice, self.warehouse.retailer_lookup())
-        return check_rows(rows, checks, self.countries())
+        return check_rows(rows, self._key_checks(), self.countries())
+
+    def findings_out_of_reach(self) -> DataFrame:
+        """The records of the single-row and key checks on late and undated rows."""
+        rows = key_checks.with_listed_retailer(
+            rows_out_of_reach(self.sales, self.starts), self.warehouse.retailer_lookup()
+        )
+        return check_rows(rows, self._single_row_checks() + self._key_checks(), self.countries())
 
     def gaps(self, subject: Subject) -> DataFrame:
         """The periods within the slice in which a retailer or product has no rows."""
@@ -198,16 +194,8 @@ class Suite:
             "drop_percentage",
         )
 
-    @cached_property
-    def _delivered(self) -> T.StructType:
-        return self.warehouse.delivered_schema()
-
-    def _columns_for(self, check: str) -> dict[str, tuple[str, ...]]:
-        known = set(self._delivered.names) & set(schemas.FEED.names)
-        return {market.code: market.rules.columns_for(check, known) for market in self.markets}
-
     def _single_row_checks(self) -> list[Check]:
-        """The checks that need no other row. Markets that chose the same columns share them."""
+        """The chosen checks that need no other row. Markets with the same columns share them."""
         builders = {
             "null_check": row_checks.nulls,
             "nan_check": row_checks.nans,
@@ -217,23 +205,43 @@ class Suite:
             "country_code_check": row_checks.wrong_country,
             "invalid_date_check": partial(row_checks.future_dates, now=midnight(self.today)),
         }
-        users: dict[tuple[str, tuple[str, ...]], list[str]] = {}
+        users = defaultdict(list)
         for header in builders:
             for code, columns in self._columns_for(header).items():
                 # Negatives are judged cell by cell, so markets can share them column by column.
                 for chosen in zip(columns) if header == "check_negatives" else [columns]:
-                    users.setdefault((header, chosen), []).append(code)
-        among = cache(in_markets)
+                    users[header, chosen].append(code)
         return [
-            check.only_where(among(tuple(codes))) if len(codes) < len(self.markets) else check
+            check.only_in(codes) if len(codes) < len(self.markets) else check
             for (header, columns), codes in users.items()
             if columns
-            for check in builders[header](self.slice.schema, columns)
+            for check in builders[header](schemas.FEED, columns)
         ]
 
+    def _key_checks(self) -> list[Check]:
+        """The three key checks, each limited to the markets that switched it on."""
+        by_switch = {
+            "check_retailer_key": key_checks.retailer_name(),
+            "check_store_key": key_checks.store_key(self.options.allow_store_suffixes),
+            "check_product_key": key_checks.product_key(),
+        }
+        return [check.only_in(self.countries(switch)) for switch, check in by_switch.items()]
+
+    def _columns_for(self, check: str) -> dict[str, tuple[str, ...]]:
+        known = set(self.warehouse.delivered_schema().names) & set(schemas.FEED.names)
+        return {market.code: market.rules.columns_for(check, known) for market in self.markets}
+
+    def _non_numeric_findings(self) -> DataFrame:
+        columns = self._columns_for("numeric_check")
+        chosen = [(market.country, name) for market in self.markets for name in columns[market.code]]
+        return row_checks.non_numeric_findings(
+            local_frame(self.warehouse.spark, chosen, schema_of(country=TEXT, column_name=TEXT)),
+            self.warehouse.delivered_schema(),
+        )
+
     def _schema_facts(self) -> DataFrame:
         """Each market's switches, and the two measures that need no data."""
-        delivered = self._delivered.names
+        delivered = self.warehouse.delivered_schema().names
         facts = [
             (
                 market.code,

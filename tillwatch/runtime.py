@@ -4,40 +4,49 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and a long rule sheet can make Spark generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 # Rule sheets, checkpoints and partition names are collected; sales rows never are.
 MAX_COLLECTED_ROWS = 200_000
 
 Outcome = TypeVar("Outcome")
 
+_choosing_folder = threading.Lock()
+
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None):
-    """A session with the recommended settings. The library also works with any other session."""
-    recommended = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.enabled": "false",
-    }
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with the recommended settings. Results are the same in any other session."""
     builder = SparkSession.builder.appName("tillwatch")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**recommended, **(settings or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,11 +55,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may do without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwatch-"))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+            if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwatch-"))
     return context.getCheckpointDir()
 
 
@@ -65,6 +75,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(
+    rows: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """A ``checkpoint`` of the rows, and aggregates over all of them that cost no further job."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return checkpoint(rows.observe(observation, *named)), observation.get
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Keep DataFrames cached for a block. Pieces lost with an executor are computed again."""
@@ -98,7 +117,9 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Outcome]])
 
     All of them have ended when this returns or raises the first failure.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -6,9 +6,10 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.runtime import union_all
 from tillwatch.sources import schemas
@@ -23,45 +24,63 @@ class Feed:
     """One source of sales rows.
 
     ``source`` is a path for the ``FILE_FORMATS``, the name of a table or view for the format
-    ``table``, and whatever the connector expects for any other format.
+    ``table``, and whatever the connector expects for any other format. A source that belongs to one
+    ``market`` needs no column that says so.
     """
 
     name: str
     source: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    market: str | None = None
 
-    def read(self, spark: SparkSession, schema: T.StructType = schemas.FEED) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """The rows in the declared schema. A column that was not delivered is null."""
-        if self.format in FILE_FORMATS:
-            return spark.read.load(self.source, self.format, schema, **self.options)
-        return self.as_delivered(spark).to(schema)
+        if self.format not in FILE_FORMATS:
+            return self.as_delivered(spark).to(schemas.FEED)
+        return self._stamped(spark.read.load(self.source, self.format, schemas.FEED, **self.options))
 
     def as_delivered(self, spark: SparkSession) -> DataFrame:
         """The rows with the columns and types that the source itself reports."""
-        if self.format == CATALOG_TABLE:
-            return spark.read.options(**self.options).table(self.source)
-        return spark.read.load(self.source, self.format, **self.options)
+        return self._stamped(self._load(spark.read.options(**self.options)))
 
     def stream(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
         reader = spark.readStream.options(**{**options, **self.options})
-        if self.format == CATALOG_TABLE:
-            return reader.table(self.source).to(schemas.FEED)
         if self.format not in FILE_FORMATS:
-            return reader.load(self.source, self.format).to(schemas.FEED)
+            return self._stamped(self._load(reader)).to(schemas.FEED)
         path = Location(spark, self.source)
         # A file stream watches a folder or a pattern, so a lone file is named as a pattern.
         lone_file = path.exists() and not path.is_folder()
         watched = f"{path.parent.uri}/{{{path.name}}}" if lone_file else path.uri
-        return reader.load(watched, self.format, schemas.FEED)
-
-
-def read_feeds(
-    spark: SparkSession, feeds: Sequence[Feed], schema: T.StructType = schemas.FEED
-) -> DataFrame:
+        return self._stamped(reader.load(watched, self.format, schemas.FEED))
+
+    def file_times(self, spark: SparkSession) -> DataFrame:
+        """Per market, its rows and files in this feed and when the newest file was written."""
+        files = self.read(spark).groupBy(
+            "market", "_metadata.file_path", "_metadata.file_modification_time"
+        )
+        return (
+            files.count()
+            .groupBy("market", F.lit(self.name).alias("feed"))
+            .agg(
+                F.sum("count").alias("row_count"),
+                F.count("*").alias("file_count"),
+                F.max("file_modification_time").alias("last_modified"),
+            )
+        )
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        is_table = self.format == CATALOG_TABLE
+        return reader.table(self.source) if is_table else reader.load(self.source, self.format)
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows if self.market is None else rows.withColumn("market", F.lit(self.market))
+
+
+def read_feeds(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
     """Every row of every feed, repeats included, with the feed's name in the column ``feed``."""
     _refuse_repeats(spark, feeds)
-    return union_all(_named(feed.read(spark, schema), feed) for feed in feeds)
+    return union_all(_named(feed.read(spark), feed) for feed in feeds)
 
 
 def stream_feeds(

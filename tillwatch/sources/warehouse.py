@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ class Warehouse:
         self.root = str(root)
         standard = [Feed(name, self._path(name)) for name in (DAILY, MONTHLY)]
         self.feeds = standard if feeds is None else list(feeds)
+        self._delivered: T.StructType | None = None
+        self._asking = threading.Lock()
 
     def sales(self, *names: str) -> DataFrame:
         """The rows of the named feeds, or of all of them."""
@@ -47,7 +50,11 @@ class Warehouse:
         return stream_feeds(self.spark, self._feeds(names), options)
 
     def delivered_schema(self) -> T.StructType:
-        return delivered_schema(self.spark, self.feeds)
+        """The columns that the feeds really have. The sources are asked only once."""
+        with self._asking:
+            if self._delivered is None:
+                self._delivered = delivered_schema(self.spark, self.feeds)
+        return self._delivered
 
     def profiles(self) -> DataFrame:
         return self._read("market_profiles", schemas.PROFILES)

@@ -90,7 +90,11 @@ class Table:
         self, rows: DataFrame, replaces: dict[str, list[str]] | None, labels: list[str]
     ) -> None:
         offered = dict(rows.dtypes)
-        wrong = [f.simpleString() for f in self.schema if offered.get(f.name) != f.dataType.simpleString()]
+        wrong = [
+            field.simpleString()
+            for field in self.schema
+            if offered.get(field.name) != field.dataType.simpleString()
+        ]
         if wrong:
             raise TypeError(f"the rows for {self._root.uri} lack the columns {wrong}")
         folder = self._log.new_folder()

@@ -7,8 +7,9 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.markets import in_markets
 from tillwatch.operators.joins import join_null_safe, lookup_join
-from tillwatch.runtime import checkpoint, collect_small
+from tillwatch.runtime import collect_small, local_frame
 from tillwatch.storage.table import Table
 
 
@@ -20,29 +21,30 @@ def append_new(table: Table, batch: DataFrame, among: Column | None = None) -> N
     """
     if table.exists():
         stored = table.read() if among is None else table.read().where(among)
-        batch = _match_whole_rows(batch, stored, "left_anti")
-    table.append(batch)
+        batch = lookup_join(batch, stored.distinct(), stored.columns, "left_anti")
+    table.append(in_full_files(batch, table))
 
 
-def append_unless_stored(table: Table, batch: DataFrame, per: str = "market") -> DataFrame:
+def append_unless_stored(table: Table, batch: DataFrame) -> DataFrame:
     """Append each market's rows whole, or none of them if any one is stored already.
 
     Returns a row per market in the batch, counting its rows ``offered``, ``matched`` by a stored
-    row, and ``appended``.
+    row, and ``appended``. The batch is read twice.
     """
-    verdicts = checkpoint(
-        _match_whole_rows(batch, table.read(), "left")
-        .groupBy(per)
-        .agg(F.count("*").alias("offered"), F.count("_stored").alias("matched"))
+    if table.exists():
+        stored = table.read().distinct().withColumn("_stored", F.lit(True))
+        compared = lookup_join(batch, stored, table.schema.names, "left")
+    else:
+        compared = batch.withColumn("_stored", F.lit(False))
+    tally = (
+        compared.groupBy("market")
+        .agg(F.count("*").alias("offered"), F.count_if("_stored").alias("matched"))
         .withColumn("appended", F.expr("if(matched = 0, offered, 0)"))
     )
-    table.append(lookup_join(batch, verdicts.where("appended > 0"), [per], "offered", "left_semi"))
-    return verdicts
-
-
-def _match_whole_rows(batch: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    copies = stored.groupBy(*stored.columns).agg(F.count("*").alias("_stored"))
-    return lookup_join(batch, copies, stored.columns, "_stored", how)
+    verdicts = collect_small(tally, "markets")
+    accepted = batch.where(in_markets(row.market for row in verdicts if row.appended))
+    table.append(in_full_files(accepted, table))
+    return local_frame(batch.sparkSession, verdicts, tally.schema)
 
 
 def merge_into(
@@ -69,7 +71,20 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
 
     def overlay(stored: DataFrame, newer: DataFrame) -> DataFrame:
         kept = join_null_safe(stored, newer.select(*keys), keys, "left_anti")
-        # Without rebalancing, every upsert would leave the table in more and smaller files.
-        return kept.unionByName(newer).hint("rebalance", *table.partition_by)
+        return in_full_files(kept.unionByName(newer), table)
 
     merge_into(table, changes, overlay)
+
+
+def in_full_files(rows: DataFrame, table: Table) -> DataFrame:
+    """Gather rows that are spread thinly over many tasks, which would each write a tiny file.
+
+    Spark splits a partition that comes out large, so a hot one is still written by many tasks.
+    """
+    return rows.hint("rebalance", *table.partition_by)
+
+
+def compact(table: Table) -> None:
+    """Rewrite a table that many appends have left in many files. Its rows stay the same."""
+    if table.exists():
+        table.replace(in_full_files(table.read(), table))

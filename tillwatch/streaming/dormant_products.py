@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import month_of
 from tillwatch.functions.logic import all_present
 from tillwatch.operators.dormancy import AMOUNT, dormant_series, sales_measures
-from tillwatch.operators.joins import broadcast_if_small
+from tillwatch.operators.joins import measure_for_join
 from tillwatch.runtime import checkpoint
 from tillwatch.sources import schemas
 from tillwatch.storage.table import Table
@@ -62,7 +62,7 @@ def _apply_batch(
     if not alerts.exists():
         alerts.replace(_alerts(digests.read()))
         return
-    touched = broadcast_if_small(fresh.select(*PRODUCT).distinct())
+    touched, _ = measure_for_join(fresh.select(*PRODUCT).distinct())
     revised = _alerts(digests.read().join(touched, PRODUCT, "left_semi"))
     alerts.replace(alerts.read().join(touched, PRODUCT, "left_anti").unionByName(revised))
 
