@@ -22,9 +22,9 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as tuples, with timestamps in UTC whatever the machine's zone is."""
+    """All rows as tuples, with instants in UTC whatever the machine's zone is."""
     columns = [
-        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+        column.cast(pa.timestamp("us", "UTC")) if getattr(column.type, "tz", None) else column
         for column in _as_arrow(frame).columns
     ]
     return list(zip(*[column.to_pylist() for column in columns], strict=True))

@@ -38,8 +38,9 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def joined_names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition holds as one comma-separated text, in the order given."""
-    return F.concat_ws(NAME_SEPARATOR, *[F.when(holds, name) for name, holds in conditions.items()])
+    """The names whose condition holds, comma-separated in the order given; else empty or null."""
+    names = [F.when(holds, name) for name, holds in conditions.items()]
+    return names[0] if len(names) == 1 else F.concat_ws(NAME_SEPARATOR, *names)
 
 
 def translate(key: str, texts: Mapping[str, str]) -> Column:

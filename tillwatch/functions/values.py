@@ -139,3 +139,13 @@ def value_kind(field: T.StructField) -> Column:
     for name, pattern in TEXT_KINDS.items():
         kind = kind.when(matches_whole(value, pattern), name)
     return kind.otherwise("text")
+
+
+def is_of_kind(field: T.StructField, kind: str) -> Column:
+    """Whether ``value_kind`` gives this kind. For text, a single match is enough to tell."""
+    if kind == "null" or not is_text(field):
+        return value_kind(field) == kind
+    patterns = {**TEXT_KINDS, "text": "(?s:.*)"}
+    earlier = list(patterns)[: list(patterns).index(kind)]
+    none_earlier = "".join(rf"(?!(?:{patterns[name]})\z)" for name in earlier)
+    return F.isnotnull(field.name) & matches_whole(F.col(field.name), none_earlier + patterns[kind])

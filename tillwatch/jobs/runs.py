@@ -113,8 +113,9 @@ def quality_run_restart(
         return run.status().drop("market").withColumnsRenamed(names)
 
     abandoned = QualityRun(Warehouse(spark, data_dir), folder, today, [market])
-    abandoned.seed()
-    abandoned.store(ALL_RESULTS[:stop_after])
+    if abandoned.suite.markets:
+        abandoned.seed()
+        abandoned.store(ALL_RESULTS[:stop_after])
     at_stop = status(abandoned, "stop")
 
     restarted = QualityRun(Warehouse(spark, data_dir), folder, today, [market])

@@ -64,9 +64,11 @@ def _examples(rows: DataFrame) -> DataFrame:
     sales, basket = F.col("sales"), F.col("basket")
     months_open = month_number("month") - month_number(F.first("month").over(in_order)) + 1
     quiet_share = or_zero(F.datediff(F.last_day("month"), "last") / 30)
+    # How likely a month without sales is if they keep coming at random, at their recent rate.
+    by_chance = F.exp(-F.avg(sales).over(in_order.rowsBetween(-RECENT_MONTHS, 0)))
     signs = [
+        by_chance,
         F.log(sales),
-        F.exp(-F.avg(sales).over(in_order.rowsBetween(-RECENT_MONTHS, 0))),
         F.log(sales / F.avg(sales).over(recent)),
         basket - F.avg(basket).over(recent),
         F.col("clearance_share"),
@@ -79,16 +81,17 @@ def _examples(rows: DataFrame) -> DataFrame:
     return active_months.select(
         *STORE,
         "month",
+        by_chance.alias("by_chance"),
         F.array(*map(or_zero, signs)).alias("signs"),
         (~carries_on).alias("went_silent"),
     )
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The fitted risk as an expression over ``signs``; a constant until both outcomes were seen."""
+    """The fitted risk as an expression; the risk by chance alone until both outcomes were seen."""
     total, silent = examples.agg(F.count("*"), F.count_if("went_silent")).first()
     if silent in (0, total):
-        return F.lit((silent + 1) / (total + 2))
+        return F.col("by_chance")
     training = examples.select(
         array_to_vector("signs").alias("features"),
         F.col("went_silent").cast("double").alias("label"),

@@ -71,18 +71,18 @@ class Check:
 def fails_any(checks: Iterable[Check]) -> Column:
     """True where a row fails one of the checks.
 
-    Every row meets this condition, so a test that several checks share is in it only once.
+    Every row meets this condition, so a test that several checks share is in it only once. Tests
+    are told apart by their text, since columns cannot be compared.
     """
-    tests: dict[str, Column] = {}
-    users: dict[str, list[frozenset[str] | None]] = defaultdict(list)
+    tests, limits = {}, defaultdict(list)
     for check in checks:
         for test in check.failures.values():
             spelling = str(test)
             tests[spelling] = test
-            users[spelling].append(check.markets)
+            limits[spelling].append(check.markets)
     by_markets = defaultdict(list)
-    for spelling, limits in users.items():
-        by_markets[None if None in limits else frozenset().union(*limits)].append(tests[spelling])
+    for spelling, users in limits.items():
+        by_markets[None if None in users else frozenset().union(*users)].append(tests[spelling])
     return any_of(
         any_of(shared) if markets is None else in_markets(markets) & any_of(shared)
         for markets, shared in by_markets.items()
@@ -95,23 +95,20 @@ def apply_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     However many checks there are, this is one pass without a shuffle, and it works on streams.
     Sound rows are dropped by a plain filter before any finding is built.
     """
+    blames = F.array(*[joined_names_where(check.failures) for check in checks]).cast(TEXTS)
     error_types = F.lit([check.error_type for check in checks]).cast(TEXTS)
-    blames = F.array(*map(_blame, checks)).cast(TEXTS)
+    limits = [None if check.markets is None else sorted(check.markets) for check in checks]
+    markets = F.lit(limits).cast(T.ArrayType(TEXTS))[F.col("_check")]
     return (
         rows.where(fails_any(checks))
         .select("*", F.posexplode(blames).alias("_check", "columns"))
         .where("columns <> ''")
+        .where(markets.isNull() | F.array_contains(markets, F.col("market")))
         .withColumn("error_type", error_types[F.col("_check")])
         .drop("_check")
     )
 
 
-def _blame(check: Check) -> Column:
-    """The names that a check blames a row on; empty or null if the row passes."""
-    names = joined_names_where(check.failures)
-    return names if check.markets is None else F.when(in_markets(check.markets), names)
-
-
 def violation_records(findings: DataFrame, countries: Mapping[str, str]) -> DataFrame:
     """Lay the output of ``apply_checks`` out as records, naming each market by its country."""
     named = findings.withColumn("country", translate("market", countries))

@@ -179,7 +179,7 @@ def odd_types(rows: DataFrame, columns: ColumnsByMarket) -> list[Check]:
     for (market, place), kind in usual.items():
         sharing[list(users)[place], kind].append(market)
     return [
-        Check(ODD_TYPE_ERROR, {name: values.value_kind(rows.schema[name]) != kind}).only_in(markets)
+        Check(ODD_TYPE_ERROR, {name: ~values.is_of_kind(rows.schema[name], kind)}).only_in(markets)
         for (name, kind), markets in sorted(sharing.items())
     ]
 
