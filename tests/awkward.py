@@ -30,7 +30,7 @@ _SENDERS = ["XA"] * 6 + ["XB", "XC"] * 3 + ["XD", "X/Y", "XE", "XQ", ""]
 _TEXT = [None, "", " ", "NaN", "null", "a\x00b", "tab\t", "x\r\ny", "\x85", "\xa0", "😀", "￮"]
 _AMOUNTS = [None, 0, 0, -3, "-0.5", "0.000000001", "0.9", "1", "1234567890123456.123456789"]
 _DOUBLES = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, -0.25, 0.75]
-_NUMBERS = ["-3", " -4.5 ", "-1e2", "-1e999", "-.5", "5.", "+7", "-0", "-1,5", "\t-2", "-5\n", "TRUE"]
+_NUMBERS = ["-3", " -4.5 ", "-1e2", "-1e999", "-.5", "5.", "+7", "-0", "-1,5", "\t-2", "-5\n"]
 _TIMES = [None, "2024-07-01 00:00:00", "2024-10-31 23:59:59.999999", "2024-11-01 00:00:00"]
 _ODD_VALUES = {
     "transaction_key": [None, 1, 2, -(2**63)],
@@ -40,7 +40,7 @@ _ODD_VALUES = {
     "data_grain": [None, "day"],
     "sales_date": [None, "2021-12-31", "2023-05-02", "2025-01-15", "2025-01-16", "2027-02-28"],
     "ean_code": [*_TEXT, "123", "2024-13-45", "1.5", "2000000000001\n", "٢" * 13, "2000000000001"],
-    "shelf_price_amt": _TEXT + _NUMBERS,
+    "shelf_price_amt": [*_TEXT, *_NUMBERS, "TRUE"],
     "price_start_date": _TEXT
     + ["2025-01-15", "2025-01-15 00:00:01", "01/16/2025", "16/01/2025", "2099-02-30", "2099-1-1"]
     + ["0000-01-01", "2099-01-01 24:00:00", "2099-01-01T00:00:00", " 2099-01-01", "1500-02-29"],
@@ -84,7 +84,8 @@ def write_awkward_warehouse(root: Path, seed: int = 7) -> str:
             ]
         ],
         rule_matrix=[
-            line for market in ("XA", "XB", "XC", "XD", "X/Y", "XN", "XZ")
+            line
+            for market in ("XA", "XB", "XC", "XD", "X/Y", "XN", "XZ")
             for line in _odd_sheet(chance, market)
         ],
         retailer_gap_history=_odd_history(chance, "retailer", ["Corner Shop", "corner shop"]),

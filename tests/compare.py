@@ -31,7 +31,7 @@ def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
-    """The rows are the same bag: order is ignored, repeats count, doubles may differ by rounding."""
+    """The rows are the same in any order. Repeats count, and doubles may differ by rounding."""
     found = sorted(rows_of(actual), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
     for one, other in zip(found, wanted, strict=False):

@@ -146,7 +146,9 @@ def test_the_volume_forecast_holds_up_against_the_plain_mean(spark, tables):
 def test_a_thin_week_is_short_and_does_not_lower_its_own_forecast(spark):
     start = day("2024-01-01")
     weekly = [10] * 8 + [0] + [10] * 11 + [10, 4, 0]
-    rows = [sale(day=start + timedelta(weeks=n)) for n, size in enumerate(weekly) for _ in range(size)]
+    rows = [
+        sale(day=start + timedelta(weeks=n)) for n, size in enumerate(weekly) for _ in range(size)
+    ]
     later = start + timedelta(weeks=20)
     forecast = forecast_weekly_rows(sales(spark, rows), retailers(spark), start, later, weeks=3)
     assert_rows(

@@ -118,7 +118,7 @@ def test_other_date_formats_can_be_given(spark):
 def test_the_future_and_the_day_begin_at_the_same_instant_in_every_session(spark, zone):
     future = holds(lambda field: dates.is_after(field, moment("2025-01-15 00:00:00")))
     times = [("2025-01-15 00:00:00", False), ("2025-01-15 00:00:01", True), (None, False)]
-    days = [("1969-12-31 23:59:59.5", day("1969-12-31")), ("2024-03-10 00:00:00", day("2024-03-10"))]
+    days = [(text, day(text[:10])) for text in ("1969-12-31 23:59:59.500", "2024-03-10 00:00:00")]
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         assert_cells(spark, "timestamp", future, times)
         assert_cells(spark, "string", future, [*times, ("2099-02-30", False)])

@@ -12,13 +12,7 @@ from tests.builders import TODAY, day, frame, retailers, sale, sales
 from tests.compare import assert_rows, rows_of
 from tillwatch.jobs.defaults import single_row_checks
 from tillwatch.operators import key_checks, row_checks
-from tillwatch.operators.findings import (
-    RECORD_SCHEMA,
-    Check,
-    apply_checks,
-    check_rows,
-    with_content_id,
-)
+from tillwatch.operators.findings import RECORD_SCHEMA, Check, apply_checks, check_rows
 from tillwatch.operators.flatten import flatten_values
 from tillwatch.runtime import union_all
 from tillwatch.sources.schemas import FEED
@@ -181,14 +175,6 @@ def test_a_product_key_with_a_null_part_always_fails(spark):
     assert failing_ids(sales(spark, rows), [key_checks.product_key()]) == [2, 3]
 
 
-def test_a_content_id_depends_on_nothing_but_the_row(spark):
-    swapped = [sale(store="a", product=None), sale(store=None, product="a")]
-    rows = sales(spark, [sale(id=None), sale(id=None), *swapped])
-    ids = rows_of(with_content_id(rows).select("transaction_key"))
-    assert len(set(ids)) == 3
-    assert_rows(with_content_id(rows.repartition(3)).select("transaction_key"), ids)
-
-
 def test_flattening_keeps_nulls_zeros_and_leading_zeros(spark):
     layout = """id string, price string, amount decimal(38,9), sold date, loaded timestamp,
         names array<string>, extra map<string, int>"""

@@ -16,6 +16,7 @@ from tillwatch.plans.checkpoints import CheckpointStore
 from tillwatch.plans.results import ALL_RESULTS, read_results
 from tillwatch.plans.run import QualityRun
 from tillwatch.plans.suite import Options
+from tillwatch.sources import schemas
 from tillwatch.sources.warehouse import Warehouse
 
 NEGATIVE_AMOUNTS = rule_sheet("XA", check_negatives=["pos_sales_amt"])
@@ -114,6 +115,13 @@ def test_rows_that_no_run_reaches_get_a_log_of_their_own(spark, tmp_path):
         assert_rows(log.select("record_id"), [(0,), (1,)])
 
 
+def test_every_check_can_be_switched_on_for_every_column(spark, tmp_path):
+    everything = rule_sheet("XA", **dict.fromkeys(schemas.COLUMN_CHECKS, schemas.FEED.names))
+    daily = [sale(), sale(), sale(amount=-1, store=None, is_promo=True)]
+    root = write_warehouse(tmp_path, daily, rule_matrix=everything)
+    assert_matches_sql(logs.row_violation_log(spark, root), logs_sql.ROW_VIOLATION_LOG, root)
+
+
 def test_options_change_how_keys_and_gaps_are_judged(spark, tmp_path):
     listed = {"market": "XA", "retailer_id": 10, "retailer_name": "A", "key_suffixes": ["web"]}
     root = write_warehouse(

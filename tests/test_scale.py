@@ -21,6 +21,7 @@ from tillwatch.operators.findings import check_rows
 from tillwatch.operators.joins import join_null_safe, lookup_join, thin_out
 from tillwatch.plans.run import QualityRun
 from tillwatch.runtime import session_settings
+from tillwatch.sources.feeds import Feed
 from tillwatch.sources.warehouse import DAILY, Warehouse
 
 # The JVM leaves longer methods to its interpreter, which is many times slower.
@@ -66,7 +67,7 @@ def test_the_market_and_its_checkpoint_reach_both_scans(warehouse, tmp_path):
 
 def test_a_feed_that_is_split_by_market_and_date_is_pruned(spark, warehouse, tmp_path):
     feed = warehouse.feeds[0]
-    split = type(feed)(feed.name, str(tmp_path / "split"))
+    split = Feed(feed.name, str(tmp_path / "split"))
     feed.read(spark).limit(5).write.partitionBy("market", "sales_date").parquet(split.source)
     run = QualityRun(Warehouse(spark, warehouse.root, [split]), str(tmp_path), TODAY, ["XA"])
     assert re.search(r"PartitionFilters: .*market.*sales_date", plan_of(run.suite.slice))
@@ -81,7 +82,7 @@ def test_the_code_generated_for_all_markets_rules_can_be_compiled(spark, warehou
 
 
 def test_a_ranking_is_trimmed_before_its_shuffle(spark, warehouse):
-    assert re.search(r"row_number\(\), 20, Partial", plan_of(faults.worst_stores(spark, warehouse.root)))
+    assert "row_number(), 20, Partial" in plan_of(faults.worst_stores(spark, warehouse.root))
 
 
 def test_a_side_is_broadcast_only_while_its_measured_size_allows(spark):

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 
 from tests.builders import day, deliver, moment, rule_sheet, sale, sales, write_warehouse
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tillwatch.jobs import coverage, logs, settings
 from tillwatch.operators.rule_sheets import list_enabled_rules
 from tillwatch.sources import schemas
-from tillwatch.sources.feeds import Feed, delivered_schema, read_feeds
+from tillwatch.sources.feeds import Feed, read_feeds, stream_feeds
 from tillwatch.sources.imports import read_checkpoint_file, read_rule_sheet
 from tillwatch.sources.markets import load_markets
-from tillwatch.sources.warehouse import Warehouse
+from tillwatch.sources.warehouse import DAILY, FEED_LIST, Warehouse
+from tillwatch.streaming.sinks import Destination
 
 
 def test_feeds_of_any_format_are_one_bag_of_rows(spark, tmp_path):
@@ -28,13 +30,42 @@ def test_feeds_of_any_format_are_one_bag_of_rows(spark, tmp_path):
     assert together.drop("feed").subtract(rows).isEmpty()
 
 
-def test_a_view_of_one_market_needs_no_market_column_and_may_lack_others(spark):
-    sales(spark, [sale()]).drop("market", "mfgr_name").createOrReplaceTempView("one_market")
-    feeds = [Feed("view", "one_market", "table", market="XB")]
-    rows = read_feeds(spark, feeds)
-    assert rows.columns == [*schemas.FEED.names, "feed"]
-    assert_rows(rows.select("market", "mfgr_name", "prod_key"), [("XB", None, "P1")])
-    assert set(schemas.FEED.names) - set(delivered_schema(spark, feeds).names) == {"mfgr_name"}
+def test_each_market_can_have_views_of_its_own_with_columns_of_its_own(spark, tmp_path):
+    rows = sales(spark, [sale(store=None)]).drop("market")
+    rows.createOrReplaceTempView("sales_of_XA")
+    rows.drop("mfgr_name").createOrReplaceTempView("sales_of_XB")
+    markets, required = ["XA", "XB"], ["mfgr_name", "store_key"]
+    sheets = [rule_sheet(m, ["check_all_columns_exist"], null_check=required) for m in markets]
+    root = write_warehouse(
+        tmp_path,
+        market_profiles=[dict(market=m, country=m, expected_columns=required) for m in markets],
+        run_checkpoints=[dict(market=m, latest_date="2024-01-01") for m in markets],
+        rule_matrix=sum(sheets, []),
+    )
+    feeds = [dict(name=DAILY, source=f"sales_of_{m}", format="table", market=m) for m in markets]
+    (tmp_path / FEED_LIST).write_text(json.dumps(feeds))
+
+    summary = logs.table_summary(spark, root).select("country", "missing_columns")
+    assert_rows(summary, [("XA", ""), ("XB", "mfgr_name")])
+    findings = logs.row_violation_log(spark, root).select("country", "columns", "manufacturer_name")
+    assert_rows(findings, [("XA", "store_key", "Maker"), ("XB", "store_key", None)])
+
+
+def test_a_derived_id_depends_on_nothing_but_the_row(spark, tmp_path):
+    rows = [sale(), sale(), sale(store="a", product=None), sale(store=None, product="a")]
+    one, other = (
+        Feed(DAILY, str(deliver(tmp_path, order)), derive_ids=True).read(spark)
+        for order in (rows, rows[::-1])
+    )
+    assert one.select("transaction_key").distinct().count() == 3
+    assert_rows(one, rows_of(other))
+
+
+def test_a_catalog_table_can_be_streamed(spark, tmp_path):
+    sales(spark, [sale(), sale()]).drop("market").write.saveAsTable("arriving_sales")
+    arriving = stream_feeds(spark, [Feed(DAILY, "arriving_sales", "table", market="XB")])
+    logged = Destination(str(tmp_path)).log(arriving.select("market", "feed")).finish()
+    assert_rows(logged, [("XB", DAILY)] * 2)
 
 
 def test_a_source_that_is_listed_twice_is_refused_however_it_is_spelt(spark, tmp_path):
@@ -45,9 +76,9 @@ def test_a_source_that_is_listed_twice_is_refused_however_it_is_spelt(spark, tmp
 
 
 def test_a_column_that_one_feed_drops_is_reported_missing(spark, tmp_path):
-    switches = ["check_all_columns_exist", "get_total_columns"]
+    sheet = rule_sheet("XA", ["check_all_columns_exist", "get_total_columns"])
     profile = {"market": "XA", "country": "Aland", "expected_columns": ["store_id", "Prod_Key"]}
-    root = write_warehouse(tmp_path, market_profiles=[profile], rule_matrix=rule_sheet("XA", switches))
+    root = write_warehouse(tmp_path, market_profiles=[profile], rule_matrix=sheet)
     narrow = sales(spark, [sale()]).drop("store_id")
     narrow.write.mode("overwrite").parquet(f"{root}/pos_monthly.parquet")
     summary = logs.table_summary(spark, root)
@@ -114,7 +145,8 @@ def test_the_holes_in_a_configuration_are_listed(spark, hand_kept):
 
 
 def test_a_sound_configuration_has_no_holes(spark, tmp_path):
-    root = write_warehouse(tmp_path, [sale()], rule_matrix=rule_sheet("XA", null_check=["prod_key"]))
+    sheet = rule_sheet("XA", null_check=["prod_key"])
+    root = write_warehouse(tmp_path, [sale()], rule_matrix=sheet)
     assert settings.configuration_check(spark, root).isEmpty()
 
 

@@ -42,7 +42,7 @@ def test_an_absent_table_is_empty_and_typed(open_table, rows):
     assert table.read().isEmpty()
 
 
-def test_replacing_some_partitions_leaves_the_others_and_empties_those_without_rows(open_table, rows):
+def test_a_replacement_covers_exactly_the_partitions_in_its_scope(open_table, rows):
     open_table().append(rows(("A", 1), ("B", 2), ("C", 3)))
     open_table().append(rows(("A", 4), ("C", 5)))
     open_table().replace(rows(("A", 6)), {"market": ["A", "B"]})
@@ -95,7 +95,7 @@ def test_compacting_keeps_rows_and_labels_and_deletes_nothing(open_table, rows,
     files = set(tmp_path.rglob("*"))
     updates.compact(open_table())
     assert len(open_table().folders()) == 1
-    assert len(open_table().labels()) == 3
+    assert len(open_table().stale_folders()) == len(open_table().labels()) == 3
     assert_rows(open_table().read(), [("A", 1)] * 3)
     assert files <= set(tmp_path.rglob("*"))
 
@@ -139,13 +139,13 @@ def test_merging_keeps_the_old_list_where_the_plain_columns_agree(spark):
 
 def test_the_greatest_row_counts_null_as_lowest(spark):
     versions = [("a", 9, None), ("a", None, -5), ("a", 1, -5), ("b", None, None)]
-    found = greatest_per_key(frame(spark, "key string, value int, age int", versions), ["key"], ["age"])
-    assert_rows(found, [("a", 1, -5), ("b", None, None)])
+    pooled = frame(spark, "key string, value int, age int", versions)
+    assert_rows(greatest_per_key(pooled, ["key"], ["age"]), [("a", 1, -5), ("b", None, None)])
 
 
 def test_a_report_reads_back_exactly_what_was_written(spark, tmp_path):
     texts = [None, "", "null", ' "a",\\n ', "a\r\nb\x00\x85 ", "抹茶😀", "x" * 50_000]
-    values = ("12345678901234567890.000000001", 0.1 + 0.2, "2024-02-29", "2024-03-04 10:00:00.000001")
+    values = (f"{10**20}.000000001", 0.1 + 0.2, "2024-02-29", "2024-03-04 10:00:00.000001")
     layout = "text string, amount decimal(38,9), share double, sold date, loaded timestamp"
     written = frame(spark, layout, [(text, *values) for text in texts] + [(None,) * 5] * 2)
     report = Report(spark, str(tmp_path), {"all": written.schema, "none": written.schema})

@@ -43,7 +43,7 @@ def test_a_log_takes_each_file_once_across_restarts(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("name", [name for name in STREAMS if name not in LOGS])
-def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_path, monkeypatch, name):
+def test_a_batch_stored_but_not_acknowledged_counts_once(spark, tmp_path, monkeypatch, name):
     root, output = write_awkward_warehouse(tmp_path / "in"), str(tmp_path / "out")
     STREAMS[name](spark, root, output=output)
     deliver_more_awkward_rows(root, tmp_path / "scratch")

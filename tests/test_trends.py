@@ -41,22 +41,27 @@ def test_a_drop_must_be_strictly_above_the_limit_and_needs_a_mean_that_is_not_ze
         zero=[("01-05", 5), ("01-06", -5), ("02-01", -1)],
         negative=[("01-05", -100), ("02-01", -10), ("02-02", 50)],
     )
-    drops = dormancy.sales_drops(rows, PRODUCT).select("prod_key", "sales_amount", "drop_percentage")
-    assert_rows(drops, [("plain", 9, 91.0), ("plain", 9, 91.0), ("negative", 50, 150.0)])
+    assert_rows(
+        dormancy.sales_drops(rows, PRODUCT).select("prod_key", "sales_amount", "drop_percentage"),
+        [("plain", 9, 91.0), ("plain", 9, 91.0), ("negative", 50, 150.0)],
+    )
 
 
 @pytest.mark.usefixtures("at_both_sizes")
 def test_a_product_is_dormant_from_its_first_drop_with_a_zero_in_the_next_month(spark):
     rows = history(
         spark,
-        tied=[("01-05", 100), ("02-10", 5), ("02-10", 4), ("02-11", 1), ("03-01", 0), ("03-02", 80)],
+        tied=[("01-05", 100), ("02-10", 5), ("02-10", 4), ("02-11", 1), ("03-01", 0), ("03-02", 8)],
         no_rows=[("01-05", 100), ("02-10", 5), ("04-01", 0)],
         paused=[("01-05", 100), ("04-10", 5), ("05-31", 0)],
         nearly_zero=[("01-05", 100), ("02-10", 5), ("03-01", "0.000000001"), ("03-01", None)],
     )
     assert_rows(
         dormancy.dormant_series(rows, PRODUCT),
-        [("tied", day("2024-02-10"), 4, 100.0, 96.0), ("paused", day("2024-04-10"), 5, 100.0, 95.0)],
+        [
+            ("tied", day("2024-02-10"), 4, 100.0, 96.0),
+            ("paused", day("2024-04-10"), 5, 100.0, 95.0),
+        ],
     )
 
 
@@ -110,7 +115,8 @@ def test_growth_is_null_at_first_and_after_zero_and_text_rounds_half_to_even(spa
 def test_the_prior_year_is_exactly_twelve_months_back(spark):
     sold = {"2023-02-01": 7, "2023-03-01": 100, "2024-01-01": 5, "2024-03-31": 125}
     rows = sales(spark, [sale(retailer_id=None, day=d, amount=a) for d, a in sold.items()])
-    growth = trends.growth_on_previous_year(rows, ["retailer_id"], TODAY).where("year(month) = 2024")
+    growth = trends.growth_on_previous_year(rows, ["retailer_id"], TODAY)
     assert_rows(
-        growth, [(None, day("2024-01-01"), 5, None, None), (None, day("2024-03-01"), 125, 100, 25.0)]
+        growth.where("year(month) = 2024"),
+        [(None, day("2024-01-01"), 5, None, None), (None, day("2024-03-01"), 125, 100, 25.0)],
     )

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -84,6 +85,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then save its result as Parquet or print the first rows of it."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillwatch").setLevel(logging.INFO)
     job, save_to, shown = options.pop("job"), options.pop("save"), options.pop("show")
     result = job(SparkSession.getActiveSession() or build_session(), **options)
     if save_to:

@@ -7,14 +7,17 @@ column's ``StructField``. None of them can fail on bad data, whether or not ANSI
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The characters that cannot be displayed are Unicode's category Cc: U+0000-001F and U+007F-009F.
-CONTROL_CHARACTER = r"\p{Cc}"
-DISPLAYABLE_CHARACTER = r"\P{Cc}"
+# Characters that cannot be displayed: the C0 controls, DEL and the C1 controls.
+CONTROL_CHARACTER = r"[\x00-\x1F\x7F-\x9F]"
+
+# Text without any. Taking printable ASCII in runs is twice as fast as searching for one.
+DISPLAYABLE_TEXT = r"(?>[ -~]*)(?:[^\x00-\x9F][ -~]*)*+"
 
 # An optional sign, ASCII digits with at most one point, and an optional exponent.
 NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -110,7 +113,7 @@ def safe_number(field: T.StructField) -> Column:
 
 
 def is_displayable(text: Column) -> Column:
-    return matches_whole(text, f"{DISPLAYABLE_CHARACTER}*")
+    return matches_whole(text, DISPLAYABLE_TEXT)
 
 
 def has_control_character(field: T.StructField) -> Column:
@@ -149,3 +152,12 @@ def is_of_kind(field: T.StructField, kind: str) -> Column:
     earlier = list(patterns)[: list(patterns).index(kind)]
     none_earlier = "".join(rf"(?!(?:{patterns[name]})\z)" for name in earlier)
     return F.isnotnull(field.name) & matches_whole(F.col(field.name), none_earlier + patterns[kind])
+
+
+def content_hash(columns: Iterable[str]) -> Column:
+    """A number that depends only on the cells, and so is the same in every run and session.
+
+    Spark's hashes skip nulls, so the cells are named in JSON to tell which of them is null.
+    """
+    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return F.xxhash64(F.to_json(F.struct(*columns), options))

@@ -41,7 +41,7 @@ def product_outage_ranges(spark: SparkSession, data_dir: str, *, today: date = T
 
 
 def overdue_retailers(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
-    """Tell which listed retailers have stopped or never started, which no gap between sales shows."""
+    """Tell which listed retailers have stopped or never started, which no gap can show."""
     warehouse = Warehouse(spark, data_dir)
     return coverage.delivery_status(warehouse.sales(), warehouse.retailers(), today)
 
@@ -57,7 +57,7 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when the files holding each market's feeds were last written, whatever their rows claim."""
+    """Show when the files holding each market's feeds were last written."""
     return union_all(feed.file_times(spark) for feed in Warehouse(spark, data_dir).feeds)
 
 
@@ -69,7 +69,7 @@ def load_delays(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> D
 
 
 def unscanned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the late and undated rows that runs never see, and the lookback that they call for."""
+    """Measure the late and undated rows that runs never see, and the lookback they call for."""
     warehouse = Warehouse(spark, data_dir)
     return coverage.size_out_of_reach(warehouse.sales(), load_checkpoints(warehouse.checkpoints()))
 

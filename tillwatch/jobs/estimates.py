@@ -70,7 +70,7 @@ def store_dormancy_risk(
     first_month: date = date(2024, 1, 1),
     last_month: date = date(2024, 11, 1),
 ) -> DataFrame:
-    """Score how likely each store is to sell nothing next month, before a dormancy check can tell."""
+    """Score how likely each store is to sell nothing next month, ahead of any dormancy check."""
     return score_dormancy_risk(Warehouse(spark, data_dir).sales(), first_month, last_month)
 
 

@@ -40,7 +40,8 @@ GROUP BY ALL
 """
 
 RETAILER_QUALITY_SCORECARD = f"""
-SELECT CASE grouping(retailer_id, month) WHEN 0 THEN 'month' WHEN 1 THEN 'retailer' ELSE 'market' END
+SELECT CASE grouping(retailer_id, month)
+    WHEN 0 THEN 'month' WHEN 1 THEN 'retailer' ELSE 'market' END
         AS level,
     market, retailer_id, month, count(*) AS row_count,
     count(*) FILTER ('missing' IN faults) AS missing_rows,
@@ -57,7 +58,8 @@ GROUP BY GROUPING SETS ((market, retailer_id, month), (market, retailer_id), (ma
 
 WORST_STORES = f"""
 SELECT market,
-    row_number() OVER (PARTITION BY market ORDER BY failing_rows DESC, store_key)::INT AS store_rank,
+    row_number() OVER (PARTITION BY market ORDER BY failing_rows DESC, store_key)::INT
+        AS store_rank,
     store_key, row_count, failing_rows, amount_affected
 FROM (
     SELECT market, store_key, count(*) AS row_count, count(*) FILTER ({FAILS}) AS failing_rows,
@@ -100,7 +102,8 @@ WITH versions AS (
     WHERE fault NOT IN ('retailer', 'duplicate') GROUP BY ALL
 )
 SELECT market, transaction_key, fault,
-    CASE WHEN NOT in_first THEN 'introduced' WHEN in_newest THEN 'open' ELSE 'resolved' END AS status,
+    CASE WHEN NOT in_first THEN 'introduced' WHEN in_newest THEN 'open' ELSE 'resolved' END
+        AS status,
     first_loaded, last_loaded
 FROM sightings WHERE in_first OR in_newest
 """

@@ -14,7 +14,7 @@ from tillwatch.sources.warehouse import Warehouse
 
 
 def retailer_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the rows whose retailer name is not the one listed for their market and retailer id."""
+    """Report the rows whose retailer name is not the one listed for their market and id."""
     return _report(spark, data_dir, key_checks.retailer_name(), with_lookup=True)
 
 
@@ -29,14 +29,15 @@ def store_key_suffix_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the rows whose composite product key is not their country, retailer, maker and item."""
+    """Report the rows whose product reference is not their country, retailer, maker and item."""
     return _report(spark, data_dir, key_checks.product_key())
 
 
 def retailer_name_repair(spark: SparkSession, data_dir: str, *, max_edits: int = 2) -> DataFrame:
-    """Suggest the listed retailer behind each misspelt name, which would otherwise cause false gaps."""
+    """Suggest the listed retailer behind each misspelt name, which causes false gaps."""
     warehouse = Warehouse(spark, data_dir)
-    return master_data.suggest_retailer_names(warehouse.sales(), warehouse.retailer_lookup(), max_edits)
+    sales, retailers = warehouse.sales(), warehouse.retailer_lookup()
+    return master_data.suggest_retailer_names(sales, retailers, max_edits)
 
 
 def product_mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ PRODUCT_KEY_CHECK = wrong_product_keys(PROFILED)
 
 def _one_byte_per_letter(text: str) -> str:
     """DuckDB measures edit distance in bytes, so each letter is replaced by its place in a list."""
-    return f"array_to_string([chr(list_position(letters, c)) FOR c IN split({text}, '') IF c <> ''], '')"
+    recoded = f"[chr(list_position(letters, c)) FOR c IN split({text}, '') IF c <> '']"
+    return f"array_to_string({recoded}, '')"
 
 
 RETAILER_NAME_REPAIR = f"""
@@ -57,7 +58,8 @@ WITH unlisted AS (
     FROM {FEEDS} ANTI JOIN retailer_lookup USING (market, retailer_name)
     WHERE retailer_name IS NOT NULL GROUP BY ALL
 ), pairs AS (
-    SELECT market, u.retailer_name, l.retailer_id AS suggested_id, l.retailer_name AS suggested_name,
+    SELECT market, u.retailer_name, l.retailer_id AS suggested_id,
+        l.retailer_name AS suggested_name,
         lower(u.retailer_name) AS a, lower(l.retailer_name) AS b,
         list_distinct(split(a || b, '')) AS letters
     FROM unlisted u JOIN retailer_lookup l USING (market)
@@ -66,7 +68,8 @@ WITH unlisted AS (
     FROM pairs
 ), nearest AS (
     SELECT * FROM distances WHERE distance <= 2
-    QUALIFY row_number() OVER (PARTITION BY market, retailer_name ORDER BY distance, suggested_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY market, retailer_name ORDER BY distance, suggested_id)
+        = 1
 )
 SELECT market, retailer_name, row_count, suggested_id, suggested_name, distance
 FROM unlisted LEFT JOIN nearest USING (market, retailer_name)

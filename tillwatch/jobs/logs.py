@@ -87,7 +87,7 @@ def late_violation_log(
 def findings_digest(
     spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
 ) -> DataFrame:
-    """Update the row and key logs, and sum them up as the list of issues to raise with each retailer."""
+    """Update the row and key logs, and sum them up as the issues to raise with each retailer."""
     logs = [results.ROW_LOG, results.KEY_LOG]
     run = QualityRun(Warehouse(spark, data_dir), output_folder(spark, output), today, results=logs)
     run.store(logs)

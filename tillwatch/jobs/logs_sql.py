@@ -59,17 +59,20 @@ FROM {READY_MARKETS} LEFT JOIN {FIRST_SHEET_ROWS} sheet USING (market)
 _ALL_BLAMED = "string_agg(column_name, ', ' ORDER BY place)"
 _CELL_CHECKS = {
     "Null Value Error": f"""
-        SELECT id, {_ALL_BLAMED} FROM cells WHERE check_name = 'null_check' AND absent GROUP BY id""",
+        SELECT id, {_ALL_BLAMED} FROM cells
+        WHERE check_name = 'null_check' AND absent GROUP BY id""",
     "NaN Value Error": f"""
-        SELECT id, {_ALL_BLAMED} FROM cells WHERE check_name = 'nan_check' AND absent GROUP BY id""",
+        SELECT id, {_ALL_BLAMED} FROM cells
+        WHERE check_name = 'nan_check' AND absent GROUP BY id""",
     "Non-display Characters": f"""
         SELECT id, {_ALL_BLAMED} FROM cells
         WHERE check_name = 'bad_character_check' AND regexp_matches(cell, {CONTROL_CHARACTER})
         GROUP BY id""",
     "Duplicate Value error": f"""
         SELECT id, {_ALL_BLAMED} FROM cells WHERE check_name = 'duplicate_check' GROUP BY id, market
-        QUALIFY count(*) OVER (PARTITION BY market, list(if(number = 0, '0', cell) ORDER BY place)) > 1
-        """,
+        QUALIFY count(*) OVER (
+            PARTITION BY market, list(if(number = 0, '0', cell) ORDER BY place)
+        ) > 1""",
     "Negative Values": f"""
         SELECT id, column_name FROM cells
         WHERE check_name = 'check_negatives' AND {number_in("cell")} < 0""",
@@ -81,7 +84,9 @@ _CELL_CHECKS = {
         SELECT id, column_name FROM (
             SELECT *, count(*) OVER (PARTITION BY market, column_name, kind) AS n
             FROM cells WHERE check_name = 'check_odd_data_types'
-        ) QUALIFY kind <> first(kind) OVER (PARTITION BY market, column_name ORDER BY n DESC, kind)""",
+        ) QUALIFY kind <> first(kind) OVER (
+            PARTITION BY market, column_name ORDER BY n DESC, kind
+        )""",
     "Country Code Invalid error": """
         SELECT id, column_name FROM cells
         WHERE check_name = 'country_code_check' AND place = 1 AND cell IS DISTINCT FROM market""",
@@ -172,7 +177,8 @@ def _gap_log(kind: str, entity: str) -> str:
                 AND g.period_end_date BETWEEN h.period_start_date AND h.period_end_date
         )
     ), steps AS (
-        SELECT {series}, period_start_date AS period_end_date, period_end_date AS new_end FROM unknown
+        SELECT {series}, period_start_date AS period_end_date, period_end_date AS new_end
+        FROM unknown
     ), walked AS (
         SELECT {series}, period_start_date, period_end_date, days_missing, error_type,
             error_columns AS "columns"

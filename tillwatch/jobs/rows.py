@@ -120,8 +120,8 @@ def mismatch_in_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def control_char_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the cells with control characters in all text columns, and count those characters."""
-    rows = Warehouse(spark, data_dir).sales()
-    return row_checks.control_character_counts(rows, DELIVERED_COLUMNS, ["market", "transaction_key"])
+    rows, shown = Warehouse(spark, data_dir).sales(), ["market", "transaction_key"]
+    return row_checks.control_character_counts(rows, DELIVERED_COLUMNS, shown)
 
 
 def sanitize_numeric(

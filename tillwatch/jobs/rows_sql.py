@@ -21,7 +21,9 @@ from tillwatch.jobs.shared_sql import (
 
 def blaming(error_type: str, **tests: str) -> str:
     """One record per row that fails any of the tests, naming the columns whose test it fails."""
-    names = ", ".join(f"CASE WHEN {test.format(name)} THEN '{name}' END" for name, test in tests.items())
+    names = ", ".join(
+        f"CASE WHEN {test.format(name)} THEN '{name}' END" for name, test in tests.items()
+    )
     blamed = f"concat_ws(', ', {names})"
     return records(error_type, blamed, PROFILED, f"{blamed} <> ''")
 
@@ -68,7 +70,9 @@ ZERO_MISMATCH_CHECK = records(
     "Sales & Quantity Mismatch error", "'pos_unit_sales_qty, pos_sales_amt'", PROFILED, MISMATCH
 )
 
-COUNTRY_CODE_CHECK = records("Country Code Invalid error", "'country_code'", PROFILED, WRONG_COUNTRY)
+COUNTRY_CODE_CHECK = records(
+    "Country Code Invalid error", "'country_code'", PROFILED, WRONG_COUNTRY
+)
 
 FUTURE_DATE_CHECK = records(
     "Invalid Date error", "'price_start_date'", PROFILED, f"{time_in('price_start_date')} > {TODAY}"

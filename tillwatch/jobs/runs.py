@@ -143,7 +143,7 @@ def consecutive_runs(
     reports = []
     for number, (day, options) in enumerate(schedule, start=1):
         run = QualityRun(warehouse, folder, day, results=[results.KEY_LOG], options=options)
-        before = run.status().selectExpr("market", "row_count AS earlier", "checkpoint AS start_date")
+        before = run.status().drop("result").toDF("market", "earlier", "start_date")
         findings = run.suite.key_findings()
         with cached(findings):
             slices = run.execute()

@@ -32,7 +32,8 @@ FROM market_profiles LEFT JOIN run_checkpoints USING (market) WHERE latest_date
 UNION ALL BY NAME
 SELECT market, 'no rules' AS problem FROM market_profiles ANTI JOIN rule_matrix USING (market)
 UNION ALL BY NAME
-SELECT *, 'unknown column' AS problem FROM {CHOSEN_CELLS} ANTI JOIN {FEED_COLUMNS} USING (column_name)
+SELECT *, 'unknown column' AS problem
+FROM {CHOSEN_CELLS} ANTI JOIN {FEED_COLUMNS} USING (column_name)
 UNION ALL BY NAME
 SELECT *, 'needs two columns' AS problem FROM {CHOSEN_CELLS} WHERE check_name = 'sales_mismatch'
 QUALIFY count(*) OVER (PARTITION BY market) = 1

@@ -1,7 +1,7 @@
 """Pieces of DuckDB SQL that the statements of several jobs share.
 
-The statements expect each input table as a view under its own name. They are written to be obviously
-right rather than fast, and where possible by another method than the Spark code uses.
+The statements expect each input table as a view under its own name. They are written to be
+obviously right rather than fast, and where possible by another method than the Spark code uses.
 """
 
 from __future__ import annotations
@@ -118,7 +118,8 @@ def calendar_bins(rows: str, entity: str) -> str:
         SELECT market, entity, min(sales_date) AS opened, max(sales_date) - min(sales_date) AS span
         FROM days GROUP BY ALL
     ), calendar AS (
-        SELECT market, entity, opened, opened + unnest(range(span + 1))::INT AS sales_date FROM spans
+        SELECT market, entity, opened, opened + unnest(range(span + 1))::INT AS sales_date
+        FROM spans
     ), grains(grain, unit, width) AS (
         VALUES ('Half-Week', 'day', INTERVAL 2 DAY), ('Week', 'week', INTERVAL 7 DAY),
             ('Month', 'month', INTERVAL 1 MONTH), ('Quarter', 'quarter', INTERVAL 3 MONTH),

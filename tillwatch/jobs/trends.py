@@ -30,7 +30,7 @@ def significant_drops(
 def stores_gone_silent(
     spark: SparkSession, data_dir: str, *, today: date = TODAY, percent: float = DROP_PERCENT
 ) -> DataFrame:
-    """Find the stores whose sales collapsed and that then sent only zeros, or nothing, for a month."""
+    """Find the stores whose sales collapsed and that then sold nothing for a month."""
     rows = Warehouse(spark, data_dir).sales()
     return dormancy.silent_series(rows, ["market", "store_key"], today, percent)
 

@@ -44,7 +44,8 @@ WITH totals AS (
     FROM totals
 )
 SELECT market, strftime(first_day, '%Y-%m') AS month,
-    format('{{}}{{:,}}.{{:02d}}', if(total < 0, '-', ''), (cents // 100)::BIGINT, (cents % 100)::INT)
+    format('{{}}{{:,}}.{{:02d}}', if(total < 0, '-', ''), (cents // 100)::BIGINT,
+        (cents % 100)::INT)
         AS month_sales,
     (total::DOUBLE / nullif(previous, 0)::DOUBLE - 1) * 100 AS growth_percentage,
     strftime(first_day, '%B, %Y') AS month_name

@@ -21,12 +21,13 @@ from tillwatch.operators.gap_history import compact_ranges
 from tillwatch.operators.merging import merge_keeping_old, side_by_side
 from tillwatch.plans.checkpoints import CheckpointStore
 from tillwatch.plans.deliveries import CurrentSales, RunningTotals
-from tillwatch.runtime import checkpoint, local_frame, output_folder, union_all
+from tillwatch.runtime import checkpoint, local_frame, output_folder, session_settings, union_all
 from tillwatch.sources.markets import load_checkpoints, load_countries
 from tillwatch.sources.schemas import CHECKPOINTS, FEED
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.storage.table import Table
-from tillwatch.storage.updates import append_unless_stored
+from tillwatch.storage.updates import append_unless_stored, in_full_files
+from tillwatch.tuning import FEW_FOLDERS
 
 _SALE = ("market", "transaction_key", "sales_date", "store_key", "prod_key")
 
@@ -40,7 +41,8 @@ def incremental_slice(
     """
     warehouse = Warehouse(spark, data_dir)
     rows = warehouse.sales().where(since(load_checkpoints(warehouse.checkpoints())))
-    staged = _stored(rows, output, "staged_slice", partition_by=["market"])
+    with session_settings(spark, FEW_FOLDERS):
+        staged = _stored(rows, output, "staged_slice", partition_by=["market"])
     return staged.select(
         "market",
         "feed",
@@ -119,7 +121,7 @@ def merge_history(
     old = report(sales.where(_loaded_before(changed_on)), old_columns, "old")
     table = Table(spark, f"{output_folder(spark, output)}/null_report", old.schema)
     if not table.exists():
-        table.replace(old)
+        table.replace(in_full_files(old))
     table.replace(merge_keeping_old(table.read(), report(sales, new_columns, "new"), ["origin"]))
     return table.read()
 
@@ -135,7 +137,7 @@ def normalize_output(
     warehouse = Warehouse(spark, data_dir)
     countries = load_countries(warehouse.profiles())
     records = check_rows(warehouse.sales(), row_checks.nulls(FEED, columns), countries)
-    return _stored(flatten_values(records), output, "flat_findings")
+    return _stored(in_full_files(flatten_values(records)), output, "flat_findings")
 
 
 def compact_gap_history(

@@ -56,7 +56,9 @@ WITH reports AS (
     ]
     FROM {FEEDS}
 )
-SELECT DISTINCT ON (market, transaction_key, sales_date, store_key, prod_key, mfgr_name, pos_sales_amt)
+SELECT DISTINCT ON (
+    market, transaction_key, sales_date, store_key, prod_key, mfgr_name, pos_sales_amt
+)
     market, transaction_key, sales_date, store_key, prod_key, mfgr_name, pos_sales_amt,
     [name FOR name IN names IF name IS NOT NULL] AS "columns", origin
 FROM reports WHERE list_count(names) > 0 ORDER BY origin DESC
@@ -78,7 +80,8 @@ FROM ({_NULL_FINDINGS})
 COMPACT_GAP_HISTORY = """
 WITH ranges AS (
     SELECT * FROM (
-        SELECT 'retailer' AS entity_kind, * RENAME (retailer_name AS entity) FROM retailer_gap_history
+        SELECT 'retailer' AS entity_kind, * RENAME (retailer_name AS entity)
+        FROM retailer_gap_history
         UNION ALL BY NAME
         SELECT 'product' AS entity_kind, * RENAME (product_name AS entity) FROM product_gap_history
     ) WHERE period_end_date >= period_start_date

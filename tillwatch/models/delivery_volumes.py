@@ -1,8 +1,8 @@
 """How many rows each retailer normally delivers per week.
 
-A week's count is modelled as the retailer's own level times a shape that all retailers share: steady
-growth and a yearly season. The shape is a weighted regression on logarithms; the level is a median
-of recent weeks, so past outages do not pull it down.
+A week's count is modelled as the retailer's own level times a shape that all retailers share:
+steady growth and a yearly season. The shape is a weighted regression on logarithms; the level is a
+median of recent weeks, so past outages do not pull it down.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def forecast_weekly_rows(
 def _weekly_counts(
     rows: DataFrame, retailers: DataFrame, learn_from: date, forecast_from: date, weeks: int
 ) -> DataFrame:
-    """Rows per retailer and week from its first one on, zeros included. Week 0 is forecast first."""
+    """Rows per retailer and week from its first one on, zeros included. Forecasts start at 0."""
     last_day = forecast_from + timedelta(weeks=weeks, days=-1)
     week = F.floor(F.datediff("sales_date", F.lit(forecast_from)) / 7).cast("int")
     return (
@@ -105,5 +105,6 @@ def _fit_shape(history: DataFrame) -> Column:
     totals = normal_weeks.withColumn("centred", centred).agg(*sums).first()
 
     equations = np.array([total or 0.0 for total in totals]).reshape(size, size + 1)
-    slopes = np.linalg.solve(equations[:, :size] + _SHAPE_PENALTY * np.eye(size), equations[:, size])
+    penalised = equations[:, :size] + _SHAPE_PENALTY * np.eye(size)
+    slopes = np.linalg.solve(penalised, equations[:, size])
     return F.exp(sum(term * float(slope) for term, slope in zip(terms, slopes, strict=True)))

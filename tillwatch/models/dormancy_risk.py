@@ -46,6 +46,7 @@ def score_dormancy_risk(rows: DataFrame, first_month: date, last_month: date) ->
 def _examples(rows: DataFrame) -> DataFrame:
     """One row per store and month with a sale above zero: its ``signs`` and ``went_silent``."""
     sold = F.col("pos_sales_amt") > 0
+    sale_day = F.when(sold & (F.col("data_grain") != "MONTH"), F.col("sales_date"))
     active_months = (
         rows.where(all_present("store_key"))
         .groupBy(*STORE, month_of().alias("month"))
@@ -54,7 +55,7 @@ def _examples(rows: DataFrame) -> DataFrame:
             F.avg(F.when(sold, F.log1p(F.abs("pos_unit_sales_qty")))).alias("basket"),
             F.avg((usable_discount() >= CLEARANCE_DISCOUNT).cast("int")).alias("clearance_share"),
             F.avg((F.col("pos_sales_amt") == 0).cast("int")).alias("zero_share"),
-            F.max(F.when(sold & (F.col("data_grain") != "MONTH"), F.col("sales_date"))).alias("last"),
+            F.max(sale_day).alias("last"),
         )
         .where(F.col("sales") > 0)
     )

@@ -14,7 +14,7 @@ def binned_quantiles(
     """Per group, its ``row_count`` and the named quantiles of a value, to the nearest ``step``.
 
     Values are counted in bins, so only a group's histogram is gathered. Pass logarithms, whose
-    range keeps it small. Unlike a sketch, the result does not depend on how the rows are partitioned.
+    range keeps it small. Unlike a sketch, the result does not depend on the partitioning.
     """
     histogram = rows.groupBy(*by, F.rint(value / step).alias("_bin")).count()
     found = F.percentile("_bin", list(quantiles.values()), F.col("count"))

@@ -30,7 +30,7 @@ _ROUNDING = 2e-15
 def trimmed_baselines(
     rows: DataFrame, by: Sequence[str], deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
-    """Per group of rows with an amount above zero: what was trimmed, and the statistics after it."""
+    """Per group of rows with an amount above zero: what was trimmed, and the statistics left."""
     if deviations < 1:
         raise ValueError("a limit below one deviation could remove every amount")
     by, piece = list(by), F.col("piece")
@@ -76,7 +76,7 @@ def _piece_size(rows: DataFrame) -> int:
 
 
 def _pack(amounts: DataFrame, by: list[str]) -> DataFrame:
-    """One row per ``piece``: its amounts ``left``, and the last of the ``passes`` that removed any."""
+    """One row per ``piece``: its amounts ``left``, and the last of the ``passes`` to trim it."""
     number = F.pmod(F.xxhash64("amount"), F.ceil(F.col("size") / _piece_size(amounts)))
     moments = F.expr("named_struct('mean', amount, 'n', double(copies), 'squares', 0D)")
     piece = F.struct(F.sort_array(F.collect_list(moments)).alias("left"), F.lit(0).alias("passes"))

@@ -32,9 +32,11 @@ def least_connected_nodes(links: DataFrame, within: Sequence[str] = ()) -> DataF
         nodes = _ends(edges).groupBy(*within, "point").agg(
             F.expr("count(*) AS degree"), F.expr("count(lesser) AS lesser_neighbours")
         )
-        # The graph is settled when it consists of stars: a node with a lesser neighbour has no other.
+        # The graph is settled once it is all stars: a node with a lesser neighbour has no other.
         unsettled, edge_count, top_degree = nodes.selectExpr(
-            "count_if(lesser_neighbours > 0 AND degree > 1)", "sum(lesser_neighbours)", "max(degree)"
+            "count_if(lesser_neighbours > 0 AND degree > 1)",
+            "sum(lesser_neighbours)",
+            "max(degree)",
         ).first()
         if not unsettled:
             return edges
@@ -45,7 +47,7 @@ def least_connected_nodes(links: DataFrame, within: Sequence[str] = ()) -> DataF
 
 
 def _large_star(edges: DataFrame, within: list[str], has_hubs: bool) -> DataFrame:
-    """Move the lesser end of each edge on to that node's least neighbour, if it has a lesser one."""
+    """Move the lesser end of each edge on to that node's least neighbour, if that is lesser."""
     joined = _with_least_neighbour(edges, within, "other", has_hubs)
     return joined.selectExpr(*within, "node", "coalesce(least, other) AS other")
 
@@ -56,7 +58,9 @@ def _small_star(edges: DataFrame, within: list[str], has_hubs: bool) -> DataFram
     return joined.selectExpr(*within, "if(other = least, node, other) AS node", "least AS other")
 
 
-def _with_least_neighbour(edges: DataFrame, within: list[str], end: str, has_hubs: bool) -> DataFrame:
+def _with_least_neighbour(
+    edges: DataFrame, within: list[str], end: str, has_hubs: bool
+) -> DataFrame:
     """Add ``least``: the least of the lesser neighbours of each edge's given end, or null.
 
     A window does that in one shuffle, but gathers a node's edges, so it is not used for hubs.

@@ -43,7 +43,7 @@ def freshness(rows: DataFrame) -> DataFrame:
 
 
 def delivery_status(rows: DataFrame, retailers: DataFrame, today: date) -> DataFrame:
-    """How long each listed retailer has been silent; it is overdue once a whole month is missing."""
+    """How long each listed retailer has been silent; a whole missing month makes it overdue."""
     last = F.col("latest_date")
     months_between = month_number(F.lit(today)) - month_number(last) - 1
     status = F.when(last.isNull(), "never delivered").when(months_between > 0, "overdue")
@@ -124,7 +124,7 @@ def size_out_of_reach(rows: DataFrame, checkpoints: Mapping[str, date]) -> DataF
 def delay_percentiles(rows: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per group, within how many days of their sales date some percent of the rows were loaded.
 
-    The percentiles are exact. Rows are counted per delay first, so the window sees only a histogram.
+    The percentiles are exact. Rows are counted per delay first, so the window sees a histogram.
     """
     group = Window.partitionBy(*by)
     delay = F.datediff(utc_day("bq_insert_timestamp"), "sales_date")

@@ -134,7 +134,8 @@ def _drops(rows: DataFrame, months: DataFrame, series: Sequence[str], percent: f
     baselines = months.where("previous_total <> 0").drop(*unused)
     drop = F.expr(f"try_divide(previous_average_sale - {AMOUNT}, previous_average_sale) * 100")
     # Doubles clear the ordinary sales cheaply, and exact arithmetic judges the few that are left.
-    exact = falls_below_mean(F.col(AMOUNT), F.col("previous_total"), F.col("previous_count"), percent)
+    total, count = F.col("previous_total"), F.col("previous_count")
+    exact = falls_below_mean(F.col(AMOUNT), total, count, percent)
     return (
         lookup_join(sales, baselines, [*series, "month"], size="amount_count")
         .withColumns({"sales_amount": F.col(AMOUNT), "drop_percentage": drop})

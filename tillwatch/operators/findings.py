@@ -15,11 +15,9 @@ from tillwatch.functions.logic import NAME_SEPARATOR, any_of, joined_names_where
 from tillwatch.functions.markets import in_markets
 from tillwatch.sources.schemas import FEED, TEXT, TEXTS
 
-RECORD_ID = "transaction_key"
-
 # The fields of a violation record in order, each with the column that it copies.
 RECORD_FIELDS = {
-    "record_id": RECORD_ID,
+    "record_id": "transaction_key",
     "country": "country",
     "sales_date": "sales_date",
     "error_type": "error_type",
@@ -129,13 +127,3 @@ def digest(records: DataFrame) -> DataFrame:
         F.min("sales_date").alias("first_date"),
         F.max("sales_date").alias("last_date"),
     )
-
-
-def with_content_id(rows: DataFrame) -> DataFrame:
-    """Give rows from a source without ids one that depends only on their content.
-
-    It is the same in every run and on every partitioning; identical rows share it.
-    """
-    content = F.struct(*[name for name in rows.columns if name != RECORD_ID])
-    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    return rows.withColumn(RECORD_ID, F.xxhash64(F.to_json(content, options)))

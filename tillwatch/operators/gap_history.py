@@ -79,7 +79,7 @@ def _without_known_gaps(ranges: DataFrame, series: Sequence[str]) -> DataFrame:
 def compact_ranges(history: DataFrame, series: Sequence[str]) -> DataFrame:
     """Join the ranges of a series that share a day, directly or through others.
 
-    ``source_rows`` counts the rows behind each result. Ranges that end before they start are ignored.
+    ``source_rows`` counts the rows behind each result. Ranges that run backwards are ignored.
     """
     so_far = _up_to_here(series, START)
     reach = F.max(END).over(so_far.rowsBetween(Window.unboundedPreceding, -1))

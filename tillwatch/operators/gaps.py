@@ -77,7 +77,7 @@ def missing_periods(
     """One row per series, grain and empty bin between the series' first and last bin."""
     grain, empty = F.col("_grain"), F.col("_empty")
     skipped = F.sequence(F.col("_previous_bin") + 1, F.col("_bin") - 1)
-    # Most steps from day to day are too short to skip a bin, and are dropped before any is numbered.
+    # Most steps from day to day are too short to skip a bin, so they are dropped first.
     step = F.datediff("sales_date", "_previous_day")
     long_steps = _days(rows, series).where(step > min(each.min_days for each in grains))
     empty_bins = (

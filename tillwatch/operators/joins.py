@@ -45,7 +45,7 @@ def measure_for_join(rows: DataFrame) -> tuple[DataFrame, bool]:
 def thin_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop the rows that match no wanted key, provided that the keys are few enough to broadcast.
 
-    Otherwise all rows stay, so this can only save work ahead of a shuffle and never decides a result.
+    Otherwise all rows stay, so use this to save work ahead of a shuffle, never to decide a result.
     """
     wanted, are_few = measure_for_join(wanted)
     return join_null_safe(rows, wanted, wanted.columns, "left_semi") if are_few else rows
@@ -83,7 +83,7 @@ def lookup_join(
 def _salted_join(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str, sizes: DataFrame
 ) -> DataFrame:
-    """A shuffle join that deals each hot group's rows into pieces and repeats its facts for each."""
+    """A shuffle join that deals each hot group's rows into pieces, each with its facts."""
     hot_rows = tuning.HOT_GROUP_ROWS.of(rows)
     hot, measured = checkpoint_and_measure(
         sizes.where(F.col("_size") > hot_rows)

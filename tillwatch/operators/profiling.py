@@ -50,7 +50,7 @@ def unfilled_columns(rows: DataFrame, profiles: DataFrame, delivered: Sequence[s
     )
 
     fields = [field for field in rows.schema if field.name in delivered]
-    never_filled = names_where({f.name: F.bool_and(values.is_missing(f)) for f in fields})
+    never_filled = names_where({f.name: F.count(values.present_value(f)) == 0 for f in fields})
     empty = (
         rows.where(all_present("retailer_id"))
         .groupBy("market", "retailer_id")
@@ -103,7 +103,7 @@ def profile_columns(
 
 
 def _count_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Count the columns' combinations, then give each cell as text. Grouping makes -0.0 into 0.0."""
+    """Count the columns' combinations, then give each cell as text. Grouping merges both zeros."""
     as_text = [
         f"string(nanvl(`{name}`, NULL)) AS `{name}`"
         if values.is_floating(rows.schema[name])
@@ -125,23 +125,25 @@ def suggest_rules(
     ``slice_failures`` is what each rule would flag from the checkpoint on. One pass tries them all.
     """
     fields = [rows.schema[name] for name in columns]
-    candidates = [("null_check", field.name, values.is_missing(field)) for field in fields] + [
-        ("check_negatives", field.name, values.is_negative(field))
+    candidates = [
+        ("null_check", field.name, F.count("*") - F.count(values.present_value(field)))
+        for field in fields
+    ] + [
+        ("check_negatives", field.name, F.count_if(values.is_negative(field)))
         for field in fields
         if values.is_numeric(field)
     ]
-    checks, names, breaks = map(list, zip(*candidates, strict=True))
+    checks, names, failures = map(list, zip(*candidates, strict=True))
     starts = local_frame(rows.sparkSession, checkpoints.items(), CHECKPOINTS)
     is_history, rule = F.col("_is_history"), F.col("_rule")
     return (
         rows.where(all_present("sales_date"))
         .join(F.broadcast(starts), "market")
         .groupBy("market", (F.col("sales_date") < F.col("latest_date")).alias("_is_history"))
-        .agg(F.count("*").alias("_rows"), F.array(*map(F.count_if, breaks)).alias("_per_rule"))
-        .select("market", is_history, "_rows", F.posexplode("_per_rule").alias("_rule", "_failures"))
-        .groupBy(
-            "market", F.lit(checks)[rule].alias("check_name"), F.lit(names)[rule].alias("column_name")
-        )
+        .agg(F.count("*").alias("_rows"), F.array(*failures).alias("_per_rule"))
+        .select("*", F.posexplode("_per_rule").alias("_rule", "_failures"))
+        .withColumns({"check_name": F.lit(checks)[rule], "column_name": F.lit(names)[rule]})
+        .groupBy("market", "check_name", "column_name")
         .agg(
             F.sum(F.when(is_history, F.col("_rows"))).alias("history_rows"),
             F.sum(F.when(is_history, F.col("_failures"))).alias("history_failures"),

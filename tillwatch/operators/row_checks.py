@@ -1,6 +1,6 @@
 """The checks of single rows and cells.
 
-Most functions here only describe checks. ``findings.apply_checks`` runs any mix of them in one pass.
+Most functions here only describe checks. ``findings.apply_checks`` runs any mix in one pass.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def zero_mismatch(schema: T.StructType, columns: Sequence[str]) -> list[Check]:
 
 
 def wrong_country(schema: T.StructType, columns: Sequence[str]) -> list[Check]:
-    """One finding per row whose first column is not its market's code; an absent column never is."""
+    """One finding per row whose first column is absent or is not its market's code."""
     checks = []
     for name in columns[:1]:
         code = F.col(name) if name in schema.names else F.lit(None)
@@ -105,15 +105,18 @@ def future_dates(
     ]
 
 
+def non_numeric(schema: T.StructType) -> list[str]:
+    """The columns whose declared type is neither a number nor a boolean, whatever they hold."""
+    numbers = (T.NumericType, T.BooleanType)
+    return [field.name for field in schema if not isinstance(field.dataType, numbers)]
+
+
 def non_numeric_findings(chosen: DataFrame, schema: T.StructType) -> DataFrame:
-    """A finding per ``country`` and chosen ``column_name`` that is neither a number nor a boolean.
+    """A finding per ``country`` and chosen ``column_name`` that is ``non_numeric``.
 
-    It is about the declared type of the whole column, so it has no row context and no sales are
-    read. Names that the schema does not have are skipped.
+    It is about a whole column, so it has no row context and no sales are read.
     """
-    numbers = (T.NumericType, T.BooleanType)
-    failing = [field.name for field in schema if not isinstance(field.dataType, numbers)]
-    return chosen.where(F.col("column_name").isin(failing)).select(
+    return chosen.where(F.col("column_name").isin(non_numeric(schema))).select(
         "country",
         F.lit(NOT_NUMERIC_ERROR).alias("error_type"),
         F.col("column_name").alias("columns"),
@@ -146,7 +149,8 @@ def duplicate_findings(rows: DataFrame, keys: ColumnsByMarket) -> DataFrame:
         if name not in common
     }
     tested = rows.where(in_markets(keys)).withColumns(blanked)
-    duplicates = duplicate_rows(tested, ["market", *common, *blanked]).drop(*blanked)
+    whole_key = list(dict.fromkeys(["market", *common, *blanked]))
+    duplicates = duplicate_rows(tested, whole_key).drop(*blanked)
     blamed = translate("market", {code: NAME_SEPARATOR.join(names) for code, names in keys.items()})
     return duplicates.withColumns({"error_type": F.lit(DUPLICATE_ERROR), "columns": blamed})
 
@@ -213,7 +217,7 @@ def control_character_counts(
 
 
 def sanitize_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace the columns by numbers that are safe to calculate with; see ``values.safe_number``."""
+    """Replace the columns by numbers that are safe to use; see ``values.safe_number``."""
     return rows.withColumns({name: values.safe_number(rows.schema[name]) for name in columns})
 
 

@@ -80,12 +80,8 @@ def market_problems(
         "checkpoint": checkpoints.where(F.isnotnull("latest_date")),
         "rules": rule_matrix,
     }
-    known = (
-        union_all(rows.select("market", F.lit(name).alias("has")) for name, rows in mentions.items())
-        .distinct()
-        .groupBy("market")
-        .agg(F.collect_list("has").alias("has"))
-    )
+    named = [rows.select("market", F.lit(name).alias("has")) for name, rows in mentions.items()]
+    known = union_all(named).distinct().groupBy("market").agg(F.collect_list("has").alias("has"))
     has = {name: F.array_contains("has", name) for name in mentions}
     problems = {
         "no profile": ~has["profile"],

@@ -17,14 +17,11 @@ from tillwatch.operators.findings import RECORD_SOURCES
 from tillwatch.runtime import collect_small, session_settings
 from tillwatch.sources.schemas import DATE, FEED, TEXT
 from tillwatch.storage.table import Table
+from tillwatch.tuning import MANY_SMALL_FOLDERS
 
 # The first day of a month, or None for the rows that have no date.
 Month = date | None
 
-# Opening a folder costs the same however few rows it gets, so small ones must not all be handed to
-# the same task.
-_MANY_SMALL_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
-
 
 class FaultArchive:
     """One finding per sales row and standard fault, filed by market and month.
@@ -47,7 +44,8 @@ class FaultArchive:
         known = sales.select(month_of().alias("month")).union(self.table.read().select("month"))
         months = [row.month for row in collect_small(known.distinct(), "months")]
         done = self.table.labels()
-        pending = sorted((month for month in months if _label(revision, month) not in done), key=str)
+        months.sort(key=str)
+        pending = [month for month in months if _label(revision, month) not in done]
         for start in range(0, len(pending), months_per_step):
             self.redo(sales, retailers, pending[start : start + months_per_step], revision)
 
@@ -62,7 +60,7 @@ class FaultArchive:
             .withColumn("month", month_of())
             .hint("rebalance", "market", "month")
         )
-        with session_settings(sales.sparkSession, _MANY_SMALL_FOLDERS):
+        with session_settings(sales.sparkSession, MANY_SMALL_FOLDERS):
             labels = [_label(revision, month) for month in months]
             self.table.replace(findings, {"month": months}, labels)
 

@@ -15,10 +15,11 @@ from tillwatch.functions.logic import all_present
 from tillwatch.operators.duplicates import VERSION_ORDER
 from tillwatch.operators.merging import greatest_per_key
 from tillwatch.operators.trends import totals_per_month
-from tillwatch.runtime import checkpoint, concurrently
+from tillwatch.runtime import checkpoint, concurrently, session_settings
 from tillwatch.sources.schemas import AMOUNT, BIGINT, DATE, FEED, INT, TEXT, schema_of
 from tillwatch.storage.table import Table
 from tillwatch.storage.updates import in_full_files, merge_into
+from tillwatch.tuning import FEW_FOLDERS
 
 SALE_KEY = ("market", "data_grain", "sales_date", "store_key", "prod_key")
 SALE_VALUES = ("transaction_key", "pos_sales_amt", "pos_unit_sales_qty", "bq_update_timestamp")
@@ -48,16 +49,17 @@ class CurrentSales:
 
         def reject() -> None:
             if name not in self.rejects.labels():
-                self.rejects.append(in_full_files(rows.where(~has_key), self.rejects), [name])
+                self.rejects.append(in_full_files(rows.where(~has_key)), [name])
 
-        concurrently(rows.sparkSession, [accept, reject])
+        with session_settings(rows.sparkSession, FEW_FOLDERS):
+            concurrently(rows.sparkSession, [accept, reject])
 
     def read(self) -> DataFrame:
         return self.table.read().drop("year")
 
 
 class RunningTotals:
-    """Rows, amount and quantity per market and month, summed without rereading earlier deliveries."""
+    """Rows, amount and quantity per market and month, summed without rereading old deliveries."""
 
     _MEASURES = {"row_count": BIGINT, "total_sales": AMOUNT, "total_quantity": AMOUNT}
 

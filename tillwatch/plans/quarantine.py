@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.operators.faults import list_faults
+from tillwatch.runtime import session_settings
 from tillwatch.sources.schemas import FEED, TEXT, TEXTS
 from tillwatch.storage.table import Table
+from tillwatch.tuning import FEW_FOLDERS
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
@@ -28,7 +30,8 @@ class SortedSales:
     def rebuild(self, sales: DataFrame, retailers: DataFrame) -> None:
         destination = F.when(F.size("faults") == 0, CLEAN).otherwise(QUARANTINE)
         judged = list_faults(sales, retailers, FEED.names)
-        self._both.replace(judged.withColumn("destination", destination))
+        with session_settings(sales.sparkSession, FEW_FOLDERS):
+            self._both.replace(judged.withColumn("destination", destination))
 
     def clean(self) -> DataFrame:
         return self._both.read({"destination": [CLEAN]}).drop("faults", "destination")

@@ -40,8 +40,8 @@ class Options:
     """Choices that apply to all markets of a run.
 
     ``lookback_days`` starts each slice that long before its checkpoint, to catch late rows and give
-    the dormancy checks their three months. ``loaded_before`` hides rows that were loaded on or after
-    a UTC day, which replays a past run. Keep to one kind of ``gap_bounds`` per output location.
+    the dormancy checks their three months. ``loaded_before`` hides rows loaded on or after a UTC
+    day, which replays a past run. Keep to one kind of ``gap_bounds`` per output location.
     """
 
     lookback_days: int = 0
@@ -128,6 +128,7 @@ class Suite:
     def row_findings(self) -> DataFrame:
         """The records of the ten row checks, each on the columns that a market chose for it."""
         keys = self._columns_for("duplicate_check")
+        of_one_kind = self._columns_for("check_odd_data_types")
         keyed = self.slice.select(
             *dict.fromkeys([*RECORD_SOURCES, *row_checks.markets_by_column(keys)])
         )
@@ -135,7 +136,7 @@ class Suite:
             self.warehouse.spark,
             [
                 partial(row_checks.duplicate_findings, keyed, keys),
-                partial(row_checks.odd_types, self.slice, self._columns_for("check_odd_data_types")),
+                partial(row_checks.odd_types, self.slice, of_one_kind),
                 self._single_row_checks,
             ],
         )
@@ -165,9 +166,9 @@ class Suite:
         """Amount and quantity per month up to today. The checkpoint does not limit them."""
         countries = self.countries("check_month_on_month_growth")
         rows = self.sales.where(in_markets(countries))
-        return totals_per_month(rows, ["market"], self.today, self.options.trend_start).select(
-            "month", "total_sales", "total_quantity", translate("market", countries).alias("country")
-        )
+        totals = totals_per_month(rows, ["market"], self.today, self.options.trend_start)
+        country = translate("market", countries).alias("country")
+        return totals.select("month", "total_sales", "total_quantity", country)
 
     def dormant_stores(self) -> DataFrame:
         """Each store's first drop whose product then sold for zero anywhere in the market."""
@@ -228,27 +229,35 @@ class Suite:
         return [check.only_in(self.countries(switch)) for switch, check in by_switch.items()]
 
     def _columns_for(self, check: str) -> dict[str, tuple[str, ...]]:
-        known = set(self.warehouse.delivered_schema().names) & set(schemas.FEED.names)
-        return {market.code: market.rules.columns_for(check, known) for market in self.markets}
+        declared = set(schemas.FEED.names)
+        return {
+            market.code: market.rules.columns_for(check, self._delivered(market) & declared)
+            for market in self.markets
+        }
+
+    def _delivered(self, market: Market) -> set[str]:
+        return set(self.warehouse.delivered_schema(market.code).names)
 
     def _non_numeric_findings(self) -> DataFrame:
-        columns = self._columns_for("numeric_check")
-        chosen = [(market.country, name) for market in self.markets for name in columns[market.code]]
-        return row_checks.non_numeric_findings(
-            local_frame(self.warehouse.spark, chosen, schema_of(country=TEXT, column_name=TEXT)),
-            self.warehouse.delivered_schema(),
-        )
+        chosen = self._columns_for("numeric_check")
+        findings = [
+            (market.country, row_checks.NOT_NUMERIC_ERROR, name)
+            for market in self.markets
+            for name in row_checks.non_numeric(self.warehouse.delivered_schema(market.code))
+            if name in chosen[market.code]
+        ]
+        layout = schema_of(country=TEXT, error_type=TEXT, columns=TEXT)
+        return local_frame(self.warehouse.spark, findings, layout)
 
     def _schema_facts(self) -> DataFrame:
         """Each market's switches, and the two measures that need no data."""
-        delivered = self.warehouse.delivered_schema().names
         facts = [
             (
                 market.code,
                 market.country,
                 sorted(market.rules.switches),
-                ", ".join(market.missing_columns(delivered)),
-                len(set(delivered) - {"market"}),
+                ", ".join(market.missing_columns(self._delivered(market))),
+                len(self._delivered(market) - {"market"}),
             )
             for market in self.markets
         ]

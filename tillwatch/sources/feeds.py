@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from tillwatch.functions.values import content_hash
 from tillwatch.runtime import union_all
 from tillwatch.sources import schemas
 from tillwatch.storage.location import Location
@@ -25,7 +26,8 @@ class Feed:
 
     ``source`` is a path for the ``FILE_FORMATS``, the name of a table or view for the format
     ``table``, and whatever the connector expects for any other format. A source that belongs to one
-    ``market`` needs no column that says so.
+    ``market`` needs no column that says so. With ``derive_ids``, a source without transaction keys
+    gets a hash of each row instead, which identical rows share.
     """
 
     name: str
@@ -33,26 +35,29 @@ class Feed:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     market: str | None = None
+    derive_ids: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows in the declared schema. A column that was not delivered is null."""
-        if self.format not in FILE_FORMATS:
-            return self.as_delivered(spark).to(schemas.FEED)
-        return self._stamped(spark.read.load(self.source, self.format, schemas.FEED, **self.options))
+        if self.format in FILE_FORMATS:
+            rows = spark.read.load(self.source, self.format, schemas.FEED, **self.options)
+        else:
+            rows = self._load(spark.read.options(**self.options)).to(schemas.FEED)
+        return self._completed(rows)
 
-    def as_delivered(self, spark: SparkSession) -> DataFrame:
-        """The rows with the columns and types that the source itself reports."""
-        return self._stamped(self._load(spark.read.options(**self.options)))
+    def delivered_schema(self, spark: SparkSession) -> T.StructType:
+        """The columns and types that the source itself reports."""
+        return self._load(spark.read.options(**self.options)).schema
 
     def stream(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
         reader = spark.readStream.options(**{**options, **self.options})
         if self.format not in FILE_FORMATS:
-            return self._stamped(self._load(reader)).to(schemas.FEED)
+            return self._completed(self._load(reader).to(schemas.FEED))
         path = Location(spark, self.source)
         # A file stream watches a folder or a pattern, so a lone file is named as a pattern.
         lone_file = path.exists() and not path.is_folder()
         watched = f"{path.parent.uri}/{{{path.name}}}" if lone_file else path.uri
-        return self._stamped(reader.load(watched, self.format, schemas.FEED))
+        return self._completed(reader.load(watched, self.format, schemas.FEED))
 
     def file_times(self, spark: SparkSession) -> DataFrame:
         """Per market, its rows and files in this feed and when the newest file was written."""
@@ -73,14 +78,20 @@ class Feed:
         is_table = self.format == CATALOG_TABLE
         return reader.table(self.source) if is_table else reader.load(self.source, self.format)
 
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows if self.market is None else rows.withColumn("market", F.lit(self.market))
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        """Add what the source does not say itself, its name in the column ``feed`` included."""
+        added = {"feed": F.lit(self.name)}
+        if self.market is not None:
+            added["market"] = F.lit(self.market)
+        if self.derive_ids:
+            added["transaction_key"] = content_hash(schemas.DELIVERED_COLUMNS)
+        return rows.withColumns(added)
 
 
 def read_feeds(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
     """Every row of every feed, repeats included, with the feed's name in the column ``feed``."""
     _refuse_repeats(spark, feeds)
-    return union_all(_named(feed.read(spark), feed) for feed in feeds)
+    return union_all(feed.read(spark) for feed in feeds)
 
 
 def stream_feeds(
@@ -88,31 +99,17 @@ def stream_feeds(
 ) -> DataFrame:
     """Like ``read_feeds``, as a stream of the files that are there and those that arrive."""
     _refuse_repeats(spark, feeds)
-    return union_all(_named(feed.stream(spark, options or {}), feed) for feed in feeds)
-
-
-def delivered_schema(spark: SparkSession, feeds: Sequence[Feed]) -> T.StructType:
-    """The columns that all of the feeds really deliver, typed as in the first."""
-    first, *others = [feed.as_delivered(spark).schema for feed in feeds]
-    return T.StructType(
-        [column for column in first if all(column.name in other.names for other in others)]
-    )
-
-
-def _named(rows: DataFrame, feed: Feed) -> DataFrame:
-    return rows.withColumn("feed", F.lit(feed.name))
+    return union_all(feed.stream(spark, options or {}) for feed in feeds)
 
 
 def _refuse_repeats(spark: SparkSession, feeds: Sequence[Feed]) -> None:
     """A source that is read twice doubles every total and makes each row a duplicate."""
     if not feeds:
         raise ValueError("at least one feed is needed")
-    names = [feed.name for feed in feeds]
-    sources = [
+    sources = Counter(
         Location(spark, feed.source).uri if feed.format in FILE_FORMATS else feed.source.lower()
         for feed in feeds
-    ]
-    for values in (names, sources):
-        value, count = Counter(values).most_common(1)[0]
-        if count > 1:
-            raise ValueError(f"the feed list names {value} more than once")
+    )
+    [(source, count)] = sources.most_common(1)
+    if count > 1:
+        raise ValueError(f"the feed list names {source} more than once")

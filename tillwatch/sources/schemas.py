@@ -88,7 +88,8 @@ COLUMN_FAMILIES = {
     "store": """
         store_key store_hist_key retailer_store_id retailer_store_name store_id sales_rep_id
         channel_name sales_store_key_reference""".split(),
-    "promotion": "is_promo promo_year promo_week promo_description promo_definition discount".split(),
+    "promotion": """
+        is_promo promo_year promo_week promo_description promo_definition discount""".split(),
     "period": "sales_date price_start_date price_end_date".split(),
 }
 

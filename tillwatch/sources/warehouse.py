@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwatch.runtime import local_frame
+from tillwatch.runtime import concurrently, local_frame
 from tillwatch.sources import schemas
-from tillwatch.sources.feeds import Feed, delivered_schema, read_feeds, stream_feeds
+from tillwatch.sources.feeds import Feed, read_feeds, stream_feeds
 from tillwatch.storage.location import Location
 from tillwatch.tuning import MAX_BROADCAST_BYTES
 
 DAILY = "pos_daily"
 MONTHLY = "pos_monthly"
+FEED_LIST = "feeds.json"
 
 # Rows are taken to need up to this many times the size of their Parquet files in memory.
 _EXPANSION = 16
@@ -28,16 +31,16 @@ BYTES_PER_STREAM_BATCH = 256 * 1024**3
 class Warehouse:
     """Input tables under one root, each a Parquet file or folder called ``<table>.parquet``.
 
-    The feeds are the daily and the monthly table unless others are given. Checkpoints and gap
-    histories are state that a new installation does not have yet, so they may be absent.
+    Unless feeds are given, they are those that ``feeds.json`` lists by the fields of ``Feed``, or
+    without that file the daily and the monthly table. Checkpoints and gap histories are state that
+    a new installation does not have yet, so they may be absent.
     """
 
     def __init__(self, spark: SparkSession, root: str, feeds: Sequence[Feed] | None = None):
         self.spark = spark
         self.root = str(root)
-        standard = [Feed(name, self._path(name)) for name in (DAILY, MONTHLY)]
-        self.feeds = standard if feeds is None else list(feeds)
-        self._delivered: T.StructType | None = None
+        self.feeds = self._listed_feeds() if feeds is None else list(feeds)
+        self._delivered: list[T.StructType] | None = None
         self._asking = threading.Lock()
 
     def sales(self, *names: str) -> DataFrame:
@@ -49,12 +52,27 @@ class Warehouse:
         options = {"maxBytesPerTrigger": str(BYTES_PER_STREAM_BATCH)}
         return stream_feeds(self.spark, self._feeds(names), options)
 
-    def delivered_schema(self) -> T.StructType:
-        """The columns that the feeds really have. The sources are asked only once."""
+    def delivered_schema(self, market: str | None = None) -> T.StructType:
+        """The columns that all feeds really have, or all that can carry the given market.
+
+        The sources are asked only once.
+        """
         with self._asking:
             if self._delivered is None:
-                self._delivered = delivered_schema(self.spark, self.feeds)
-        return self._delivered
+                questions = [partial(feed.delivered_schema, self.spark) for feed in self.feeds]
+                self._delivered = concurrently(self.spark, questions)
+        carriers = [
+            schema
+            for feed, schema in zip(self.feeds, self._delivered, strict=True)
+            if market is None or feed.market in (None, market)
+        ]
+        shared = {
+            column.name: column
+            for schema in carriers
+            for column in schema
+            if all(column.name in other.names for other in carriers)
+        }
+        return T.StructType(list(shared.values()))
 
     def profiles(self) -> DataFrame:
         return self._read("market_profiles", schemas.PROFILES)
@@ -79,9 +97,14 @@ class Warehouse:
         history = self._read_if_present(f"{kind}_gap_history", schemas.gap_history(f"{kind}_name"))
         return history.withColumnRenamed("error_columns", "columns")
 
+    def _listed_feeds(self) -> list[Feed]:
+        listing = Location(self.spark, f"{self.root}/{FEED_LIST}")
+        if listing.exists():
+            return [Feed(**entry) for entry in json.loads(listing.read_text())]
+        return [Feed(name, self._path(name)) for name in (DAILY, MONTHLY)]
+
     def _feeds(self, names: Sequence[str]) -> list[Feed]:
-        by_name = {feed.name: feed for feed in self.feeds}
-        return [by_name[name] for name in names] or self.feeds
+        return [feed for feed in self.feeds if feed.name in names or not names]
 
     def _path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"

@@ -14,6 +14,8 @@ from dataclasses import asdict, dataclass, field
 
 from tillwatch.storage.location import Location
 
+_FOLDER_PREFIX = "write=w"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -40,7 +42,11 @@ class CommitLog:
 
     def new_folder(self) -> Location:
         """An unused subfolder, named like a partition so that one scan can span many of them."""
-        return self._root / f"write=w{uuid.uuid4().hex}"
+        return self._root / f"{_FOLDER_PREFIX}{uuid.uuid4().hex}"
+
+    def folders(self) -> list[str]:
+        """The names of the subfolders of all writes, finished or not."""
+        return [name for name in self._root.names() if name.startswith(_FOLDER_PREFIX)]
 
     def add(self, commit: Commit) -> None:
         earlier = self._notes.names()

@@ -71,7 +71,7 @@ class Table:
         self._write(rows, self._as_folder_values(scope), list(labels))
 
     def folders(self, scope: Scope | None = None) -> list[str]:
-        """The folders that hold the current rows. Any other write folder is safe to clear away."""
+        """The folders that hold the current rows."""
         wanted = self._as_folder_values(scope)
         current, replaced = [], []
         for commit in self._log.newest_first():
@@ -86,6 +86,11 @@ class Table:
                 replaced.append(commit.replaces)
         return current
 
+    def stale_folders(self) -> list[str]:
+        """The write folders without current rows, which may be cleared away while no job runs."""
+        current = {folder.removeprefix(self._root.uri).split("/")[1] for folder in self.folders()}
+        return [f"{self._root.uri}/{name}" for name in self._log.folders() if name not in current]
+
     def _write(
         self, rows: DataFrame, replaces: dict[str, list[str]] | None, labels: list[str]
     ) -> None:

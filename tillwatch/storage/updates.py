@@ -22,7 +22,7 @@ def append_new(table: Table, batch: DataFrame, among: Column | None = None) -> N
     if table.exists():
         stored = table.read() if among is None else table.read().where(among)
         batch = lookup_join(batch, stored.distinct(), stored.columns, "left_anti")
-    table.append(in_full_files(batch, table))
+    table.append(in_full_files(batch))
 
 
 def append_unless_stored(table: Table, batch: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def append_unless_stored(table: Table, batch: DataFrame) -> DataFrame:
     )
     verdicts = collect_small(tally, "markets")
     accepted = batch.where(in_markets(row.market for row in verdicts if row.appended))
-    table.append(in_full_files(accepted, table))
+    table.append(in_full_files(accepted))
     return local_frame(batch.sparkSession, verdicts, tally.schema)
 
 
@@ -71,20 +71,20 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
 
     def overlay(stored: DataFrame, newer: DataFrame) -> DataFrame:
         kept = join_null_safe(stored, newer.select(*keys), keys, "left_anti")
-        return in_full_files(kept.unionByName(newer), table)
+        return in_full_files(kept.unionByName(newer), table.partition_by)
 
     merge_into(table, changes, overlay)
 
 
-def in_full_files(rows: DataFrame, table: Table) -> DataFrame:
+def in_full_files(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Gather rows that are spread thinly over many tasks, which would each write a tiny file.
 
-    Spark splits a partition that comes out large, so a hot one is still written by many tasks.
+    Rows that share the columns ``by`` stay together, unless they are too many for one task.
     """
-    return rows.hint("rebalance", *table.partition_by)
+    return rows.hint("rebalance", *by)
 
 
 def compact(table: Table) -> None:
     """Rewrite a table that many appends have left in many files. Its rows stay the same."""
     if table.exists():
-        table.replace(in_full_files(table.read(), table))
+        table.replace(in_full_files(table.read(), table.partition_by))

@@ -40,7 +40,8 @@ def track_dormant_products(
 ) -> LiveTable:
     """Keep each product's first collapsed sale that was followed by a month with a zero sale."""
     spark = sales.sparkSession
-    sales = sales.where(all_present("prod_key", "sales_date")).select(*PRODUCT, "sales_date", AMOUNT)
+    sales = sales.where(all_present("prod_key", "sales_date"))
+    sales = sales.select(*PRODUCT, "sales_date", AMOUNT)
     digests = Table(spark, f"{to.folder}/digest", _digest(sales).schema)
     alerts = Table(spark, to.table_path, ALERTS)
     query = to.for_each_batch(sales, partial(_apply_batch, digests, alerts, compact_every))
@@ -70,8 +71,8 @@ def _apply_batch(
 def _digest(sales: DataFrame) -> DataFrame:
     """Reduce each product's day to the sales that could ever be its reported drop.
 
-    Of the amounts from zero up that is only the lowest. Which negative amount it could be depends on
-    the sign and size of the mean, so each of those keeps a row of its own.
+    Of the amounts from zero up that is only the lowest. Which negative amount it could be depends
+    on the sign and size of the mean, so each of those keeps a row of its own.
     """
     measures = [measure.alias(name) for name, measure in sales_measures().items()]
     return _by_candidate(sales, measures)

@@ -22,7 +22,7 @@ from tillwatch.operators.gaps import outage_ranges
 from tillwatch.operators.trends import totals_per_month
 from tillwatch.sources.schemas import BIGINT, DATE, TEXT, schema_of
 from tillwatch.storage.table import Table
-from tillwatch.streaming.sinks import CALENDAR_STATE, LARGE_STATE, Destination, LiveTable
+from tillwatch.streaming.sinks import LARGE_STATE, Destination, LiveTable, calendar_state
 
 
 def log_row_violations(
@@ -64,12 +64,13 @@ def track_duplicate_groups(sales: DataFrame, to: Destination) -> LiveTable:
 def track_monthly_totals(sales: DataFrame, today: date, to: Destination) -> LiveTable:
     """Keep rows, amount and quantity per market and month."""
     totals = totals_per_month(sales, ["market"], today)
-    return to.upsert(totals, ["market", "month"], CALENDAR_STATE)
+    return to.upsert(totals, ["market", "month"], calendar_state(sales.sparkSession))
 
 
 def track_loads(sales: DataFrame, to: Destination) -> LiveTable:
     """Keep a summary of what each market loaded on each day."""
-    return to.upsert(daily_loads(sales), ["market", "load_date"], CALENDAR_STATE)
+    loads = daily_loads(sales)
+    return to.upsert(loads, ["market", "load_date"], calendar_state(sales.sparkSession))
 
 
 def track_retailer_gaps(sales: DataFrame, today: date, to: Destination) -> LiveTable:
@@ -96,5 +97,5 @@ def track_retailer_gaps(sales: DataFrame, today: date, to: Destination) -> LiveT
         )
         table.replace(gaps)
 
-    query = to.for_each_batch(weeks_with_rows, store_gaps, "complete", CALENDAR_STATE)
-    return LiveTable(query, table.read)
+    state = calendar_state(sales.sparkSession)
+    return LiveTable(to.for_each_batch(weeks_with_rows, store_gaps, "complete", state), table.read)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.runtime import cached, session_settings
@@ -21,9 +21,15 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# For state with a row per market or retailer and date. Tasks aggregate their rows before the
-# shuffle, so a cluster's worth of state partitions would each commit next to nothing.
-CALENDAR_STATE = {"spark.sql.shuffle.partitions": "2"}
+
+def calendar_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state with a row per market or retailer and date.
+
+    Tasks aggregate their rows before the shuffle, so a cluster's worth of state partitions would
+    each commit next to nothing in every batch. It gets one for every sixteen cores.
+    """
+    partitions = max(2, spark.sparkContext.defaultParallelism // 16)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Size limits that steer how work is spread. They can be set on the session and never change results."""
+"""Limits and settings that steer how work is spread. None of them changes a result."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Limit:
+    """A number that can be set on the session."""
+
     setting: str
     default: int
 
@@ -22,3 +24,10 @@ MAX_BROADCAST_BYTES = Limit("spark.tillwatch.maxBroadcastBytes", 64 * 1024**2)
 
 # A group with more rows than this is cut into pieces of about this size.
 HOT_GROUP_ROWS = Limit("spark.tillwatch.hotGroupRows", 50_000)
+
+# For writing many rows into a few partition folders: keep a file open for each instead of sorting.
+FEW_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
+# For writing few rows into many folders. Opening one costs the same however few rows it gets, so
+# small ones must not all be handed to the same task.
+MANY_SMALL_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
