@@ -112,10 +112,10 @@ def test_every_member_of_a_duplicate_group_is_reported_by_its_markets_own_key(sp
 def test_the_usual_kind_is_judged_per_market_and_ties_go_by_the_alphabet(spark):
     cells = {"XA": ["1", "2", "3", "x", None], "XB": ["x", "1.5"], "XC": [None, None, "1"]}
     rows = sales(spark, [sale(market=m, ean_code=cell) for m in cells for cell in cells[m]])
-    checks = row_checks.odd_types(rows, dict.fromkeys(cells, ["ean_code"]))
+    checks = row_checks.odd_types(rows, ["ean_code"])
     odd = apply_checks(rows, checks).select("market", "ean_code")
     assert_rows(odd, [("XA", "x"), ("XA", None), ("XB", "x"), ("XC", "1")])
-    assert row_checks.odd_types(rows, {"XA": []}) == []
+    assert row_checks.odd_types(rows, []) == []
 
 
 def test_only_the_declared_type_makes_a_column_numeric(spark):

@@ -79,6 +79,15 @@ def test_markets_run_apart_store_what_they_store_together(warehouse, finished, t
     )
     QualityRun(warehouse, str(tmp_path), TODAY, codes[:2]).execute()
     assert_same_state(warehouse, str(tmp_path), finished)
+    first.compact()
+    assert_same_state(warehouse, str(tmp_path), finished)
+
+
+def test_stored_results_come_back_unchanged_from_a_text_report(spark, finished, tmp_path):
+    stored, report = read_results(spark, finished), results.open_report(spark, str(tmp_path))
+    report.export(stored)
+    for name, rows in stored.items():
+        assert_rows(report.read(name), rows_of(rows))
 
 
 @pytest.mark.parametrize(

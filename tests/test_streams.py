@@ -18,7 +18,7 @@ from tillwatch.sources.feeds import stream_feeds
 from tillwatch.sources.warehouse import DAILY, Warehouse
 from tillwatch.storage.table import Table
 from tillwatch.streaming.dormant_products import track_dormant_products
-from tillwatch.streaming.monitors import track_monthly_totals
+from tillwatch.streaming.monitors import track_duplicate_groups, track_monthly_totals
 from tillwatch.streaming.sinks import Destination
 
 STREAMS = {name: job for name, job in all_jobs().items() if job.__module__ == streams.__name__}
@@ -89,7 +89,14 @@ def test_an_alert_is_raised_revised_and_withdrawn_as_late_rows_move_the_mean(spa
     assert_rows(alerts(), [])
 
 
-def test_alerts_survive_small_batches_compaction_and_negative_means(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("track", "statement"),
+    [
+        pytest.param(track_dormant_products, streams_sql.STREAM_DORMANT_PRODUCTS, id="alerts"),
+        pytest.param(track_duplicate_groups, streams_sql.STREAM_DUPLICATE_GROUPS, id="duplicates"),
+    ],
+)
+def test_small_batches_and_compaction_change_nothing(spark, tmp_path, track, statement):
     root, chance = write_warehouse(tmp_path / "in"), random.Random(5)
     for _ in range(4):
         rows = [
@@ -102,8 +109,8 @@ def test_alerts_survive_small_batches_compaction_and_negative_means(spark, tmp_p
         ]
         deliver(root, rows)
     arriving = stream_feeds(spark, Warehouse(spark, root).feeds[:1], {"maxFilesPerTrigger": "1"})
-    live = track_dormant_products(arriving, Destination(str(tmp_path / "out")), compact_every=2)
-    assert assert_matches_sql(live.finish(), streams_sql.STREAM_DORMANT_PRODUCTS, root) > 10
+    live = track(arriving, Destination(str(tmp_path / "out"), batches_per_compaction=2))
+    assert assert_matches_sql(live.finish(), statement, root) > 10
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
-from tests.builders import TODAY, day, retailers, sale, sales
+from tests.builders import TODAY, day, retailers, sale, sales, write_warehouse
 from tests.compare import assert_rows, rows_of
+from tillwatch.jobs import faults, upkeep
 from tillwatch.plans.backfill import FaultArchive
 from tillwatch.plans.deliveries import CurrentSales, RunningTotals
 from tillwatch.plans.quarantine import SortedSales
@@ -84,8 +87,19 @@ def test_a_backfill_that_stopped_carries_on_with_the_months_left(spark, tmp_path
     months = [JANUARY, FEBRUARY, MARCH]
     rows = sales(spark, [sale(day=month, amount=-1) for month in months])
     with pytest.raises(OSError, match="cluster went away"):
-        Interrupted(spark, str(tmp_path)).backfill(rows, retailers(spark), "one", months_per_step=1)
+        Interrupted(spark, str(tmp_path)).backfill(rows, retailers(spark), "one", rows_per_step=1)
     archive = Interrupted(spark, str(tmp_path))
-    archive.backfill(rows, retailers(spark), "one", months_per_step=2)
+    archive.backfill(rows, retailers(spark), "one", rows_per_step=2)
     assert attempted == [JANUARY, FEBRUARY, FEBRUARY, MARCH]
     assert_rows(archive.counts(), [("XA", month, "negative", 1, 1) for month in months])
+
+
+def test_placeholder_dates_work_as_sales_dates_and_as_checkpoints(spark, tmp_path):
+    root = write_warehouse(
+        tmp_path,
+        [sale(day=date.min, amount=-1), sale(day=date.max, amount=-1)],
+        run_checkpoints=[{"market": "XA", "latest_date": date.min}],
+    )
+    months = faults.history_backfill(spark, root).select("month")
+    assert_rows(months, [(date.min,), (day("9999-12-01"),)])
+    assert upkeep.incremental_slice(spark, root).count() == 2

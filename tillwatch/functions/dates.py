@@ -33,6 +33,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, tzinfo=timezone.utc)
 
 
+def date_literal(day: date) -> Column:
+    """A date that came from data. ``F.lit`` fails on placeholders such as 0001-01-01."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def utc_day(timestamp: Column | str) -> Column:
     """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))

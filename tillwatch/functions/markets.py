@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import date_literal
 from tillwatch.functions.logic import any_of
 
 
@@ -18,5 +19,6 @@ def in_markets(codes: Iterable[str]) -> Column:
 def since(starts: Mapping[str, date]) -> Column:
     """True for rows dated on or after their market's start; never for other markets' rows."""
     return any_of(
-        (F.col("market") == code) & (F.col("sales_date") >= start) for code, start in starts.items()
+        (F.col("market") == code) & (F.col("sales_date") >= date_literal(start))
+        for code, start in starts.items()
     )

@@ -35,8 +35,15 @@ ZERO_TOGETHER = ("pos_unit_sales_qty", "pos_sales_amt")
 OF_ONE_KIND = ("ean_code", "shelf_price_amt")
 COUNTRY_CODE = "country_code"
 NEVER_FUTURE = "price_start_date"
-SINGLE_ROW_COLUMNS = (
-    REQUIRED + NEVER_NAN + DISPLAYED + NEVER_NEGATIVE + ZERO_TOGETHER + (COUNTRY_CODE, NEVER_FUTURE)
+CHECKED_COLUMNS = (
+    *REQUIRED,
+    *NEVER_NAN,
+    *DISPLAYED,
+    *NEVER_NEGATIVE,
+    *ZERO_TOGETHER,
+    *OF_ONE_KIND,
+    COUNTRY_CODE,
+    NEVER_FUTURE,
 )
 
 MEASURES = (

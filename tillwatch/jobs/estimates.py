@@ -16,9 +16,10 @@ from tillwatch.models.trimmed_baseline import trimmed_baselines
 from tillwatch.models.unusual_rows import TRAIT_SOURCES, learn_norms, most_unusual, odd_rows
 from tillwatch.operators import key_checks
 from tillwatch.operators.duplicates import BUSINESS_KEY, without_duplicates
-from tillwatch.operators.findings import fails_any
+from tillwatch.operators.findings import Check, fails_any
 from tillwatch.operators.key_checks import KEY_COLUMNS
-from tillwatch.runtime import checkpoint
+from tillwatch.operators.row_checks import odd_types
+from tillwatch.runtime import checkpoint, concurrently
 from tillwatch.sources.warehouse import DAILY, Warehouse
 
 
@@ -82,16 +83,22 @@ def unusual_row_scores(
     top: int = 100,
     today: date = defaults.TODAY,
 ) -> DataFrame:
-    """Rank each retailer's oddest rows among those that pass the row, duplicate and key checks.
+    """Rank each retailer's oddest rows among those that pass every check of the feeds alone.
 
     Every row is scored by its quantity, its unit price and how its amount fits its shelf price. A
     row is odd from ``min_score`` robust deviations on, and each retailer's ``top`` are returned.
     """
     sales = Warehouse(spark, data_dir).sales()
-    checks = [*defaults.single_row_checks(today), key_checks.store_key(), key_checks.product_key()]
     shown = ["market", "retailer_id", "transaction_key", *BUSINESS_KEY, *TRAIT_SOURCES]
-    judged = sales.select(*dict.fromkeys([*shown, *defaults.SINGLE_ROW_COLUMNS, *KEY_COLUMNS]))
-    # Scoring is cheaper than the rules and leaves few rows, so it comes first.
-    odd = checkpoint(odd_rows(judged, learn_norms(sales), min_score))
+    judged = sales.select(*dict.fromkeys([*shown, *defaults.CHECKED_COLUMNS, *KEY_COLUMNS]))
+
+    def rules() -> list[Check]:
+        keys = [key_checks.store_key(), key_checks.product_key()]
+        return defaults.single_row_checks(today) + keys + odd_types(sales, defaults.OF_ONE_KIND)
+
+    # Scoring is cheaper than the rules and leaves few rows, so only those are put through them.
+    checks, odd = concurrently(
+        spark, [rules, lambda: checkpoint(odd_rows(judged, learn_norms(sales), min_score))]
+    )
     sound = odd.where(~is_true(fails_any(checks))).select(*shown, "score", "oddest_trait")
     return most_unusual(without_duplicates(sound, sales, ["market", *BUSINESS_KEY]), top)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import duplicates, fault_reports
-from tillwatch.plans.backfill import FaultArchive
+from tillwatch.plans.backfill import ROWS_PER_STEP, FaultArchive
 from tillwatch.plans.quarantine import CLEAN, QUARANTINE, SortedSales
 from tillwatch.runtime import output_folder, union_all
 from tillwatch.sources.schemas import FEED, TEXTS
@@ -36,7 +36,7 @@ def history_backfill(
     data_dir: str,
     *,
     revision: str = "initial",
-    months_per_step: int = 24,
+    rows_per_step: int = ROWS_PER_STEP,
     output: str | None = None,
 ) -> DataFrame:
     """Recheck all history and replace the stored findings by month, without moving a checkpoint.
@@ -46,7 +46,7 @@ def history_backfill(
     """
     warehouse = Warehouse(spark, data_dir)
     archive = FaultArchive(spark, f"{output_folder(spark, output)}/fault_archive")
-    archive.backfill(warehouse.sales(), warehouse.retailer_lookup(), revision, months_per_step)
+    archive.backfill(warehouse.sales(), warehouse.retailer_lookup(), revision, rows_per_step)
     return archive.counts()
 
 

@@ -92,8 +92,7 @@ def odd_type_check(
     """Report each cell of another kind than most in its column, such as a word among numbers."""
     warehouse = Warehouse(spark, data_dir)
     sales, countries = warehouse.sales(), load_countries(warehouse.profiles())
-    checks = row_checks.odd_types(sales, dict.fromkeys(countries, columns))
-    return check_rows(sales, checks, countries)
+    return check_rows(sales, row_checks.odd_types(sales, columns), countries)
 
 
 def numeric_column_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ from tillwatch.runtime import cached, checkpoint, concurrently, local_frame, out
 from tillwatch.sources.markets import load_markets
 from tillwatch.sources.schemas import BIGINT, TEXT, schema_of
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.storage.report import Report
 
 # The column under which the overview of all markets counts each result.
 _OVERVIEW_COLUMNS = {
@@ -180,7 +179,7 @@ def report_folder_export(
         warehouse.profiles(), warehouse.checkpoints(), warehouse.rule_matrix(), [market]
     )
     suite = Suite(warehouse, markets, today)
-    report = Report(spark, output_folder(spark, output), {r.name: r.schema for r in ALL_RESULTS})
+    report = results.open_report(spark, output_folder(spark, output))
     columns = ("first_rows", "merged_rows")
     if not markets:
         layout = schema_of(result=TEXT, **dict.fromkeys(columns, BIGINT))

@@ -63,7 +63,9 @@ class Check:
         return cls(error_type, {NAME_SEPARATOR.join(columns): fails})
 
     def only_in(self, markets: Iterable[str]) -> Check:
-        return replace(self, markets=frozenset(markets))
+        """The same check, limited to those of its markets that are among the given ones."""
+        allowed = frozenset(markets)
+        return replace(self, markets=allowed if self.markets is None else allowed & self.markets)
 
 
 def fails_any(checks: Iterable[Check]) -> Column:

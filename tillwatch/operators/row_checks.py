@@ -155,33 +155,27 @@ def duplicate_findings(rows: DataFrame, keys: ColumnsByMarket) -> DataFrame:
     return duplicates.withColumns({"error_type": F.lit(DUPLICATE_ERROR), "columns": blamed})
 
 
-def odd_types(rows: DataFrame, columns: ColumnsByMarket) -> list[Check]:
+def odd_types(rows: DataFrame, columns: Sequence[str]) -> list[Check]:
     """One finding per cell that is not of its column's most frequent kind in its market.
 
     Null counts as a kind, and a tie goes to the kind that is first in the alphabet. The kinds are
     counted at once, in one pass over the rows that leaves a few counts per market and column.
     """
-    users = markets_by_column(columns)
-    if not users:
+    if not columns:
         return []
-    kinds = [
-        F.when(in_markets(markets), values.value_kind(rows.schema[name]))
-        for name, markets in users.items()
-    ]
+    kinds = F.array(*[values.value_kind(rows.schema[name]) for name in columns])
     tally = (
-        rows.where(in_markets(code for code, names in columns.items() if names))
-        .select("market", F.posexplode(F.array(*kinds)).alias("place", "kind"))
-        .where(all_present("kind"))
+        rows.select("market", F.posexplode(kinds).alias("place", "kind"))
         .groupBy("market", "place", "kind")
         .agg(F.count("*").alias("cells"))
     )
-    usual: dict[tuple[str, int], str] = {}
+    usual: dict[tuple[str, str], str] = {}
     for row in sorted(collect_small(tally, "kinds of cell"), key=lambda r: (-r.cells, r.kind)):
-        usual.setdefault((row.market, row.place), row.kind)
+        usual.setdefault((row.market, columns[row.place]), row.kind)
 
     sharing = defaultdict(list)
-    for (market, place), kind in usual.items():
-        sharing[list(users)[place], kind].append(market)
+    for (market, name), kind in usual.items():
+        sharing[name, kind].append(market)
     return [
         Check(ODD_TYPE_ERROR, {name: ~values.is_of_kind(rows.schema[name], kind)}).only_in(markets)
         for (name, kind), markets in sorted(sharing.items())

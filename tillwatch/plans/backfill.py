@@ -1,8 +1,8 @@
-"""Rechecking history after a rule change, a few months at a time."""
+"""Rechecking history after a rule change, a month or a few at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.functions.amounts import sum_or_zero
-from tillwatch.functions.dates import month_of
+from tillwatch.functions.dates import date_literal, month_of
 from tillwatch.functions.logic import any_of
 from tillwatch.operators.faults import FAULTS, flag_faults
 from tillwatch.operators.findings import RECORD_SOURCES
@@ -22,6 +22,9 @@ from tillwatch.tuning import MANY_SMALL_FOLDERS
 # The first day of a month, or None for the rows that have no date.
 Month = date | None
 
+# A step takes whole months up to about this many rows, which is the work that a stop can undo.
+ROWS_PER_STEP = 1_000_000_000
+
 
 class FaultArchive:
     """One finding per sales row and standard fault, filed by market and month.
@@ -35,19 +38,22 @@ class FaultArchive:
         self.table = Table(spark, path, schema, ["market", "month"])
 
     def backfill(
-        self, sales: DataFrame, retailers: DataFrame, revision: str, months_per_step: int = 24
+        self,
+        sales: DataFrame,
+        retailers: DataFrame,
+        revision: str,
+        rows_per_step: int = ROWS_PER_STEP,
     ) -> None:
-        """Redo every month that has not been done for this revision of the rules.
+        """Redo every month that has not been done for this revision of the rules, oldest first.
 
         Each step is committed by itself, so calling this again after a stop carries on from there.
         """
         known = sales.select(month_of().alias("month")).union(self.table.read().select("month"))
-        months = [row.month for row in collect_small(known.distinct(), "months")]
+        sizes = dict(collect_small(known.groupBy("month").count(), "months"))
         done = self.table.labels()
-        months.sort(key=str)
-        pending = [month for month in months if _label(revision, month) not in done]
-        for start in range(0, len(pending), months_per_step):
-            self.redo(sales, retailers, pending[start : start + months_per_step], revision)
+        pending = {month: n for month, n in sizes.items() if _label(revision, month) not in done}
+        for months in _in_steps(pending, rows_per_step):
+            self.redo(sales, retailers, months, revision)
 
     def redo(
         self, sales: DataFrame, retailers: DataFrame, months: Collection[Month], revision: str
@@ -80,11 +86,23 @@ def _label(revision: str, month: Month) -> str:
     return f"{revision}/{month or 'undated'}"
 
 
+def _in_steps(sizes: Mapping[Month, int], rows_per_step: int) -> Iterator[list[Month]]:
+    step, rows = [], 0
+    for month in sorted(sizes, key=str):
+        if step and rows + sizes[month] > rows_per_step:
+            yield step
+            step, rows = [], 0
+        step.append(month)
+        rows += sizes[month]
+    if step:
+        yield step
+
+
 def _dated_in(months: Collection[Month]) -> Column:
-    day, dated = F.col("sales_date"), [month for month in months if month]
+    day = F.col("sales_date")
+    firsts = [date_literal(month) for month in sorted(month for month in months if month)]
     conditions = [day.isNull()] if None in months else []
-    if dated:
+    if firsts:
         # The range adds nothing to the condition, but a file scan can use it to skip data.
-        span = day.between(min(dated), F.last_day(F.lit(max(dated))))
-        conditions.append(span & month_of().isin(dated))
+        conditions.append(day.between(firsts[0], F.last_day(firsts[-1])) & month_of().isin(firsts))
     return any_of(conditions)

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwatch.functions.dates import date_literal
 from tillwatch.operators.findings import RECORD_SCHEMA
 from tillwatch.operators.gap_history import extend_history
 from tillwatch.operators.gaps import PRODUCT, RETAILER, Subject
 from tillwatch.plans.suite import Suite
 from tillwatch.sources.schemas import AMOUNT, BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.storage.report import Report
 from tillwatch.storage.table import Table
 from tillwatch.storage.updates import append_new
 
@@ -57,7 +59,7 @@ class Log(Result):
         comparable = F.col("country").isin(*suite.countries().values())
         if "sales_date" in self.schema.names:
             day = F.col("sales_date")
-            comparable &= day.isNull() | (day >= min(suite.starts.values()))
+            comparable &= day.isNull() | (day >= date_literal(min(suite.starts.values())))
         append_new(table, self.rows(suite), among=comparable)
 
 
@@ -151,3 +153,8 @@ ALL_RESULTS = (
 def read_results(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     """The stored results of an output location by name, as a dashboard would read them."""
     return {result.name: result.table(spark, output).read() for result in ALL_RESULTS}
+
+
+def open_report(spark: SparkSession, folder: str) -> Report:
+    """A report of text files with a section per result. It can export ``read_results``."""
+    return Report(spark, folder, {result.name: result.schema for result in ALL_RESULTS})

@@ -18,6 +18,7 @@ from tillwatch.runtime import cached, collect_small, concurrently, local_frame,
 from tillwatch.sources.markets import load_markets
 from tillwatch.sources.schemas import BIGINT, DATE, TEXT, schema_of
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.storage import updates
 
 logger = logging.getLogger(__name__)
 
@@ -98,6 +99,11 @@ class QualityRun:
             .fillna(0, ["row_count"])
         )
 
+    def compact(self) -> None:
+        """Fold each table's many small writes into one. No other run may be under way."""
+        tables = [*self.tables.values(), self.checkpoints.table]
+        concurrently(self.spark, [partial(updates.compact, table) for table in tables])
+
     def _measure_slices(self) -> DataFrame:
         """Each slice's size and its last day up to today, fixed before any result is stored."""
         day = F.col("sales_date")

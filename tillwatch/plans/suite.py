@@ -128,7 +128,6 @@ class Suite:
     def row_findings(self) -> DataFrame:
         """The records of the ten row checks, each on the columns that a market chose for it."""
         keys = self._columns_for("duplicate_check")
-        of_one_kind = self._columns_for("check_odd_data_types")
         keyed = self.slice.select(
             *dict.fromkeys([*RECORD_SOURCES, *row_checks.markets_by_column(keys)])
         )
@@ -136,7 +135,7 @@ class Suite:
             self.warehouse.spark,
             [
                 partial(row_checks.duplicate_findings, keyed, keys),
-                partial(row_checks.odd_types, self.slice, of_one_kind),
+                self._odd_type_checks,
                 self._single_row_checks,
             ],
         )
@@ -219,6 +218,11 @@ class Suite:
             for check in builders[header](schemas.FEED, columns)
         ]
 
+    def _odd_type_checks(self) -> list[Check]:
+        users = row_checks.markets_by_column(self._columns_for("check_odd_data_types"))
+        checks = row_checks.odd_types(self.slice, list(users))
+        return [check.only_in(users[name]) for check in checks for name in check.failures]
+
     def _key_checks(self) -> list[Check]:
         """The three key checks, each limited to the markets that switched it on."""
         by_switch = {

@@ -33,11 +33,15 @@ class Commit:
 
 
 class CommitLog:
-    """The commits of one table or report. Writers of different partitions never collide."""
+    """The commits of one table or report. Writers of different partitions never collide.
 
-    def __init__(self, root: Location):
+    A ``sole_writer`` lists the notes only once, which keeps a stream's batches from slowing down.
+    """
+
+    def __init__(self, root: Location, sole_writer: bool = False):
         self._root = root
         self._notes = root / "_commits"
+        self._own_listing = self._notes.names() if sole_writer else None
         self._known: dict[str, Commit] = {}
 
     def new_folder(self) -> Location:
@@ -49,18 +53,23 @@ class CommitLog:
         return [name for name in self._root.names() if name.startswith(_FOLDER_PREFIX)]
 
     def add(self, commit: Commit) -> None:
-        earlier = self._notes.names()
+        earlier = self._listing()
         number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
         name = f"{number:012d}-{uuid.uuid4().hex}.json"
         (self._notes / name).publish_text(json.dumps(asdict(commit)))
         self._known[name] = commit
+        if self._own_listing is not None:
+            self._own_listing.append(name)
 
     def newest_first(self) -> Iterator[Commit]:
         """The commits, read only as far as the caller iterates. An unreadable note is an error."""
-        for name in reversed(self._notes.names()):
+        for name in reversed(self._listing()):
             if name not in self._known:
                 self._known[name] = Commit(**json.loads((self._notes / name).read_text()))
             yield self._known[name]
 
     def newest(self) -> Commit | None:
         return next(self.newest_first(), None)
+
+    def _listing(self) -> list[str]:
+        return self._notes.names() if self._own_listing is None else self._own_listing

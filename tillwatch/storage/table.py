@@ -29,13 +29,18 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        partition_by: Sequence[str] = (),
+        sole_writer: bool = False,
     ):
         self.spark = spark
         self.schema = schema.toNullable()
         self.partition_by = list(partition_by)
         self._root = Location(spark, path)
-        self._log = CommitLog(self._root)
+        self._log = CommitLog(self._root, sole_writer)
 
     def exists(self) -> bool:
         return self._log.newest() is not None

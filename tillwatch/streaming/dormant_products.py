@@ -6,16 +6,13 @@ old sales must stay at hand. They are kept as a digest with about one row per pr
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import month_of
 from tillwatch.functions.logic import all_present
 from tillwatch.operators.dormancy import AMOUNT, dormant_series, sales_measures
 from tillwatch.operators.joins import measure_for_join
-from tillwatch.runtime import checkpoint
 from tillwatch.sources import schemas
 from tillwatch.storage.table import Table
 from tillwatch.streaming.sinks import Destination, LiveTable
@@ -31,40 +28,33 @@ ALERTS = schemas.schema_of(
     drop_percentage=schemas.DOUBLE,
 )
 
-# After this many batches, their separate digests are folded into one.
-BATCHES_PER_COMPACTION = 50
-
 
-def track_dormant_products(
-    sales: DataFrame, to: Destination, compact_every: int = BATCHES_PER_COMPACTION
-) -> LiveTable:
+def track_dormant_products(sales: DataFrame, to: Destination) -> LiveTable:
     """Keep each product's first collapsed sale that was followed by a month with a zero sale."""
-    spark = sales.sparkSession
     sales = sales.where(all_present("prod_key", "sales_date"))
     sales = sales.select(*PRODUCT, "sales_date", AMOUNT)
-    digests = Table(spark, f"{to.folder}/digest", _digest(sales).schema)
-    alerts = Table(spark, to.table_path, ALERTS)
-    query = to.for_each_batch(sales, partial(_apply_batch, digests, alerts, compact_every))
-    return LiveTable(query, alerts.read)
-
-
-def _apply_batch(
-    digests: Table, alerts: Table, compact_every: int, sales: DataFrame, batch_id: int
-) -> None:
-    """Add the batch to the digest unless it is a replay, then judge its products again."""
-    fresh = checkpoint(_digest(sales))
-    label = f"batch {batch_id}"
-    if label not in digests.labels():
-        if (batch_id + 1) % compact_every:
-            digests.append(fresh, [label])
-        else:
-            digests.replace(_folded(digests.read().unionByName(fresh)), labels=[label])
+    digests = to.table(sales.sparkSession, _digest(sales).schema, name="digest")
+    alerts = to.table(sales.sparkSession, ALERTS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh, label = _digest(batch), f"batch {batch_id}"
+        if label not in digests.labels():
+            if to.compacts_after(batch_id):
+                digests.replace(_folded(digests.read().unionByName(fresh)), labels=[label])
+            else:
+                digests.append(fresh, [label])
+        _revise(alerts, digests.read(), batch)
+
+    return LiveTable(to.for_each_batch(sales, apply), alerts.read)
+
 
+def _revise(alerts: Table, digest: DataFrame, batch: DataFrame) -> None:
+    """Judge the products that a batch has rows for again, and keep the alerts of all others."""
     if not alerts.exists():
-        alerts.replace(_alerts(digests.read()))
+        alerts.replace(_alerts(digest))
         return
-    touched, _ = measure_for_join(fresh.select(*PRODUCT).distinct())
-    revised = _alerts(digests.read().join(touched, PRODUCT, "left_semi"))
+    touched, _ = measure_for_join(batch.select(*PRODUCT).distinct())
+    revised = _alerts(digest.join(touched, PRODUCT, "left_semi"))
     alerts.replace(alerts.read().join(touched, PRODUCT, "left_anti").unionByName(revised))
 
 
@@ -82,7 +72,7 @@ def _folded(digest: DataFrame) -> DataFrame:
     return _by_candidate(digest, [F.sum(name).alias(name) for name in sales_measures()])
 
 
-def _by_candidate(rows: DataFrame, measures: list) -> DataFrame:
+def _by_candidate(rows: DataFrame, measures: list[Column]) -> DataFrame:
     days = rows.groupBy(*PRODUCT, "sales_date", F.least(AMOUNT, F.lit(0)).alias("_up_to_zero"))
     return days.agg(F.min(AMOUNT).alias(AMOUNT), *measures).drop("_up_to_zero")
 

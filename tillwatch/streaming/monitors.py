@@ -21,7 +21,6 @@ from tillwatch.operators.findings import Check, apply_checks, check_rows
 from tillwatch.operators.gaps import outage_ranges
 from tillwatch.operators.trends import totals_per_month
 from tillwatch.sources.schemas import BIGINT, DATE, TEXT, schema_of
-from tillwatch.storage.table import Table
 from tillwatch.streaming.sinks import LARGE_STATE, Destination, LiveTable, calendar_state
 
 
@@ -81,7 +80,7 @@ def track_retailer_gaps(sales: DataFrame, today: date, to: Destination) -> LiveT
     """
     retailer = ["market", "retailer_id"]
     schema = schema_of(market=TEXT, retailer_id=BIGINT, week_start=DATE, week_end=DATE)
-    table = Table(sales.sparkSession, to.table_path, schema)
+    table = to.table(sales.sparkSession, schema)
     weeks_with_rows = (
         sales.where(all_present("retailer_id") & (F.col("sales_date") <= today))
         .groupBy(*retailer, week_of().alias("sales_date"))

@@ -6,11 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.runtime import cached, session_settings
 from tillwatch.storage.table import Table
-from tillwatch.storage.updates import upsert
+from tillwatch.storage.updates import compact, upsert
 
 # For state that grows with the sales: keep it on disk and upload only what each batch changed.
 LARGE_STATE = {
@@ -55,16 +56,27 @@ class Destination:
 
     folder: str
     interval: str | None = None
+    batches_per_compaction: int = 50
 
-    @property
-    def table_path(self) -> str:
-        return f"{self.folder}/table"
+    def compacts_after(self, batch_id: int) -> bool:
+        """Whether it is time to fold what the batches wrote separately into one write."""
+        return (batch_id + 1) % self.batches_per_compaction == 0
+
+    def table(
+        self,
+        spark: SparkSession,
+        schema: T.StructType,
+        partition_by: Sequence[str] = (),
+        name: str = "table",
+    ) -> Table:
+        """A table in this folder, which nothing but its stream may write."""
+        return Table(spark, f"{self.folder}/{name}", schema, partition_by, sole_writer=True)
 
     def log(self, rows: DataFrame) -> LiveTable:
         """Append a stream to Parquet files. Spark's file sink makes each row count exactly once."""
-        query = self._start(rows.writeStream.format("parquet").option("path", self.table_path))
-        reader = rows.sparkSession.read.schema(rows.schema)
-        return LiveTable(query, lambda: reader.parquet(self.table_path))
+        path = f"{self.folder}/log"
+        query = self._start(rows.writeStream.format("parquet").option("path", path))
+        return LiveTable(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
     def upsert(
         self,
@@ -74,11 +86,13 @@ class Destination:
         partition_by: Sequence[str] = (),
     ) -> LiveTable:
         """Upsert the groups that each batch changed. A replayed batch writes the same values."""
-        table = Table(aggregate.sparkSession, self.table_path, aggregate.schema, partition_by)
+        table = self.table(aggregate.sparkSession, aggregate.schema, partition_by)
 
-        def apply(changed: DataFrame, _batch_id: int) -> None:
+        def apply(changed: DataFrame, batch_id: int) -> None:
             with cached(changed):
                 upsert(table, changed, keys)
+            if partition_by and self.compacts_after(batch_id):
+                compact(table)
 
         return LiveTable(self.for_each_batch(aggregate, apply, "update", settings), table.read)
 
