@@ -87,7 +87,7 @@ def test_the_audit_sample_is_stored_and_close_to_the_truth(spark, tables, tmp_pa
         total, share = true[market]
         assert count == total and abs(sampled - total / 10) <= 1.5 * math.sqrt(total) + 3
         assert abs(rate - share) <= 5 * math.sqrt(share * (1 - share) / sampled) + 3 / sampled
-    stored = spark.read.parquet(f"{tmp_path}/audit_sample")
+    stored = spark.read.parquet(f"{tmp_path}/audit_sample", recursiveFileLookup=True)
     assert stored.count() == sum(row[2] for row in found)
 
 

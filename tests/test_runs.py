@@ -115,6 +115,28 @@ def test_the_next_run_rechecks_the_boundary_day_and_needs_a_lookback_for_late_ro
     assert logged_ids(spark, output) == [1, 1, 2, 3, 4]
 
 
+def test_a_later_run_extends_the_gaps_within_its_reach_and_keeps_older_ones(spark, tmp_path):
+    def gap(start, end):
+        dates = {"period_start_date": start, "period_end_date": end, "days_missing": 8}
+        labels = {"error_type": "Missing Product Error", "error_columns": "product_name"}
+        return {"country": "Aland", "product_name": "P1", "missing_period": "Week"} | dates | labels
+
+    root = write_warehouse(
+        tmp_path / "in",
+        [sale(day="2024-01-01")],
+        rule_matrix=rule_sheet("XA", ["check_missing_product"]),
+        product_gap_history=[gap("2023-05-07", "2023-05-14"), gap("2023-12-31", "2024-01-14")] * 2,
+    )
+    logs.missing_product_log(spark, root, output=str(tmp_path / "out"))
+    deliver(root, [sale(day="2024-01-22")])
+    for _ in range(2):
+        log = logs.missing_product_log(spark, root, output=str(tmp_path / "out"))
+        assert_rows(
+            log.where("missing_period = 'Week'").select("period_start_date", "period_end_date"),
+            [(day("2023-05-07"), day("2023-05-14")), (day("2023-12-31"), day("2024-01-28"))],
+        )
+
+
 def test_rows_that_no_run_reaches_get_a_log_of_their_own(spark, tmp_path):
     days = ["2023-12-31", None, "2024-01-01"]
     daily = [sale(id=number, amount=-1, day=text) for number, text in enumerate(days)]

@@ -50,11 +50,12 @@ def test_a_replacement_covers_exactly_the_partitions_in_its_scope(open_table, ro
     assert_rows(open_table().read({"market": ["A"]}), [("A", 6)])
 
 
-def test_any_text_can_name_a_partition(open_table, rows):
+def test_any_text_can_be_a_partition_and_gets_an_ascii_folder(open_table, rows, tmp_path):
     names = ["", "007", "a/b=c", "50%25", "Côte d'Or", "*[x]{y}", " ", "a\nb", "a+b", "2024-01-01"]
     open_table().append(rows(*[(name, 1) for name in names]))
     open_table().replace(rows(*[(name, 2) for name in names]), {"market": names})
     assert_rows(open_table().read(), [(name, 2) for name in names])
+    assert all(path.name.isascii() for path in tmp_path.rglob("*"))
 
 
 def test_a_reading_keeps_showing_its_moment_and_can_feed_the_next_write(open_table, rows):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillwatch import tuning
 from tillwatch.functions.logic import all_present
 from tillwatch.operators.joins import lookup_join
-from tillwatch.runtime import checkpoint
+from tillwatch.runtime import checkpoint, checkpoint_and_measure
 
 # A few units in the last place of a double: an amount exactly on the limit must not be removed
 # because of how the mean was rounded.
@@ -31,9 +31,9 @@ def trimmed_baselines(
     rows: DataFrame, by: Sequence[str], deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
     """Per group of rows with an amount above zero: what was trimmed, and the statistics left."""
-    if deviations < 1:
-        raise ValueError("a limit below one deviation could remove every amount")
-    by, piece = list(by), F.col("piece")
+    if deviations < 1 or max_passes < 1:
+        raise ValueError("trimming needs at least one pass, and a limit of at least one deviation")
+    by = list(by)
     amounts = checkpoint(
         rows.where(all_present(*by) & (F.col("pos_sales_amt") > 0))
         .groupBy(*by, F.col("pos_sales_amt").cast("double").alias("amount"))
@@ -42,23 +42,8 @@ def trimmed_baselines(
     sizes = amounts.groupBy(*by).agg(F.count("*").alias("size"))
     too_large = sizes.where(F.col("size") > _piece_size(rows))
     sized = lookup_join(amounts, too_large, by, "left", size="size")
-
-    def next_pass(current: Column, number: Column) -> Column:
-        moments = _pooled(current["left"])
-        trimmed = _once(moments, lambda own: _trim(current, own, number, deviations))
-        return F.when(current["passes"] == number - 1, trimmed).otherwise(current)
-
-    all_passes = F.aggregate(F.sequence(F.lit(1), F.lit(max_passes)), piece, next_pass)
-    whole = _pack(sized.where("size IS NULL"), by).withColumn("piece", all_passes)
-
-    split = checkpoint(_pack(sized.where("size IS NOT NULL"), by))
-    for number in range(1, max_passes + 1):
-        if split.where(piece["passes"] == number - 1).isEmpty():
-            break
-        moments = _per_group(split, by).select(*by, "moments", "pieces")
-        trimmed = _trim(piece, F.col("moments"), F.lit(number), deviations)
-        joined = lookup_join(split, moments, by, size="pieces")
-        split = checkpoint(joined.withColumn("piece", trimmed).drop("moments", "pieces"))
+    whole = _trim_whole_groups(_pack(sized.where("size IS NULL"), by), deviations, max_passes)
+    split = _trim_split_groups(_pack(sized.where("size > 0"), by), by, deviations, max_passes)
 
     moments = F.col("moments")
     return _per_group(whole.unionByName(split), by).select(
@@ -71,6 +56,35 @@ def trimmed_baselines(
     )
 
 
+def _trim_whole_groups(pieces: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    """Do all passes of each piece inside its row, skipping those after one that removed nothing."""
+
+    def next_pass(piece: Column, number: Column) -> Column:
+        trimmed = _once(_pooled(piece["left"]), lambda own: _trim(piece, own, number, deviations))
+        return F.when(piece["passes"] == number - 1, trimmed).otherwise(piece)
+
+    numbers = F.sequence(F.lit(1), F.lit(max_passes))
+    return pieces.withColumn("piece", F.aggregate(numbers, "piece", next_pass))
+
+
+def _trim_split_groups(
+    pieces: DataFrame, by: list[str], deviations: float, max_passes: int
+) -> DataFrame:
+    """Do one pass over all pieces at a time, for as long as the last one removed anything."""
+    piece = F.col("piece")
+    for done in range(max_passes):
+        pieces, last = checkpoint_and_measure(pieces, removal=F.max(piece["passes"]))
+        if last["removal"] != done:
+            break
+        groups = _per_group(pieces, by).select(*by, "moments", "pieces")
+        pieces = (
+            lookup_join(pieces, groups, by, size="pieces")
+            .withColumn("piece", _trim(piece, F.col("moments"), F.lit(done + 1), deviations))
+            .drop("moments", "pieces")
+        )
+    return pieces
+
+
 def _piece_size(rows: DataFrame) -> int:
     return tuning.HOT_GROUP_ROWS.of(rows)
 

@@ -6,13 +6,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.functions.dates import date_literal
+from tillwatch.functions.logic import any_of
 from tillwatch.operators.findings import RECORD_SCHEMA
-from tillwatch.operators.gap_history import extend_history
+from tillwatch.operators.gap_history import END, extend_history
 from tillwatch.operators.gaps import PRODUCT, RETAILER, Subject
 from tillwatch.plans.suite import Suite
 from tillwatch.sources.schemas import AMOUNT, BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
@@ -54,13 +55,16 @@ class Log(Result):
         return self.compute(suite)
 
     def store(self, suite: Suite, table: Table) -> None:
-        if not suite.markets:
-            return
-        comparable = F.col("country").isin(*suite.countries().values())
-        if "sales_date" in self.schema.names:
-            day = F.col("sales_date")
-            comparable &= day.isNull() | (day >= date_literal(min(suite.starts.values())))
-        append_new(table, self.rows(suite), among=comparable)
+        if suite.markets:
+            append_new(table, self.rows(suite), among=self._within_reach(suite))
+
+    def _within_reach(self, suite: Suite) -> Column:
+        """The stored rows that this run could find again: its markets', and not older ones."""
+        day = F.col("sales_date") if "sales_date" in self.schema.names else F.lit(None)
+        return any_of(
+            (F.col("country") == name) & (day.isNull() | (day >= date_literal(suite.starts[code])))
+            for code, name in suite.countries().items()
+        )
 
 
 @dataclass(frozen=True)
@@ -98,7 +102,11 @@ class GapLog(Result):
             table.replace(self._merged(suite, suite.warehouse.gap_history(self.subject.kind)))
         elif countries := suite.countries(f"check_missing_{self.subject.kind}"):
             scope = {"country": countries.values()}
-            table.replace(self._merged(suite, table.read(scope)), scope)
+            stored = table.read(scope)
+            # No new gap can touch one that ended well before the slice, so those skip the merge.
+            is_past = F.col(END) < F.date_sub(date_literal(min(suite.starts.values())), 1)
+            merged = self._merged(suite, stored.where(~is_past))
+            table.replace(stored.where(is_past).unionByName(merged), scope)
 
     def _merged(self, suite: Suite, history: DataFrame) -> DataFrame:
         series = ["country", self.subject.label, "missing_period"]

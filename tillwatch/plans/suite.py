@@ -1,4 +1,4 @@
-"""The check suite: what each market's rule sheet asks for, as one lazy DataFrame per result."""
+"""The check suite: what each market's rule sheet asks for, as one DataFrame per result."""
 
 from __future__ import annotations
 
@@ -34,6 +34,16 @@ from tillwatch.sources.markets import Market
 from tillwatch.sources.schemas import INT, TEXT, TEXTS, schema_of
 from tillwatch.sources.warehouse import Warehouse
 
+# The measures of the summary, each with the switch that turns it on.
+SUMMARY_SWITCHES = {
+    "missing_columns": "check_all_columns_exist",
+    "number_of_rows": "get_total_rows",
+    "number_of_columns": "get_total_columns",
+    "total_sales_amount": "get_total_sales",
+    "total_unit_sales_quantity": "get_total_quantity",
+    "check_last_refresh": "check_last_refresh",
+}
+
 
 @dataclass(frozen=True)
 class Options:
@@ -54,7 +64,7 @@ class Options:
 
 
 class Suite:
-    """The results of checking some markets' sales since their checkpoints. Nothing is written.
+    """The results of checking some markets' sales since their checkpoints, without storing them.
 
     All markets are checked together: each result is one plan, in which a market's rules are
     conditions on the ``market`` column.
@@ -77,6 +87,8 @@ class Suite:
             cutoff = midnight(options.loaded_before)
             self.sales = self.sales.where(F.col("bq_insert_timestamp") < cutoff)
 
+        if options.lookback_days < 0:
+            raise ValueError("a negative lookback would leave rows unchecked")
         lookback = timedelta(days=options.lookback_days)
         self.starts = {market.code: market.checkpoint - lookback for market in markets}
         ruled = {name for m in markets for names in m.rules.columns.values() for name in names}
@@ -96,9 +108,9 @@ class Suite:
     def summary(self) -> DataFrame:
         """One row per market about its slice. A measure that is switched off is null."""
         totals = self.slice.groupBy("market").agg(
-            F.count("*").alias("get_total_rows"),
-            F.sum("pos_sales_amt").alias("get_total_sales"),
-            F.sum("pos_unit_sales_qty").alias("get_total_quantity"),
+            F.count("*").alias("number_of_rows"),
+            F.sum("pos_sales_amt").alias("total_sales_amount"),
+            F.sum("pos_unit_sales_qty").alias("total_unit_sales_quantity"),
         )
         watched = any_of(
             (F.col("market") == market.code) & (F.col("feed") == F.lit(market.rules.refresh_feed))
@@ -110,20 +122,17 @@ class Suite:
             .groupBy("market")
             .agg(F.max("bq_update_timestamp").alias("check_last_refresh"))
         )
-
-        def if_on(switch: str, value=F.col):
-            return F.when(F.array_contains("switches", switch), value(switch))
-
-        measures = self._schema_facts().join(totals, "market", "left")
-        return measures.join(refreshes, "market", "left").select(
-            "country",
-            if_on("check_all_columns_exist").alias("missing_columns"),
-            if_on("get_total_rows", or_zero).alias("number_of_rows"),
-            if_on("get_total_columns").alias("number_of_columns"),
-            if_on("get_total_sales", or_zero).alias("total_sales_amount"),
-            if_on("get_total_quantity", or_zero).alias("total_unit_sales_quantity"),
-            "check_last_refresh",
+        measures = (
+            self._schema_facts()
+            .join(totals, "market", "left")
+            .join(refreshes, "market", "left")
+            .withColumns({name: or_zero(name) for name in totals.drop("market").columns})
         )
+        switched = [
+            F.when(F.array_contains("switches", switch), F.col(name)).alias(name)
+            for name, switch in SUMMARY_SWITCHES.items()
+        ]
+        return measures.select("country", *switched)
 
     def row_findings(self) -> DataFrame:
         """The records of the ten row checks, each on the columns that a market chose for it."""
@@ -269,7 +278,7 @@ class Suite:
             market=TEXT,
             country=TEXT,
             switches=TEXTS,
-            check_all_columns_exist=TEXT,
-            get_total_columns=INT,
+            missing_columns=TEXT,
+            number_of_columns=INT,
         )
         return local_frame(self.warehouse.spark, facts, layout)

@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, field
 
 from tillwatch.storage.location import Location
 
-_FOLDER_PREFIX = "write=w"
+_FOLDER_PREFIX = "write-"
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class CommitLog:
         self._known: dict[str, Commit] = {}
 
     def new_folder(self) -> Location:
-        """An unused subfolder, named like a partition so that one scan can span many of them."""
+        """An unused subfolder for the next write."""
         return self._root / f"{_FOLDER_PREFIX}{uuid.uuid4().hex}"
 
     def folders(self) -> list[str]:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwatch.functions.values import is_text
 from tillwatch.runtime import local_frame
 from tillwatch.storage.commits import Commit, CommitLog
 from tillwatch.storage.location import Location
@@ -16,6 +16,10 @@ from tillwatch.storage.location import Location
 # Partitions chosen by their values: for each named column, the values that belong.
 Scope = Mapping[str, Collection[object]]
 
+# Folders are named after URL-encoded copies of the partition columns, because a JVM without a UTF-8
+# locale cannot create other names. The columns themselves stay in the files.
+_FOLDER_KEY = "by_"
+
 # Spark's folder name for a partition value that is null or empty text.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -25,7 +29,7 @@ class Table:
 
     A failed write leaves the table as it was, and a DataFrame from ``read`` keeps showing the rows
     of that moment, so it can be the input of the table's own replacement. Each partition takes one
-    writer at a time. Partition columns hold dates, integers or text that is not null.
+    writer at a time. Partition columns hold dates, integers or text.
     """
 
     def __init__(
@@ -54,13 +58,8 @@ class Table:
         folders = self.folders(scope)
         if not folders:
             return local_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).options(
-            basePath=self._root.uri, ignoreCorruptFiles=False, ignoreMissingFiles=False
-        )
-        rows = reader.parquet(*folders).to(self.schema)
-        # A partition of empty text comes back as null, which these columns cannot be.
-        texts = [name for name in self.partition_by if is_text(self.schema[name])]
-        return rows.fillna("", texts) if texts else rows
+        strict = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+        return self.spark.read.schema(self.schema).options(**strict).parquet(*folders)
 
     def append(self, rows: DataFrame, labels: Iterable[str] = ()) -> None:
         """Add rows, creating the table if it is absent."""
@@ -108,7 +107,11 @@ class Table:
         if wrong:
             raise TypeError(f"the rows for {self._root.uri} lack the columns {wrong}")
         folder = self._log.new_folder()
-        rows.to(self.schema).write.partitionBy(*self.partition_by).parquet(folder.uri)
+        names = {
+            _FOLDER_KEY + column: F.url_encode(F.col(column).cast("string"))
+            for column in self.partition_by
+        }
+        rows.to(self.schema).withColumns(names).write.partitionBy(*names).parquet(folder.uri)
 
         parts = [""]
         for _ in self.partition_by:
@@ -130,6 +133,7 @@ class Table:
 
 
 def _lies_in(part: str, scope: Mapping[str, Collection[str]]) -> bool:
-    """Whether a folder such as ``market=AA/month=2024-01-01/`` belongs to the scope."""
-    values = dict(level.split("=", 1) for level in part.split("/") if level)
-    return all(unquote(values[column]) in allowed for column, allowed in scope.items())
+    """Whether a folder such as ``by_market=AA/by_month=2024-01-01/`` belongs to the scope."""
+    levels = (level.split("=", 1) for level in part.split("/") if level)
+    values = {key.removeprefix(_FOLDER_KEY): unquote_plus(unquote(text)) for key, text in levels}
+    return all(values[column] in allowed for column, allowed in scope.items())
