@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import math
 import re
 from types import SimpleNamespace
 
@@ -118,6 +119,13 @@ def test_a_salted_join_gives_what_a_plain_one_gives(spark, how, size):
     assert_rows(lookup_join(left, right, ["key"], how, size=size), plain)
 
 
+@pytest.mark.usefixtures("at_both_sizes")
+def test_keys_match_by_value_whatever_their_type_or_the_sign_of_their_zero(spark):
+    left = frame(spark, "id int, share double", [(1, -0.0), (2, math.nan), (3, 1.0)])
+    right = frame(spark, "id bigint, share double", [(1, 0.0), (2, math.nan), (2**40, 1.0)])
+    assert_rows(lookup_join(left, right, ["id", "share"]).select("id"), [(1,), (2,)])
+
+
 def test_exact_copies_that_make_up_a_third_of_all_rows_are_spread_over_all_tasks(spark):
     copies = spark.range(0, 60_000, 1, 64).selectExpr("if(id % 3 = 0, -1, id) AS key")
     with session_settings(spark, UNAIDED):

@@ -125,6 +125,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
     updates.upsert(table, monthly([(march, "a", 1), (None, None, 1), (None, "b", 1)]), keys)
     untouched = table.folders({"month": [march]})
     updates.upsert(table, monthly([(None, None, 2), (None, "c", 2)]), keys)
+    updates.upsert(table, monthly([]), keys)
     assert_rows(table.read(), [(march, "a", 1), (None, None, 2), (None, "b", 1), (None, "c", 2)])
     assert table.folders({"month": [march]}) == untouched
 

@@ -82,6 +82,8 @@ def test_an_alert_is_raised_revised_and_withdrawn_as_late_rows_move_the_mean(spa
         found = streams.stream_dormant_products(spark, root, output=str(tmp_path / "out"))
         return found.select("sales_amount", "previous_average_sale")
 
+    assert_rows(alerts(), [(5, 100.0)])
+    deliver(root, [sale(market="XB"), sale(product=None)])
     assert_rows(alerts(), [(5, 100.0)])
     deliver(root, [sale(day="2024-01-06", amount=300)])
     assert_rows(alerts(), [(15, 200.0)])

@@ -23,11 +23,24 @@ _SAMPLED_PER_HOT_GROUP = 100
 _BYTES_PER_CELL = 16
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on columns of the same name, where null equals null, keeping the left side's keys."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, large: bool = False
+) -> DataFrame:
+    """Join on columns of the same name, where null equals null, keeping the left side's keys.
+
+    Two ``large`` sides are matched on a hash of the keys first, so that Spark sorts them by a
+    number instead of by text.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    conditions = [f"`{key}` <=> `{alias}`" for key, alias in aliases.items()]
+    if large:
+        # Equal numbers of different types would have different hashes.
+        types = dict(left.dtypes)
+        own = ", ".join(f"`{key}`" for key in aliases)
+        others = ", ".join(f"try_cast(`{alias}` AS {types[key]})" for key, alias in aliases.items())
+        conditions.insert(0, f"xxhash64({own}) = xxhash64({others})")
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*aliases.values())
 
 
 def measure_for_join(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -93,7 +106,7 @@ def _salted_join(
         count=F.count("*"),
     )
     if not measured["count"]:
-        return join_null_safe(rows, groups, keys, how)
+        return join_null_safe(rows, groups, keys, how, large=True)
 
     def with_pieces(side: DataFrame) -> DataFrame:
         return join_null_safe(side, F.broadcast(hot), keys, "left").fillna(1, ["_pieces"])
@@ -104,5 +117,5 @@ def _salted_join(
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), "_pieces")
     dealt = with_pieces(rows).withColumn("_piece", F.when(F.col("_pieces") > 1, salt).otherwise(0))
     repeated = with_pieces(groups).withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
-    joined = join_null_safe(dealt.drop("_pieces"), repeated.drop("_pieces"), [*keys, "_piece"], how)
-    return joined.drop("_piece")
+    sides = dealt.drop("_pieces"), repeated.drop("_pieces")
+    return join_null_safe(*sides, [*keys, "_piece"], how, large=True).drop("_piece")

@@ -26,7 +26,11 @@ SALE_VALUES = ("transaction_key", "pos_sales_amt", "pos_unit_sales_qty", "bq_upd
 
 
 class CurrentSales:
-    """The newest version of each sale, filed by year, and the rows rejected for lack of a key."""
+    """The newest version of each sale, and the rows rejected for lack of a key.
+
+    Sales are filed by year. Months would add files and save little, since the late rows of a large
+    delivery reach nearly all of them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         sale = T.StructType([FEED[name] for name in SALE_KEY + SALE_VALUES])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.markets import in_markets
 from tillwatch.operators.joins import join_null_safe, lookup_join
 from tillwatch.runtime import collect_small, local_frame
-from tillwatch.storage.table import Table
+from tillwatch.storage.table import Scope, Table
 
 
 def append_new(table: Table, batch: DataFrame, among: Column | None = None) -> None:
@@ -57,15 +57,16 @@ def merge_into(
 
     Other partitions are neither read nor written.
     """
-    scope = None
-    if table.partition_by and table.exists():
-        touched = collect_small(changes.select(*table.partition_by).distinct(), "partitions")
-        if not touched:
-            return
-        scope = {column: {row[column] for row in touched} for column in table.partition_by}
+    scope = partitions_of(changes, table) if table.partition_by and table.exists() else None
     table.replace(merge(table.read(scope), changes), scope, labels)
 
 
+def partitions_of(rows: DataFrame, table: Table) -> Scope:
+    """A scope that covers the partitions of a table to which the rows belong."""
+    touched = collect_small(rows.select(*table.partition_by).distinct(), "partitions")
+    return {column: {row[column] for row in touched} for column in table.partition_by}
+
+
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
     """Insert the changes in place of stored rows with the same keys; null equals null."""
 

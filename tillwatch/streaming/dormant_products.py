@@ -15,7 +15,9 @@ from tillwatch.operators.dormancy import AMOUNT, dormant_series, sales_measures
 from tillwatch.operators.joins import measure_for_join
 from tillwatch.sources import schemas
 from tillwatch.storage.table import Table
+from tillwatch.storage.updates import compact, partitions_of
 from tillwatch.streaming.sinks import Destination, LiveTable
+from tillwatch.tuning import FEW_FOLDERS
 
 PRODUCT = ["market", "prod_key"]
 
@@ -33,8 +35,8 @@ def track_dormant_products(sales: DataFrame, to: Destination) -> LiveTable:
     """Keep each product's first collapsed sale that was followed by a month with a zero sale."""
     sales = sales.where(all_present("prod_key", "sales_date"))
     sales = sales.select(*PRODUCT, "sales_date", AMOUNT)
-    digests = to.table(sales.sparkSession, _digest(sales).schema, name="digest")
-    alerts = to.table(sales.sparkSession, ALERTS)
+    digests = to.table(sales.sparkSession, _digest(sales).schema, ["market"], name="digest")
+    alerts = to.table(sales.sparkSession, ALERTS, ["market"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh, label = _digest(batch), f"batch {batch_id}"
@@ -43,19 +45,23 @@ def track_dormant_products(sales: DataFrame, to: Destination) -> LiveTable:
                 digests.replace(_folded(digests.read().unionByName(fresh)), labels=[label])
             else:
                 digests.append(fresh, [label])
-        _revise(alerts, digests.read(), batch)
+        _revise(alerts, digests, batch)
+        if to.compacts_after(batch_id):
+            compact(alerts)
 
-    return LiveTable(to.for_each_batch(sales, apply), alerts.read)
+    return LiveTable(to.for_each_batch(sales, apply, settings=FEW_FOLDERS), alerts.read)
 
 
-def _revise(alerts: Table, digest: DataFrame, batch: DataFrame) -> None:
-    """Judge the products that a batch has rows for again, and keep the alerts of all others."""
+def _revise(alerts: Table, digests: Table, batch: DataFrame) -> None:
+    """Judge a batch's products again. Markets that it has no rows for are not even read."""
     if not alerts.exists():
-        alerts.replace(_alerts(digest))
+        alerts.replace(_alerts(digests.read()))
         return
     touched, _ = measure_for_join(batch.select(*PRODUCT).distinct())
-    revised = _alerts(digest.join(touched, PRODUCT, "left_semi"))
-    alerts.replace(alerts.read().join(touched, PRODUCT, "left_anti").unionByName(revised))
+    markets = partitions_of(touched, alerts)
+    revised = _alerts(digests.read(markets).join(touched, PRODUCT, "left_semi"))
+    kept = alerts.read(markets).join(touched, PRODUCT, "left_anti")
+    alerts.replace(kept.unionByName(revised), markets)
 
 
 def _digest(sales: DataFrame) -> DataFrame:
