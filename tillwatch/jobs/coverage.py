@@ -18,64 +18,100 @@ from tillwatch.sources.warehouse import DAILY, MONTHLY, Warehouse
 def missing_retailer_periods(
     spark: SparkSession, data_dir: str, *, bounds: Bounds = Bounds.LABEL
 ) -> DataFrame:
-    """Find the half-weeks, weeks, months, quarters and years in which a retailer has no rows."""
+    """Find the half-weeks, weeks, months, quarters and years in which a retailer has no rows.
+
+    Returns a row per empty period between a name's first and last sale, over all history. Any row
+    fills a period, even one of zero. ``gaps.Bounds`` explains the reported dates.
+    """
     return _missing_periods(Warehouse(spark, data_dir), gaps.RETAILER, bounds)
 
 
 def missing_product_periods(
     spark: SparkSession, data_dir: str, *, bounds: Bounds = Bounds.LABEL
 ) -> DataFrame:
-    """Find the half-weeks, weeks, months, quarters and years in which a product has no rows."""
+    """Find the half-weeks, weeks, months, quarters and years in which a product has no rows.
+
+    Like ``missing_retailer_periods``, per market and product key.
+    """
     return _missing_periods(Warehouse(spark, data_dir), gaps.PRODUCT, bounds)
 
 
 def period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each retailer's rows per period at all five grains, with zeros for empty periods."""
+    """Count each retailer's rows per period at all five grains, with zeros for empty periods.
+
+    Periods carry their own first and last day, and run from a name's first sale to its last.
+    """
     return gaps.counts_per_period(Warehouse(spark, data_dir).sales(), ["market", "retailer_name"])
 
 
 def product_outage_ranges(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
-    """Report each unbroken run of weeks in which a retailer's daily feed lacks a product."""
+    """Report each unbroken run of weeks in which a retailer's daily feed lacks a product.
+
+    One row stands for what the gap logs list week by week. Only silence between two sales counts.
+    """
     rows = Warehouse(spark, data_dir).sales(DAILY).where(F.col("sales_date") <= today)
     return gaps.outage_ranges(rows, ["market", "retailer_id", "prod_key"])
 
 
 def overdue_retailers(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
-    """Tell which listed retailers have stopped or never started, which no gap can show."""
+    """Tell which listed retailers have stopped or never started, which no gap can show.
+
+    Returns every listed retailer as "current", "overdue" once a whole calendar month has passed
+    without a sale, or "never delivered".
+    """
     warehouse = Warehouse(spark, data_dir)
     return coverage.delivery_status(warehouse.sales(), warehouse.retailers(), today)
 
 
 def store_coverage_changes(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
-    """Track the stores that each retailer reports, gains and loses per month."""
+    """Track the stores that each retailer reports, gains and loses per month.
+
+    A jump in ``lost_stores`` reveals a delivery that arrived with part of the chain missing.
+    """
     return coverage.store_turnover(Warehouse(spark, data_dir).sales(), today)
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each market's feeds reach and when they last changed."""
+    """Show how far each market's feeds reach and when they last changed.
+
+    Returns a row per market and feed, and one with the feed "all". Future dates count.
+    """
     return coverage.freshness(Warehouse(spark, data_dir).sales())
 
 
 def last_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when the files holding each market's feeds were last written."""
+    """Show when the files holding each market's feeds were last written.
+
+    Unlike ``feed_freshness`` this trusts no audit column, but it needs feeds that are files.
+    """
     return union_all(feed.file_times(spark) for feed in Warehouse(spark, data_dir).feeds)
 
 
 def load_delays(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
-    """Tell how many days each retailer's rows take to arrive, to choose the lookback of a run."""
+    """Tell how many days each retailer's rows take to arrive, to choose the lookback of a run.
+
+    Returns the delays within which 50, 95, 99 and 100 percent came, per retailer and grain.
+    """
     rows = Warehouse(spark, data_dir).sales().where(F.col("sales_date") <= today)
     by = ["market", "retailer_id", "data_grain"]
     return coverage.delay_percentiles(rows, by, [50, 95, 99, 100])
 
 
 def unscanned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the late and undated rows that runs never see, and the lookback they call for."""
+    """Measure the late and undated rows that runs never see, and the lookback they call for.
+
+    A row is late if it is dated before its market's checkpoint but was loaded after that day.
+    Returns a row per retailer and reason.
+    """
     warehouse = Warehouse(spark, data_dir)
     return coverage.size_out_of_reach(warehouse.sales(), load_checkpoints(warehouse.checkpoints()))
 
 
 def feed_overlap(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
-    """Find the retailer months that both feeds deliver, where their sum may count sales twice."""
+    """Find the retailer months that both feeds deliver, where their sum may count sales twice.
+
+    Returns each feed's rows and sales, and how many pairs of store and product are in both.
+    """
     return coverage.overlapping_months(Warehouse(spark, data_dir).sales(), DAILY, MONTHLY, today)
 
 

@@ -26,7 +26,11 @@ from tillwatch.sources.warehouse import DAILY, Warehouse
 def trimmed_sales_baseline(
     spark: SparkSession, data_dir: str, *, deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
-    """Give each product and grain a mean sale and spread, after repeatedly trimming outliers."""
+    """Give each product and grain a mean sale and spread, after repeatedly trimming outliers.
+
+    A single amount with two zeros too many would otherwise distort both. Only amounts above zero
+    count, and the result says how many of them were removed.
+    """
     rows = Warehouse(spark, data_dir).sales()
     return trimmed_baselines(rows, ["market", "prod_key", "data_grain"], deviations, max_passes)
 
@@ -39,7 +43,11 @@ def delivery_volume_forecast(
     forecast_from: date = date(2024, 7, 1),
     weeks: int = 26,
 ) -> DataFrame:
-    """Forecast each retailer's weekly rows, and flag the thin weeks that are not quite gaps."""
+    """Forecast each retailer's weekly rows, and flag the thin weeks that are not quite gaps.
+
+    Only the daily feed before ``forecast_from`` is learned from. Returns a row per listed retailer
+    and week; a week is short if it brought less than half of the expected rows.
+    """
     warehouse = Warehouse(spark, data_dir)
     rows, retailers = warehouse.sales(DAILY), warehouse.retailer_lookup()
     return forecast_weekly_rows(rows, retailers, learn_from, forecast_from, weeks)
@@ -71,7 +79,11 @@ def store_dormancy_risk(
     first_month: date = date(2024, 1, 1),
     last_month: date = date(2024, 11, 1),
 ) -> DataFrame:
-    """Score how likely each store is to sell nothing next month, ahead of any dormancy check."""
+    """Score how likely each store is to sell nothing next month, ahead of any dormancy check.
+
+    The model learns from the rows before ``first_month``. Returns a ``risk`` from 0 to 1 per store
+    and month with sales, beside whether the store then ``went_silent``.
+    """
     return score_dormancy_risk(Warehouse(spark, data_dir).sales(), first_month, last_month)
 
 

@@ -1,4 +1,9 @@
-"""Jobs built on the standard faults; see ``operators.faults``."""
+"""Jobs built on the standard faults, which apply whatever a market's rule sheet says.
+
+A row shows four by itself: "missing" (no product, store, date or amount), "negative" (amount or
+units), "mismatch" (only one of those is zero) and "country" (not its market's code). The others are
+"retailer" (not the listed name) and "duplicate" (another row is the same sale).
+"""
 
 from __future__ import annotations
 
@@ -51,29 +56,45 @@ def history_backfill(
 
 
 def retailer_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count faults and pass rates per retailer and month, with retailer and market totals."""
+    """Count faults and pass rates per retailer and month, with retailer and market totals.
+
+    ``level`` tells the three kinds of row apart. A row with several faults fails only once.
+    """
     warehouse = Warehouse(spark, data_dir)
     return fault_reports.scorecard(warehouse.sales(), warehouse.retailer_lookup())
 
 
 def worst_stores(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
-    """Rank the stores of each market that send the most faulty rows."""
+    """Rank the stores of each market that send the most faulty rows.
+
+    Only faults that a row shows by itself count. Ties go to the lesser store key.
+    """
     return fault_reports.rank_stores_by_faults(Warehouse(spark, data_dir).sales(), top)
 
 
 def error_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the months in which a retailer's share of faulty rows jumps above its recent level."""
+    """Flag the months in which a retailer's share of faulty rows jumps above its recent level.
+
+    Returns every month. A spike has at least three faulty rows, and more than three times the share
+    of the three calendar months before.
+    """
     rows = Warehouse(spark, data_dir).sales()
     return fault_reports.error_rates_with_spikes(rows, ["market", "retailer_id"])
 
 
 def findings_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which faults corrections have resolved, which are open and which they introduced."""
+    """Tell which faults corrections have resolved, which are open and which they introduced.
+
+    Returns a row per transaction and fault, comparing its first load with its latest.
+    """
     return fault_reports.fault_resolutions(Warehouse(spark, data_dir).sales())
 
 
 def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell copies, corrections and resends apart, and size how much each overstates a month."""
+    """Tell copies, corrections and resends apart, and size how much each overstates a month.
+
+    Each calls for another remedy. Returns a row per market, month and cause.
+    """
     return duplicates.surplus_by_cause(Warehouse(spark, data_dir).sales())
 
 
@@ -85,7 +106,10 @@ def sampled_error_rates(
     seed: int = 1,
     output: str | None = None,
 ) -> DataFrame:
-    """Store a random audit sample of the feeds, and estimate each market's faulty share from it."""
+    """Store a random audit sample of the feeds, and estimate each market's faulty share from it.
+
+    Every row has the same chance of being drawn, so the sample is fit for checking by hand.
+    """
     sales = Warehouse(spark, data_dir).sales()
     sample = Table(spark, f"{output_folder(spark, output)}/audit_sample", FEED)
     sample.replace(sales.sample(fraction, seed))

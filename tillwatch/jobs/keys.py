@@ -14,41 +14,63 @@ from tillwatch.sources.warehouse import Warehouse
 
 
 def retailer_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the rows whose retailer name is not the one listed for their market and id."""
+    """Report the rows whose retailer name is not the one listed for their market and id.
+
+    Case and spaces matter. An id that is not listed passes only if the name is missing too.
+    """
     return _report(spark, data_dir, key_checks.retailer_name(), with_lookup=True)
 
 
 def store_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the rows whose composite store key is not their country, retailer and store id."""
+    """Report the rows whose composite store key is not their country, retailer and store id.
+
+    The parts are the row's own, joined by underscores. A missing part or key fails.
+    """
     return _report(spark, data_dir, key_checks.store_key())
 
 
 def store_key_suffix_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report wrong composite store keys, accepting the channel suffixes agreed with a retailer."""
+    """Report wrong composite store keys, accepting the channel suffixes agreed with a retailer.
+
+    A suffix follows the key after an underscore, and must be in the retailer's ``key_suffixes``.
+    """
     return _report(spark, data_dir, key_checks.store_key(allow_suffixes=True), with_lookup=True)
 
 
 def product_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the rows whose product reference is not their country, retailer, maker and item."""
+    """Report the rows whose product reference is not their country, retailer, maker and item.
+
+    The parts are the row's own, joined by underscores. A missing part or key fails.
+    """
     return _report(spark, data_dir, key_checks.product_key())
 
 
 def retailer_name_repair(spark: SparkSession, data_dir: str, *, max_edits: int = 2) -> DataFrame:
-    """Suggest the listed retailer behind each misspelt name, which causes false gaps."""
+    """Suggest the listed retailer behind each misspelt name, which causes false gaps.
+
+    Returns a row per market and unlisted name. Nothing is suggested beyond ``max_edits``.
+    """
     warehouse = Warehouse(spark, data_dir)
     sales, retailers = warehouse.sales(), warehouse.retailer_lookup()
     return master_data.suggest_retailer_names(sales, retailers, max_edits)
 
 
 def product_mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the retailer items whose history is split over several product keys."""
+    """List the retailer items whose history is split over several product keys.
+
+    Returns a row per item and key, with the rows and the span of dates booked under that key.
+    """
     return master_data.items_with_several_keys(Warehouse(spark, data_dir).sales())
 
 
 def product_identity_groups(
     spark: SparkSession, data_dir: str, *, today: date = TODAY
 ) -> DataFrame:
-    """Group the keys of each re-keyed product, so that a new key is not taken for dormancy."""
+    """Group the keys of each re-keyed product, so that a new key is not taken for dormancy.
+
+    Keys of a market belong together if a chain of shared 13-digit barcodes or retailer item numbers
+    connects them. Returns every key with its group's least key, size and last sale up to today.
+    """
     return master_data.group_rekeyed_products(Warehouse(spark, data_dir).sales(), today)
 
 

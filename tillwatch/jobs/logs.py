@@ -21,52 +21,77 @@ from tillwatch.storage.updates import append_new
 
 
 def table_summary(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Log each market's missing columns, last refresh, and the size and totals of its new sales."""
+    """Log each market's missing columns, last refresh, and the size and totals of its new sales.
+
+    A measure whose switch is off is null. A summary that is stored already is not added again.
+    """
     return _update(spark, data_dir, results.SUMMARY, output)
 
 
 def row_violation_log(
     spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
 ) -> DataFrame:
-    """Log the findings of the ten row checks on new sales, on the columns each market chose."""
+    """Log the findings of the ten row checks on new sales, on the columns each market chose.
+
+    One sale can give many records. Duplicates and usual kinds are those within the new sales.
+    """
     return _update(spark, data_dir, results.ROW_LOG, output, today)
 
 
 def key_violation_log(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Log the wrong retailer names, store keys and product keys in each market's new sales."""
+    """Log the wrong retailer names, store keys and product keys in each market's new sales.
+
+    Each of the three checks has its own switch, so a sale gives up to three records.
+    """
     return _update(spark, data_dir, results.KEY_LOG, output)
 
 
 def missing_retailer_log(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Merge the periods that retailers skipped since the checkpoint into their gap history."""
+    """Merge the periods that retailers skipped since the checkpoint into their gap history.
+
+    A gap that carries on a stored one moves that one's end, and one that is known is dropped.
+    """
     return _update(spark, data_dir, results.RETAILER_GAPS, output)
 
 
 def missing_product_log(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Merge the periods that products skipped since the checkpoint into their gap history."""
+    """Merge the periods that products skipped since the checkpoint into their gap history.
+
+    Gaps are merged as in ``missing_retailer_log``.
+    """
     return _update(spark, data_dir, results.PRODUCT_GAPS, output)
 
 
 def monthly_totals(
     spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
 ) -> DataFrame:
-    """Replace each market's stored monthly amounts and quantities, from January 2022 to today."""
+    """Replace each market's stored monthly amounts and quantities, from January 2022 to today.
+
+    They are worked out from all rows, not only the new ones, so late rows correct old months.
+    """
     return _update(spark, data_dir, results.TOTALS, output, today)
 
 
 def dormant_stores(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Log each store's first new sale that collapsed before its product sold for zero."""
+    """Log each store's first new sale that collapsed before its product sold for zero.
+
+    The sale lies over 90 percent below the store's previous monthly mean, and the zero comes in the
+    next calendar month from any store of the market. The new sales must span three months for that.
+    """
     return _update(spark, data_dir, results.DORMANT_STORES, output)
 
 
 def dormant_products(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Log each product's first new sale that collapsed before the product sold for zero."""
+    """Log each product's first new sale that collapsed before the product sold for zero.
+
+    Like ``dormant_stores``, measured against the product's own previous monthly mean.
+    """
     return _update(spark, data_dir, results.DORMANT_PRODUCTS, output)
 
 
@@ -75,7 +100,7 @@ def late_violation_log(
 ) -> DataFrame:
     """Log what each market's rules find in the late and undated rows that its runs never reach.
 
-    Only the checks that judge a row by itself apply, the three key checks among them.
+    Only the checks that test a row by itself apply, the three key checks among them.
     """
     folder = output_folder(spark, output)
     suite = QualityRun(Warehouse(spark, data_dir), folder, today, results=[]).suite
@@ -87,7 +112,10 @@ def late_violation_log(
 def findings_digest(
     spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
 ) -> DataFrame:
-    """Update the row and key logs, and sum them up as the issues to raise with each retailer."""
+    """Update the row and key logs, and sum them up as the issues to raise with each retailer.
+
+    Returns a row per retailer, error type and blamed columns, with its amount and span of dates.
+    """
     logs = [results.ROW_LOG, results.KEY_LOG]
     run = QualityRun(Warehouse(spark, data_dir), output_folder(spark, output), today, results=logs)
     run.store(logs)

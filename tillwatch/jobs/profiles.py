@@ -15,13 +15,19 @@ from tillwatch.sources.warehouse import Warehouse
 def empty_rows(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = defaults.SUBSTANCE
 ) -> DataFrame:
-    """Count the blank rows that each market's feeds delivered."""
+    """Count the blank rows that each market's feeds delivered.
+
+    A row is blank if all of the given columns are null or NaN. Returns a row per market and feed.
+    """
     rows = Warehouse(spark, data_dir).sales()
     return profiling.count_empty_rows(rows, columns, ["market", "feed"])
 
 
 def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the expected columns that the feeds lack or misspell, or that a retailer never fills."""
+    """List the expected columns that the feeds lack or misspell, or that a retailer never fills.
+
+    Returns a row per market and column, and for a column that is there but empty, per retailer.
+    """
     warehouse = Warehouse(spark, data_dir)
     delivered = warehouse.delivered_schema().names
     return profiling.unfilled_columns(warehouse.sales(), warehouse.profiles(), delivered)
@@ -30,19 +36,28 @@ def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = DELIVERED_COLUMNS
 ) -> DataFrame:
-    """Count each column's missing and distinct values per market, to see which rules would help."""
+    """Count each column's missing and distinct values per market, to see which rules would help.
+
+    The counts are exact. Text columns also get their least and greatest length.
+    """
     rows = Warehouse(spark, data_dir).sales()
     return profiling.profile_columns(rows, columns, ["market"], list(COLUMN_FAMILIES.values()))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each market's numbers of stores, products and sales, per month and overall."""
+    """Estimate each market's numbers of stores, products and sales, per month and overall.
+
+    The estimates are good to a percent or two, and cheap enough to watch on every run.
+    """
     counted = {"stores": "store_key", "products": "prod_key", "transactions": "transaction_key"}
     return profiling.estimate_distinct(Warehouse(spark, data_dir).sales(), counted, ["market"])
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each retailer's usual range of sale amounts, as a basis for plausibility limits."""
+    """Estimate each retailer's usual range of sale amounts, as a basis for plausibility limits.
+
+    Returns five percentiles per retailer and grain. Each is an amount that really occurs.
+    """
     quantiles = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
     rows, by = Warehouse(spark, data_dir).sales(), ["market", "retailer_id", "data_grain"]
     return profiling.estimate_quantiles(rows, "pos_sales_amt", quantiles, by)

@@ -25,42 +25,61 @@ from tillwatch.sources.warehouse import Warehouse
 def null_check(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = defaults.REQUIRED
 ) -> DataFrame:
-    """Report the rows in which required columns are null or NaN, naming those columns."""
+    """Report the rows in which required columns are null or NaN, naming those columns.
+
+    A row gives one record however many values it lacks. Empty text and infinities are values.
+    """
     return _report(spark, data_dir, row_checks.nulls(FEED, columns))
 
 
 def nan_check(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = defaults.NEVER_NAN
 ) -> DataFrame:
-    """Report the rows in which measures are NaN or null, naming those measures."""
+    """Report the rows in which measures are NaN or null, naming those measures.
+
+    The test is that of ``null_check``; rule sheets keep a separate list of columns for it.
+    """
     return _report(spark, data_dir, row_checks.nans(FEED, columns))
 
 
 def control_char_check(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = defaults.DISPLAYED
 ) -> DataFrame:
-    """Report the rows whose text holds control characters, tabs and line breaks included."""
+    """Report the rows whose text holds control characters, tabs and line breaks included.
+
+    Such text breaks exports and looks equal to text that it does not match. Unusual spaces pass.
+    """
     return _report(spark, data_dir, row_checks.control_characters(FEED, columns))
 
 
 def negative_check(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = defaults.NEVER_NEGATIVE
 ) -> DataFrame:
-    """Report each measure below zero, also where the number is delivered as text."""
+    """Report each measure below zero, also where the number is delivered as text.
+
+    A row with two such measures gives two records. Minus infinity, minus zero and text that is no
+    plain number pass.
+    """
     return _report(spark, data_dir, row_checks.negatives(FEED, columns))
 
 
 def zero_mismatch_check(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = defaults.ZERO_TOGETHER
 ) -> DataFrame:
-    """Report the rows with units but no amount, or with an amount but no units."""
+    """Report the rows with units but no amount, or with an amount but no units.
+
+    Zero means exactly zero. Rows with two zeros or with a missing value pass.
+    """
     return _report(spark, data_dir, row_checks.zero_mismatch(FEED, columns))
 
 
 def country_code_check(
     spark: SparkSession, data_dir: str, *, column: str = defaults.COUNTRY_CODE
 ) -> DataFrame:
-    """Report the rows whose country code is not exactly that of the market that sent them."""
+    """Report the rows whose country code is not exactly that of the market that sent them.
+
+    A missing code fails, and so does one in another case or with spaces around it.
+    """
     return _report(spark, data_dir, row_checks.wrong_country(FEED, [column]))
 
 
@@ -71,14 +90,20 @@ def future_date_check(
     column: str = defaults.NEVER_FUTURE,
     today: date = defaults.TODAY,
 ) -> DataFrame:
-    """Report the rows with a date or time after the start of today in UTC."""
+    """Report the rows with a date or time after the start of today in UTC.
+
+    Text is read only in ``dates.DATE_FORMATS``. Other text passes; see ``unparseable_dates``.
+    """
     return _report(spark, data_dir, row_checks.future_dates(FEED, [column], midnight(today)))
 
 
 def duplicate_check(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = BUSINESS_KEY
 ) -> DataFrame:
-    """Report every row that shares its key with another row of its market, in either feed."""
+    """Report every row that shares its key with another row of its market, in either feed.
+
+    The first row of a group is reported like the others, and a null in the key equals a null.
+    """
     warehouse = Warehouse(spark, data_dir)
     countries = load_countries(warehouse.profiles())
     rows = warehouse.sales().select(*dict.fromkeys([*RECORD_SOURCES, *columns]))
@@ -89,14 +114,20 @@ def duplicate_check(
 def odd_type_check(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = defaults.OF_ONE_KIND
 ) -> DataFrame:
-    """Report each cell of another kind than most in its column, such as a word among numbers."""
+    """Report each cell of another kind than most in its column, such as a word among numbers.
+
+    The usual kind is found per market among null, integer, decimal, boolean, date and text.
+    """
     warehouse = Warehouse(spark, data_dir)
     sales, countries = warehouse.sales(), load_countries(warehouse.profiles())
     return check_rows(sales, row_checks.odd_types(sales, columns), countries)
 
 
 def numeric_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the columns that a market's rules want numeric but that come as another type."""
+    """Report the columns that a market's rules want numeric but that come as another type.
+
+    Returns a row per country and column. Text fails even if every value in it is a number.
+    """
     warehouse = Warehouse(spark, data_dir)
     chosen = rule_sheets.chosen_columns(warehouse.rule_matrix(), "numeric_check")
     profiled = chosen.join(warehouse.profiles(), "market")
@@ -118,7 +149,10 @@ def mismatch_in_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def control_char_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate the cells with control characters in all text columns, and count those characters."""
+    """Locate the cells with control characters in all text columns, and count those characters.
+
+    Returns a row per affected cell, with the market and transaction key that lead back to it.
+    """
     rows, shown = Warehouse(spark, data_dir).sales(), ["market", "transaction_key"]
     return row_checks.control_character_counts(rows, DELIVERED_COLUMNS, shown)
 
@@ -126,7 +160,10 @@ def control_char_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def sanitize_numeric(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = defaults.MEASURES
 ) -> DataFrame:
-    """Make the measures safe to calculate with: finite numbers, or null for unreadable text."""
+    """Make the measures safe to calculate with: finite numbers, or null for unreadable text.
+
+    Returns every row. Missing and infinite values become zero, and negative ones stay.
+    """
     rows = Warehouse(spark, data_dir).sales().select("market", "transaction_key", *columns)
     return row_checks.sanitize_numbers(rows, columns)
 
@@ -134,7 +171,10 @@ def sanitize_numeric(
 def unparseable_dates(
     spark: SparkSession, data_dir: str, *, column: str = defaults.NEVER_FUTURE
 ) -> DataFrame:
-    """Count per market the date texts that cannot be read, and so escape the future date check."""
+    """Count per market the date texts that cannot be read, and so escape the future date check.
+
+    Returns each distinct text once, which shows the formats that a market would need added.
+    """
     return row_checks.unreadable_dates(Warehouse(spark, data_dir).sales(), column, ["market"])
 
 

@@ -12,12 +12,18 @@ from tillwatch.sources.warehouse import Warehouse
 
 
 def enabled_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the checks and columns that each market's rule sheet really switches on."""
+    """List the checks and columns that each market's rule sheet really switches on.
+
+    Column names are shown as written, mistakes included, and numbered in the order they apply.
+    """
     return rule_sheets.list_enabled_rules(Warehouse(spark, data_dir).rule_matrix())
 
 
 def configuration_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in profiles, checkpoints and rule sheets that would leave data unchecked."""
+    """List the holes in profiles, checkpoints and rule sheets that would leave data unchecked.
+
+    Run it before a run, which would pass over these silently. A sound setup gives no rows.
+    """
     warehouse = Warehouse(spark, data_dir)
     rule_matrix = warehouse.rule_matrix()
     in_markets = rule_sheets.market_problems(
@@ -30,7 +36,10 @@ def configuration_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggested_rules(
     spark: SparkSession, data_dir: str, *, max_failing_percent: int = 1
 ) -> DataFrame:
-    """Propose the null and negative rules that a market's past obeys, and try them on new sales."""
+    """Propose the null and negative rules that a market's past obeys, and try them on new sales.
+
+    Returns a row per market and rule with its failures before the checkpoint and from it on.
+    """
     warehouse = Warehouse(spark, data_dir)
     checkpoints = load_checkpoints(warehouse.checkpoints())
     return profiling.suggest_rules(

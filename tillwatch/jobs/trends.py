@@ -13,14 +13,21 @@ from tillwatch.sources.warehouse import Warehouse
 
 
 def previous_month_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each product's mean sale per month beside that of its previous month with sales."""
+    """Give each product's mean sale per month beside that of its previous month with sales.
+
+    That earlier mean is the baseline from which drops and dormancy are measured.
+    """
     return dormancy.monthly_averages(Warehouse(spark, data_dir).sales(), ["market", "prod_key"])
 
 
 def significant_drops(
     spark: SparkSession, data_dir: str, *, percent: float = DROP_PERCENT
 ) -> DataFrame:
-    """List every sale that lies far below its store's previous monthly mean."""
+    """List every sale that lies far below its store's previous monthly mean.
+
+    The drop must be strictly more than ``percent``, and a mean of zero gives none. Stores go by
+    ``retailer_store_id`` within a market, as in the dormant store log.
+    """
     store = ["market", "retailer_store_id"]
     sales = Warehouse(spark, data_dir).sales()
     rows = sales.select(*store, "transaction_key", "prod_key", "sales_date", "pos_sales_amt")
@@ -30,17 +37,27 @@ def significant_drops(
 def stores_gone_silent(
     spark: SparkSession, data_dir: str, *, today: date = TODAY, percent: float = DROP_PERCENT
 ) -> DataFrame:
-    """Find the stores whose sales collapsed and that then sold nothing for a month."""
+    """Find the stores whose sales collapsed and that then sold nothing for a month.
+
+    The dormant store log waits for a zero sale of the product anywhere; this looks at the store
+    itself, and takes a month without rows as silence too. Returns each store's first such sale.
+    """
     rows = Warehouse(spark, data_dir).sales()
     return dormancy.silent_series(rows, ["market", "store_key"], today, percent)
 
 
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each market's monthly sales and their change from the previous month with sales."""
+    """Report each market's monthly sales and their change from the previous month with sales.
+
+    Months and amounts come as text for a report. There is no growth after a total of zero.
+    """
     return trends.growth_on_previous_month(Warehouse(spark, data_dir).sales(), ["market"])
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
-    """Compare each retailer's monthly sales with the same month a year earlier."""
+    """Compare each retailer's monthly sales with the same month a year earlier.
+
+    That takes the season out of the trend. It covers January 2022 to today.
+    """
     rows = Warehouse(spark, data_dir).sales()
     return trends.growth_on_previous_year(rows, ["market", "retailer_id"], today)

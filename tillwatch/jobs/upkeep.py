@@ -133,7 +133,10 @@ def normalize_output(
     columns: Sequence[str] = ("sales_date", "store_key", "prod_key", "pos_sales_amt"),
     output: str | None = None,
 ) -> DataFrame:
-    """Store the null findings as plain numbers and text, for a tool without decimals or dates."""
+    """Store the null findings as plain numbers and text, for a tool without decimals or dates.
+
+    Nulls stay null, and ids that are text keep their leading zeros.
+    """
     warehouse = Warehouse(spark, data_dir)
     countries = load_countries(warehouse.profiles())
     records = check_rows(warehouse.sales(), row_checks.nulls(FEED, columns), countries)
@@ -143,7 +146,10 @@ def normalize_output(
 def compact_gap_history(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Store both gap histories as separate date ranges, free of copies and overlaps."""
+    """Store both gap histories as separate date ranges, free of copies and overlaps.
+
+    Ranges that share a day are joined, and ``source_rows`` counts the rows behind each result.
+    """
     warehouse = Warehouse(spark, data_dir)
     histories = union_all(
         warehouse.gap_history(subject.kind)

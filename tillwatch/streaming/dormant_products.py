@@ -53,7 +53,7 @@ def track_dormant_products(sales: DataFrame, to: Destination) -> LiveTable:
 
 
 def _revise(alerts: Table, digests: Table, batch: DataFrame) -> None:
-    """Judge a batch's products again. Markets that it has no rows for are not even read."""
+    """Redo the alerts of a batch's products. Markets that it has no rows for are not even read."""
     if not alerts.exists():
         alerts.replace(_alerts(digests.read()))
         return
