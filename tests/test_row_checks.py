@@ -79,9 +79,18 @@ def test_the_country_code_must_be_exactly_the_market(spark):
 def test_checks_that_share_a_test_keep_their_own_markets(spark):
     rows = sales(spark, [sale(market=code, store=None) for code in ("XA", "XB", "XC")])
     failures = {"store_key": F.isnull("store_key")}
-    checks = [Check("a", failures).only_in(["XA"]), Check("b", failures).only_in(["XB"])]
-    found = apply_checks(rows, [*checks, Check("c", failures).only_in([])])
-    assert_rows(found.select("market", "error_type"), [("XA", "a"), ("XB", "b")])
+    limits = [("a", ["XA"]), ("a", ["XB"]), ("b", ["XB"]), ("c", [])]
+    found = apply_checks(rows, [Check(name, failures).only_in(codes) for name, codes in limits])
+    assert_rows(found.select("market", "error_type"), [("XA", "a"), ("XB", "a"), ("XB", "b")])
+
+
+def test_own_checks_that_print_alike_are_both_applied(spark):
+    def id_is(wanted):
+        fails = F.udf(lambda key: key == wanted, "boolean")("transaction_key")
+        return Check.on(f"id {wanted}", fails, ["transaction_key"])
+
+    rows = sales(spark, [sale(id=number) for number in (1, 2, 3)])
+    assert failing_ids(rows, [id_is(1), id_is(2)]) == [1, 2]
 
 
 def test_checks_run_together_find_what_they_find_one_by_one(spark, sample_data):

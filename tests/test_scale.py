@@ -148,14 +148,35 @@ def test_the_sales_of_a_hot_series_are_spread_over_all_tasks(spark):
         assert largest_share_of_a_task(drops) < 0.3
 
 
+def test_a_salted_shuffle_that_is_lost_and_redone_sends_every_row_to_the_same_task(spark):
+    shuffled = spark.range(3000).selectExpr("id % 3 AS key", "id % 700 AS n").repartition("n")
+    with session_settings(spark, UNAIDED):
+        placed = duplicate_rows(shuffled, ["key"]).withColumn("task", F.spark_partition_id())
+        before = sorted(placed.collect())
+        executor = spark.sparkContext._jsc.sc().env()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        assert sorted(placed.collect()) == before
+
+
 def test_anything_too_large_to_be_a_setting_is_not_collected(spark):
     assert len(runtime.collect_small(spark.range(10), "markets", limit=10)) == 10
     with pytest.raises(ValueError, match="at most 10 markets"):
         runtime.collect_small(spark.range(11), "markets", limit=10)
 
 
-def test_work_goes_to_the_folder_that_the_session_names(spark):
+def test_rows_are_cached_only_up_to_the_limit_and_only_for_the_block(spark):
+    numbers = spark.range(3)
+    with session_settings(spark, {tuning.MAX_CACHED_ROWS.setting: "3"}):
+        for row_count, is_cached in [(3, True), (4, False)]:
+            with runtime.cached_if_small(numbers, row_count):
+                assert numbers.is_cached == is_cached
+            assert not numbers.is_cached
+
+
+def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     assert spark.conf.get(runtime.CHECKPOINT_SETTING) in runtime.output_folder(spark, None)
+    assert runtime.shared_folder(spark) == runtime.shared_folder(spark)
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,14 @@ from tillwatch.plans import results
 from tillwatch.plans.results import ALL_RESULTS
 from tillwatch.plans.run import QualityRun
 from tillwatch.plans.suite import Options, Suite
-from tillwatch.runtime import cached, checkpoint, concurrently, local_frame, output_folder
+from tillwatch.runtime import (
+    cached,
+    cached_if_small,
+    checkpoint,
+    concurrently,
+    local_frame,
+    output_folder,
+)
 from tillwatch.sources.markets import load_markets
 from tillwatch.sources.schemas import BIGINT, TEXT, schema_of
 from tillwatch.sources.warehouse import Warehouse
@@ -139,17 +147,18 @@ def consecutive_runs(
     """
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, output)
     schedule = [(earlier_day, Options(loaded_before=earlier_day)), (today, Options())]
+    # Each run's findings are both logged and counted, so they are computed once and kept.
+    findings_of = cache(lambda suite: checkpoint(suite.key_findings()))
+    key_log = replace(results.KEY_LOG, compute=findings_of)
+
     reports = []
     for number, (day, options) in enumerate(schedule, start=1):
-        run = QualityRun(warehouse, folder, day, results=[results.KEY_LOG], options=options)
+        run = QualityRun(warehouse, folder, day, results=[key_log], options=options)
         before = run.status().drop("result").toDF("market", "earlier", "start_date")
-        findings = run.suite.key_findings()
-        with cached(findings):
-            slices = run.execute()
-            found = checkpoint(findings.groupBy("country").agg(F.count("*").alias("findings")))
-        markets = {country: code for code, country in run.suite.countries().items()}
-        found = found.withColumn("market", translate("country", markets))
-        parts = [before, slices, found, run.status()]
+        slices = run.execute()
+        codes = {country: code for code, country in run.suite.countries().items()}
+        by_market = findings_of(run.suite).groupBy(translate("country", codes).alias("market"))
+        parts = [before, slices, by_market.agg(F.count("*").alias("findings")), run.status()]
         reports += [part.withColumn("run_number", F.lit(number)) for part in parts]
     return side_by_side(reports, ["market", "run_number"]).select(
         "market",
@@ -186,7 +195,7 @@ def report_folder_export(
         return local_frame(spark, [], layout)
 
     counts = []
-    with cached(suite.slice):
+    with cached_if_small(suite.slice, suite.slice.count()):
         frames = concurrently(spark, [partial(result.rows, suite) for result in ALL_RESULTS])
         with cached(*frames):
             for column in columns:

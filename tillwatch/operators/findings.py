@@ -71,18 +71,18 @@ class Check:
 def fails_any(checks: Iterable[Check]) -> Column:
     """True where a row fails one of the checks.
 
-    Every row meets this condition, so a test that several checks share is in it only once. Tests
-    are told apart by their text, since columns cannot be compared.
+    Every row meets this condition, so a test that several markets' checks share is in it only
+    once. Columns cannot be compared, so a test is known by what it reports and by its text.
     """
     tests, limits = {}, defaultdict(list)
     for check in checks:
-        for test in check.failures.values():
-            spelling = str(test)
-            tests[spelling] = test
-            limits[spelling].append(check.markets)
+        for name, test in check.failures.items():
+            identity = check.error_type, name, str(test)
+            tests[identity] = test
+            limits[identity].append(check.markets)
     by_markets = defaultdict(list)
-    for spelling, users in limits.items():
-        by_markets[None if None in users else frozenset().union(*users)].append(tests[spelling])
+    for identity, users in limits.items():
+        by_markets[None if None in users else frozenset().union(*users)].append(tests[identity])
     return any_of(
         any_of(shared) if markets is None else in_markets(markets) & any_of(shared)
         for markets, shared in by_markets.items()

@@ -8,13 +8,13 @@ from contextlib import nullcontext
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.plans.checkpoints import CheckpointStore
 from tillwatch.plans.results import ALL_RESULTS, Result
 from tillwatch.plans.suite import Options, Suite
-from tillwatch.runtime import cached, collect_small, concurrently, local_frame, union_all
+from tillwatch.runtime import cached_if_small, collect_small, concurrently, local_frame, union_all
 from tillwatch.sources.markets import load_markets
 from tillwatch.sources.schemas import BIGINT, DATE, TEXT, schema_of
 from tillwatch.sources.warehouse import Warehouse
@@ -57,11 +57,11 @@ class QualityRun:
 
     def execute(self) -> DataFrame:
         """Do the whole run. Returns ``slice_rows`` for each market whose slice has any."""
-        extents = local_frame(self.spark, [], _EXTENTS)
+        measured = self._measure_slices()
+        extents = local_frame(self.spark, measured, _EXTENTS)
         if self.suite.markets:
-            # The slice is a small part of the feeds that a dozen scans need, so it is read once.
-            with cached(self.suite.slice) if len(self.results) > 1 else nullcontext():
-                extents = self._measure_slices()
+            read_once = cached_if_small(self.suite.slice, sum(row.slice_rows for row in measured))
+            with read_once if len(self.results) > 1 else nullcontext():
                 self.store(self.results)
             self.checkpoints.advance(extents.drop("slice_rows"))
         return extents.drop("latest_date")
@@ -104,10 +104,11 @@ class QualityRun:
         tables = [*self.tables.values(), self.checkpoints.table]
         concurrently(self.spark, [partial(updates.compact, table) for table in tables])
 
-    def _measure_slices(self) -> DataFrame:
+    def _measure_slices(self) -> list[Row]:
         """Each slice's size and its last day up to today, fixed before any result is stored."""
         day = F.col("sales_date")
         extents = self.suite.slice.groupBy("market").agg(
-            F.count("*"), F.max(F.when(day <= self.suite.today, day))
+            F.count("*").alias("slice_rows"),
+            F.max(F.when(day <= self.suite.today, day)).alias("latest_date"),
         )
-        return local_frame(self.spark, collect_small(extents, "markets"), _EXTENTS)
+        return collect_small(extents, "markets")

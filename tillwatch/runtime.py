@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillwatch.storage.location import Location
+from tillwatch.tuning import MAX_CACHED_ROWS
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Settings that must be there before a session starts.
@@ -63,14 +66,17 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may do without the setting; it gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
+        current = context.getCheckpointDir()
+        if configured:
+            if not (current and Location(spark, configured).contains(current)):
+                context.setCheckpointDir(configured)
+        elif not current:
+            if not re.fullmatch(r"local(\[.*])?", context.master):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwatch-"))
-    return context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
+        return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -105,6 +111,20 @@ def cached(*frames: DataFrame) -> Iterator[None]:
             frame.unpersist()
 
 
+@contextmanager
+def cached_if_small(rows: DataFrame, row_count: int) -> Iterator[None]:
+    """Read rows that a block scans many times only once, unless they would fill the cluster.
+
+    The cache is filled before the block starts, so that concurrent jobs do not each fill it.
+    """
+    if row_count > MAX_CACHED_ROWS.of(rows):
+        yield
+        return
+    with cached(rows):
+        rows.count()
+        yield
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for a block. A stream that starts in it keeps its own copy of them."""

@@ -29,6 +29,10 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self._path.getParent().toString())
 
+    def contains(self, uri: str) -> bool:
+        """Whether a path lies below this folder, however either of them is spelt."""
+        return Location(self.spark, uri).uri.startswith(f"{self.uri.rstrip('/')}/")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
