@@ -20,7 +20,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             CHECKPOINT_SETTING: str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",

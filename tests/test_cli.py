@@ -7,10 +7,11 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.builders import day, sale, write_warehouse
+from tests.builders import day, deliver, rule_sheet, sale, write_warehouse
 from tests.compare import assert_rows
 from tillwatch import cli
 from tillwatch.operators.gaps import Bounds
+from tillwatch.plans.results import ROW_LOG, open_report
 
 
 def parse(line: str) -> dict:
@@ -45,3 +46,17 @@ def test_a_result_is_printed_or_saved_but_never_over_another(spark, tmp_path, ca
     with pytest.raises(AnalysisException, match="already exists"):
         cli.main(["empty_rows", root, "--save", saved])
     assert_rows(spark.read.parquet(saved).select("record_id", "columns"), [(1, "store_key")])
+
+
+def test_a_run_can_deliver_a_report_and_compact_its_tables(spark, tmp_path):
+    sheet = rule_sheet("XA", check_negatives=["pos_sales_amt"])
+    root = write_warehouse(tmp_path / "in", [sale(id=1, amount=-1)], rule_matrix=sheet)
+    output, report = str(tmp_path / "out"), str(tmp_path / "report")
+    cli.main(["market_quality_run", root, "--output", output, "--report", report])
+    assert_rows(open_report(spark, report).read(ROW_LOG.name).select("record_id"), [(1,)])
+
+    deliver(root, [sale(id=2, amount=-1)])
+    cli.main(["all_markets_quality_run", root, "--output", output, "--compact"])
+    log = ROW_LOG.table(spark, output)
+    assert len(log.folders()) == 1
+    assert_rows(log.read().select("record_id"), [(1,), (2,)])

@@ -182,6 +182,18 @@ def test_a_checkpoint_never_moves_back_and_other_entries_stay(spark, tmp_path):
     assert_rows(store.read(), rows_of(dates(A="2024-01-05", B="2024-01-06", C="2024-01-05")))
 
 
+def test_a_market_that_is_added_later_starts_at_the_warehouses_date(spark, tmp_path):
+    def store(version, **dates):
+        entries = [{"market": market, "latest_date": text} for market, text in dates.items()]
+        root = write_warehouse(tmp_path / version, run_checkpoints=entries)
+        return CheckpointStore(Warehouse(spark, root), str(tmp_path / "out"))
+
+    store("before", A="2024-01-05", B=None).reset("A", day("2024-01-01"))
+    later = store("after", A="2024-01-05", B="2024-01-02", C="2024-01-03")
+    later.advance(frame(spark, "market string, latest_date date", [("C", "2023-01-01")]))
+    assert_rows(later.read(), [(m, day(f"2024-01-0{n}")) for n, m in enumerate("ABC", start=1)])
+
+
 def test_a_damaged_checkpoint_store_is_an_error_and_not_a_fresh_start(spark, warehouse, tmp_path):
     CheckpointStore(warehouse, str(tmp_path)).seed()
     [note] = (tmp_path / "run_checkpoints" / "_commits").glob("*.json")

@@ -77,6 +77,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     default = datetime.now(timezone.utc).date() if parameter.name == "today" else parameter.default
     if kind is date:
         reading = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    elif kind is bool:
+        reading = {"action": "store_true"}
     elif isinstance(kind, EnumMeta):
         reading = {"type": kind, "metavar": "|".join(member.value for member in kind)}
     elif typing.get_origin(kind) is Sequence:

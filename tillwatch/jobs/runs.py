@@ -49,17 +49,22 @@ def market_quality_run(
     market: str = "XA",
     today: date = TODAY,
     lookback_days: int = 0,
+    allow_store_suffixes: bool = False,
     output: str | None = None,
+    report: str | None = None,
 ) -> DataFrame:
     """Check one market's new sales as its rules say, store eight results, advance its checkpoint.
 
     Returns a row per result with the rows now stored for the market, and the new checkpoint. A
-    market without a profile or a checkpoint is not run and gives no rows.
+    market without a profile or a checkpoint is not run and gives no rows. If ``report`` names a
+    folder, the market's stored results are also merged into a report of text files there.
     """
-    options = Options(lookback_days=lookback_days)
+    options = Options(lookback_days=lookback_days, allow_store_suffixes=allow_store_suffixes)
     folder = output_folder(spark, output)
     run = QualityRun(Warehouse(spark, data_dir), folder, today, [market], options=options)
     run.execute()
+    if report:
+        run.export(report)
     return run.status()
 
 
@@ -69,17 +74,22 @@ def all_markets_quality_run(
     *,
     today: date = TODAY,
     lookback_days: int = 0,
+    allow_store_suffixes: bool = False,
     output: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Check all markets in one run, each by its own rules and from its own checkpoint.
 
     Returns a row per profiled market with the size of its slice, its stored rows in each result and
-    its new checkpoint. A market without a checkpoint is listed as skipped.
+    its new checkpoint. A market without a checkpoint is listed as skipped. With ``compact``, each
+    table's many small writes are folded into one afterwards.
     """
     warehouse = Warehouse(spark, data_dir)
-    options = Options(lookback_days=lookback_days)
+    options = Options(lookback_days=lookback_days, allow_store_suffixes=allow_store_suffixes)
     run = QualityRun(warehouse, output_folder(spark, output), today, options=options)
     slices = run.execute()
+    if compact:
+        run.compact()
     counts = [
         F.max(F.when(F.col("result") == result, F.col("row_count"))).alias(column)
         for result, column in _OVERVIEW_COLUMNS.items()

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.markets import in_markets
+from tillwatch.operators.merging import side_by_side
+from tillwatch.runtime import local_frame
 from tillwatch.sources.schemas import CHECKPOINTS
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.storage.table import Table
-from tillwatch.storage.updates import merge_into
+from tillwatch.storage.updates import partitions_of
 
 
 class CheckpointStore:
-    """The checkpoints of one output location, which start as those in the warehouse.
+    """The checkpoints of one output location. A market without one starts at the warehouse's.
 
     Each market has a partition of its own, so runs of different markets can end at the same time.
     """
@@ -28,17 +33,25 @@ class CheckpointStore:
 
     def read(self) -> DataFrame:
         """The checkpoints in force. A store that cannot be read is an error, not an empty store."""
-        return self.table.read() if self.table.exists() else self._warehouse.checkpoints()
+        initial = self._warehouse.checkpoints()
+        if not self.table.exists():
+            return initial
+        both = side_by_side([self.table.read(), initial.toDF("market", "initial")], ["market"])
+        return both.select("market", F.coalesce("latest_date", "initial").alias("latest_date"))
 
     def advance(self, latest_dates: DataFrame) -> None:
         """Move markets on to their ``latest_date``, but never back. Other entries stay."""
-
-        def later_of(stored: DataFrame, offered: DataFrame) -> DataFrame:
-            both = stored.unionByName(offered)
-            return both.groupBy("market").agg(F.max("latest_date").alias("latest_date"))
-
         found = latest_dates.where(F.isnotnull("latest_date"))
+        pooled = self.read().unionByName(found)
+        later = pooled.groupBy("market").agg(F.max("latest_date").alias("latest_date"))
         if self.table.exists():
-            merge_into(self.table, found, later_of)
+            moved = partitions_of(found, self.table)
+            self.table.replace(later.where(in_markets(moved["market"])), moved)
         else:
-            self.table.replace(later_of(self._warehouse.checkpoints(), found))
+            self.table.replace(later)
+
+    def reset(self, market: str, day: date) -> None:
+        """Make a market's next run start on the given day, even if that is an earlier one."""
+        self.seed()
+        entry = local_frame(self._warehouse.spark, [(market, day)], CHECKPOINTS)
+        self.table.replace(entry, {"market": [market]})

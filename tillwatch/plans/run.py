@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.plans.checkpoints import CheckpointStore
-from tillwatch.plans.results import ALL_RESULTS, Result
+from tillwatch.plans.results import ALL_RESULTS, Result, open_report
 from tillwatch.plans.suite import Options, Suite
 from tillwatch.runtime import cached_if_small, collect_small, concurrently, local_frame, union_all
 from tillwatch.sources.markets import load_markets
@@ -81,13 +81,22 @@ class QualityRun:
 
         concurrently(self.spark, [partial(store_one, result) for result in results])
 
+    def stored_results(self) -> dict[str, DataFrame]:
+        """The rows that each result holds for this run's markets right now."""
+        own = {"country": self.suite.countries().values()}
+        return {name: table.read(own) for name, table in self.tables.items()}
+
+    def export(self, folder: str) -> None:
+        """Merge the ``stored_results`` into a report of text files."""
+        if self.suite.markets:
+            open_report(self.spark, folder).export(self.stored_results())
+
     def status(self) -> DataFrame:
         """What is stored right now: per market and result, ``row_count`` and ``checkpoint``."""
         countries = self.suite.countries()
-        own = {"country": countries.values()}
         stored = union_all(
-            table.read(own).select("country", F.lit(name).alias("result"))
-            for name, table in self.tables.items()
+            rows.select("country", F.lit(name).alias("result"))
+            for name, rows in self.stored_results().items()
         )
         counts = stored.groupBy("country", "result").agg(F.count("*").alias("row_count"))
         slots = [(*market, name) for market in countries.items() for name in self.tables]

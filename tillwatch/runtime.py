@@ -27,6 +27,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
