@@ -34,7 +34,9 @@ def all_present(*names: str) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the order given."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+    # Unlike ``array_compact``, this stays inside Spark's generated code.
+    names = [F.when(holds, name).otherwise("") for name, holds in conditions.items()]
+    return F.array_remove(F.array(*names), "")
 
 
 def joined_names_where(conditions: Mapping[str, Column]) -> Column:

@@ -111,7 +111,8 @@ class Table:
             _FOLDER_KEY + column: F.url_encode(F.col(column).cast("string"))
             for column in self.partition_by
         }
-        rows.to(self.schema).withColumns(names).write.partitionBy(*names).parquet(folder.uri)
+        filed = rows.selectExpr(*[f"`{name}`" for name in self.schema.names]).withColumns(names)
+        filed.write.partitionBy(*names).parquet(folder.uri)
 
         parts = [""]
         for _ in self.partition_by:
