@@ -55,9 +55,12 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, text: str) -> None:
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing."""
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         with closing(self._files.create(draft._path, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         if not self._files.rename(draft._path, self._path):
             raise OSError(f"could not publish {self.uri}")
