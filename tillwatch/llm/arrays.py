@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Work arrays take some twenty times the bytes of the texts that they are made from.
 SLICE_BYTES = 4 * 1024**2
@@ -90,3 +91,22 @@ def split_words(
     letters = data[inside]
     words = to_binary(letters, np.append(np.flatnonzero(begins[inside]), len(letters)))
     return words.dictionary_encode(), np.searchsorted(np.flatnonzero(begins), offsets)
+
+
+def places_in(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """Where each of some distinct words stands in a longer list of distinct words, or -1."""
+    # Hashing the shorter list keeps the table in the processor's cache.
+    matches = pc.index_in(known, value_set=words).fill_null(-1).to_numpy()
+    found = np.flatnonzero(matches >= 0)
+    places = np.full(len(words), -1)
+    places[matches[found]] = found
+    return places
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the sets of all given pairs. ``roots`` holds the least member of each one's set."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((above := roots[roots]) != roots).any():
+            roots[:] = above

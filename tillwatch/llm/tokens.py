@@ -21,11 +21,11 @@ from tokenizers import Tokenizer
 from tillwatch.llm import arrays
 
 # What a Python worker remembers between batches. Beyond either limit it forgets the later half.
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 1_500_000
 MAX_CACHED_BYTES = 32 * 1024**2
 
 # The tokenizer keeps about a hundred bytes per token while it works.
-_BYTES_PER_CALL = 128 * 1024
+_BYTES_PER_CALL = 16 * 1024
 
 # The last byte but one of every white space character outside ASCII, in UTF-8.
 _IN_WIDE_SPACE = arrays.byte_set(b"\x80\x81\x9a\xc2")
@@ -107,16 +107,21 @@ class _Lexicon:
             self.words = self.words[: len(self.words) // 2]
             self.offsets = self.offsets[: len(self.words) + 1]
             self.ids = self.ids[: self.offsets[-1]]
-        known = len(self.words)
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        ids, lengths = [self.ids], [np.diff(self.offsets)]
-        for new in arrays.slices(numbered.dictionary[known:], _BYTES_PER_CALL):
-            encoded = self._tokenize(new.cast(pa.large_string()).to_numpy(False).tolist())
+        batch = words.dictionary_encode()
+        places = arrays.places_in(self.words, batch.dictionary)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.words) + np.arange(len(new))
+        self._add(batch.dictionary.take(new))
+        return places.take(batch.indices.to_numpy())
+
+    def _add(self, words: pa.Array) -> None:
+        ids, offsets = [self.ids], [self.offsets]
+        for part in arrays.slices(words, _BYTES_PER_CALL):
+            encoded = self._tokenize(part.cast(pa.large_string()).to_numpy(False).tolist())
             ids.append(np.fromiter(chain.from_iterable(encoded), self.ids.dtype))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
-        self.words, self.ids = numbered.dictionary, np.concatenate(ids)
-        self.offsets = arrays.offsets_of(np.concatenate(lengths))
-        return numbered.indices.to_numpy()[known:]
+            offsets.append(offsets[-1][-1] + np.fromiter(map(len, encoded), np.int64).cumsum())
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids, self.offsets = np.concatenate(ids), np.concatenate(offsets)
 
     def _tokenize(self, texts: list[str]) -> list[list[int]]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
