@@ -79,6 +79,12 @@ def slices(rows: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (rows[span] for span in spans(from_binary(rows)[1], size))
 
 
+def sliced_by(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches of rows as ``slices`` would cut one of their columns."""
+    for batch in batches:
+        yield from (batch[span] for span in spans(from_binary(batch[column])[1], SLICE_BYTES))
+
+
 def split_words(
     texts: pa.Array, separators: np.ndarray = WHITE_SPACE
 ) -> tuple[pa.DictionaryArray, np.ndarray]:

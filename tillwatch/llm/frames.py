@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch import tuning
 from tillwatch.operators.components import least_connected_nodes
 from tillwatch.operators.joins import join_null_safe, lookup_join
-from tillwatch.runtime import checkpoint, checkpoint_and_measure, output_folder
+from tillwatch.runtime import checkpoint, checkpoint_and_measure, output_folder, session_settings
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,16 +23,17 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
-def fold_of(doc_id: Column | str, folds: int) -> Column:
+def fold_of(doc_id: str, folds: int) -> Column:
     """A split of the documents that any tool can reproduce: the CRC-32 of the id's text."""
-    return F.crc32(F.concat(doc_id).cast("binary")) % folds
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
 def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute wide rows once into a Parquet table in the shared folder, to be read by column."""
     spark = rows.sparkSession
     folder = output_folder(spark, None)
-    rows.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
+    with session_settings(spark, tuning.FEW_FOLDERS if partition_by else {}):
+        rows.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

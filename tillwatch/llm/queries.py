@@ -6,18 +6,29 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import mixing, simhash, url_filter
+from tillwatch.llm import frames, mixing, pseudonyms, quality, simhash, url_filter
+from tillwatch.llm.lm_scoring import score_documents
+from tillwatch.llm.packing import Packer, cut_into_pieces
 from tillwatch.llm.pivot_index import PivotIndex
 from tillwatch.llm.token_store import TokenStore, write_tokens
 from tillwatch.llm.tokens import Encoder
+from tillwatch.llm.toxicity import ToxicityModel, fit_toxicity
 from tillwatch.runtime import output_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 
+SEQUENCE_TOKENS = 1_024
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 3
+TOXIC_FROM = 0.3
+
+# Spark hides a setting with "secret" in its name from its logs.
+KEY_SETTING = "spark.tillwatch.llm.pseudonymSecret"
+_TRIAL_KEY = "public key for trial runs"
 
 # The verdict, host and path of each rule.
 URL_RULES = [
@@ -39,6 +50,28 @@ def plan_mix(documents: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(documents, weights, budget=1.5, max_epochs=2)
 
 
+def document_pieces(documents: DataFrame) -> DataFrame:
+    return cut_into_pieces(documents, Encoder.load(BYTE_TOKENIZER, end_id=2), SEQUENCE_TOKENS)
+
+
+def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has seen no label of the held-out quarter, on which it can be judged."""
+    return fit_toxicity(documents, labels.where(~_held_out(folds=4)))
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None:
+        logging.getLogger(__name__).warning("Set %s, or anyone can undo pseudonyms", KEY_SETTING)
+    return (_TRIAL_KEY if key is None else key).encode()
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, and its checksum."""
+    pieces = document_pieces(read_table(spark, data_dir, "documents"))
+    return Packer(SEQUENCE_TOKENS).pack(pieces.drop("ids"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near-duplicates."""
     documents = read_table(spark, data_dir, "documents")
@@ -61,12 +94,44 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_table(spark, data_dir, "documents")).usage()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was kept from the model."""
+    documents = read_table(spark, data_dir, "documents")
+    model = train_toxicity(documents, read_table(spark, data_dir, "labels"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return model.score(documents).select("doc_id", _held_out(folds=4), "score", predicted)
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, its group, and whether it is the one kept."""
     return PivotIndex(threshold=0.9).near_duplicates(read_table(spark, data_dir, "embeddings"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, its probability of being good, and whether it is kept."""
+    verdicts, _ = quality.assess_quality(read_table(spark, data_dir, "documents"))
+    return verdicts
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms, and how many values of which kinds they replace."""
+    texts = pseudonyms.audit(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
+    kinds = F.array_join(F.array_sort(F.array_distinct("kinds")), ",").alias("kinds")
+    return texts.select("doc_id", "text", F.size("kinds").alias("n_replaced"), kinds)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a word unigram and under the attention model."""
+    documents, encoder = read_table(spark, data_dir, "documents"), Encoder.load(WORD_TOKENIZER)
+    scores, _ = score_documents(documents, encoder, _held_out(folds=7))
+    return scores
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule that decides each page's URL. A page that no rule fits is allowed."""
     rules = url_filter.rule_table(spark, URL_RULES)
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def _held_out(folds: int) -> Column:
+    return frames.fold_of("doc_id", folds).eqNullSafe(2).alias("held_out")

@@ -178,19 +178,18 @@ def _write_shards(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
         with _writing(folder, _SHARD_FILE.format(shard)) as payload:
-            for batch in batches:
-                for span in arrays.spans(arrays.from_binary(batch["text"])[1], arrays.SLICE_BYTES):
-                    ids, offsets = encoder.encode(batch["text"][span])
-                    payload.write(ids.tobytes())
-                    yield pa.record_batch(
-                        {
-                            "doc_id": batch["doc_id"][span],
-                            "shard": np.full(len(offsets) - 1, shard),
-                            "offset": written + offsets[:-1],
-                            "n_tokens": np.diff(offsets),
-                        }
-                    )
-                    written += len(ids)
+            for batch in arrays.sliced_by(batches, "text"):
+                ids, offsets = encoder.encode(batch["text"])
+                payload.write(ids.tobytes())
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"],
+                        "shard": np.full(len(batch), shard),
+                        "offset": written + offsets[:-1],
+                        "n_tokens": np.diff(offsets),
+                    }
+                )
+                written += len(ids)
 
     # The input partition lets even identical rows spread over several shards.
     rows = documents.select(
