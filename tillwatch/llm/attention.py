@@ -24,13 +24,15 @@ _MAX_LOGIT = 30
 
 @dataclass(frozen=True)
 class Architecture:
-    width: int = 16
-    hidden: int = 32
+    """The default is as small as it is so that it can be trained on a whole corpus without GPUs."""
+
+    width: int = 8
+    hidden: int = 8
     # A window has this many positions, and predicts at the last ``stride`` of them.
-    context: int = 24
-    stride: int = 16
+    context: int = 16
+    stride: int = 12
     # There are this many groups of this many symbols each.
-    branches: int = 32
+    branches: int = 16
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.context:
@@ -59,9 +61,11 @@ class Architecture:
 
     def unpack(self, parameters: np.ndarray) -> dict[str, np.ndarray]:
         """The matrices as views of one flat array."""
-        shapes = self.shapes()
-        parts = np.split(parameters, np.cumsum([math.prod(shape) for shape in shapes.values()]))
-        return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+        matrices, end = {}, 0
+        for name, shape in self.shapes().items():
+            start, end = end, end + math.prod(shape)
+            matrices[name] = parameters[start:end].reshape(shape)
+        return matrices
 
     def initial_parameters(self, symbol_counts: np.ndarray, seed: int = 0) -> np.ndarray:
         """Random matrices, and biases with which the model starts out as the symbols' unigram."""
@@ -99,7 +103,8 @@ class Windows:
         every = np.lib.stride_tricks.sliding_window_view(self._stream, self.shape.context + 1)
         for first in range(0, len(order), size):
             chosen = order[first : first + size]
-            yield every[self._starts[chosen]], np.arange(self.shape.stride) < self._left[chosen, None]
+            is_inside = np.arange(self.shape.stride) < self._left[chosen, None]
+            yield every[self._starts[chosen]], is_inside
 
 
 class Network:
@@ -123,7 +128,7 @@ class Prediction:
         self.keys += weights["position"]
         self.own = _rows(self.keys[:, -shape.stride :])
         self.queries = self._by_window(self.own @ weights["query"])
-        self.attention = _softmax(self.queries @ _transposed(self.keys), network.visible)
+        self.attention = _softmax(self.queries @ self.keys.mT, network.visible)
         self.gathered = _rows(self.attention @ self.keys)
         self.mixed = self.own + self.gathered @ weights["value"]
         self.wide = (self.mixed @ weights["widen"]).clip(0, np.inf)
@@ -168,17 +173,17 @@ class Prediction:
 
         by["value"][:] = self.gathered.T @ d_mixed
         d_gathered = self._by_window(d_mixed @ weights["value"].T)
-        d_scores = d_gathered @ _transposed(self.keys)
+        d_scores = d_gathered @ self.keys.mT
         d_scores -= _sums(d_scores * self.attention)
         d_scores *= self.attention
         d_queries = _rows(d_scores @ self.keys)
         by["query"][:] = self.own.T @ d_queries
-        d_keys = _transposed(self.attention) @ d_gathered + _transposed(d_scores) @ self.queries
+        d_keys = self.attention.mT @ d_gathered + d_scores.mT @ self.queries
         d_keys[:, -shape.stride :] += self._by_window(d_mixed + d_queries @ weights["query"].T)
 
         by["position"][:] = d_keys.sum(axis=0)
         for column, changes in zip(by["symbol"].T, _rows(d_keys).T):
-            column[:] = np.bincount(self.inputs.ravel(), changes, shape.symbols)
+            np.add.at(column, self.inputs.ravel(), changes)
         return flat
 
     def _by_window(self, rows: np.ndarray) -> np.ndarray:
@@ -192,10 +197,6 @@ def _rows(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
 
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    return matrices.transpose(0, 2, 1)
-
-
 def _sums(values: np.ndarray) -> np.ndarray:
     """Sums along the last axis. For short rows a matrix product is far faster than ``sum``."""
     return (_rows(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)

@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ class LanguageModel:
         return cls(shape, parameters, symbols, log_shares, encoder.dtype, encoder.end_id)
 
     def trained_on(self, encoded: DataFrame, rate: float) -> LanguageModel:
-        """The model after a round: the copies that tasks train on ``ids``, averaged by their steps."""
+        """The average, weighted by their steps, of the copies that tasks train on ``ids``."""
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             network = Network(self.shape, self.parameters.copy())
@@ -69,7 +70,7 @@ class LanguageModel:
         return replace(self, parameters=(sums[:-1] / sums[-1]).astype("f4")) if sums[-1] else self
 
     def score(self, ids: Column | str) -> Column:
-        """The log10 probability of a document's ids, the end id included."""
+        """The log10 probability of a document's ``subword_ids``."""
 
         @F.arrow_udf("double")
         def log_probability(batch: pa.Array) -> pa.Array:
@@ -94,6 +95,17 @@ class LanguageModel:
         return windows.batches(order, _BATCH_TOKENS // self.shape.stride + 1)
 
 
+def subword_ids(text: Column | str, encoder: Encoder) -> Column:
+    """What the model reads: the ids of a text with A-Z as a-z, and the end id, as raw bytes."""
+
+    @F.arrow_udf("binary")
+    def token_ids(texts: pa.Array) -> pa.Array:
+        parts = (encoder.encode(pc.ascii_lower(part)) for part in arrays.slices(texts))
+        return pa.concat_arrays([arrays.to_binary(*part) for part in parts]).cast(pa.binary())
+
+    return token_ids(text)
+
+
 def score_documents(
     documents: DataFrame,
     encoder: Encoder,
@@ -118,7 +130,7 @@ def score_documents(
     encoded = texts.withColumns(
         {
             "words": unigram.look_up("text", max_common_words),
-            "ids": encoder.ids("text"),
+            "ids": subword_ids("text", encoder),
             "row": F.monotonically_increasing_id(),
         }
     )

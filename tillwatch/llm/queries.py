@@ -20,7 +20,9 @@ from tillwatch.llm.tokens import Encoder
 from tillwatch.llm.toxicity import ToxicityModel, fit_toxicity
 from tillwatch.runtime import output_folder
 
-BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+STORE_TOKENIZER = "word_bpe_49k.json"
+SCORING_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 
 SEQUENCE_TOKENS = 1_024
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 3
@@ -51,7 +53,7 @@ def plan_mix(documents: DataFrame) -> mixing.Mix:
 
 
 def document_pieces(documents: DataFrame) -> DataFrame:
-    return cut_into_pieces(documents, Encoder.load(BYTE_TOKENIZER, end_id=2), SEQUENCE_TOKENS)
+    return cut_into_pieces(documents, Encoder.load(PACKING_TOKENIZER, end_id=2), SEQUENCE_TOKENS)
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -82,7 +84,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write all documents to a token store, and read each back through its index for a checksum."""
     folder = output_folder(spark, output)
-    encoder = Encoder.load(WORD_TOKENIZER, end_id=1)
+    encoder = Encoder.load(STORE_TOKENIZER, end_id=1)
     written = write_tokens(read_table(spark, data_dir, "documents"), encoder, folder)
     store = TokenStore.open(written.folder)
     documents = store.lookup(store.keys(spark))
@@ -122,7 +124,7 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a word unigram and under the attention model."""
-    documents, encoder = read_table(spark, data_dir, "documents"), Encoder.load(WORD_TOKENIZER)
+    documents, encoder = read_table(spark, data_dir, "documents"), Encoder.load(SCORING_TOKENIZER)
     scores, _ = score_documents(documents, encoder, _held_out(folds=7))
     return scores
 

@@ -1,12 +1,14 @@
 """Token ids of whole texts, the same as the tokenizer's own but several times faster.
 
-Most tokenizers never merge across the space before a word. So texts are cut there, each distinct
-word goes through the tokenizer once, and numpy puts the ids together.
+Most tokenizers never merge across the space before a word, or the punctuation after it. So texts
+are cut there, each distinct word goes through the tokenizer once, and numpy puts the ids together.
 """
 
 from __future__ import annotations
 
+import base64
 import os
+import string
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
@@ -14,9 +16,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+import tiktoken
+import tokenizers
 
 from tillwatch.llm import arrays
 
@@ -24,14 +25,18 @@ from tillwatch.llm import arrays
 MAX_CACHED_WORDS = 1_500_000
 MAX_CACHED_BYTES = 32 * 1024**2
 
-# The tokenizer keeps about a hundred bytes per token while it works.
+# How byte-level rank files expect a text to be split before any merging.
+RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# A tokenizer keeps about a hundred bytes per token while it works.
 _BYTES_PER_CALL = 16 * 1024
 
+_WORD_ENDS = " \n!#$%&*,."
+_LETTERS = arrays.byte_set(string.ascii_letters.encode())
+
 # The last byte but one of every white space character outside ASCII, in UTF-8.
 _IN_WIDE_SPACE = arrays.byte_set(b"\x80\x81\x9a\xc2")
 
-_PROBE_WORDS = ["It's", " 12", "  Café,\n\nthe", " \n end", " of", " the", " (line). "]
-
 
 @dataclass(frozen=True)
 class Encoder:
@@ -43,12 +48,12 @@ class Encoder:
 
     @classmethod
     def load(cls, name: str, end_id: int | None = None, folder: str | None = None) -> Encoder:
-        """Read a file of the tokenizers library from a folder, by default ``$TOKENIZER_DIR``.
+        """Read a tokenizers JSON file or a tiktoken rank file, by default from ``$TOKENIZER_DIR``.
 
         Without an ``end_id``, documents end with a new id that no text can produce.
         """
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
-        size = Tokenizer.from_str(definition).get_vocab_size()
+        size = _open(definition).size
         end_id = size if end_id is None else end_id
         return cls(definition, end_id, max(size, end_id + 1))
 
@@ -62,36 +67,71 @@ class Encoder:
         ids, offsets = _lexicon(self.definition, self.dtype).encode(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def ids(self, text: Column | str) -> Column:
-        """A text's ids and the end id, as raw bytes of ``dtype``."""
 
-        @F.arrow_udf("binary")
-        def token_ids(texts: pa.Array) -> pa.Array:
-            encoded = [arrays.to_binary(*self.encode(part)) for part in arrays.slices(texts)]
-            return pa.concat_arrays(encoded).cast(pa.binary())
+class _JsonTokenizer:
+    def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._own = tokenizers.Tokenizer.from_str(definition)
+        self._own.no_truncation()
+        self._own.no_padding()
+        self.size = self._own.get_vocab_size()
+        self.word_ends = "".join(filter(self._always_splits_at, _WORD_ENDS))
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [own.ids for own in self._own.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _always_splits_at(self, mark: str) -> bool:
+        added = self._own.get_added_tokens_decoder().values()
+        if self._own.pre_tokenizer is None or any(mark in own.content for own in added):
+            return False
+        first, second = "one", f"{mark}more"
+        (_, first_span), *_ = self._own.pre_tokenizer.pre_tokenize_str(first + second)
+        together, before, after = self.encode([first + second, first, second])
+        return first_span == (0, len(first)) and together == before + after
+
+
+class _RankTokenizer:
+    """tiktoken fails on endless runs of one kind of character, so it gets those in parts."""
+
+    word_ends = _WORD_ENDS
+    _LONGEST_RUN = 10_000
+
+    def __init__(self, definition: str):
+        lines = map(str.split, definition.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        own = tiktoken.Encoding(
+            "ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        self.size, self._encode = own.n_vocab, own.encode_ordinary
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        is_short = max(map(len, texts)) <= self._LONGEST_RUN
+        return list(map(self._encode if is_short else self._encode_in_parts, texts))
 
-        return token_ids(text)
+    def _encode_in_parts(self, text: str) -> list[int]:
+        parts = (text[at : at + self._LONGEST_RUN] for at in range(0, len(text), self._LONGEST_RUN))
+        return list(chain.from_iterable(map(self._encode, parts)))
+
+
+def _open(definition: str) -> _JsonTokenizer | _RankTokenizer:
+    is_json = definition.lstrip().startswith("{")
+    return _JsonTokenizer(definition) if is_json else _RankTokenizer(definition)
 
 
 class _Lexicon:
     """The words that a worker has met, in that order, with the ids of each."""
 
     def __init__(self, definition: str, dtype: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = _open(definition)
+        self.word_ends = arrays.byte_set(self.tokenizer.word_ends.encode())
         self.words = pa.array([], pa.large_binary())
         self.ids, self.offsets = np.zeros(0, dtype), np.zeros(1, np.int64)
-        self.works_by_word = self._keeps_words_apart()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = arrays.from_binary(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.works_by_word:
-            is_cut[_spaces_after_words(data)] = True
-        is_cut[text_offsets] = True
+        is_cut[self._ends_of_words(data)] = is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         numbers = self._number(arrays.to_binary(data, cuts))
@@ -100,6 +140,14 @@ class _Lexicon:
         ids = self.ids.take(arrays.ranges(starts, lengths))
         return ids, arrays.offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
+    def _ends_of_words(self, data: np.ndarray) -> np.ndarray:
+        """Where a mark follows a letter, or a space follows anything but white space."""
+        places = np.flatnonzero(data <= ord(max(_WORD_ENDS)))
+        mark, last, last_but_one = (data.take(places - back, mode="clip") for back in range(3))
+        maybe_white = (last <= ord(" ")) | ((last >= 0x80) & _IN_WIDE_SPACE.take(last_but_one))
+        is_end = _LETTERS.take(last) | ((mark == ord(" ")) & ~maybe_white)
+        return places[is_end & self.word_ends.take(mark)]
+
     def _number(self, words: pa.Array) -> np.ndarray:
         """The place of each word in the lexicon, after the new ones have been added."""
         while len(self.words) > MAX_CACHED_WORDS or self.words.nbytes > MAX_CACHED_BYTES:
@@ -117,31 +165,11 @@ class _Lexicon:
     def _add(self, words: pa.Array) -> None:
         ids, offsets = [self.ids], [self.offsets]
         for part in arrays.slices(words, _BYTES_PER_CALL):
-            encoded = self._tokenize(part.cast(pa.large_string()).to_numpy(False).tolist())
+            encoded = self.tokenizer.encode(part.cast(pa.large_string()).to_numpy(False).tolist())
             ids.append(np.fromiter(chain.from_iterable(encoded), self.ids.dtype))
             offsets.append(offsets[-1][-1] + np.fromiter(map(len, encoded), np.int64).cumsum())
         self.words = pa.concat_arrays([self.words, words])
         self.ids, self.offsets = np.concatenate(ids), np.concatenate(offsets)
 
-    def _tokenize(self, texts: list[str]) -> list[list[int]]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    def _keeps_words_apart(self) -> bool:
-        """Whether texts may be cut between words. Any other tokenizer is given them whole."""
-        splitter = self.tokenizer.pre_tokenizer
-        if splitter is None or len(splitter.pre_tokenize_str("two words")) != 2:
-            return False
-        whole, *by_word = self._tokenize(["".join(_PROBE_WORDS), *_PROBE_WORDS])
-        return whole == list(chain.from_iterable(by_word))
-
 
 _lexicon = lru_cache(maxsize=1)(_Lexicon)
-
-
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The positions of the spaces that certainly do not follow other white space."""
-    spaces = np.flatnonzero(data == ord(" "))
-    last, last_but_one = data.take(spaces - 1, mode="clip"), data.take(spaces - 2, mode="clip")
-    maybe_wide_space = (last >= 0x80) & _IN_WIDE_SPACE.take(last_but_one)
-    return spaces[(last > ord(" ")) & ~maybe_wide_space]
