@@ -13,13 +13,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 from tillwatch.llm import arrays
 
-# Logits are clipped to this size, so that their exponentials need no shifting.
-_MAX_LOGIT = 30
+# Logits up to this size can be exponentiated as they are, which saves finding each row's largest.
+_SAFE_LOGIT = 40
+
+# Inputs start out distinct, attention nearly even, and the state without any say in the output.
+_INITIAL_SCALES = {"symbol": 2, "position": 2, "query": 0.3, "group": 0, "member": 0}
 
 
 @dataclass(frozen=True)
@@ -75,7 +79,8 @@ class Architecture:
         counts = symbol_counts.reshape(self.branches, self.branches)
         weights["group_bias"][:] = np.log(counts.sum(axis=1) / counts.sum())
         weights["member_bias"][:] = np.log(counts / counts.sum(axis=1, keepdims=True))
-        weights["group"][:] = weights["member"][:] = 0
+        for name, scale in _INITIAL_SCALES.items():
+            weights[name] *= scale
         weights["gate"] += 1
         return parameters
 
@@ -204,7 +209,11 @@ def _sums(values: np.ndarray) -> np.ndarray:
 
 def _softmax(logits: np.ndarray, visible: np.ndarray | None = None) -> np.ndarray:
     """Turn logits into probabilities in place. What is not visible gets exactly 0."""
-    np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    if max(logits.max(), -logits.min()) > _SAFE_LOGIT:
+        seen = logits if visible is None else np.where(visible > 0, logits, -np.inf)
+        logits -= reduce(np.maximum, np.moveaxis(seen, -1, 0))[..., None]
+        logits.clip(-2 * _SAFE_LOGIT, 0, out=logits)
+    np.exp(logits, out=logits)
     if visible is not None:
         logits *= visible
     logits *= 1 / _sums(logits)

@@ -28,7 +28,7 @@ from tillwatch.llm.tokens import Encoder
 from tillwatch.llm.unigram import Unigram
 
 _BATCH_TOKENS = 3_072
-_FIRST_RATE, _LAST_RATE = 0.02, 0.002
+_FIRST_RATE, _LAST_RATE = 0.04, 0.004
 
 
 @dataclass(frozen=True)

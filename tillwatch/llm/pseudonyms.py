@@ -180,7 +180,7 @@ FORMATS = (
     ),
     Format(
         "phone",
-        r"(?:\([0-9]{1,4}\) ?)?[0-9](?:[ -]?[0-9]){6,11}",
+        r"(?:\([0-9]{1,4}\) ?)?[0-9](?:[ -]?[0-9]){6,11}(?![-/:][0-9])",
         _characters,
         lead=r"\+(?:[0-9]{1,3}[ -]|[17]|[0-9]{2})",
     ),
