@@ -23,7 +23,7 @@ TODAY = date(2025, 1, 15)
 # With these settings nothing is broadcast or cached, and a handful of rows make a hot group.
 AS_IF_LARGE = {
     tuning.MAX_BROADCAST_BYTES.setting: "-1",
-    tuning.MAX_CACHED_ROWS.setting: "-1",
+    tuning.MAX_CACHED_BYTES.setting: "-1",
     tuning.HOT_GROUP_ROWS.setting: "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

@@ -30,9 +30,9 @@ def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in columns], strict=True))
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
+def assert_rows(actual: DataFrame | pa.Table | list[tuple], expected: Iterable[Sequence]) -> None:
     """The rows are the same in any order. Repeats count, and doubles may differ by rounding."""
-    found = sorted(rows_of(actual), key=_sort_key)
+    found = sorted(actual if isinstance(actual, list) else rows_of(actual), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
     for one, other in zip(found, wanted, strict=False):
         same = len(one) == len(other) and all(map(_same_value, one, other))

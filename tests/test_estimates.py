@@ -249,3 +249,10 @@ def test_a_mistyped_amount_ranks_first_unless_a_written_rule_already_catches_it(
     ranked = estimates.unusual_row_scores(spark, write_warehouse(tmp_path, usual + planted))
     assert_rows(ranked.select("transaction_key", "unusual_rank"), [(2, 1), (3, 2)])
     assert ranked.where("transaction_key = 3").first().oddest_trait == "quantity"
+
+
+def test_every_odd_row_of_a_retailer_is_ranked(spark, tmp_path):
+    usual = [sale(id=-n, store=f"U{n}") for n in range(1, 2_000)]
+    odd = [sale(id=n, store=f"O{n}", amount=1_000 - n) for n in range(1, 151)]
+    ranked = estimates.unusual_row_scores(spark, write_warehouse(tmp_path, usual + odd))
+    assert_rows(ranked.select("transaction_key", "unusual_rank"), [(n, n) for n in range(1, 151)])

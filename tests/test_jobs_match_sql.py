@@ -16,13 +16,17 @@ from tillwatch.sources import schemas
 
 JOBS = all_jobs()
 
-# Estimates, models, samples and file times have no one right answer, and have tests of their own.
+# Estimates, models, samples and file times have no one right answer, and a run that starts from
+# what another one stored is beyond one statement. They all have tests of their own.
 WITHOUT_SQL = {
     "approx_amount_quantiles",
     "approx_distinct_profile",
     "delivery_volume_forecast",
     "last_refresh",
+    "lookback_quality_run",
     "missing_amount_estimates",
+    "named_table_refresh",
+    "published_results",
     "sampled_error_rates",
     "store_dormancy_risk",
     "unusual_row_scores",

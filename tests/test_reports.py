@@ -5,6 +5,7 @@ from __future__ import annotations
 from math import inf, nan
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import TODAY, day, frame, retailers, sale, sales
 from tests.compare import assert_rows
@@ -173,7 +174,7 @@ def test_expected_columns_can_be_absent_misspelt_or_never_filled(spark):
     profiles = frame(spark, "market string, expected_columns array<string>", [("XA", expected)])
     rows = sales(spark, [sale(), sale(), sale(retailer_id=11), sale(retailer_id=11, store_id="")])
     assert_rows(
-        profiling.unfilled_columns(rows, profiles, rows.columns).drop("market"),
+        profiling.unfilled_columns(rows, profiles, F.lit(rows.columns)).drop("market"),
         [
             (None, "PROD_KEY", "wrong case", None),
             (None, "basket", "absent", None),

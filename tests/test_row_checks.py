@@ -130,7 +130,7 @@ def test_the_usual_kind_is_judged_per_market_and_ties_go_by_the_alphabet(spark):
 def test_only_the_declared_type_makes_a_column_numeric(spark):
     names = ["is_promo", "discount", "pos_sales_amt", "shelf_price_amt", "sales_date", "no_such"]
     chosen = frame(spark, "country string, column_name string", [("Aland", n) for n in names])
-    found = row_checks.non_numeric_findings(chosen, FEED)
+    found = row_checks.non_numeric_findings(chosen, F.lit(row_checks.non_numeric(FEED)))
     assert_rows(found, [("Aland", "Column not Numeric", name) for name in names[3:5]])
 
 

@@ -91,7 +91,13 @@ def test_stored_results_come_back_unchanged_from_a_text_report(spark, finished,
 
 
 @pytest.mark.parametrize(
-    "job", [runs.market_quality_run, runs.report_folder_export, runs.quality_run_restart]
+    "job",
+    [
+        runs.market_quality_run,
+        runs.report_folder_export,
+        runs.quality_run_restart,
+        runs.lookback_quality_run,
+    ],
 )
 def test_a_market_that_is_not_set_up_gives_no_rows_and_writes_nothing(spark, tmp_path, job):
     root = write_warehouse(tmp_path / "in", [sale(market="XZ")])
@@ -146,6 +152,47 @@ def test_rows_that_no_run_reaches_get_a_log_of_their_own(spark, tmp_path):
         assert_rows(log.select("record_id"), [(0,), (1,)])
 
 
+@pytest.mark.parametrize("steps", ["run deliver run late", "late run deliver late run late back"])
+def test_each_finding_ends_up_in_exactly_one_log(spark, tmp_path, steps):
+    """All rows carry the same load time, so that cannot tell which of them a run has seen."""
+    days = ["2023-12-31", None, "2024-02-01", "2024-03-04", "2024-02-02", "2024-03-09", None]
+    rows = [sale(id=number, amount=-1, day=text) for number, text in enumerate(days)]
+    root = write_warehouse(tmp_path / "in", rows[:4], rule_matrix=NEGATIVE_AMOUNTS)
+    output = str(tmp_path / "out")
+    actions = {
+        "deliver": lambda: deliver(root, rows[4:]),
+        "run": lambda: runs.market_quality_run(spark, root, output=output),
+        "back": lambda: runs.market_quality_run(spark, root, output=output, lookback_days=400),
+        "late": lambda: logs.late_violation_log(spark, root, output=output),
+    }
+    for step in steps.split():
+        actions[step]()
+    assert logged_ids(spark, output) == [2, 3, 5]
+    assert_rows(actions["late"]().select("record_id"), [(0,), (1,), (4,), (6,)])
+
+
+def test_the_calendar_log_extends_a_gap_from_the_next_day_and_measures_it_again(spark, tmp_path):
+    january = {"period_start_date": "2024-01-31", "period_end_date": "2024-02-29"}
+    series = {"country": "Aland", "product_name": "P1", "missing_period": "Month"}
+    root = write_warehouse(
+        tmp_path / "in",
+        [sale(day="2023-12-31")],
+        run_checkpoints=[{"market": "XA", "latest_date": "2023-12-01"}],
+        rule_matrix=rule_sheet("XA", ["check_missing_product"]),
+        product_gap_history=[series | january],
+    )
+
+    def months():
+        log = logs.calendar_gap_log(spark, root, output=str(tmp_path / "out"))
+        return log.where("missing_period = 'Month'").select(*log.columns[-3:])
+
+    assert_rows(months(), [(day("2024-01-01"), day("2024-01-31"), 31)])
+    deliver(root, [sale(day="2024-04-02")])
+    for _ in range(2):
+        assert_rows(months(), [(day("2024-01-01"), day("2024-03-31"), 91)])
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["calendar_gap_log"]
+
+
 def test_every_check_can_be_switched_on_for_every_column(spark, tmp_path):
     everything = rule_sheet("XA", **dict.fromkeys(schemas.COLUMN_CHECKS, schemas.FEED.names))
     daily = [sale(), sale(), sale(amount=-1, store=None, is_promo=True)]

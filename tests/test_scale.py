@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from tests.builders import AS_IF_LARGE, TODAY, frame
 from tests.compare import assert_rows, rows_of
 from tillwatch import runtime, tuning
-from tillwatch.jobs import faults, keys, rows
+from tillwatch.jobs import coverage, faults, keys, rows
 from tillwatch.jobs.defaults import single_row_checks
-from tillwatch.operators.dormancy import sales_drops
-from tillwatch.operators.duplicates import duplicate_rows
+from tillwatch.models.unusual_rows import rank_by_score
+from tillwatch.operators import joins
+from tillwatch.operators.dormancy import dormant_series, sales_drops
+from tillwatch.operators.duplicates import duplicate_rows, flag_duplicates
 from tillwatch.operators.findings import check_rows
-from tillwatch.operators.joins import join_null_safe, lookup_join, thin_out
+from tillwatch.operators.joins import join_null_safe, lookup_join, sparse_join
+from tillwatch.operators.running import running_total
 from tillwatch.plans.run import QualityRun
 from tillwatch.runtime import session_settings
 from tillwatch.sources.feeds import Feed
@@ -51,6 +54,20 @@ def largest_share_of_a_task(result) -> float:
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture
+def shuffled(monkeypatch) -> list:
+    """The rows that enter each shuffle join, dealt to its tasks as the join deals them."""
+    sides = []
+
+    def record(left, right, keys, how, large=False):
+        if large:
+            sides.append(left.repartition(F.xxhash64(*keys), *keys))
+        return join_null_safe(left, right, keys, how, large=large)
+
+    monkeypatch.setattr(joins, "join_null_safe", record)
+    return sides
+
+
 def test_any_number_of_row_checks_is_one_narrow_scan_without_a_shuffle(warehouse):
     plan = plan_of(check_rows(warehouse.sales(DAILY), single_row_checks(TODAY), {"XA": "Aland"}))
     [columns_read] = re.findall("ReadSchema: .*", plan)
@@ -66,6 +83,17 @@ def test_the_market_and_its_checkpoint_reach_both_scans(warehouse, tmp_path):
         assert "EqualTo(market,XA)" in filters and "GreaterThanOrEqual(sales_date" in filters
 
 
+def test_the_bounds_on_late_rows_reach_both_scans(spark, warehouse, tmp_path):
+    suite = QualityRun(warehouse, str(tmp_path), TODAY).suite
+    late = suite.findings_out_of_reach(suite.sales), coverage.unscanned_rows(spark, warehouse.root)
+    for result in late:
+        pushed = re.findall("PushedFilters: .*sales_date.*", plan_of(result))
+        assert len(pushed) == 2
+        for filters in pushed:
+            assert "LessThan(sales_date" in filters
+            assert "GreaterThanOrEqual(bq_insert_timestamp" in filters
+
+
 def test_a_feed_that_is_split_by_market_and_date_is_pruned(spark, warehouse, tmp_path):
     feed = warehouse.feeds[0]
     split = Feed(feed.name, str(tmp_path / "split"))
@@ -101,29 +129,24 @@ def test_the_retailer_lookup_is_broadcast_only_while_its_files_are_small(spark,
         assert "Broadcast" not in plan_of(keys.retailer_lookup_check(spark, warehouse.root))
 
 
-def test_thinning_out_is_skipped_when_the_keys_are_too_many(spark):
-    left, wanted = frame(spark, "key int", [(1,), (None,)]), frame(spark, "key int", [(None,)])
-    assert_rows(thin_out(left, wanted), [(None,)])
-    with session_settings(spark, AS_IF_LARGE):
-        assert thin_out(left, wanted) is left
-
-
+@pytest.mark.parametrize("join", [lookup_join, sparse_join])
 @pytest.mark.parametrize("size", ["size", None])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.usefixtures("as_if_large")
-def test_a_salted_join_gives_what_a_plain_one_gives(spark, how, size):
+def test_a_salted_join_gives_what_a_plain_one_gives(spark, how, size, join):
     keyed = [(key, n % 3) for key in ("hot", None, "hot but unmatched") for n in range(40)]
     left = frame(spark, "key string, n int", [*keyed, ("cold", 0), ("unmatched", 0)])
     right = frame(spark, "key string, size int", [("hot", 40), (None, 40), ("cold", 1), ("x", 99)])
     plain = rows_of(join_null_safe(left, right, ["key"], how))
-    assert_rows(lookup_join(left, right, ["key"], how, size=size), plain)
+    assert_rows(join(left, right, ["key"], how, size=size), plain)
 
 
+@pytest.mark.parametrize("join", [lookup_join, sparse_join])
 @pytest.mark.usefixtures("at_both_sizes")
-def test_keys_match_by_value_whatever_their_type_or_the_sign_of_their_zero(spark):
+def test_keys_match_by_value_whatever_their_type_or_the_sign_of_their_zero(spark, join):
     left = frame(spark, "id int, share double", [(1, -0.0), (2, math.nan), (3, 1.0)])
     right = frame(spark, "id bigint, share double", [(1, 0.0), (2, math.nan), (2**40, 1.0)])
-    assert_rows(lookup_join(left, right, ["id", "share"]).select("id"), [(1,), (2,)])
+    assert_rows(join(left, right, ["id", "share"]).select("id"), [(1,), (2,)])
 
 
 def test_exact_copies_that_make_up_a_third_of_all_rows_are_spread_over_all_tasks(spark):
@@ -148,6 +171,49 @@ def test_the_sales_of_a_hot_series_are_spread_over_all_tasks(spark):
         assert largest_share_of_a_task(drops) < 0.3
 
 
+@pytest.mark.parametrize("operator", [sales_drops, dormant_series])
+@pytest.mark.parametrize("filter_keys", ["1", "100000"])
+def test_a_hot_month_without_a_baseline_swamps_no_join_task(spark, shuffled, operator, filter_keys):
+    """A filter that is far too small lets such a month through, and then salting spreads it."""
+    sold = spark.range(0, 40_000, 1, 16).selectExpr(
+        "if(id < 3000, string(id DIV 3), 'hot') AS prod_key",
+        "make_date(2024, 1 + id % 3, 1 + id % 28) AS sales_date",
+        "cast(array(100 + id, 1 + id / 1e6, id DIV 3000)[int(id % 3)] AS decimal(38,9)) AS amount",
+    )
+    with session_settings(spark, {**UNAIDED, tuning.MAX_FILTER_KEYS.setting: filter_keys}):
+        assert operator(sold.withColumnRenamed("amount", "pos_sales_amt"), ["prod_key"]).count()
+        [entering] = shuffled
+        assert largest_share_of_a_task(entering) < 0.3
+        assert (entering.count() == 40_000) == (filter_keys == "1")
+
+
+@pytest.mark.parametrize(("filter_keys", "passes"), [("100000", 1), ("80", 3)])
+def test_only_likely_duplicates_are_shuffled_at_full_width(spark, shuffled, filter_keys, passes):
+    numbers = spark.range(20_000).selectExpr("id", "if(id % 100 = 1, id - 1, id) AS key")
+    day = "if(key < 900, NULL, date_add(DATE '2024-01-01', int(key DIV 1000)))"
+    sold, key = numbers.withColumn("sales_date", F.expr(day)), ["key", "sales_date"]
+    with session_settings(spark, {**UNAIDED, tuning.MAX_FILTER_KEYS.setting: filter_keys}):
+        flags = flag_duplicates(sold, key).select("id", "duplicate")
+        assert_rows(flags, [(n, n % 100 < 2) for n in range(20_000)])
+        assert len(shuffled) == passes
+        assert 400 <= sum(side.count() for side in shuffled) < 400 + 0.06 * 20_000
+
+
+def test_a_running_total_runs_on_across_lanes(spark):
+    cells = [(key, n // 4, n, n % 3) for key in ("a", None) for n in range(20)]
+    values = frame(spark, "key string, lane int, n int, value int", cells)
+    totals = running_total(values, F.col("value"), "before", ["key"], "lane", ["n"])
+    assert_rows(totals, [(*row, sum(n % 3 for n in range(row[2]))) for row in cells])
+
+
+def test_no_task_ranks_a_whole_retailer(spark):
+    scored = spark.range(5_000).selectExpr("'XA' market", "1 retailer_id", "3 + id / 1e3 AS score")
+    with session_settings(spark, UNAIDED):
+        ranked = rank_by_score(scored)
+        assert [row[-1] for row in sorted(rows_of(ranked))] == list(range(5_000, 0, -1))
+        assert largest_share_of_a_task(ranked.where("unusual_rank > 0")) < 0.3
+
+
 def test_a_salted_shuffle_that_is_lost_and_redone_sends_every_row_to_the_same_task(spark):
     shuffled = spark.range(3000).selectExpr("id % 3 AS key", "id % 700 AS n").repartition("n")
     with session_settings(spark, UNAIDED):
@@ -166,9 +232,9 @@ def test_anything_too_large_to_be_a_setting_is_not_collected(spark):
 
 def test_rows_are_cached_only_up_to_the_limit_and_only_for_the_block(spark):
     numbers = spark.range(3)
-    with session_settings(spark, {tuning.MAX_CACHED_ROWS.setting: "3"}):
-        for row_count, is_cached in [(3, True), (4, False)]:
-            with runtime.cached_if_small(numbers, row_count):
+    with session_settings(spark, {tuning.MAX_CACHED_BYTES.setting: "3"}):
+        for size, is_cached in [(3, True), (4, False)]:
+            with runtime.cached_if_small(numbers, size):
                 assert numbers.is_cached == is_cached
             assert not numbers.is_cached
 

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import day, deliver, moment, rule_sheet, sale, sales, write_warehouse
 from tests.compare import assert_rows, rows_of
-from tillwatch.jobs import coverage, logs, settings
+from tillwatch.jobs import coverage, logs, profiles, runs, settings
+from tillwatch.jobs.rows import numeric_column_check
 from tillwatch.operators.rule_sheets import list_enabled_rules
+from tillwatch.plans.results import read_results
 from tillwatch.sources import schemas
 from tillwatch.sources.feeds import Feed, read_feeds, stream_feeds
 from tillwatch.sources.imports import read_checkpoint_file, read_rule_sheet
@@ -75,14 +79,80 @@ def test_a_source_that_is_listed_twice_is_refused_however_it_is_spelt(spark, tmp
         read_feeds(spark, [])
 
 
-def test_a_column_that_one_feed_drops_is_reported_missing(spark, tmp_path):
+def test_a_column_that_one_feed_drops_is_reported_but_stays_a_feed_column(spark, tmp_path):
     sheet = rule_sheet("XA", ["check_all_columns_exist", "get_total_columns"])
     profile = {"market": "XA", "country": "Aland", "expected_columns": ["store_id", "Prod_Key"]}
     root = write_warehouse(tmp_path, market_profiles=[profile], rule_matrix=sheet)
     narrow = sales(spark, [sale()]).drop("store_id")
-    narrow.write.mode("overwrite").parquet(f"{root}/pos_monthly.parquet")
-    summary = logs.table_summary(spark, root)
-    assert_rows(summary, [("Aland", "Prod_Key, store_id", None, 48, None, None, None)])
+    summaries = {"pos_monthly": ("Prod_Key", None, 49), DAILY: ("Prod_Key, store_id", None, 48)}
+    for feed, wanted in summaries.items():
+        narrow.write.mode("overwrite").parquet(f"{root}/{feed}.parquet")
+        assert_rows(logs.table_summary(spark, root), [("Aland", *wanted, None, None, None)])
+        problems = profiles.missing_columns(spark, root).select("column_name", "problem")
+        assert_rows(problems, [("store_id", "absent"), ("Prod_Key", "wrong case")])
+
+
+@pytest.mark.parametrize("feed", [DAILY, "pos_monthly"])
+def test_an_amount_that_turns_to_text_is_reported_and_still_checked(spark, tmp_path, feed):
+    amount, output = "pos_sales_amt", str(tmp_path / "out")
+    sheet = rule_sheet("XA", schemas.SWITCHES, numeric_check=[amount], check_negatives=[amount])
+    root = write_warehouse(tmp_path / "in", rule_matrix=sheet)
+    retyped = {amount: F.col(amount).cast("string"), "retailer_id": F.lit("10.0")}
+    rows = sales(spark, [sale(amount="-0.000000001"), sale()]).withColumns(retyped)
+    rows.write.mode("overwrite").parquet(f"{root}/{feed}.parquet")
+
+    assert_rows(numeric_column_check(spark, root), [("Aland", "Column not Numeric", amount)])
+    runs.market_quality_run(spark, root, output=output)
+    log = read_results(spark, output)["row_violation_log"]
+    assert_rows(
+        log.select("error_type", "sales_amount", "retailer_id"),
+        [("Column not Numeric", None, None), ("Negative Values", Decimal("-1e-9"), 10)],
+    )
+
+
+def test_a_rule_on_an_undeclared_column_follows_each_markets_own_feed(spark, tmp_path):
+    name, markets = "loyalty.id", {"XA": F.lit(0), "XB": F.lit(None).cast("date"), "XC": None}
+    rules = {"null_check": ["store_key", name], "sales_mismatch": [name, "pos_sales_amt"]}
+    root = write_warehouse(
+        tmp_path,
+        market_profiles=[dict(market=m, country=m, expected_columns=[name]) for m in markets],
+        run_checkpoints=[dict(market=m, latest_date="2024-01-01") for m in markets],
+        rule_matrix=[line for m in markets for line in rule_sheet(m, **rules)],
+    )
+    for market, cell in markets.items():
+        rows = sales(spark, [sale(store=None)])
+        (rows if cell is None else rows.withColumn(name, cell)).write.parquet(f"{root}/{market}")
+    feeds = [dict(name=DAILY, source=f"{root}/{m}", market=m) for m in markets]
+    (tmp_path / FEED_LIST).write_text(json.dumps(feeds))
+
+    blamed = [("XA", "store_key"), ("XA", f"{name}, pos_sales_amt"), ("XB", f"store_key, {name}")]
+    found = logs.row_violation_log(spark, root).select("country", "columns")
+    assert_rows(found, [*blamed, ("XC", "store_key")])
+    assert_rows(profiles.missing_columns(spark, root), [("XC", None, name, "absent", None)])
+    holes = settings.configuration_check(spark, root).select("market", "problem")
+    assert_rows(holes, [("XC", "unknown column")] * 2)
+
+
+def test_the_table_that_a_sheet_names_is_dated_by_its_storage(spark, tmp_path):
+    def sheet(market, table, dataset="d", switch="Yes"):
+        cells = dict(project_id="p", dataset_id=dataset, table_id=table, check_last_refresh=switch)
+        return {"market": market, "sheet_row": 1, **cells}
+
+    sheets = [sheet("A", DAILY), sheet("B", "POS_DAILY"), sheet("C", DAILY, dataset="NO")]
+    sheets += [sheet("D", None), sheet("E", DAILY, switch="yes "), sheet("F", "never_filled")]
+    root, written = write_warehouse(tmp_path, rule_matrix=sheets), moment("2031-05-01 10:00:00")
+    os.utime(deliver(root, [sale()]), (written.timestamp(), written.timestamp()))
+    spark.sql("CREATE TABLE never_filled (Location int) USING parquet")
+
+    known = [f"{root}/{DAILY}.parquet", "default.never_filled"]
+    *others, empty = sorted(rows_of(coverage.named_table_refresh(spark, root, tables=known)))
+    assert empty[:3] == ("F", "p.d.never_filled", "found") and empty[3] < written
+    assert others == [
+        ("A", "p.d.pos_daily", "found", written),
+        ("B", "p.d.POS_DAILY", "not found", None),
+        ("C", None, "not named", None),
+        ("D", None, "not named", None),
+    ]
 
 
 def test_the_last_refresh_is_the_newest_file_with_rows_of_the_market(spark, tmp_path):

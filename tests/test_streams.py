@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,12 +15,18 @@ from tests.awkward import write_awkward_warehouse
 from tests.builders import TODAY, day, deliver, sale, write_warehouse
 from tests.compare import assert_matches_sql, assert_rows
 from tillwatch.cli import all_jobs
+from tillwatch.functions.dates import utc_today
 from tillwatch.jobs import streams, streams_sql
+from tillwatch.jobs.defaults import single_row_checks
 from tillwatch.sources.feeds import stream_feeds
 from tillwatch.sources.warehouse import DAILY, Warehouse
 from tillwatch.storage.table import Table
 from tillwatch.streaming.dormant_products import track_dormant_products
-from tillwatch.streaming.monitors import track_duplicate_groups, track_monthly_totals
+from tillwatch.streaming.monitors import (
+    log_row_violations,
+    track_duplicate_groups,
+    track_monthly_totals,
+)
 from tillwatch.streaming.sinks import Destination
 
 STREAMS = {name: job for name, job in all_jobs().items() if job.__module__ == streams.__name__}
@@ -74,6 +82,42 @@ def test_a_late_row_fills_its_gap_and_can_open_earlier_ones(spark, tmp_path):
     assert_rows(mondays(), [(day("2024-01-08"),)])
 
 
+@pytest.mark.parametrize("name", ["stream_monthly_totals", "stream_retailer_gaps"])
+def test_resuming_on_a_later_day_equals_a_fresh_start_on_that_day(spark, tmp_path, name):
+    root, output = write_awkward_warehouse(tmp_path / "in"), str(tmp_path / "out")
+    early = STREAMS[name](spark, root, today=day("2024-06-26"), output=output).count()
+    resumed = STREAMS[name](spark, root, today=TODAY, output=output)
+    assert assert_matches_sql(resumed, getattr(streams_sql, name.upper()), root) > early
+
+
+def test_without_a_fixed_day_each_batch_goes_by_the_clock(spark, tmp_path):
+    dates = [utc_today() - timedelta(days=1), utc_today() + timedelta(days=40)]
+    rows = [sale(id=n, day=own, price_start_date=str(own)) for n, own in enumerate(dates)]
+    arriving = Warehouse(spark, write_warehouse(tmp_path / "in", rows)).arriving_sales(DAILY)
+    checks, to = single_row_checks(None), Destination(str(tmp_path / "log"))
+    log = log_row_violations(arriving, checks, {"XA": "Aland"}, to).finish()
+    assert_rows(log.select("record_id", "error_type"), [(1, "Invalid Date error")])
+    totals = track_monthly_totals(arriving, None, Destination(str(tmp_path / "totals"))).finish()
+    assert_rows(totals.select("month"), [(dates[0].replace(day=1),)])
+
+
+def test_a_batch_reads_the_digest_only_of_the_months_it_can_change(spark, tmp_path, monkeypatch):
+    year = [sale(day=date(2024, month, 3), amount=a) for month in range(1, 13) for a in (0, 50)]
+    root, output = write_warehouse(tmp_path / "in", year), str(tmp_path / "out")
+    streams.stream_dormant_products(spark, root, output=output)
+    deliver(root, [sale(day="2024-06-01")])
+    read, folders = [], Table.folders
+
+    def record(table, scope=None):
+        read.extend(re.findall(r"by_month=2024-(..)", " ".join(folders(table, scope))))
+        return folders(table, scope)
+
+    monkeypatch.setattr(Table, "folders", record)
+    alerts = streams.stream_dormant_products(spark, root, output=output)
+    assert set(read) == {"05", "06", "07"}
+    assert_matches_sql(alerts, streams_sql.STREAM_DORMANT_PRODUCTS, root)
+
+
 def test_an_alert_is_raised_revised_and_withdrawn_as_late_rows_move_the_mean(spark, tmp_path):
     sold = [("01-05", 100), ("02-01", 15), ("02-09", 5), ("03-01", 0)]
     root = write_warehouse(tmp_path / "in", [sale(day=f"2024-{d}", amount=a) for d, a in sold])
@@ -111,8 +155,9 @@ def test_small_batches_and_compaction_change_nothing(spark, tmp_path, track, sta
         ]
         deliver(root, rows)
     arriving = stream_feeds(spark, Warehouse(spark, root).feeds[:1], {"maxFilesPerTrigger": "1"})
-    live = track(arriving, Destination(str(tmp_path / "out"), batches_per_compaction=2))
-    assert assert_matches_sql(live.finish(), statement, root) > 10
+    to = Destination(str(tmp_path / "out"), batches_per_compaction=2, retire=True)
+    assert assert_matches_sql(track(arriving, to).finish(), statement, root) > 10
+    assert len(list((tmp_path / "out" / "table").glob("write-*"))) <= 2
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):

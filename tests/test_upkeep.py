@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import TODAY, day, retailers, sale, sales, write_warehouse
-from tests.compare import assert_rows, rows_of
-from tillwatch.jobs import faults, upkeep
+from tests.builders import TODAY, day, deliver, retailers, sale, sales, write_table, write_warehouse
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tillwatch.jobs import faults, upkeep, upkeep_sql
 from tillwatch.plans.backfill import FaultArchive
-from tillwatch.plans.deliveries import CurrentSales, RunningTotals
+from tillwatch.plans.deliveries import CurrentSales
 from tillwatch.plans.quarantine import SortedSales
 
 JANUARY, FEBRUARY, MARCH = (day(f"2024-0{month}-01") for month in (1, 2, 3))
@@ -30,27 +31,56 @@ LOADS = {
 def test_the_newest_version_wins_whatever_the_order_of_loads(spark, tmp_path, order):
     for name in order:
         current = CurrentSales(spark, str(tmp_path))
-        current.load(sales(spark, LOADS[name]), name)
+        current.load(sales(spark, LOADS[name]))
     kept = current.read().select("store_key", "transaction_key", "pos_sales_amt")
     assert_rows(kept, [("S1", 1, 2), ("S2", -1, None), ("S1", 1, 10)])
     assert current.rejects.read().count() == 1
 
 
+def test_a_later_call_upserts_new_files_and_leaves_other_months_alone(spark, tmp_path):
+    root, output = write_warehouse(tmp_path / "in", LOADS["b"]), str(tmp_path / "out")
+    current, old_month = CurrentSales(spark, output), {"month": [day("2023-01-01")]}
+    upkeep.newest_version_upsert(spark, root, output=output)
+    [untouched] = current.table.folders(old_month)
+
+    deliver(root, [*LOADS["a"], sale(id=7, store="S2", loaded=None), sale(store="S3")])
+    for cutoff in (day("2024-07-01"), day("2024-07-01"), JANUARY):
+        stored = upkeep.newest_version_upsert(spark, root, cutoff=cutoff, output=output)
+        assert assert_matches_sql(stored, upkeep_sql.NEWEST_VERSION_UPSERT, root) == 4
+    assert current.table.folders(old_month) == [untouched]
+    assert current.rejects.read().count() == 1
+
+
 def test_a_delivery_counts_once_and_changes_only_the_months_it_touches(spark, tmp_path):
-    totals = RunningTotals(spark, str(tmp_path))
-    totals.add(sales(spark, [sale(day=JANUARY), sale(day=FEBRUARY)]), "first", TODAY)
-    before = totals.table.read()
-    late = sales(spark, [sale(day=FEBRUARY, amount=None), sale(day=MARCH, amount=None)])
+    root = write_warehouse(tmp_path / "in", [sale(day=JANUARY), sale(day=FEBRUARY)])
+
+    def refresh(**options):
+        totals = upkeep.monthly_totals_refresh(spark, root, output=str(tmp_path / "out"), **options)
+        return totals.toArrow()
+
+    refresh(today=day("2024-01-31"))
+    late = {"amount": None, "loaded": "2024-10-20 08:00:00"}
+    deliver(root, [sale(day=FEBRUARY, **late), sale(day=MARCH, **late)])
     for _ in range(2):
-        RunningTotals(spark, str(tmp_path)).add(late, "second", TODAY)
-    assert_rows(
-        totals.changes_since(before).drop("market"),
-        [
-            (JANUARY, 10, 2, 10, "kept"),
-            (FEBRUARY, 10, 4, 10, "updated"),
-            (MARCH, None, 2, None, "inserted"),
-        ],
-    )
+        assert_rows(
+            refresh(today=TODAY).select(["month", "total_sales", "total_quantity"]),
+            [(JANUARY, 10, 2), (FEBRUARY, 10, 4), (MARCH, None, 2)],
+        )
+        assert_rows(
+            refresh(cutoff=day("2024-10-02")).drop_columns("market"),
+            [
+                (JANUARY, 10, 2, 10, "kept"),
+                (FEBRUARY, 10, 4, 10, "updated"),
+                (MARCH, None, 2, None, "inserted"),
+            ],
+        )
+
+    # A file may carry old load times or none, and may be written again with other rows.
+    resent = deliver(root, [sale(day=JANUARY, loaded=None), sale(day=JANUARY, amount=3)])
+    refresh()
+    write_table(resent, [sale(day=MARCH, amount=4)])
+    later = {"cutoff": day("2024-11-01")}
+    assert_rows(refresh(**later), rows_of(upkeep.monthly_totals_refresh(spark, root, **later)))
 
 
 def test_every_row_ends_up_unchanged_in_exactly_one_of_clean_and_quarantine(spark, tmp_path):
@@ -60,6 +90,7 @@ def test_every_row_ends_up_unchanged_in_exactly_one_of_clean_and_quarantine(spar
         tables.rebuild(sales(spark, sound + faulty), retailers(spark))
     assert_rows(tables.clean(), rows_of(sales(spark, sound)))
     assert_rows(tables.quarantine().drop("faults"), rows_of(sales(spark, faulty)))
+    assert [len(pq.read_table(tmp_path / name)) for name in ("clean", "quarantine")] == [1, 3]
 
 
 def test_redoing_a_month_replaces_its_findings_and_no_others(spark, tmp_path):

@@ -10,11 +10,12 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 from enum import EnumMeta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.dates import utc_today
 from tillwatch.jobs import (
     coverage,
     estimates,
@@ -74,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type) -> None:
     # A scheduled run means the real day, not the fixed one that keeps library calls repeatable.
-    default = datetime.now(timezone.utc).date() if parameter.name == "today" else parameter.default
+    default = utc_today() if parameter.name == "today" else parameter.default
     if kind is date:
         reading = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     elif kind is bool:

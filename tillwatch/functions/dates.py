@@ -33,6 +33,15 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, tzinfo=timezone.utc)
 
 
+def utc_today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
+def end_of_day(day: date) -> Column:
+    """The instant at which the next day begins in UTC, also for placeholders such as 9999-12-31."""
+    return F.timestamp_seconds(F.lit(((day - _EPOCH).days + 1) * _SECONDS_PER_DAY))
+
+
 def date_literal(day: date) -> Column:
     """A date that came from data. ``F.lit`` fails on placeholders such as 0001-01-01."""
     return F.expr(f"DATE '{day.isoformat()}'")
@@ -88,19 +97,25 @@ def _as_iso(text: Column, layout: str) -> Column:
     return F.when(matches_whole(text, shape), in_order)
 
 
-def is_after(field: T.StructField, now: datetime, formats: Sequence[str] = DATE_FORMATS) -> Column:
+def is_after(
+    field: T.StructField, now: datetime | None, formats: Sequence[str] = DATE_FORMATS
+) -> Column:
     """True where a cell lies strictly after ``now``.
 
     A date means its midnight, and times without a zone (``now`` too) are UTC. Unreadable text and
-    columns of other types never qualify.
+    columns of other types never qualify. Without ``now``, it is the midnight that began the day on
+    which the query, or each batch of a stream, is run.
     """
-    now = now.astimezone(timezone.utc) if now.tzinfo else now.replace(tzinfo=timezone.utc)
+    if now is None:
+        day = utc_day(F.current_timestamp())
+        instant = F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
+        wall_clock = day.cast("timestamp_ntz")
+    else:
+        instant = now.astimezone(timezone.utc) if now.tzinfo else now.replace(tzinfo=timezone.utc)
+        day = instant.date()
+        wall_clock = F.lit(instant.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    limits = {T.DateType: day, T.TimestampType: instant, T.TimestampNTZType: wall_clock}
     value = F.col(field.name)
-    if isinstance(field.dataType, T.DateType):
-        return value > now.date()
-    if isinstance(field.dataType, T.TimestampType):
-        return value > now
-    wall_clock = F.lit(now.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-    if isinstance(field.dataType, T.TimestampNTZType):
-        return value > wall_clock
+    if type(field.dataType) in limits:
+        return value > limits[type(field.dataType)]
     return parse_datetime(value, formats) > wall_clock if is_text(field) else F.lit(False)

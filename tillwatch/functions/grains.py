@@ -46,17 +46,12 @@ ALL_GRAINS = (HALF_WEEK, WEEK, MONTH, QUARTER, YEAR)
 
 def each_grain(grains: Sequence[Grain], first_day: Column) -> Column:
     """A generator of one struct per grain, which the other functions here take as ``grain``."""
-    structs = [
-        F.struct(
-            F.lit(grain.name).alias("name"),
-            F.lit(grain.width).alias("width"),
-            F.lit(grain.min_days).alias("min_days"),
-            F.lit(grain.in_months).alias("in_months"),
-            (F.lit(grain.origin) if grain.origin else first_day).alias("origin"),
-        )
-        for grain in grains
-    ]
-    return F.explode(F.array(*structs))
+    return F.explode(F.array(*[_as_struct(grain, first_day) for grain in grains]))
+
+
+def grain_called(name: Column, first_day: Column) -> Column:
+    """The struct of the grain with this name; null for any other name."""
+    return F.coalesce(*[F.when(name == own.name, _as_struct(own, first_day)) for own in ALL_GRAINS])
 
 
 def bin_number(grain: Column, day: Column) -> Column:
@@ -73,3 +68,13 @@ def bin_start(grain: Column, number: Column) -> Column:
 
 def bin_end(grain: Column, number: Column) -> Column:
     return F.date_sub(bin_start(grain, number + 1), 1)
+
+
+def _as_struct(grain: Grain, first_day: Column) -> Column:
+    return F.struct(
+        F.lit(grain.name).alias("name"),
+        F.lit(grain.width).alias("width"),
+        F.lit(grain.min_days).alias("min_days"),
+        F.lit(grain.in_months).alias("in_months"),
+        (F.lit(grain.origin) if grain.origin else first_day).alias("origin"),
+    )

@@ -45,9 +45,9 @@ def joined_names_where(conditions: Mapping[str, Column]) -> Column:
     return names[0] if len(names) == 1 else F.concat_ws(NAME_SEPARATOR, *names)
 
 
-def translate(key: str, texts: Mapping[str, str]) -> Column:
+def translate(key: Column | str, texts: Mapping[str, str]) -> Column:
     """Look a text column up in a small mapping that travels inside the plan; null if absent."""
     if not texts:
         return F.lit(None).cast("string")
     literals = [F.lit(text) for pair in texts.items() for text in pair]
-    return F.try_element_at(F.create_map(*literals), F.col(key))
+    return F.try_element_at(F.create_map(*literals), key)

@@ -7,6 +7,7 @@ column's ``StructField``. None of them can fail on bad data, whether or not ANSI
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -30,6 +31,9 @@ TEXT_KINDS = {
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
+# What a cell takes up in memory, apart from its content.
+_BYTES_PER_CELL = 16
+
 
 def is_text(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.StringType)
@@ -47,6 +51,21 @@ def is_nested(field: T.StructField) -> bool:
     return isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
 
 
+def row_bytes(schema: T.StructType) -> Column:
+    """About how much memory a row takes up. A nested cell counts by the length of its text."""
+    lengths = [
+        f"nvl(octet_length(string(`{field.name}`)), 0)"
+        for field in schema
+        if is_text(field) or is_nested(field) or isinstance(field.dataType, T.BinaryType)
+    ]
+    return F.expr(" + ".join([f"{_BYTES_PER_CELL * len(schema)}L", *lengths]))
+
+
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z as a-z. Spark's ``lower`` spends seconds on tables in every new JVM."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """True where the pattern fits the entire text. Unlike ``$``, a final line break counts."""
     return text.rlike(rf"\A(?:{pattern})\z")

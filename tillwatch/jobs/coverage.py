@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.jobs.defaults import TODAY
-from tillwatch.operators import coverage, gaps
+from tillwatch.operators import coverage, gaps, rule_sheets
 from tillwatch.operators.gaps import Bounds
 from tillwatch.runtime import union_all
+from tillwatch.sources.feeds import Feed
 from tillwatch.sources.markets import load_checkpoints, load_countries
 from tillwatch.sources.warehouse import DAILY, MONTHLY, Warehouse
 
@@ -87,6 +89,23 @@ def last_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(feed.file_times(spark) for feed in Warehouse(spark, data_dir).feeds)
 
 
+def named_table_refresh(
+    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = ()
+) -> DataFrame:
+    """Show when the table that each rule sheet names was last written, where a sheet asks for it.
+
+    ``tables`` are the known ones, as paths or catalog names; by default they are the feeds. The
+    time comes from storage, not from an audit column. An unknown table is reported as "not found".
+    """
+    warehouse = Warehouse(spark, data_dir)
+    written = union_all(
+        table.last_written(spark).withColumn("table_id", F.lit(table.name))
+        for table in [Feed.at(source) for source in tables] or warehouse.feeds
+    )
+    known = written.groupBy("table_id").agg(F.max("written_at").alias("modified_at"))
+    return rule_sheets.named_tables(warehouse.rule_matrix(), known)
+
+
 def load_delays(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
     """Tell how many days each retailer's rows take to arrive, to choose the lookback of a run.
 

@@ -67,8 +67,11 @@ SUBSTANCE = (
 )
 
 
-def single_row_checks(today: date) -> list[Check]:
-    """The checks that need no other row, each on its default columns."""
+def single_row_checks(today: date | None) -> list[Check]:
+    """The checks that need no other row, each on its default columns.
+
+    For a stream that keeps running, pass ``None``: each batch then goes by its own day.
+    """
     return [
         *row_checks.nulls(FEED, REQUIRED),
         *row_checks.nans(FEED, NEVER_NAN),
@@ -76,5 +79,5 @@ def single_row_checks(today: date) -> list[Check]:
         *row_checks.negatives(FEED, NEVER_NEGATIVE),
         *row_checks.zero_mismatch(FEED, ZERO_TOGETHER),
         *row_checks.wrong_country(FEED, [COUNTRY_CODE]),
-        *row_checks.future_dates(FEED, [NEVER_FUTURE], midnight(today)),
+        *row_checks.future_dates(FEED, [NEVER_FUTURE], today and midnight(today)),
     ]

@@ -13,7 +13,7 @@ from tillwatch.models.amount_estimates import AmountModel
 from tillwatch.models.delivery_volumes import forecast_weekly_rows
 from tillwatch.models.dormancy_risk import score_dormancy_risk
 from tillwatch.models.trimmed_baseline import trimmed_baselines
-from tillwatch.models.unusual_rows import TRAIT_SOURCES, learn_norms, most_unusual, odd_rows
+from tillwatch.models.unusual_rows import TRAIT_SOURCES, learn_norms, odd_rows, rank_by_score
 from tillwatch.operators import key_checks
 from tillwatch.operators.duplicates import BUSINESS_KEY, without_duplicates
 from tillwatch.operators.findings import Check, fails_any
@@ -92,13 +92,12 @@ def unusual_row_scores(
     data_dir: str,
     *,
     min_score: float = 3.0,
-    top: int = 100,
     today: date = defaults.TODAY,
 ) -> DataFrame:
-    """Rank each retailer's oddest rows among those that pass every check of the feeds alone.
+    """Rank each retailer's odd rows among those that pass every check of the feeds alone.
 
     Every row is scored by its quantity, its unit price and how its amount fits its shelf price. A
-    row is odd from ``min_score`` robust deviations on, and each retailer's ``top`` are returned.
+    row is odd from ``min_score`` robust deviations on, and all odd rows are returned.
     """
     sales = Warehouse(spark, data_dir).sales()
     shown = ["market", "retailer_id", "transaction_key", *BUSINESS_KEY, *TRAIT_SOURCES]
@@ -113,4 +112,4 @@ def unusual_row_scores(
         spark, [rules, lambda: checkpoint(odd_rows(judged, learn_norms(sales), min_score))]
     )
     sound = odd.where(~is_true(fails_any(checks))).select(*shown, "score", "oddest_trait")
-    return most_unusual(without_duplicates(sound, sales, ["market", *BUSINESS_KEY]), top)
+    return rank_by_score(without_duplicates(sound, sales, ["market", *BUSINESS_KEY]))

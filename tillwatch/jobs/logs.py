@@ -11,13 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.defaults import TODAY
-from tillwatch.operators import findings
+from tillwatch.operators import calendar_gaps, findings
 from tillwatch.plans import results
-from tillwatch.plans.run import QualityRun
+from tillwatch.plans.late_rows import log_late_findings
+from tillwatch.plans.run import QualityRun, update_result
+from tillwatch.plans.suite import Options
 from tillwatch.runtime import output_folder, union_all
+from tillwatch.sources.markets import load_countries
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.storage.table import Table
-from tillwatch.storage.updates import append_new
 
 
 def table_summary(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -29,13 +30,21 @@ def table_summary(spark: SparkSession, data_dir: str, *, output: str | None = No
 
 
 def row_violation_log(
-    spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = TODAY,
+    log_missing_columns: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Log the findings of the ten row checks on new sales, on the columns each market chose.
 
-    One sale can give many records. Duplicates and usual kinds are those within the new sales.
+    One sale can give many records. Duplicates and usual kinds are those within the new sales. Rules
+    apply to the columns that a market's feeds really have, whether or not they are declared. With
+    ``log_missing_columns``, each expected column that the feeds lack is a finding too.
     """
-    return _update(spark, data_dir, results.ROW_LOG, output, today)
+    options = Options(log_missing_columns=log_missing_columns)
+    return _update(spark, data_dir, results.ROW_LOG, output, today, options)
 
 
 def key_violation_log(
@@ -68,6 +77,26 @@ def missing_product_log(
     return _update(spark, data_dir, results.PRODUCT_GAPS, output)
 
 
+def calendar_gap_log(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Keep one log of retailer and product gaps that gives each empty period's own dates.
+
+    It starts from both gap histories. A gap that begins the day after a stored one ends extends it,
+    and ``days_missing`` always is the length. The other gap logs are not touched.
+    """
+    return _update(spark, data_dir, results.CALENDAR_GAPS, output)
+
+
+def gap_history_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which gaps of the histories later deliveries have filled, and which must still be chased.
+
+    Returns a row per distinct gap, dated as in ``calendar_gap_log``, with its periods, those of them
+    that now have sales, and those sales. Nothing is stored.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    gaps, countries = results.CALENDAR_GAPS.history(warehouse), load_countries(warehouse.profiles())
+    return calendar_gaps.recheck(gaps, warehouse.sales(), countries)
+
+
 def monthly_totals(
     spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
 ) -> DataFrame:
@@ -100,13 +129,10 @@ def late_violation_log(
 ) -> DataFrame:
     """Log what each market's rules find in the late and undated rows that its runs never reach.
 
-    Only the checks that test a row by itself apply, the three key checks among them.
+    Only the checks that test a row by itself apply, the three key checks among them. A finding
+    that a run has logged is not logged again, and a later call reads only the files that are new.
     """
-    folder = output_folder(spark, output)
-    suite = QualityRun(Warehouse(spark, data_dir), folder, today, results=[]).suite
-    log = Table(spark, f"{folder}/late_violation_log", findings.RECORD_SCHEMA, ["country"])
-    append_new(log, suite.findings_out_of_reach())
-    return log.read()
+    return log_late_findings(Warehouse(spark, data_dir), output_folder(spark, output), today)
 
 
 def findings_digest(
@@ -128,8 +154,7 @@ def _update(
     result: results.Result,
     output: str | None,
     today: date = TODAY,
+    options: Options = Options(),
 ) -> DataFrame:
     folder = output_folder(spark, output)
-    run = QualityRun(Warehouse(spark, data_dir), folder, today, results=[result])
-    run.store([result])
-    return run.tables[result.name].read()
+    return update_result(Warehouse(spark, data_dir), result, folder, today, options)

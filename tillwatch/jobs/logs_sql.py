@@ -17,6 +17,7 @@ from tillwatch.jobs.shared_sql import (
     READY_MARKETS,
     SLICE,
     TODAY,
+    calendar_bins,
     dormant,
     gaps,
     kind_of,
@@ -199,6 +200,87 @@ MISSING_RETAILER_LOG = _gap_log("retailer", "retailer_name")
 
 MISSING_PRODUCT_LOG = _gap_log("product", "prod_key")
 
+_CALENDAR_SERIES = "entity_kind, country, entity, missing_period"
+
+
+def _bin_of(day: str) -> str:
+    """The first day of the bin that holds a day, for a gap that starts on ``period_start_date``."""
+    unit = "if(missing_period = 'Half-Week', 'day', lower(missing_period))"
+    into_bin = f"if(missing_period = 'Half-Week', ({day} - period_start_date) % 2, 0)::INT"
+    return f"(date_trunc({unit}, {day})::DATE - {into_bin})"
+
+
+_CALENDAR_HISTORY = f"""(
+    SELECT DISTINCT {_CALENDAR_SERIES}, opens AS period_start_date, closes AS period_end_date
+    FROM (
+        SELECT *, {_bin_of("period_start_date")} AS opens,
+            if(missing_period = 'Half-Week', period_end_date - 2, {_bin_of("period_end_date")} - 1)
+                AS closes
+        FROM (
+            SELECT 'retailer' AS entity_kind, retailer_name AS entity, * FROM retailer_gap_history
+            UNION ALL BY NAME
+            SELECT 'product' AS entity_kind, product_name AS entity, * FROM product_gap_history
+        )
+    ) WHERE closes >= opens
+)"""
+
+_CALENDAR_GAPS = "UNION ALL".join(
+    f"""
+    SELECT '{kind}' AS entity_kind, country, entity, grain AS missing_period,
+        bin_start AS period_start_date, (bin_start + width)::DATE - 1 AS period_end_date
+    FROM {calendar_bins(_where_on(SLICE, f"check_missing_{kind}"), entity)}
+    JOIN market_profiles USING (market) WHERE row_count = 0
+    """
+    for kind, entity in {"retailer": "retailer_name", "product": "prod_key"}.items()
+)
+
+CALENDAR_GAP_LOG = f"""
+WITH RECURSIVE history AS MATERIALIZED {_CALENDAR_HISTORY},
+unknown AS MATERIALIZED (
+    SELECT * FROM ({_CALENDAR_GAPS}) g WHERE NOT EXISTS (
+        SELECT 1 FROM history h
+        WHERE h.entity_kind = g.entity_kind AND h.country = g.country AND h.entity = g.entity
+            AND h.missing_period = g.missing_period
+            AND h.period_start_date <= g.period_start_date AND g.period_end_date <= h.period_end_date
+    )
+), steps AS (
+    SELECT {_CALENDAR_SERIES}, period_start_date - 1 AS period_end_date, period_end_date AS new_end
+    FROM unknown
+), walked AS (
+    SELECT * FROM history
+    UNION
+    SELECT {_CALENDAR_SERIES}, period_start_date, new_end
+    FROM walked JOIN steps USING ({_CALENDAR_SERIES}, period_end_date)
+)
+SELECT *, period_end_date - period_start_date + 1 AS days_missing FROM (
+    SELECT * FROM walked ANTI JOIN steps USING ({_CALENDAR_SERIES}, period_end_date)
+    UNION
+    SELECT * FROM unknown
+    ANTI JOIN (SELECT {_CALENDAR_SERIES}, period_end_date + 1 AS period_start_date FROM walked)
+    USING ({_CALENDAR_SERIES}, period_start_date)
+)
+"""
+
+GAP_HISTORY_RECHECK = f"""
+WITH days AS (
+    SELECT *, period_start_date + unnest(range(period_end_date - period_start_date + 1))::INT
+        AS sales_date
+    FROM {_CALENDAR_HISTORY}
+), sold AS (
+    SELECT unnest(['retailer', 'product']) AS entity_kind, country, market, sales_date,
+        unnest([retailer_name, prod_key]) AS entity, pos_sales_amt
+    FROM {PROFILED}
+)
+SELECT {_CALENDAR_SERIES}, period_start_date, period_end_date,
+    count(DISTINCT {_bin_of("sales_date")}) AS periods,
+    count(DISTINCT {_bin_of("sales_date")}) FILTER (market IS NOT NULL) AS filled_periods,
+    CASE filled_periods WHEN 0 THEN 'open' WHEN periods THEN 'filled' ELSE 'partly filled' END
+        AS status,
+    count(market) AS row_count, coalesce(sum(pos_sales_amt), 0) AS total_sales
+FROM days LEFT JOIN sold USING (entity_kind, country, entity, sales_date)
+GROUP BY {_CALENDAR_SERIES}, period_start_date, period_end_date
+"""
+
 MONTHLY_TOTALS = f"""
 SELECT {MONTH} AS month, sum(pos_sales_amt) AS total_sales,
     sum(pos_unit_sales_qty) AS total_quantity, country

@@ -27,9 +27,10 @@ def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the expected columns that the feeds lack or misspell, or that a retailer never fills.
 
     Returns a row per market and column, and for a column that is there but empty, per retailer.
+    A column is absent for a market if any one of that market's feeds lacks it.
     """
     warehouse = Warehouse(spark, data_dir)
-    delivered = warehouse.delivered_schema().names
+    delivered = warehouse.delivered_names(in_all=True)
     return profiling.unfilled_columns(warehouse.sales(), warehouse.profiles(), delivered)
 
 

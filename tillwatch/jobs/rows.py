@@ -126,12 +126,14 @@ def odd_type_check(
 def numeric_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the columns that a market's rules want numeric but that come as another type.
 
-    Returns a row per country and column. Text fails even if every value in it is a number.
+    Returns a row per country and column. Text fails even if every value in it is a number, and
+    even if only one of the market's feeds has it as text.
     """
     warehouse = Warehouse(spark, data_dir)
     chosen = rule_sheets.chosen_columns(warehouse.rule_matrix(), "numeric_check")
     profiled = chosen.join(warehouse.profiles(), "market")
-    return row_checks.non_numeric_findings(profiled, warehouse.delivered_schema())
+    names = warehouse.delivered_names(row_checks.non_numeric)
+    return row_checks.non_numeric_findings(profiled, names)
 
 
 def mismatch_in_slice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from dataclasses import replace
 from datetime import date
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import or_zero
+from tillwatch.functions.dates import date_literal
 from tillwatch.functions.logic import translate
+from tillwatch.functions.values import row_bytes
 from tillwatch.jobs.defaults import TODAY
 from tillwatch.operators.merging import side_by_side
 from tillwatch.plans import results
@@ -24,9 +26,10 @@ from tillwatch.runtime import (
     concurrently,
     local_frame,
     output_folder,
+    union_all,
 )
 from tillwatch.sources.markets import load_markets
-from tillwatch.sources.schemas import BIGINT, TEXT, schema_of
+from tillwatch.sources.schemas import BIGINT, DATE, TEXT, schema_of
 from tillwatch.sources.warehouse import Warehouse
 
 # The column under which the overview of all markets counts each result.
@@ -77,12 +80,14 @@ def all_markets_quality_run(
     allow_store_suffixes: bool = False,
     output: str | None = None,
     compact: bool = False,
+    publish: bool = False,
 ) -> DataFrame:
     """Check all markets in one run, each by its own rules and from its own checkpoint.
 
     Returns a row per profiled market with the size of its slice, its stored rows in each result and
     its new checkpoint. A market without a checkpoint is listed as skipped. With ``compact``, each
-    table's many small writes are folded into one afterwards.
+    table's many small writes are folded into one afterwards. With ``publish``, each result is also
+    offered as plain Parquet in ``published/<result>`` below the output.
     """
     warehouse = Warehouse(spark, data_dir)
     options = Options(lookback_days=lookback_days, allow_store_suffixes=allow_store_suffixes)
@@ -90,6 +95,8 @@ def all_markets_quality_run(
     slices = run.execute()
     if compact:
         run.compact()
+    if publish:
+        run.publish()
     counts = [
         F.max(F.when(F.col("result") == result, F.col("row_count"))).alias(column)
         for result, column in _OVERVIEW_COLUMNS.items()
@@ -181,6 +188,91 @@ def consecutive_runs(
     )
 
 
+def lookback_quality_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    market: str = "XA",
+    earlier_day: date = date(2024, 11, 1),
+    today: date = TODAY,
+    lookback_days: int = 92,
+    output: str | None = None,
+) -> DataFrame:
+    """Run a market as of an earlier day, then today with a lookback, to see what that catches.
+
+    The earlier run sees only the rows that were loaded by then. The second starts the given days
+    before the stored checkpoint and logs only what is new. Returns a row per result with its rows
+    before and after that run, and the ``late_findings`` that a run without lookback would miss.
+    """
+    warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, output)
+    as_of_then = Options(loaded_before=earlier_day)
+    QualityRun(warehouse, folder, earlier_day, [market], options=as_of_then).execute()
+    widened = Options(lookback_days=lookback_days)
+    run = QualityRun(warehouse, folder, today, [market], options=widened)
+    counts = dict.fromkeys(("rows_before", "rows_after", "late_findings"), BIGINT)
+    layout = schema_of(market=TEXT, result=TEXT, start_date=DATE, **counts, checkpoint=DATE)
+    if not run.suite.markets:
+        return local_frame(spark, [], layout)
+    is_late = F.col("day") < date_literal(run.suite.markets[0].checkpoint)
+
+    def tally(moment: str) -> DataFrame:
+        stored = union_all(
+            rows.select(F.lit(name).alias("result"), _first_of(rows, "sales_date").alias("day"))
+            for name, rows in run.stored_results().items()
+        )
+        totals = stored.groupBy("result").agg(F.count("*"), F.count_if(is_late))
+        return totals.toDF("result", f"rows_{moment}", f"late_{moment}")
+
+    before = tally("before")
+    run.execute()
+    return (
+        side_by_side([run.status(), before, tally("after")], ["result"])
+        .fillna(0)
+        .withColumn("start_date", date_literal(run.suite.starts[market]))
+        .withColumn("late_findings", F.col("late_after") - F.col("late_before"))
+        .select(*layout.names)
+    )
+
+
+def published_results(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    earlier_day: date = date(2024, 11, 1),
+    today: date = TODAY,
+    output: str | None = None,
+    retire: bool = False,
+) -> DataFrame:
+    """Run all markets as of an earlier day and then today, publishing the results after each run.
+
+    Each result is the plain Parquet folder ``published/<result>`` below the output. Returns what a
+    reader finds there after each run: rows and last date per result and country. With ``retire``,
+    the writes of this call that it has superseded itself are deleted at the end.
+    """
+    warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, output)
+    schedule = [(earlier_day, Options(loaded_before=earlier_day)), (today, Options())]
+
+    def dated(name: str, rows: DataFrame) -> DataFrame:
+        day = _first_of(rows, "sales_date", "period_end_date", "month")
+        return rows.select(F.lit(name).alias("result"), "country", day.alias("day"))
+
+    readings = []
+    for number, (day, options) in enumerate(schedule, start=1):
+        run = QualityRun(warehouse, folder, day, options=options)
+        run.execute()
+        run.publish()
+        found = concurrently(spark, [partial(run.publications.read, name) for name in run.tables])
+        reading = (
+            union_all(map(dated, run.tables, found))
+            .groupBy(F.lit(number).alias("run_number"), "result", "country")
+            .agg(F.count("*").alias("row_count"), F.max("day").alias("last_date"))
+        )
+        readings.append(checkpoint(reading))
+    if retire:
+        run.retire()
+    return union_all(readings)
+
+
 def report_folder_export(
     spark: SparkSession,
     data_dir: str,
@@ -205,10 +297,16 @@ def report_folder_export(
         return local_frame(spark, [], layout)
 
     counts = []
-    with cached_if_small(suite.slice, suite.slice.count()):
+    size = suite.slice.select(F.sum(row_bytes(suite.slice.schema))).first()[0] or 0
+    with cached_if_small(suite.slice, size):
         frames = concurrently(spark, [partial(result.rows, suite) for result in ALL_RESULTS])
         with cached(*frames):
             for column in columns:
                 report.export(dict(zip(report.schemas, frames, strict=True)))
                 counts.append(report.row_counts().toDF("result", column))
     return side_by_side(counts, ["result"])
+
+
+def _first_of(rows: DataFrame, *names: str) -> Column:
+    """The first of some date columns that the rows have, or else null."""
+    return next((F.col(name) for name in names if name in rows.columns), F.lit(None).cast(DATE))

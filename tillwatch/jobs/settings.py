@@ -29,7 +29,7 @@ def configuration_check(spark: SparkSession, data_dir: str) -> DataFrame:
     in_markets = rule_sheets.market_problems(
         warehouse.sales(), warehouse.profiles(), warehouse.checkpoints(), rule_matrix
     )
-    in_cells = rule_sheets.rule_problems(rule_matrix, warehouse.delivered_schema().names)
+    in_cells = rule_sheets.rule_problems(rule_matrix, warehouse.delivered_names())
     return union_all([in_markets, in_cells])
 
 

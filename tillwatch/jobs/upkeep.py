@@ -21,6 +21,7 @@ from tillwatch.operators.gap_history import compact_ranges
 from tillwatch.operators.merging import merge_keeping_old, side_by_side
 from tillwatch.plans.checkpoints import CheckpointStore
 from tillwatch.plans.deliveries import CurrentSales, RunningTotals
+from tillwatch.plans.intake import Intake
 from tillwatch.runtime import checkpoint, local_frame, output_folder, session_settings, union_all
 from tillwatch.sources.markets import load_checkpoints, load_countries
 from tillwatch.sources.schemas import CHECKPOINTS, FEED
@@ -155,7 +156,7 @@ def compact_gap_history(
         warehouse.gap_history(subject.kind)
         .withColumnRenamed(subject.label, "entity")
         .withColumn("entity_kind", F.lit(subject.kind))
-        for subject in (gaps.RETAILER, gaps.PRODUCT)
+        for subject in gaps.SUBJECTS
     )
     ranges = compact_ranges(histories, ["entity_kind", "country", "entity", "missing_period"])
     return _stored(ranges, output, "gap_ranges")
@@ -170,12 +171,15 @@ def newest_version_upsert(
 ) -> DataFrame:
     """Load the rows from before a cutoff, then the rest, keeping each sale's newest version.
 
-    Rows without a full key go to a table of rejects. Returns the stored sales.
+    Rows without a full key go to a table of rejects. A later call on the same output loads the
+    files that have come since. Returns the stored sales.
     """
-    sales = Warehouse(spark, data_dir).sales()
-    current = CurrentSales(spark, output_folder(spark, output))
-    current.load(sales.where(_loaded_before(cutoff)), f"before {cutoff}")
-    current.load(sales.where(~is_true(_loaded_before(cutoff))), f"from {cutoff}")
+    warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, output)
+    current, intake = CurrentSales(spark, folder), Intake(warehouse, f"{folder}/loaded_files")
+    sales = intake.new(warehouse.sales(with_files=True))
+    current.load(sales.where(_loaded_before(cutoff)))
+    current.load(sales.where(~is_true(_loaded_before(cutoff))))
+    intake.done()
     return current.read()
 
 
@@ -189,14 +193,11 @@ def monthly_totals_refresh(
 ) -> DataFrame:
     """Store monthly totals of the rows loaded before a cutoff, then add the later ones to them.
 
-    Returns the refreshed totals and whether each month was inserted, updated or kept.
+    Returns the refreshed totals and whether each month was inserted, updated or kept. A later call
+    on the same output reads only the files that have come since, whatever its cutoff.
     """
-    sales = Warehouse(spark, data_dir).sales()
-    totals = RunningTotals(spark, f"{output_folder(spark, output)}/running_totals")
-    totals.add(sales.where(_loaded_before(cutoff)), f"before {cutoff}", today)
-    before = totals.table.read()
-    totals.add(sales.where(~is_true(_loaded_before(cutoff))), f"from {cutoff}", today)
-    return totals.changes_since(before)
+    folder = f"{output_folder(spark, output)}/running_totals"
+    return RunningTotals(Warehouse(spark, data_dir), folder).refresh(cutoff, today)
 
 
 def _loaded_before(day: date) -> Column:

@@ -52,7 +52,8 @@ class AmountModel:
         known = with_list_value(rows.select(*dict.fromkeys([*keep, *PREDICTORS])))
         lookups = [(self.takings, RETAILER), (self.prices, PRODUCT), (markets, ["market"])]
         for learned, keys in lookups:
-            known = lookup_join(known, learned, keys, "left", size="row_count").drop("row_count")
+            # What was common in training says nothing about which keys are hot in these rows.
+            known = lookup_join(known, learned.drop("row_count"), keys, "left")
         from_shelf = F.col("list_value") * F.exp(or_zero("takings"))
         from_history = F.col("paid_units") * F.exp(F.coalesce("product_price", "market_price"))
         estimate = or_zero(F.coalesce(finite(from_shelf), from_history))

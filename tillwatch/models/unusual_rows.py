@@ -6,13 +6,14 @@ retailer and grain, measured in robust standard deviations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import ratio
 from tillwatch.models.prices import with_list_value
 from tillwatch.models.quantiles import binned_quantiles
 from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.running import running_total
 
 RETAILER = ["market", "retailer_id"]
 PEERS = [*RETAILER, "data_grain"]
@@ -27,6 +28,9 @@ _DEVIATIONS_SPANNED = 2.563
 # A trait that hardly varies would make any rounding look extreme, so spreads have this floor.
 _LEAST_SPREAD = 0.1
 
+# One task ranks a retailer's scores that lie within this share of each other.
+_BAND_WIDTH = 0.0001
+
 
 def _traits() -> dict[str, Column]:
     """All are logarithms, so ten times too much weighs like ten times too little."""
@@ -71,12 +75,10 @@ def odd_rows(rows: DataFrame, norms: DataFrame, min_score: float) -> DataFrame:
     )
 
 
-def most_unusual(scored: DataFrame, top: int) -> DataFrame:
-    """Each retailer's ``top`` rows by score, with their ``unusual_rank``.
-
-    Spark trims the ranking in every task before it shuffles, so no retailer is gathered whole.
-    """
-    ties = [name for name in scored.columns if name not in RETAILER]
-    oddest_first = Window.partitionBy(*RETAILER).orderBy(F.desc("score"), *ties)
-    ranked = scored.withColumn("unusual_rank", F.row_number().over(oddest_first))
-    return ranked.where(F.col("unusual_rank") <= top)
+def rank_by_score(scored: DataFrame) -> DataFrame:
+    """Give every row its ``unusual_rank`` within its retailer, from 1 for the oddest."""
+    band = F.floor(-F.log1p("score") / _BAND_WIDTH)
+    order = [F.desc("score"), *[name for name in scored.columns if name not in RETAILER]]
+    banded = scored.withColumn("_band", band)
+    ranked = running_total(banded, F.lit(1), "_odder", RETAILER, "_band", order)
+    return ranked.select(*scored.columns, (F.col("_odder") + 1).alias("unusual_rank"))

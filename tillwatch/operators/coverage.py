@@ -9,11 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import sum_or_zero
-from tillwatch.functions.dates import month_from_number, month_number, month_of, utc_day
-from tillwatch.functions.logic import all_present
-from tillwatch.operators.joins import thin_out
-from tillwatch.runtime import local_frame
-from tillwatch.sources.schemas import CHECKPOINTS
+from tillwatch.functions.dates import (
+    date_literal,
+    end_of_day,
+    month_from_number,
+    month_number,
+    month_of,
+    utc_day,
+)
+from tillwatch.functions.logic import all_present, any_of, translate
+from tillwatch.operators.joins import sparse_join
 
 RETAILER = ["market", "retailer_id"]
 
@@ -91,32 +96,41 @@ def store_turnover(rows: DataFrame, today: date) -> DataFrame:
     return every_month.withColumn("lost_stores", month_before - stayed)
 
 
-def rows_out_of_reach(rows: DataFrame, checkpoints: Mapping[str, date]) -> DataFrame:
-    """The rows that no run from the checkpoint sees, with the ``reason`` and their ``days_behind``.
+def out_of_reach(starts: Mapping[str, date], first_starts: Mapping[str, date]) -> Column:
+    """True for the rows that the next run will not see, and that earlier ones may have missed.
 
-    A row has "no date", or is "late": loaded after the checkpoint's day but dated before it.
+    Those have no date, or lie before the market's start. Of the rows from before its first start,
+    only those loaded after that day count. Being made of literals, this reaches the file scan.
     """
-    starts = local_frame(rows.sparkSession, checkpoints.items(), CHECKPOINTS)
-    day, start = F.col("sales_date"), F.col("latest_date")
-    is_late = (day < start) & (utc_day("bq_insert_timestamp") > start)
-    reason = F.when(day.isNull(), "no date").otherwise("late")
-    return (
-        rows.join(F.broadcast(starts), "market")
-        .where(day.isNull() | is_late)
-        .withColumns({"reason": reason, "days_behind": F.datediff(start, day)})
-        .drop("latest_date")
+    day, loaded = F.col("sales_date"), F.col("bq_insert_timestamp")
+
+    def is_behind(start: date, first: date) -> Column:
+        is_late = (day < date_literal(first)) & (loaded >= end_of_day(first))
+        was_passed = (day >= date_literal(first)) & (day < date_literal(start))
+        return is_late | was_passed if first < start else is_late
+
+    return any_of(
+        (F.col("market") == code)
+        & (day.isNull() | is_behind(start, min(start, first_starts.get(code, start))))
+        for code, start in starts.items()
     )
 
 
 def size_out_of_reach(rows: DataFrame, checkpoints: Mapping[str, date]) -> DataFrame:
-    """Per retailer and reason, the ``rows_out_of_reach`` and the lookback that would catch them."""
+    """Per retailer and ``reason``, the rows ``out_of_reach`` and the lookback that would catch them.
+
+    A row has "no date", or is "late": loaded after the checkpoint's day but dated before it.
+    """
+    day = F.col("sales_date")
+    start = translate("market", {code: str(own) for code, own in checkpoints.items()}).cast("date")
     return (
-        rows_out_of_reach(rows, checkpoints)
+        rows.where(out_of_reach(checkpoints, checkpoints))
+        .withColumn("reason", F.when(day.isNull(), "no date").otherwise("late"))
         .groupBy(*RETAILER, "reason")
         .agg(
             F.count("*").alias("row_count"),
             sum_or_zero("pos_sales_amt").alias("total_sales"),
-            F.max("days_behind").alias("lookback_days"),
+            F.max(F.datediff(start, day)).alias("lookback_days"),
         )
     )
 
@@ -147,7 +161,7 @@ def overlapping_months(rows: DataFrame, daily: str, monthly: str, today: date) -
     """The retailer months that both named feeds deliver, with the store-product pairs they share.
 
     Overlaps are rare and pairs are nearly as many as rows. So a cheap pass finds the months first,
-    and only their rows are shuffled, unless there are too many such months to broadcast.
+    and only their rows are shuffled.
     """
     group = [*RETAILER, "month"]
     feeds = {"daily": F.col("feed") == daily, "monthly": F.col("feed") == monthly}
@@ -160,10 +174,12 @@ def overlapping_months(rows: DataFrame, daily: str, monthly: str, today: date) -
 
     rows = rows.where(all_present("retailer_id") & (F.col("sales_date") <= today))
     rows = rows.withColumn("month", month_of())
+    rows = rows.select(*group, "feed", "store_key", "prod_key", "pos_sales_amt")
     months = rows.groupBy(*group).agg(*[count.alias(name) for name, count in counts.items()])
+    months = months.withColumn("size", F.expr("daily_rows + monthly_rows"))
     measures = {**counts, **sales}
     return (
-        thin_out(rows, months.where(in_both).select(*group))
+        sparse_join(rows, months, group, "left_semi", size="size", only=in_both)
         .groupBy(*group, "store_key", "prod_key")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .groupBy(*group)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import falls_below_mean, ratio
 from tillwatch.functions.dates import month_of, year_month
 from tillwatch.functions.logic import all_present
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import lookup_join, sparse_join
 
 AMOUNT = "pos_sales_amt"
 
@@ -80,7 +80,7 @@ def dormant_series(
     rows = rows.select(*dict.fromkeys([*series, *confirm_by]), "sales_date", AMOUNT)
     months = _with_neighbours(monthly_measures(rows, series) if months is None else months, series)
     if set(confirm_by) == set(series):
-        confirmed = _drops(rows, months.where(F.col("next_month_zeros") > 0), series, percent)
+        confirmed = _drops(rows, months, series, percent, only=F.col("next_month_zeros") > 0)
     else:
         before_a_zero = (
             rows.where(F.col(AMOUNT) == 0)
@@ -89,7 +89,7 @@ def dormant_series(
         )
         drops = _drops(rows, months, series, percent)
         confirmed = lookup_join(drops, before_a_zero, [*confirm_by, "month"], "left_semi")
-    return _first_drops(confirmed, series)
+    return first_drops(confirmed, series)
 
 
 def silent_series(
@@ -101,10 +101,31 @@ def silent_series(
     """
     rows = rows.select(*series, "sales_date", AMOUNT)
     next_month_is_over = F.last_day(F.add_months("month", 1)) < today
-    months = _with_neighbours(monthly_measures(rows, series), series).where(
-        next_month_is_over & (F.col("next_month_sales") == 0)
-    )
-    return _first_drops(_drops(rows, months, series, percent), series, "next_month_rows")
+    months = _with_neighbours(monthly_measures(rows, series), series)
+    fell_silent = next_month_is_over & (F.col("next_month_sales") == 0)
+    drops = _drops(rows, months, series, percent, only=fell_silent)
+    return first_drops(drops, series, "next_month_rows")
+
+
+def months_to_recheck(months: DataFrame, series: Sequence[str], changed: Column) -> DataFrame:
+    """Those of some ``monthly_measures`` in which new rows may have moved a confirmed drop.
+
+    A month that ``changed`` is the baseline of the next one, and may confirm the one before.
+    """
+    around = Window.partitionBy(*series).orderBy("month").rowsBetween(-1, 1)
+    marked = _with_neighbours(months, series).withColumn("_moved", F.max(changed).over(around))
+    return marked.where("_moved AND next_month_zeros > 0").drop("_moved")
+
+
+def first_drop_per_month(rows: DataFrame, months: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The first drop, if there is one, in each of some ``months_to_recheck``."""
+    return first_drops(_drops(rows, months, series, DROP_PERCENT), [*series, "month"])
+
+
+def first_drops(drops: DataFrame, series: Sequence[str], *extra: str) -> DataFrame:
+    """Each series' earliest drop; of several on one day, the one with the lowest amount."""
+    first = F.min(F.struct(*DROP_COLUMNS, *extra)).alias("_first")
+    return drops.groupBy(*series).agg(first).select(*series, "_first.*")
 
 
 def _with_neighbours(months: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -127,23 +148,24 @@ def _with_neighbours(months: DataFrame, series: Sequence[str]) -> DataFrame:
     ).withColumn("previous_average_sale", ratio(F.col("previous_total"), F.col("previous_count")))
 
 
-def _drops(rows: DataFrame, months: DataFrame, series: Sequence[str], percent: float) -> DataFrame:
-    """The rows of the given months that lie more than ``percent`` below the previous mean."""
+def _drops(
+    rows: DataFrame,
+    months: DataFrame,
+    series: Sequence[str],
+    percent: float,
+    only: Column | None = None,
+) -> DataFrame:
+    """The rows of all months, or ``only`` some, that lie over ``percent`` below the previous mean."""
     sales = rows.where(all_present(*series, "sales_date", AMOUNT)).withColumn("month", month_of())
     unused = ("row_count", "amount_total", "zero_count", "previous_month")
-    baselines = months.where("previous_total <> 0").drop(*unused)
+    judged = (F.col("previous_total") != 0) & (F.lit(True) if only is None else only)
+    baselines = months.drop(*unused)
     drop = F.expr(f"try_divide(previous_average_sale - {AMOUNT}, previous_average_sale) * 100")
     # Doubles clear the ordinary sales cheaply, and exact arithmetic judges the few that are left.
     total, count = F.col("previous_total"), F.col("previous_count")
     exact = falls_below_mean(F.col(AMOUNT), total, count, percent)
     return (
-        lookup_join(sales, baselines, [*series, "month"], size="amount_count")
+        sparse_join(sales, baselines, [*series, "month"], size="amount_count", only=judged)
         .withColumns({"sales_amount": F.col(AMOUNT), "drop_percentage": drop})
         .where((F.col("drop_percentage") > percent - 1) & exact)
     )
-
-
-def _first_drops(drops: DataFrame, series: Sequence[str], *extra: str) -> DataFrame:
-    """Each series' earliest drop; of several on one day, the one with the lowest amount."""
-    first = F.min(F.struct(*DROP_COLUMNS, *extra)).alias("_first")
-    return drops.groupBy(*series).agg(first).select(*series, "_first.*")

@@ -2,6 +2,7 @@
 
 Only the keys are shuffled to be counted, and each task counts its own copies first. The repeated
 keys are then looked up for each row, so a key with any number of copies never gathers in one task.
+Of the rows themselves, only those that may be duplicates are ever shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import difference, or_zero, sum_or_zero
 from tillwatch.functions.dates import month_of
 from tillwatch.functions.logic import all_present
-from tillwatch.operators.joins import lookup_join, thin_out
+from tillwatch.operators.joins import lookup_join, sparse_join
 
 # What identifies a sale within a market.
 BUSINESS_KEY = ("prod_key", "store_key", "sales_date", "data_grain")
@@ -31,18 +32,18 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All members of every group of rows with equal keys, the first one too."""
-    return lookup_join(rows, repeated_keys(rows, keys), keys, "left_semi", size="copies")
+    return sparse_join(rows, repeated_keys(rows, keys), keys, "left_semi", size="copies")
 
 
 def flag_duplicates(rows: DataFrame, keys: Sequence[str], flag: str = "duplicate") -> DataFrame:
     """Add a boolean column that is true for the ``duplicate_rows``."""
-    counted = lookup_join(rows, repeated_keys(rows, keys), keys, "left", size="copies")
+    counted = sparse_join(rows, repeated_keys(rows, keys), keys, "left", size="copies")
     return counted.withColumn(flag, F.isnotnull("copies")).drop("copies")
 
 
 def without_duplicates(chosen: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those of some chosen rows whose key occurs only once among all the rows."""
-    rivals = thin_out(rows, chosen.select(*keys).distinct())
+    rivals = sparse_join(rows.select(*keys), chosen.select(*keys).distinct(), keys, "left_semi")
     return lookup_join(chosen, repeated_keys(rivals, keys), keys, "left_anti", size="copies")
 
 

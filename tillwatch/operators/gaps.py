@@ -54,6 +54,10 @@ class Subject:
         """The name of the identifying column in the log."""
         return f"{self.kind}_name"
 
+    @property
+    def switch(self) -> str:
+        return f"check_missing_{self.kind}"
+
     @property
     def log_schema(self) -> T.StructType:
         return schemas.gap_history(self.label, columns="columns")
@@ -61,6 +65,7 @@ class Subject:
 
 RETAILER = Subject("retailer", "retailer_name", "Missing Retailer Error")
 PRODUCT = Subject("product", "prod_key", "Missing Product Error")
+SUBJECTS = (RETAILER, PRODUCT)
 
 
 def days_spanned(start: Column | str, end: Column | str) -> Column:

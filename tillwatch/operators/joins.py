@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import tuning
-from tillwatch.functions.values import is_nested, is_text
-from tillwatch.runtime import checkpoint, checkpoint_and_measure
+from tillwatch.functions.dates import date_literal
+from tillwatch.functions.values import is_nested, row_bytes
+from tillwatch.runtime import checkpoint, checkpoint_and_measure, collect_small, union_all
 
-# Only the largest groups are salted, which bounds what is broadcast about them. Each of the others
-# holds less than a thousandth of all rows, and adaptive execution can still split it.
-MAX_HOT_GROUPS = 1_000
-MAX_PIECES = 10_000
+# Pieces grow until all hot groups together have about this many. That bounds the number of hot
+# groups, and so what is broadcast about them, without leaving any of them unsplit.
+_PIECES_IN_ALL = 100_000
 
 # Where group sizes are estimated, a group that is just hot shows up this often in the sample.
 _SAMPLED_PER_HOT_GROUP = 100
 
-# What a cell takes up in a broadcast hash table, apart from its text.
-_BYTES_PER_CELL = 16
+# A Bloom filter sets four bits of one 64-bit word per key. When full, it passes 3% of other keys.
+_KEYS_PER_FILTER_WORD = 8
+_FILTER_BITS = " | ".join(f"shiftleft(1L, int((_hash >> {6 * n}) & 63))" for n in range(4))
 
 
 def join_null_safe(
@@ -32,38 +34,22 @@ def join_null_safe(
     number instead of by text.
     """
     aliases = {key: f"_right_{key}" for key in keys}
-    conditions = [f"`{key}` <=> `{alias}`" for key, alias in aliases.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     if large:
-        # Equal numbers of different types would have different hashes.
-        types = dict(left.dtypes)
-        own = ", ".join(f"`{key}`" for key in aliases)
-        others = ", ".join(f"try_cast(`{alias}` AS {types[key]})" for key, alias in aliases.items())
-        conditions.insert(0, f"xxhash64({own}) = xxhash64({others})")
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how)
-    return joined.drop(*aliases.values())
+        condition = (_hash_of(keys, left) == _hash_of(keys, left, prefix="_right_")) & condition
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
 def measure_for_join(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Compute rows of plain columns once, and tell whether they are small enough to broadcast.
+    """Compute the rows once, and tell whether they are small enough to broadcast.
 
     If they are, they come back marked for it.
     """
-    lengths = [f"nvl(octet_length(`{field.name}`), 0)" for field in rows.schema if is_text(field)]
-    row_bytes = " + ".join([str(_BYTES_PER_CELL * len(rows.columns)), *lengths])
-    stored, measured = checkpoint_and_measure(rows, size=F.expr(f"sum({row_bytes})"))
+    stored, measured = checkpoint_and_measure(rows, size=F.sum(row_bytes(rows.schema)))
     is_small = (measured["size"] or 0) <= tuning.MAX_BROADCAST_BYTES.of(rows)
     return (F.broadcast(stored) if is_small else stored), is_small
 
 
-def thin_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows that match no wanted key, provided that the keys are few enough to broadcast.
-
-    Otherwise all rows stay, so use this to save work ahead of a shuffle, never to decide a result.
-    """
-    wanted, are_few = measure_for_join(wanted)
-    return join_null_safe(rows, wanted, wanted.columns, "left_semi") if are_few else rows
-
-
 def lookup_join(
     rows: DataFrame,
     groups: DataFrame,
@@ -84,32 +70,103 @@ def lookup_join(
     groups, is_small = measure_for_join(groups)
     if is_small:
         return join_null_safe(rows, groups, keys, how)
-    if size:
-        sizes = groups.select(*keys, F.col(size).alias("_size"))
-    else:
-        rows = checkpoint(rows)
-        share = min(1.0, _SAMPLED_PER_HOT_GROUP / tuning.HOT_GROUP_ROWS.of(rows))
-        sizes = rows.sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_size"))
-    return _salted_join(rows, groups, keys, how, sizes)
+    return _salted_join(rows, groups, keys, how, _sizes(groups, keys, size))
+
+
+def sparse_join(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    size: str | None = None,
+    only: Column | None = None,
+) -> DataFrame:
+    """A ``lookup_join`` for when many rows match nothing. Those are kept out of the shuffle.
+
+    Too many groups to broadcast are summed up in a Bloom filter of bounded size, and just the rows
+    that pass it are joined. If one filter cannot hold the keys and ``sales_date`` is among them,
+    the join is done for one range of dates after the other.
+
+    ``only`` picks the groups to join. The others still tell by their ``size`` which keys are hot.
+    """
+    wanted = F.lit(True) if only is None else only
+    is_hot = F.col(size) > tuning.HOT_GROUP_ROWS.of(rows) if size else F.lit(False)
+    known, is_small = measure_for_join(groups.where(wanted | is_hot).withColumn("_wanted", wanted))
+    groups = known.where("_wanted").drop("_wanted")
+    if is_small:
+        return join_null_safe(rows, groups, keys, how)
+
+    def join_within(dates: Column, key_count: int) -> DataFrame:
+        own = groups.where(dates)
+        candidates, others = _screen(rows.where(dates), own, keys, key_count)
+        joined = _salted_join(candidates, own, keys, how, _sizes(known.where(dates), keys, size))
+        return joined if how in ("inner", "left_semi") else union_all([joined, others])
+
+    ranges = _date_ranges(groups) if "sales_date" in keys else [(F.lit(True), groups.count())]
+    if len(ranges) == 1:
+        return join_within(*ranges[0])
+    # Finishing each range before the next keeps only one filter in the executors' memory.
+    return union_all(checkpoint(join_within(*each)) for each in ranges)
+
+
+def _date_ranges(groups: DataFrame) -> list[tuple[Column, int]]:
+    """Conditions that cover all dates and null once, each with about a filter's worth of groups."""
+    day, capacity = F.col("sales_date"), tuning.MAX_FILTER_KEYS.of(groups)
+    counts = dict(collect_small(groups.groupBy(day).count(), "dates"))
+    starts, sizes = [], [counts.pop(None, 0)]
+    for each, count in sorted(counts.items()):
+        if sizes[-1] and sizes[-1] + count > capacity:
+            starts.append(date_literal(each))
+            sizes.append(0)
+        sizes[-1] += count
+    if not starts:
+        return [(F.lit(True), sizes[0])]
+    between = [(day >= start) & (day < end) for start, end in zip(starts, starts[1:])]
+    return list(zip([day.isNull() | (day < starts[0]), *between, day >= starts[-1]], sizes))
+
+
+def _screen(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], key_count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of the groups, and those that certainly do not."""
+    words = min(2 * key_count, tuning.MAX_FILTER_KEYS.of(rows)) // _KEYS_PER_FILTER_WORD + 1
+    place = {"_word": F.expr(f"pmod(_hash >> 24, {words})"), "_bits": F.expr(_FILTER_BITS)}
+
+    def placed(side: DataFrame) -> DataFrame:
+        return side.withColumn("_hash", _hash_of(keys, rows)).withColumns(place)
+
+    bloom = placed(groups).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    marked = placed(rows).join(F.broadcast(bloom), "_word", "left")
+    passes = F.expr("nvl(_set, 0) & _bits = _bits")
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+
+
+def _sizes(groups: DataFrame, keys: Sequence[str], size: str | None) -> DataFrame | None:
+    return groups.select(*keys, F.col(size).alias("_size")) if size else None
 
 
 def _salted_join(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str, sizes: DataFrame
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str, sizes: DataFrame | None
 ) -> DataFrame:
     """A shuffle join that deals each hot group's rows into pieces, each with its facts."""
-    hot_rows = tuning.HOT_GROUP_ROWS.of(rows)
-    hot, measured = checkpoint_and_measure(
-        sizes.where(F.col("_size") > hot_rows)
-        .orderBy(F.desc("_size"))
-        .limit(MAX_HOT_GROUPS)
-        .selectExpr(*keys, f"least(ceil(_size / {hot_rows}), {MAX_PIECES}) AS _pieces"),
-        count=F.count("*"),
+    hot_rows, key_hash = tuning.HOT_GROUP_ROWS.of(rows), _hash_of(keys, rows).alias("_hash")
+    if sizes is None:
+        rows, share = checkpoint(rows), min(1.0, _SAMPLED_PER_HOT_GROUP / hot_rows)
+        sizes = rows.sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_size"))
+    size = F.col("_size")
+    large, measured = checkpoint_and_measure(
+        sizes.where(size > hot_rows).groupBy(key_hash).agg(F.sum(size).alias("_size")),
+        total=F.sum(size),
     )
-    if not measured["count"]:
+    if not measured["total"]:
         return join_null_safe(rows, groups, keys, how, large=True)
+    piece_rows = max(hot_rows, math.ceil(measured["total"] / _PIECES_IN_ALL))
+    hot = large.where(size > piece_rows).select("_hash", F.ceil(size / piece_rows).alias("_pieces"))
 
     def with_pieces(side: DataFrame) -> DataFrame:
-        return join_null_safe(side, F.broadcast(hot), keys, "left").fillna(1, ["_pieces"])
+        marked = side.select("*", key_hash).join(F.broadcast(hot), "_hash", "left")
+        return marked.drop("_hash").fillna(1, ["_pieces"])
 
     # Unlike a random salt, this one is the same when a lost task is run again. The input partition
     # is part of it so that exact copies part ways too.
@@ -119,3 +176,10 @@ def _salted_join(
     repeated = with_pieces(groups).withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
     sides = dealt.drop("_pieces"), repeated.drop("_pieces")
     return join_null_safe(*sides, [*keys, "_piece"], how, large=True).drop("_piece")
+
+
+def _hash_of(keys: Sequence[str], typed_as: DataFrame, prefix: str = "") -> Column:
+    """A hash of the keys in one side's types, as equal numbers of two types would hash apart."""
+    types = dict(typed_as.dtypes)
+    cells = ", ".join(f"try_cast(`{prefix}{key}` AS {types[key]})" for key in dict.fromkeys(keys))
+    return F.expr(f"xxhash64({cells})")

@@ -34,29 +34,29 @@ def count_empty_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
     )
 
 
-def unfilled_columns(rows: DataFrame, profiles: DataFrame, delivered: Sequence[str]) -> DataFrame:
+def unfilled_columns(rows: DataFrame, profiles: DataFrame, delivered: Column) -> DataFrame:
     """The columns that a market expects but gets nothing in, each with its ``problem``.
 
-    A column is "absent" from the feeds, is there only in the "wrong case", or is "empty" in all
-    rows of the retailer given. ``row_count`` is the number of that retailer's rows.
+    A column is "absent" from the ``delivered`` names, is there only in the "wrong case", or is
+    "empty" in all rows of the retailer given. ``row_count`` counts that retailer's rows.
     """
     name = F.col("column_name")
     expected = profiles.select(
         "market", F.explode(F.array_distinct("expected_columns")).alias("column_name")
     )
-    other_case = F.lower(name).isin([column.lower() for column in delivered])
-    undelivered = expected.where(~name.isin(list(delivered))).withColumn(
+    other_case = F.exists(delivered, lambda own: values.lower_ascii(own) == values.lower_ascii(name))
+    undelivered = expected.where(~F.array_contains(delivered, name)).withColumn(
         "problem", F.when(other_case, "wrong case").otherwise("absent")
     )
 
-    fields = [field for field in rows.schema if field.name in delivered]
-    never_filled = names_where({f.name: F.count(values.present_value(f)) == 0 for f in fields})
+    never_filled = names_where({f.name: F.count(values.present_value(f)) == 0 for f in rows.schema})
+    present = expected.where(F.array_contains(delivered, name))
     empty = (
         rows.where(all_present("retailer_id"))
         .groupBy("market", "retailer_id")
         .agg(F.count("*").alias("row_count"), never_filled.alias("column_name"))
         .withColumns({"column_name": F.explode(name), "problem": F.lit("empty")})
-        .join(expected, ["market", "column_name"], "left_semi")
+        .join(present, ["market", "column_name"], "left_semi")
     )
     return union_all([empty, undelivered]).select(
         "market", "retailer_id", "column_name", "problem", "row_count"

@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,7 @@ NEGATIVE_ERROR = "Negative Values"
 MISMATCH_ERROR = "Sales & Quantity Mismatch error"
 ODD_TYPE_ERROR = "Data Type Mismatch error"
 NOT_NUMERIC_ERROR = "Column not Numeric"
+MISSING_COLUMN_ERROR = "Missing Column"
 COUNTRY_ERROR = "Country Code Invalid error"
 FUTURE_DATE_ERROR = "Invalid Date error"
 
@@ -95,10 +96,10 @@ def wrong_country(schema: T.StructType, columns: Sequence[str]) -> list[Check]:
 def future_dates(
     schema: T.StructType,
     columns: Sequence[str],
-    now: datetime,
+    now: datetime | None,
     formats: Sequence[str] = DATE_FORMATS,
 ) -> list[Check]:
-    """One finding per row whose first column lies strictly after ``now``."""
+    """One finding per row whose first column lies strictly after ``now``; see ``is_after``."""
     return [
         Check.on(FUTURE_DATE_ERROR, is_after(schema[name], now, formats), [name])
         for name in columns[:1]
@@ -111,12 +112,12 @@ def non_numeric(schema: T.StructType) -> list[str]:
     return [field.name for field in schema if not isinstance(field.dataType, numbers)]
 
 
-def non_numeric_findings(chosen: DataFrame, schema: T.StructType) -> DataFrame:
-    """A finding per ``country`` and chosen ``column_name`` that is ``non_numeric``.
+def non_numeric_findings(chosen: DataFrame, names: Column) -> DataFrame:
+    """A finding per ``country`` and chosen ``column_name`` among the ``non_numeric`` names.
 
     It is about a whole column, so it has no row context and no sales are read.
     """
-    return chosen.where(F.col("column_name").isin(non_numeric(schema))).select(
+    return chosen.where(F.array_contains(names, F.col("column_name"))).select(
         "country",
         F.lit(NOT_NUMERIC_ERROR).alias("error_type"),
         F.col("column_name").alias("columns"),

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.logic import is_true, names_where
+from tillwatch.functions.logic import any_of, is_true, names_where
 from tillwatch.functions.values import matches_whole
 from tillwatch.runtime import union_all
 from tillwatch.sources.schemas import COLUMN_CHECKS, SWITCHES
@@ -52,12 +50,33 @@ def list_enabled_rules(rule_matrix: DataFrame) -> DataFrame:
     )
 
 
-def rule_problems(rule_matrix: DataFrame, feed_columns: Sequence[str]) -> DataFrame:
+def named_tables(rule_matrix: DataFrame, known: DataFrame) -> DataFrame:
+    """The table that each sheet names for its refresh time, if it asks for one.
+
+    ``known`` gives the ``modified_at`` of each ``table_id`` that there is.
+    """
+    parts = [F.col(name) for name in ("project_id", "dataset_id", "table_id")]
+    is_named = ~any_of(part.isNull() | matches_whole(part, "(?i:no)") for part in parts)
+    status = F.when(~is_named, "not named").when(F.isnull("modified_at"), "not found")
+    return (
+        rule_matrix.withColumn("_first", F.min("sheet_row").over(Window.partitionBy("market")))
+        .where((F.col("sheet_row") == F.col("_first")) & says_yes(F.col("check_last_refresh")))
+        .join(known, "table_id", "left")
+        .select(
+            "market",
+            F.when(is_named, F.concat_ws(".", *parts)).alias("table_ref"),
+            status.otherwise("found").alias("status"),
+            F.when(is_named, F.col("modified_at")).alias("modified_at"),
+        )
+    )
+
+
+def rule_problems(rule_matrix: DataFrame, feed_columns: Column) -> DataFrame:
     """Cells that say "yes" to no effect: their column is unknown, or it lacks its partner."""
     cells = list_enabled_rules(rule_matrix).where(F.isnotnull("ordinal"))
     chosen = F.count("*").over(Window.partitionBy("market", "check_name"))
     problems = {
-        "unknown column": ~is_true(F.col("column_name").isin(*feed_columns)),
+        "unknown column": ~is_true(F.array_contains(feed_columns, F.col("column_name"))),
         "needs two columns": (F.col("check_name") == "sales_mismatch") & (F.col("_chosen") == 1),
     }
     return cells.withColumn("_chosen", chosen).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import percent_change, sum_or_zero
@@ -19,16 +19,34 @@ TREND_START = date(2022, 1, 1)
 def totals_per_month(
     rows: DataFrame, by: Sequence[str], today: date, start: date = TREND_START
 ) -> DataFrame:
-    """Rows, amount and quantity per group and month from ``start`` to today. Works on streams."""
-    return (
-        rows.where(F.col("sales_date").between(start, today))
-        .groupBy(*by, month_of().alias("month"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("pos_sales_amt").alias("total_sales"),
-            F.sum("pos_unit_sales_qty").alias("total_quantity"),
-        )
-    )
+    """Rows, amount and quantity per group and month from ``start`` to today."""
+    return _by_month(rows.where(F.col("sales_date") >= start), by, today, _totals())
+
+
+def totals_per_day(rows: DataFrame, by: Sequence[str], start: date = TREND_START) -> DataFrame:
+    """The same per ``sales_date``, future ones too, to be kept until their day comes."""
+    days = rows.where(F.col("sales_date") >= start).groupBy(*by, "sales_date")
+    return days.agg(*[total.alias(name) for name, total in _totals().items()])
+
+
+def months_up_to(days: DataFrame, by: Sequence[str], today: date) -> DataFrame:
+    """The ``totals_per_month`` that follow from ``totals_per_day``."""
+    return _by_month(days, by, today, {name: F.sum(name) for name in _totals()})
+
+
+def _totals() -> dict[str, Column]:
+    return {
+        "row_count": F.count("*"),
+        "total_sales": F.sum("pos_sales_amt"),
+        "total_quantity": F.sum("pos_unit_sales_qty"),
+    }
+
+
+def _by_month(
+    rows: DataFrame, by: Sequence[str], today: date, totals: dict[str, Column]
+) -> DataFrame:
+    months = rows.where(F.col("sales_date") <= today).groupBy(*by, month_of().alias("month"))
+    return months.agg(*[total.alias(name) for name, total in totals.items()])
 
 
 def growth_on_previous_month(rows: DataFrame, by: Sequence[str]) -> DataFrame:

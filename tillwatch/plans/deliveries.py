@@ -1,7 +1,4 @@
-"""Tables that are kept current delivery by delivery.
-
-A delivery's name is committed together with its effect, so offering it again is harmless.
-"""
+"""Tables that are kept current delivery by delivery. Offering a delivery again is harmless."""
 
 from __future__ import annotations
 
@@ -11,93 +8,104 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwatch.functions.dates import month_of, utc_day
 from tillwatch.functions.logic import all_present
 from tillwatch.operators.duplicates import VERSION_ORDER
+from tillwatch.operators.joins import sparse_join
 from tillwatch.operators.merging import greatest_per_key
-from tillwatch.operators.trends import totals_per_month
+from tillwatch.operators.trends import months_up_to, totals_per_day
+from tillwatch.plans.intake import Intake
 from tillwatch.runtime import checkpoint, concurrently, session_settings
-from tillwatch.sources.schemas import AMOUNT, BIGINT, DATE, FEED, INT, TEXT, schema_of
+from tillwatch.sources.feeds import FILE_VERSION
+from tillwatch.sources.schemas import DATE, FEED, MONTHLY_TOTALS
+from tillwatch.sources.warehouse import Warehouse
 from tillwatch.storage.table import Table
-from tillwatch.storage.updates import in_full_files, merge_into
-from tillwatch.tuning import FEW_FOLDERS
+from tillwatch.storage.updates import append_new, bring_to, in_full_files, merge_into
+from tillwatch.tuning import FEW_FOLDERS, MANY_SMALL_FOLDERS
 
 SALE_KEY = ("market", "data_grain", "sales_date", "store_key", "prod_key")
 SALE_VALUES = ("transaction_key", "pos_sales_amt", "pos_unit_sales_qty", "bq_update_timestamp")
 
 
 class CurrentSales:
-    """The newest version of each sale, and the rows rejected for lack of a key.
-
-    Sales are filed by year. Months would add files and save little, since the late rows of a large
-    delivery reach nearly all of them.
-    """
+    """The newest version of each sale by market and month, and the rows that lack a key."""
 
     def __init__(self, spark: SparkSession, path: str):
-        sale = T.StructType([FEED[name] for name in SALE_KEY + SALE_VALUES])
-        self.table = Table(spark, f"{path}/current_sales", sale.add("year", INT), ["year"])
+        sale = T.StructType([FEED[name] for name in SALE_KEY + SALE_VALUES]).add("month", DATE)
+        self.table = Table(spark, f"{path}/current_sales", sale, ["market", "month"])
         self.rejects = Table(spark, f"{path}/rejected_sales", FEED)
 
-    def load(self, rows: DataFrame, name: str) -> None:
-        """Upsert a delivery, rewriting only the years that it has rows for."""
+    def load(self, rows: DataFrame) -> None:
+        """Upsert a delivery, rewriting only the markets and months that it has rows for."""
         has_key = all_present(*SALE_KEY)
-
-        def newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-            pooled = stored.unionByName(delivered)
-            return greatest_per_key(pooled, [*SALE_KEY, "year"], VERSION_ORDER)
-
-        def accept() -> None:
-            if name not in self.table.labels():
-                year = F.year("sales_date").alias("year")
-                sales = rows.where(has_key).select(*SALE_KEY, *SALE_VALUES, year)
-                merge_into(self.table, sales, newest, [name])
-
-        def reject() -> None:
-            if name not in self.rejects.labels():
-                self.rejects.append(in_full_files(rows.where(~has_key)), [name])
-
-        with session_settings(rows.sparkSession, FEW_FOLDERS):
-            concurrently(rows.sparkSession, [accept, reject])
+        sales = rows.where(has_key).select(*SALE_KEY, *SALE_VALUES, month_of().alias("month"))
+        steps = [
+            lambda: merge_into(self.table, sales, self._merged),
+            lambda: append_new(self.rejects, rows.where(~has_key).select(*FEED.names)),
+        ]
+        with session_settings(rows.sparkSession, FEW_FOLDERS | MANY_SMALL_FOLDERS):
+            concurrently(rows.sparkSession, steps)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("year")
+        return self.table.read().drop("month")
 
+    def _merged(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+        """Only the stored sales that were delivered again are shuffled; the others are copied."""
+        untouched = stored
+        if self.table.exists():
+            keys = checkpoint(delivered.select(*SALE_KEY).distinct().withColumn("rows", F.lit(1)))
+            untouched = sparse_join(stored, keys, SALE_KEY, "left_anti", size="rows")
+            rivals = sparse_join(stored, keys, SALE_KEY, "left_semi", size="rows")
+            delivered = delivered.unionByName(rivals)
+        newest = greatest_per_key(delivered, [*SALE_KEY, "month"], VERSION_ORDER)
+        return untouched.unionByName(in_full_files(newest, self.table.partition_by))
 
-class RunningTotals:
-    """Rows, amount and quantity per market and month, summed without rereading old deliveries."""
 
-    _MEASURES = {"row_count": BIGINT, "total_sales": AMOUNT, "total_quantity": AMOUNT}
-
-    def __init__(self, spark: SparkSession, path: str):
-        schema = schema_of(market=TEXT, month=DATE, **self._MEASURES)
-        self.table = Table(spark, path, schema, ["market"])
-
-    def add(self, rows: DataFrame, name: str, today: date) -> None:
-        """Add a delivery to the months that it touches, unless it was added before."""
-
-        def summed(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-            pooled = stored.unionByName(delivered).groupBy("market", "month")
-            return pooled.agg(*[F.sum(measure).alias(measure) for measure in self._MEASURES])
+class RunningTotals:
+    """Rows, amount and quantity per market and month, summed without rereading old deliveries.
 
-        if name not in self.table.labels():
-            totals = checkpoint(totals_per_month(rows, ["market"], today))
-            merge_into(self.table, totals, summed, [name])
+    A ledger holds what each feed file adds to each day. So a file counts once however often it is
+    offered, and one that is rewritten or removed takes its old share with it.
+    """
 
-    def changes_since(self, earlier: DataFrame) -> DataFrame:
-        """The totals beside an earlier reading of the table, with what happened to each month."""
+    def __init__(self, warehouse: Warehouse, path: str):
+        self._warehouse, self._path = warehouse, path
+        self.table = Table(warehouse.spark, f"{path}/totals", MONTHLY_TOTALS, ["market"])
+
+    def refresh(self, cutoff: date, today: date) -> DataFrame:
+        """Bring the totals up to date, and tell how they differ from those before a cutoff.
+
+        The totals of the rows loaded before a cutoff are stored when it is first asked about.
+        """
+        days = self._updated_ledger()
+        first = Table(self.table.spark, f"{self._path}/before-{cutoff}", MONTHLY_TOTALS)
+        if not first.exists():
+            first.replace(months_up_to(days.where(F.col("loaded_on") < cutoff), ["market"], today))
+        bring_to(self.table, months_up_to(days, ["market"], today))
+        return self._changes_since(first.read())
+
+    def _updated_ledger(self) -> DataFrame:
+        intake = Intake(self._warehouse, f"{self._path}/files")
+        rows = intake.new(self._warehouse.sales(with_files=True))
+        rows = rows.withColumn("loaded_on", utc_day("bq_insert_timestamp"))
+        added = totals_per_day(rows, [*FILE_VERSION.names, "loaded_on", "market"])
+        ledger = Table(self.table.spark, f"{self._path}/ledger", added.schema)
+        ledger.replace(intake.unchanged(ledger.read()).unionByName(added))
+        intake.done()
+        return ledger.read()
+
+    def _changes_since(self, earlier: DataFrame) -> DataFrame:
         before = earlier.select(
             "market",
             "month",
             F.col("row_count").alias("previous_rows"),
             F.col("total_sales").alias("previous_sales"),
         )
-        action = (
-            F.when(F.isnull("previous_rows"), "inserted")
-            .when(F.col("previous_rows") == F.col("row_count"), "kept")
-            .otherwise("updated")
-        )
+        is_same = F.expr("previous_rows = row_count AND previous_sales <=> total_sales")
+        action = F.when(F.isnull("previous_rows"), "inserted").when(is_same, "kept")
         return (
             self.table.read()
             .join(before, ["market", "month"], "left")
-            .withColumn("action", action)
+            .withColumn("action", action.otherwise("updated"))
             .select("market", "month", "total_sales", "total_quantity", "previous_sales", "action")
         )

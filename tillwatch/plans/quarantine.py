@@ -7,35 +7,44 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.operators.faults import list_faults
-from tillwatch.runtime import session_settings
-from tillwatch.sources.schemas import FEED, TEXT, TEXTS
-from tillwatch.storage.table import Table
+from tillwatch.runtime import local_frame, session_settings
+from tillwatch.sources.schemas import FEED, TEXTS
+from tillwatch.storage.publication import Publications
 from tillwatch.tuning import FEW_FOLDERS
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
+_JUDGED = T.StructType(list(FEED)).add("faults", TEXTS)
+
 
 class SortedSales:
-    """A table of clean rows and a table of quarantined rows, both with every feed column.
+    """The plain Parquet folders ``clean`` and ``quarantine``, both with every feed column.
 
-    The two are sibling folders that one Spark job fills and one commit publishes. So the feeds are
-    read and shuffled once, and no reader ever finds a row in both tables or in neither.
+    One Spark job fills both, so the feeds are judged once and neither table changes unless both
+    were written. That is also why the clean files have a ``faults`` column, which is always empty.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = T.StructType(list(FEED)).add("faults", TEXTS).add("destination", TEXT)
-        self._both = Table(spark, path, schema, ["destination"])
+        self._spark = spark
+        self.tables = Publications(spark, path)
 
     def rebuild(self, sales: DataFrame, retailers: DataFrame) -> None:
         destination = F.when(F.size("faults") == 0, CLEAN).otherwise(QUARANTINE)
-        judged = list_faults(sales, retailers, FEED.names)
-        with session_settings(sales.sparkSession, FEW_FOLDERS):
-            self._both.replace(judged.withColumn("destination", destination))
+        judged = list_faults(sales, retailers, FEED.names).withColumn("destination", destination)
+        edition = self.tables.new_edition()
+        with session_settings(self._spark, FEW_FOLDERS):
+            judged.write.partitionBy("destination").parquet(edition.uri)
+        folders = {name: edition / f"destination={name}" for name in (CLEAN, QUARANTINE)}
+        for folder in folders.values():
+            if not folder.exists():
+                local_frame(self._spark, [], _JUDGED).write.parquet(folder.uri)
+        for name, folder in folders.items():
+            self.tables.put_in_place(name, folder)
 
     def clean(self) -> DataFrame:
-        return self._both.read({"destination": [CLEAN]}).drop("faults", "destination")
+        return self._spark.read.schema(FEED).parquet(self.tables.path(CLEAN))
 
     def quarantine(self) -> DataFrame:
         """The rejected rows, each with the names of its ``faults``."""
-        return self._both.read({"destination": [QUARANTINE]}).drop("destination")
+        return self._spark.read.schema(_JUDGED).parquet(self.tables.path(QUARANTINE))

@@ -12,16 +12,20 @@ from pyspark.sql import types as T
 
 from tillwatch.functions.dates import date_literal
 from tillwatch.functions.logic import any_of
+from tillwatch.operators import calendar_gaps
 from tillwatch.operators.findings import RECORD_SCHEMA
 from tillwatch.operators.gap_history import END, extend_history
-from tillwatch.operators.gaps import PRODUCT, RETAILER, Subject
+from tillwatch.operators.gaps import PRODUCT, RETAILER, SUBJECTS, Bounds, Subject
 from tillwatch.plans.suite import Suite
+from tillwatch.runtime import union_all
 from tillwatch.sources.schemas import AMOUNT, BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.storage.report import Report
 from tillwatch.storage.table import Table
 from tillwatch.storage.updates import append_new
 
+LATE_LOG = "late_violation_log"
+
 
 @dataclass(frozen=True)
 class Result(ABC):
@@ -47,16 +51,28 @@ class Result(ABC):
 
 @dataclass(frozen=True)
 class Log(Result):
-    """Gains the rows that no earlier run stored, and never loses any."""
+    """Gains the rows that no earlier run stored, and never loses any.
+
+    Means and percentages depend on where a slice starts, so they do not make a row a new one.
+    """
 
     compute: Callable[[Suite], DataFrame]
+    # Other logs of the output location whose rows count as stored.
+    siblings: tuple[str, ...] = ()
 
     def rows(self, suite: Suite) -> DataFrame:
         return self.compute(suite)
 
     def store(self, suite: Suite, table: Table) -> None:
         if suite.markets:
-            append_new(table, self.rows(suite), among=self._within_reach(suite))
+            append_new(
+                table,
+                self.rows(suite),
+                self._within_reach(suite),
+                scope={"country": suite.countries().values()},
+                elsewhere=[table.sibling(name) for name in self.siblings],
+                ignore_floats=True,
+            )
 
     def _within_reach(self, suite: Suite) -> Column:
         """The stored rows that this run could find again: its markets', and not older ones."""
@@ -82,35 +98,70 @@ class Snapshot(Result):
             table.replace(self.rows(suite), {"country": countries.values()})
 
 
-@dataclass(frozen=True)
-class GapLog(Result):
+class MergedLog(Result):
     """Starts from the warehouse's gap history, and has each run's gaps merged into it."""
 
-    subject: Subject
-
     def seed(self, warehouse: Warehouse, table: Table) -> None:
         if not table.exists():
-            table.replace(warehouse.gap_history(self.subject.kind).distinct())
+            table.replace(self.history(warehouse).distinct())
 
     def rows(self, suite: Suite) -> DataFrame:
-        history = suite.warehouse.gap_history(self.subject.kind)
         own = F.col("country").isin(*suite.countries().values())
-        return self._merged(suite, history.where(own))
+        return self._merged(suite, self.history(suite.warehouse).where(own))
 
     def store(self, suite: Suite, table: Table) -> None:
         if not table.exists():
-            table.replace(self._merged(suite, suite.warehouse.gap_history(self.subject.kind)))
-        elif countries := suite.countries(f"check_missing_{self.subject.kind}"):
-            scope = {"country": countries.values()}
-            stored = table.read(scope)
+            table.replace(self._merged(suite, self.history(suite.warehouse)))
+        elif countries := self._countries(suite):
+            stored = table.read({"country": countries})
             # No new gap can touch one that ended well before the slice, so those skip the merge.
             is_past = F.col(END) < F.date_sub(date_literal(min(suite.starts.values())), 1)
             merged = self._merged(suite, stored.where(~is_past))
-            table.replace(stored.where(is_past).unionByName(merged), scope)
+            table.replace(stored.where(is_past).unionByName(merged), {"country": countries})
+
+    @abstractmethod
+    def history(self, warehouse: Warehouse) -> DataFrame:
+        """The rows that the log starts from, copies included."""
+
+    @abstractmethod
+    def _countries(self, suite: Suite) -> list[str]:
+        """The countries in which the suite looks for gaps."""
+
+    @abstractmethod
+    def _merged(self, suite: Suite, history: DataFrame) -> DataFrame:
+        """Some rows of the log, with the suite's gaps merged in."""
+
+
+@dataclass(frozen=True)
+class GapLog(MergedLog):
+    """The gaps of either retailers or products."""
+
+    subject: Subject
+
+    def history(self, warehouse: Warehouse) -> DataFrame:
+        return warehouse.gap_history(self.subject.kind)
+
+    def _countries(self, suite: Suite) -> list[str]:
+        return list(suite.countries(self.subject.switch).values())
 
     def _merged(self, suite: Suite, history: DataFrame) -> DataFrame:
-        series = ["country", self.subject.label, "missing_period"]
-        return extend_history(history, suite.gaps(self.subject), series, suite.options.gap_bounds)
+        series, bounds = ["country", self.subject.label, "missing_period"], suite.options.gap_bounds
+        return extend_history(history, suite.gaps(self.subject, bounds), series, bounds)
+
+
+class CalendarLog(MergedLog):
+    """The gaps of both retailers and products, with each empty period's own dates."""
+
+    def history(self, warehouse: Warehouse) -> DataFrame:
+        logs = [calendar_gaps.by_entity(warehouse.gap_history(s.kind), s) for s in SUBJECTS]
+        return calendar_gaps.from_label_bounds(union_all(logs))
+
+    def _countries(self, suite: Suite) -> list[str]:
+        return [name for subject in SUBJECTS for name in suite.countries(subject.switch).values()]
+
+    def _merged(self, suite: Suite, history: DataFrame) -> DataFrame:
+        found = [calendar_gaps.by_entity(suite.gaps(s, Bounds.CALENDAR), s) for s in SUBJECTS]
+        return extend_history(history, union_all(found), calendar_gaps.SERIES, Bounds.CALENDAR)
 
 
 _SUMMARY = schema_of(
@@ -138,8 +189,8 @@ def _dormant(entity: str) -> T.StructType:
 
 
 SUMMARY = Log("table_summary", _SUMMARY, Suite.summary)
-ROW_LOG = Log("row_violation_log", RECORD_SCHEMA, Suite.row_findings)
-KEY_LOG = Log("key_violation_log", RECORD_SCHEMA, Suite.key_findings)
+ROW_LOG = Log("row_violation_log", RECORD_SCHEMA, Suite.row_findings, siblings=(LATE_LOG,))
+KEY_LOG = Log("key_violation_log", RECORD_SCHEMA, Suite.key_findings, siblings=(LATE_LOG,))
 RETAILER_GAPS = GapLog("missing_retailer_log", RETAILER.log_schema, RETAILER)
 PRODUCT_GAPS = GapLog("missing_product_log", PRODUCT.log_schema, PRODUCT)
 TOTALS = Snapshot("monthly_totals", _TOTALS, Suite.monthly_totals, "check_month_on_month_growth")
@@ -157,6 +208,9 @@ ALL_RESULTS = (
     DORMANT_PRODUCTS,
 )
 
+# Kept by a job of its own, not by runs.
+CALENDAR_GAPS = CalendarLog("calendar_gap_log", calendar_gaps.SCHEMA)
+
 
 def read_results(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     """The stored results of an output location by name, as a dashboard would read them."""

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwatch.functions.values import row_bytes
 from tillwatch.plans.checkpoints import CheckpointStore
 from tillwatch.plans.results import ALL_RESULTS, Result, open_report
 from tillwatch.plans.suite import Options, Suite
@@ -19,10 +20,11 @@ from tillwatch.sources.markets import load_markets
 from tillwatch.sources.schemas import BIGINT, DATE, TEXT, schema_of
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.storage import updates
+from tillwatch.storage.publication import Publications
 
 logger = logging.getLogger(__name__)
 
-_EXTENTS = schema_of(market=TEXT, slice_rows=BIGINT, latest_date=DATE)
+_EXTENTS = schema_of(market=TEXT, slice_rows=BIGINT, latest_date=DATE, size=BIGINT)
 
 
 class QualityRun:
@@ -48,6 +50,7 @@ class QualityRun:
         self.results = list(results)
         self.tables = {result.name: result.table(self.spark, output) for result in results}
         self.checkpoints = CheckpointStore(warehouse, output)
+        self.publications = Publications(self.spark, f"{output}/published")
         ready = load_markets(
             warehouse.profiles(), self.checkpoints.read(), warehouse.rule_matrix(), markets
         )
@@ -58,9 +61,9 @@ class QualityRun:
     def execute(self) -> DataFrame:
         """Do the whole run. Returns ``slice_rows`` for each market whose slice has any."""
         measured = self._measure_slices()
-        extents = local_frame(self.spark, measured, _EXTENTS)
+        extents = local_frame(self.spark, measured, _EXTENTS).drop("size")
         if self.suite.markets:
-            read_once = cached_if_small(self.suite.slice, sum(row.slice_rows for row in measured))
+            read_once = cached_if_small(self.suite.slice, sum(row.size for row in measured))
             with read_once if len(self.results) > 1 else nullcontext():
                 self.store(self.results)
             self.checkpoints.advance(extents.drop("slice_rows"))
@@ -91,6 +94,17 @@ class QualityRun:
         if self.suite.markets:
             open_report(self.spark, folder).export(self.stored_results())
 
+    def publish(self) -> None:
+        """Offer every result, for all markets, as the plain Parquet folder ``published/<name>``."""
+        publish = self.publications.publish
+        concurrently(self.spark, [partial(publish, *named) for named in self.tables.items()])
+
+    def retire(self) -> None:
+        """Delete the results' superseded writes and publications that this process made."""
+        self.publications.retire()
+        for table in self.tables.values():
+            table.retire()
+
     def status(self) -> DataFrame:
         """What is stored right now: per market and result, ``row_count`` and ``checkpoint``."""
         countries = self.suite.countries()
@@ -119,5 +133,15 @@ class QualityRun:
         extents = self.suite.slice.groupBy("market").agg(
             F.count("*").alias("slice_rows"),
             F.max(F.when(day <= self.suite.today, day)).alias("latest_date"),
+            F.sum(row_bytes(self.suite.slice.schema)).alias("size"),
         )
         return collect_small(extents, "markets")
+
+
+def update_result(
+    warehouse: Warehouse, result: Result, output: str, today: date, options: Options = Options()
+) -> DataFrame:
+    """Bring one result up to date for all markets and return it whole. No checkpoint moves."""
+    run = QualityRun(warehouse, output, today, results=[result], options=options)
+    run.store([result])
+    return run.tables[result.name].read()

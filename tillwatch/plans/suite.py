@@ -10,14 +10,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwatch.functions.amounts import or_zero
 from tillwatch.functions.dates import midnight, year_month
 from tillwatch.functions.grains import ALL_GRAINS, Grain
-from tillwatch.functions.logic import any_of, translate
+from tillwatch.functions.logic import NAME_SEPARATOR, any_of, translate
 from tillwatch.functions.markets import in_markets, since
 from tillwatch.operators import key_checks, row_checks
-from tillwatch.operators.coverage import rows_out_of_reach
+from tillwatch.operators.coverage import out_of_reach
 from tillwatch.operators.dormancy import DROP_PERCENT, dormant_series
 from tillwatch.operators.findings import (
     RECORD_SOURCES,
@@ -30,7 +31,7 @@ from tillwatch.operators.gaps import Bounds, Subject, gap_records
 from tillwatch.operators.trends import TREND_START, totals_per_month
 from tillwatch.runtime import concurrently, local_frame, union_all
 from tillwatch.sources import schemas
-from tillwatch.sources.markets import Market
+from tillwatch.sources.markets import Market, load_checkpoints
 from tillwatch.sources.schemas import INT, TEXT, TEXTS, schema_of
 from tillwatch.sources.warehouse import Warehouse
 
@@ -52,11 +53,13 @@ class Options:
     ``lookback_days`` starts each slice that long before its checkpoint, to catch late rows and give
     the dormancy checks their three months. ``loaded_before`` hides rows loaded on or after a UTC
     day, which replays a past run. Keep to one kind of ``gap_bounds`` per output location.
+    ``log_missing_columns`` adds a finding for each expected column that a market's feeds lack.
     """
 
     lookback_days: int = 0
     loaded_before: date | None = None
     allow_store_suffixes: bool = False
+    log_missing_columns: bool = False
     gap_grains: Sequence[Grain] = ALL_GRAINS
     gap_bounds: Bounds = Bounds.LABEL
     drop_percent: float = DROP_PERCENT
@@ -82,10 +85,18 @@ class Suite:
         self.today = today
         self.options = options
 
-        self.sales = warehouse.sales()
-        if options.loaded_before:
-            cutoff = midnight(options.loaded_before)
-            self.sales = self.sales.where(F.col("bq_insert_timestamp") < cutoff)
+        self._schemas = {market.code: warehouse.delivered_schema(market.code) for market in markets}
+        # A ruled column outside the declared schema goes by a name of ours until it is reported.
+        # So any name is safe, and markets that deliver it in different types do not interfere.
+        extras = dict.fromkeys(
+            column
+            for market in markets
+            for column in self._schemas[market.code]
+            if column.name not in schemas.FEED.names
+            and any(column.name in names for names in market.rules.columns.values())
+        )
+        self._aliases = {column: f"_extra_{number}" for number, column in enumerate(extras)}
+        self.sales = self.read_sales()
 
         if options.lookback_days < 0:
             raise ValueError("a negative lookback would leave rows unchecked")
@@ -94,9 +105,16 @@ class Suite:
         ruled = {name for m in markets for names in m.rules.columns.values() for name in names}
         needed = {*RECORD_SOURCES, *key_checks.KEY_COLUMNS, *ruled}
         self.slice = self.sales.where(since(self.starts)).select(
-            *[name for name in schemas.FEED.names if name in needed]
+            *[name for name in schemas.FEED.names if name in needed], *self._aliases.values()
         )
 
+    def read_sales(self, with_files: bool = False) -> DataFrame:
+        """All rows that the run may see, with the undeclared columns that some rule is about."""
+        extras = {alias: column for column, alias in self._aliases.items()}
+        rows = self.warehouse.sales(extras=extras, with_files=with_files)
+        cutoff = self.options.loaded_before
+        return rows.where(F.col("bq_insert_timestamp") < midnight(cutoff)) if cutoff else rows
+
     def countries(self, switch: str | None = None) -> dict[str, str]:
         """The names of the markets by code: all of them, or those with a switch on."""
         return {
@@ -149,26 +167,26 @@ class Suite:
             ],
         )
         findings = union_all([apply_checks(self.slice, single_row_checks + odd_types), duplicates])
-        records = violation_records(findings, self.countries())
-        return union_all([records, self._non_numeric_findings()])
+        records = self._with_real_names(violation_records(findings, self.countries()))
+        return union_all([records, self._column_findings()])
 
     def key_findings(self) -> DataFrame:
         """The records of the retailer, store key and product key checks."""
         rows = key_checks.with_listed_retailer(self.slice, self.warehouse.retailer_lookup())
         return check_rows(rows, self._key_checks(), self.countries())
 
-    def findings_out_of_reach(self) -> DataFrame:
-        """The records of the single-row and key checks on late and undated rows."""
-        rows = key_checks.with_listed_retailer(
-            rows_out_of_reach(self.sales, self.starts), self.warehouse.retailer_lookup()
-        )
-        return check_rows(rows, self._single_row_checks() + self._key_checks(), self.countries())
+    def findings_out_of_reach(self, sales: DataFrame) -> DataFrame:
+        """The records of the single-row and key checks on the sales that are ``out_of_reach``."""
+        first_starts = load_checkpoints(self.warehouse.checkpoints())
+        missed = sales.where(out_of_reach(self.starts, first_starts))
+        rows = key_checks.with_listed_retailer(missed, self.warehouse.retailer_lookup())
+        checks = self._single_row_checks() + self._key_checks()
+        return self._with_real_names(check_rows(rows, checks, self.countries()))
 
-    def gaps(self, subject: Subject) -> DataFrame:
+    def gaps(self, subject: Subject, bounds: Bounds) -> DataFrame:
         """The periods within the slice in which a retailer or product has no rows."""
-        countries = self.countries(f"check_missing_{subject.kind}")
-        options = self.options
-        return gap_records(self.slice, subject, countries, options.gap_grains, options.gap_bounds)
+        countries = self.countries(subject.switch)
+        return gap_records(self.slice, subject, countries, self.options.gap_grains, bounds)
 
     def monthly_totals(self) -> DataFrame:
         """Amount and quantity per month up to today. The checkpoint does not limit them."""
@@ -224,7 +242,7 @@ class Suite:
             check.only_in(codes) if len(codes) < len(self.markets) else check
             for (header, columns), codes in users.items()
             if columns
-            for check in builders[header](schemas.FEED, columns)
+            for check in builders[header](self.sales.schema, columns)
         ]
 
     def _odd_type_checks(self) -> list[Check]:
@@ -242,23 +260,34 @@ class Suite:
         return [check.only_in(self.countries(switch)) for switch, check in by_switch.items()]
 
     def _columns_for(self, check: str) -> dict[str, tuple[str, ...]]:
-        declared = set(schemas.FEED.names)
-        return {
-            market.code: market.rules.columns_for(check, self._delivered(market) & declared)
-            for market in self.markets
-        }
+        """Each market's columns for a check, by the names that they have in the rows."""
 
-    def _delivered(self, market: Market) -> set[str]:
-        return set(self.warehouse.delivered_schema(market.code).names)
+        def chosen(market: Market, own: T.StructType) -> tuple[str, ...]:
+            names = market.rules.columns_for(check, own.names)
+            return tuple(self._aliases.get(own[name], name) for name in names)
 
-    def _non_numeric_findings(self) -> DataFrame:
-        chosen = self._columns_for("numeric_check")
-        findings = [
-            (market.country, row_checks.NOT_NUMERIC_ERROR, name)
-            for market in self.markets
-            for name in row_checks.non_numeric(self.warehouse.delivered_schema(market.code))
-            if name in chosen[market.code]
-        ]
+        return {market.code: chosen(market, self._schemas[market.code]) for market in self.markets}
+
+    def _with_real_names(self, records: DataFrame) -> DataFrame:
+        if not self._aliases:
+            return records
+        real = {alias: column.name for column, alias in self._aliases.items()}
+        blamed = F.split("columns", NAME_SEPARATOR)
+        names = F.transform(blamed, lambda name: F.coalesce(translate(name, real), name))
+        return records.withColumn("columns", F.array_join(names, NAME_SEPARATOR))
+
+    def _delivered(self, market: Market) -> set[str]:
+        return set(self._schemas[market.code].names)
+
+    def _column_findings(self) -> DataFrame:
+        """The findings about whole columns, which need no rows."""
+        findings = []
+        for market in self.markets:
+            own = self._schemas[market.code]
+            texts = market.rules.columns_for("numeric_check", row_checks.non_numeric(own))
+            absent = market.missing_columns(own.names) if self.options.log_missing_columns else []
+            findings += [(market.country, row_checks.NOT_NUMERIC_ERROR, name) for name in texts]
+            findings += [(market.country, row_checks.MISSING_COLUMN_ERROR, name) for name in absent]
         layout = schema_of(country=TEXT, error_type=TEXT, columns=TEXT)
         return local_frame(self.warehouse.spark, findings, layout)
 

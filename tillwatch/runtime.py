@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import threading
@@ -19,7 +20,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwatch.storage.location import Location
-from tillwatch.tuning import MAX_CACHED_ROWS
+from tillwatch.tuning import MAX_CACHED_BYTES
+
+logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -81,9 +84,18 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one."""
+    return f"{shared_folder(spark)}/tillwatch-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The chosen folder, or else a new one inside the shared folder."""
-    return str(chosen) if chosen else f"{shared_folder(spark)}/tillwatch-{uuid.uuid4().hex}"
+    """The chosen folder, or else a ``scratch_folder``, whose name is logged."""
+    if chosen:
+        return str(chosen)
+    folder = scratch_folder(spark)
+    logger.info("no output was named; to carry on from this call, name %s next time", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -114,12 +126,12 @@ def cached(*frames: DataFrame) -> Iterator[None]:
 
 
 @contextmanager
-def cached_if_small(rows: DataFrame, row_count: int) -> Iterator[None]:
+def cached_if_small(rows: DataFrame, size_in_bytes: int) -> Iterator[None]:
     """Read rows that a block scans many times only once, unless they would fill the cluster.
 
     The cache is filled before the block starts, so that concurrent jobs do not each fill it.
     """
-    if row_count > MAX_CACHED_ROWS.of(rows):
+    if size_in_bytes > MAX_CACHED_BYTES.of(rows):
         yield
         return
     with cached(rows):

@@ -5,19 +5,32 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import zip_longest
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.functions.values import content_hash
-from tillwatch.runtime import union_all
+from tillwatch.runtime import local_frame, union_all
 from tillwatch.sources import schemas
 from tillwatch.storage.location import Location
 
 CATALOG_TABLE = "table"
-FILE_FORMATS = ("parquet", "orc", "json", "csv")
+TEXT_FORMATS = ("json", "csv")
+FILE_FORMATS = ("parquet", "orc", *TEXT_FORMATS)
+
+# What tells one state of a feed file from another.
+FILE_VERSION = schemas.schema_of(file=schemas.TEXT, written_at=schemas.TIMESTAMP)
+_FILE_METADATA = ("_metadata.file_path", "_metadata.file_modification_time")
+_SCAN_FILTERS = ("market", "sales_date", *FILE_VERSION.names)
+
+# Delivered columns outside the declared schema, each under the name that it is to have in the rows.
+Extras = Mapping[str, T.StructField]
 
 
 @dataclass(frozen=True)
@@ -26,8 +39,8 @@ class Feed:
 
     ``source`` is a path for the ``FILE_FORMATS``, the name of a table or view for the format
     ``table``, and whatever the connector expects for any other format. A source that belongs to one
-    ``market`` needs no column that says so. With ``derive_ids``, a source without transaction keys
-    gets a hash of each row instead, which identical rows share.
+    ``market`` needs no column that says so. A source without transaction keys, or any source with
+    ``derive_ids``, gets a hash of each row instead, which identical rows share.
     """
 
     name: str
@@ -37,17 +50,47 @@ class Feed:
     market: str | None = None
     derive_ids: bool = False
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows in the declared schema. A column that was not delivered is null."""
-        if self.format in FILE_FORMATS:
-            rows = spark.read.load(self.source, self.format, schemas.FEED, **self.options)
-        else:
-            rows = self._load(spark.read.options(**self.options)).to(schemas.FEED)
-        return self._completed(rows)
+    @classmethod
+    def at(cls, source: str) -> Feed:
+        """A Parquet path, or without any slash a catalog table, named after its last part."""
+        if "/" in source:
+            return cls(PurePosixPath(source).name.removesuffix(".parquet"), source)
+        return cls(source.rpartition(".")[2], source, CATALOG_TABLE)
+
+    def read(
+        self,
+        spark: SparkSession,
+        delivered: T.StructType | None = None,
+        extras: Extras | None = None,
+        with_files: bool = False,
+    ) -> DataFrame:
+        """The rows in the declared schema, whatever the ``delivered_schema`` is.
+
+        A column that was not delivered is null. One of another type is converted, and null where a
+        value does not fit. ``with_files`` adds the ``FILE_VERSION``, which other sources leave null.
+        """
+        extras, reader = extras or {}, spark.read.options(**self.options)
+        if self.format in TEXT_FORMATS:
+            named = {own.name: T.StructField(own.name, schemas.TEXT) for own in extras.values()}
+            reader = reader.schema(T.StructType([*schemas.FEED, *named.values()]))
+        elif self.format in FILE_FORMATS and delivered:
+            reader = reader.schema(delivered)
+        rows = self._load(reader)
+        own_types = {name.lower(): kind for name, kind in rows.dtypes}
+        columns = {own.name: own for own in schemas.FEED} | dict(extras)
+        cells = {name: _converted(own, own_types) for name, own in columns.items()}
+        for own, cell in zip(FILE_VERSION, _FILE_METADATA) if with_files else ():
+            cells[own.name] = cell if self.format in FILE_FORMATS else _converted(own, {})
+        return self._completed(_select(rows, cells), has_ids="transaction_key" in own_types)
 
     def delivered_schema(self, spark: SparkSession) -> T.StructType:
-        """The columns and types that the source itself reports."""
-        return self._load(spark.read.options(**self.options)).schema
+        """The columns and types that the source itself reports; before its first file, the declared."""
+        try:
+            return self._load(spark.read.options(**self.options)).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return schemas.FEED
 
     def stream(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
         reader = spark.readStream.options(**{**options, **self.options})
@@ -59,39 +102,68 @@ class Feed:
         watched = f"{path.parent.uri}/{{{path.name}}}" if lone_file else path.uri
         return self._completed(reader.load(watched, self.format, schemas.FEED))
 
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The ``FILE_VERSION`` of each file, without opening any. Other sources have none."""
+        return _list_files(spark, [self.source] if self.format in FILE_FORMATS else [])
+
+    def last_written(self, spark: SparkSession) -> DataFrame:
+        """One row with ``written_at``: when storage says that any of the source was last written."""
+        paths = [self.source] if self.format in FILE_FORMATS else self._storage_paths(spark)
+        # A folder without files has only its own time to go by.
+        place = Location(spark, paths[0]) if paths else None
+        otherwise = F.lit(place.modified_at() if place and place.exists() else None)
+        newest = F.coalesce(F.max("written_at"), otherwise)
+        return _list_files(spark, paths).select(newest.alias("written_at"))
+
     def file_times(self, spark: SparkSession) -> DataFrame:
         """Per market, its rows and files in this feed and when the newest file was written."""
-        files = self.read(spark).groupBy(
-            "market", "_metadata.file_path", "_metadata.file_modification_time"
-        )
+        files = self.read(spark, with_files=True).groupBy("market", *FILE_VERSION.names)
         return (
             files.count()
             .groupBy("market", F.lit(self.name).alias("feed"))
             .agg(
                 F.sum("count").alias("row_count"),
                 F.count("*").alias("file_count"),
-                F.max("file_modification_time").alias("last_modified"),
+                F.max("written_at").alias("last_modified"),
             )
         )
 
+    def _storage_paths(self, spark: SparkSession) -> list[str]:
+        """The folder of a catalog table, or else the files behind a view or a connector."""
+        if self.format == CATALOG_TABLE:
+            facts = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [self.source])
+            if location := facts.where("col_name = 'Location' AND data_type LIKE '%/%'").first():
+                return [location.data_type]
+        return [unquote(uri) for uri in self._load(spark.read.options(**self.options)).inputFiles()]
+
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         is_table = self.format == CATALOG_TABLE
         return reader.table(self.source) if is_table else reader.load(self.source, self.format)
 
-    def _completed(self, rows: DataFrame) -> DataFrame:
+    def _completed(self, rows: DataFrame, has_ids: bool = True) -> DataFrame:
         """Add what the source does not say itself, its name in the column ``feed`` included."""
         added = {"feed": F.lit(self.name)}
         if self.market is not None:
             added["market"] = F.lit(self.market)
-        if self.derive_ids:
+        if self.derive_ids or not has_ids:
             added["transaction_key"] = content_hash(schemas.DELIVERED_COLUMNS)
         return rows.withColumns(added)
 
 
-def read_feeds(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
-    """Every row of every feed, repeats included, with the feed's name in the column ``feed``."""
+def read_feeds(
+    spark: SparkSession,
+    feeds: Sequence[Feed],
+    delivered: Sequence[T.StructType | None] = (),
+    extras: Extras | None = None,
+    with_files: bool = False,
+) -> DataFrame:
+    """Every row of every feed, repeats included, with the feed's name in the column ``feed``.
+
+    ``delivered`` can pass on the schemas that the feeds have been asked for already.
+    """
     _refuse_repeats(spark, feeds)
-    return union_all(feed.read(spark) for feed in feeds)
+    described = zip_longest(feeds, delivered)
+    return union_all(feed.read(spark, schema, extras, with_files) for feed, schema in described)
 
 
 def stream_feeds(
@@ -102,6 +174,47 @@ def stream_feeds(
     return union_all(feed.stream(spark, options or {}) for feed in feeds)
 
 
+def _converted(wanted: T.StructField, own_types: Mapping[str, str]) -> str:
+    """SQL for a column in the wanted type, given the delivered types by lower-case name."""
+    own, kind = own_types.get(wanted.name.lower()), wanted.dataType.simpleString()
+    cell = "`{}`".format(wanted.name.replace("`", "``"))
+    if own is None:
+        return f"CAST(NULL AS {kind})"
+    if own == kind:
+        return cell
+    # Any type can be written as text and read from it, but "3.0" is not read as a whole number.
+    text = f"string({cell})"
+    if isinstance(wanted.dataType, T.IntegralType):
+        text = f"regexp_replace({text}, '[.]0*$', '')"
+    return f"try_cast({cell if own in ('float', 'double') and kind != 'date' else text} AS {kind})"
+
+
+def _select(rows: DataFrame, cells: Mapping[str, str]) -> DataFrame:
+    """Select SQL expressions by name, with as few aliases as possible.
+
+    Spark's planning time doubles with each aliased column that one filter mentions, and the row
+    checks mention dozens. So changed columns come from a generator, unless scans filter by them.
+    """
+    plain, generated = [], []
+    for name, cell in cells.items():
+        if cell == f"`{name}`":
+            plain.append(cell)
+        else:
+            (plain if name in _SCAN_FILTERS else generated).append(f"{cell} AS {name}")
+    if plain == [f"`{name}`" for name in rows.columns] and not generated:
+        return rows
+    if not generated:
+        return rows.selectExpr(*plain)
+    return rows.selectExpr(*plain, f"inline(array(struct({', '.join(generated)})))").select(*cells)
+
+
+def _list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return local_frame(spark, [], FILE_VERSION)
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.select(*_FILE_METADATA).toDF(*FILE_VERSION.names)
+
+
 def _refuse_repeats(spark: SparkSession, feeds: Sequence[Feed]) -> None:
     """A source that is read twice doubles every total and makes each row a duplicate."""
     if not feeds:

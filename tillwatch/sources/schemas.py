@@ -136,6 +136,8 @@ RULE_MATRIX = schema_of(
     market=TEXT,
     sheet_row=INT,
     column_name=TEXT,
+    project_id=TEXT,
+    dataset_id=TEXT,
     table_id=TEXT,
     **dict.fromkeys(COLUMN_CHECKS + SWITCHES, TEXT),
 )
@@ -153,3 +155,8 @@ def gap_history(entity: str, columns: str = "error_columns") -> T.StructType:
         error_type=TEXT,
         **{columns: TEXT},
     )
+
+
+MONTHLY_TOTALS = schema_of(
+    market=TEXT, month=DATE, row_count=BIGINT, total_sales=AMOUNT, total_quantity=AMOUNT
+)

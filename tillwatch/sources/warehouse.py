@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.runtime import concurrently, local_frame
 from tillwatch.sources import schemas
-from tillwatch.sources.feeds import Feed, read_feeds, stream_feeds
+from tillwatch.sources.feeds import TEXT_FORMATS, Extras, Feed, read_feeds, stream_feeds
 from tillwatch.storage.location import Location
 from tillwatch.tuning import MAX_BROADCAST_BYTES
 
@@ -40,39 +42,54 @@ class Warehouse:
         self.spark = spark
         self.root = str(root)
         self.feeds = self._listed_feeds() if feeds is None else list(feeds)
-        self._delivered: list[T.StructType] | None = None
+        self._delivered: dict[str, T.StructType] = {}
         self._asking = threading.Lock()
 
-    def sales(self, *names: str) -> DataFrame:
-        """The rows of the named feeds, or of all of them."""
-        return read_feeds(self.spark, self._feeds(names))
+    def sales(
+        self, *names: str, extras: Extras | None = None, with_files: bool = False
+    ) -> DataFrame:
+        """The rows of the named feeds, or of all of them, as ``Feed.read`` gives them."""
+        feeds = self._feeds(names)
+        self._ask([feed for feed in feeds if feed.format not in TEXT_FORMATS])
+        delivered = [self._delivered.get(feed.source) for feed in feeds]
+        return read_feeds(self.spark, feeds, delivered, extras, with_files)
 
     def arriving_sales(self, *names: str) -> DataFrame:
         """The named feeds, or all of them, as a stream."""
         options = {"maxBytesPerTrigger": str(BYTES_PER_STREAM_BATCH)}
         return stream_feeds(self.spark, self._feeds(names), options)
 
-    def delivered_schema(self, market: str | None = None) -> T.StructType:
-        """The columns that all feeds really have, or all that can carry the given market.
+    def delivered_schema(self, market: str | None, in_all: bool = False) -> T.StructType:
+        """The columns that any feed of a market really has, or those ``in_all`` of them.
 
-        The sources are asked only once.
+        ``None`` stands for the markets without feeds of their own. Where the feeds disagree about a
+        type, the column is a double if all have it as a number or boolean, and otherwise text.
         """
-        with self._asking:
-            if self._delivered is None:
-                questions = [partial(feed.delivered_schema, self.spark) for feed in self.feeds]
-                self._delivered = concurrently(self.spark, questions)
-        carriers = [
-            schema
-            for feed, schema in zip(self.feeds, self._delivered, strict=True)
-            if market is None or feed.market in (None, market)
-        ]
-        shared = {
-            column.name: column
-            for schema in carriers
-            for column in schema
-            if all(column.name in other.names for other in carriers)
-        }
-        return T.StructType(list(shared.values()))
+        carriers = self._ask([feed for feed in self.feeds if feed.market in (None, market)])
+        kinds = defaultdict(list)
+        for column in chain.from_iterable(carriers):
+            kinds[column.name].append(column.dataType)
+        return T.StructType(
+            [
+                T.StructField(name, _common_type(own))
+                for name, own in kinds.items()
+                if len(own) == len(carriers) or not in_all
+            ]
+        )
+
+    def delivered_names(
+        self,
+        pick: Callable[[T.StructType], list[str]] = T.StructType.fieldNames,
+        in_all: bool = False,
+    ) -> Column:
+        """For each row, the names picked from the ``delivered_schema`` of its ``market``."""
+
+        def names(market: str | None) -> Column:
+            picked = pick(self.delivered_schema(market, in_all))
+            return F.from_json(F.lit(json.dumps(picked)), schemas.TEXTS)
+
+        own = sorted({feed.market for feed in self.feeds} - {None})
+        return F.coalesce(*[F.when(F.col("market") == m, names(m)) for m in own], names(None))
 
     def profiles(self) -> DataFrame:
         return self._read("market_profiles", schemas.PROFILES)
@@ -97,6 +114,14 @@ class Warehouse:
         history = self._read_if_present(f"{kind}_gap_history", schemas.gap_history(f"{kind}_name"))
         return history.withColumnRenamed("error_columns", "columns")
 
+    def _ask(self, feeds: Sequence[Feed]) -> list[T.StructType]:
+        """The schemas that some feeds report. Each is asked only once."""
+        with self._asking:
+            new = [feed for feed in feeds if feed.source not in self._delivered]
+            answers = concurrently(self.spark, [partial(f.delivered_schema, self.spark) for f in new])
+            self._delivered.update(zip([feed.source for feed in new], answers, strict=True))
+        return [self._delivered[feed.source] for feed in feeds]
+
     def _listed_feeds(self) -> list[Feed]:
         listing = Location(self.spark, f"{self.root}/{FEED_LIST}")
         if listing.exists():
@@ -116,3 +141,10 @@ class Warehouse:
         if Location(self.spark, self._path(table)).exists():
             return self._read(table, schema)
         return local_frame(self.spark, [], schema)
+
+
+def _common_type(kinds: Sequence[T.DataType]) -> T.DataType:
+    if len(set(kinds)) == 1:
+        return kinds[0]
+    are_numbers = all(isinstance(kind, (T.NumericType, T.BooleanType)) for kind in kinds)
+    return schemas.DOUBLE if are_numbers else schemas.TEXT

@@ -2,7 +2,7 @@
 
 Spark cannot overwrite files that it is reading, and an append that fails half-way leaves half a
 batch behind. So every write goes to a new subfolder, and a small note in ``_commits`` makes it
-count once it is complete. A write without a note is invisible, and nothing is ever deleted.
+count once it is complete. A write without a note is invisible.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ class CommitLog:
 
     def new_folder(self) -> Location:
         """An unused subfolder for the next write."""
-        return self._root / f"{_FOLDER_PREFIX}{uuid.uuid4().hex}"
+        return self._root.new_folder(_FOLDER_PREFIX)
 
     def folders(self) -> list[str]:
         """The names of the subfolders of all writes, finished or not."""

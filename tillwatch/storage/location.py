@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named and filled itself. Nothing else is ever deleted.
+_own_folders: set[str] = set()
+
 
 class Location:
     """A file or folder, for listings and small text files. Data goes through Spark itself."""
@@ -43,6 +47,10 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified_at(self) -> datetime:
+        milliseconds = self._files.getFileStatus(self._path).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, leaving out those that Spark treats as hidden."""
         if not self.exists():
@@ -64,3 +72,21 @@ class Location:
             stream.write(bytearray(content))
         if not self._files.rename(draft._path, self._path):
             raise OSError(f"could not publish {self.uri}")
+
+    def move_to(self, target: Location) -> None:
+        """Rename this folder to a path that is still free."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
+    def new_folder(self, prefix: str) -> Location:
+        """An unused subfolder for this process to fill."""
+        folder = self / f"{prefix}{uuid.uuid4().hex}"
+        _own_folders.add(folder.uri)
+        return folder
+
+    def discard_if_own(self) -> None:
+        """Delete this folder if it came from ``new_folder`` in this process, and else leave it."""
+        if self.uri in _own_folders:
+            self._files.delete(self._path, True)
+            _own_folders.remove(self.uri)

@@ -46,6 +46,10 @@ class Table:
         self._root = Location(spark, path)
         self._log = CommitLog(self._root, sole_writer)
 
+    def sibling(self, name: str) -> Table:
+        """The table of the same layout that lies beside this one."""
+        return Table(self.spark, (self._root.parent / name).uri, self.schema, self.partition_by)
+
     def exists(self) -> bool:
         return self._log.newest() is not None
 
@@ -95,6 +99,11 @@ class Table:
         current = {folder.removeprefix(self._root.uri).split("/")[1] for folder in self.folders()}
         return [f"{self._root.uri}/{name}" for name in self._log.folders() if name not in current]
 
+    def retire(self) -> None:
+        """Delete the ``stale_folders`` that this process wrote. None may still be read or written."""
+        for folder in self.stale_folders():
+            Location(self.spark, folder).discard_if_own()
+
     def _write(
         self, rows: DataFrame, replaces: dict[str, list[str]] | None, labels: list[str]
     ) -> None:

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.markets import in_markets
+from tillwatch.functions.values import is_floating
 from tillwatch.operators.joins import join_null_safe, lookup_join
-from tillwatch.runtime import collect_small, local_frame
+from tillwatch.runtime import checkpoint, collect_small, local_frame, union_all
 from tillwatch.storage.table import Scope, Table
 
 
-def append_new(table: Table, batch: DataFrame, among: Column | None = None) -> None:
-    """Append the rows that equal no stored row in all columns; null equals null.
+def append_new(
+    table: Table,
+    batch: DataFrame,
+    among: Column | None = None,
+    *,
+    scope: Scope | None = None,
+    elsewhere: Sequence[Table] = (),
+    ignore_floats: bool = False,
+) -> None:
+    """Append the rows that equal no row stored here or ``elsewhere``; null equals null.
 
-    Repeats within the batch all stay. ``among`` is a condition that every row of the batch meets;
-    it keeps the comparison away from the bulk of a long log.
+    Repeats within the batch all stay. ``among`` is a condition that every row of the batch meets,
+    and ``scope`` covers its partitions; both keep the comparison away from the bulk of a long log.
     """
-    if table.exists():
-        stored = table.read() if among is None else table.read().where(among)
-        batch = lookup_join(batch, stored.distinct(), stored.columns, "left_anti")
+    if stored := [own.read(scope) for own in (table, *elsewhere) if own.exists()]:
+        keys = [field.name for field in table.schema if not (ignore_floats and is_floating(field))]
+        known = union_all(stored).where(F.lit(True) if among is None else among)
+        batch = lookup_join(batch, known.select(*keys).distinct(), keys, "left_anti")
     table.append(in_full_files(batch))
 
 
@@ -48,17 +58,27 @@ def append_unless_stored(table: Table, batch: DataFrame) -> DataFrame:
 
 
 def merge_into(
-    table: Table,
-    changes: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    labels: Iterable[str] = (),
+    table: Table, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
     """Replace the partitions that the changes touch with ``merge(their stored rows, changes)``.
 
     Other partitions are neither read nor written.
     """
     scope = partitions_of(changes, table) if table.partition_by and table.exists() else None
-    table.replace(merge(table.read(scope), changes), scope, labels)
+    table.replace(merge(table.read(scope), changes), scope)
+
+
+def bring_to(table: Table, wanted: DataFrame) -> None:
+    """Make a table of distinct rows hold the wanted ones, rewriting only partitions that differ."""
+    if not table.exists():
+        table.replace(wanted)
+        return
+    wanted, stored = checkpoint(wanted.select(*table.schema.names)), table.read()
+    scope = partitions_of(wanted.subtract(stored).union(stored.subtract(wanted)), table)
+    for column, values in scope.items():
+        wanted = wanted.where(F.col(column).isin(*values))
+    if all(scope.values()):
+        table.replace(wanted, scope)
 
 
 def partitions_of(rows: DataFrame, table: Table) -> Scope:

@@ -1,7 +1,9 @@
 """Dormant product alerts that are added, revised and withdrawn as sales arrive.
 
 A late row can move a month's mean and with it the verdict on any sale of the following month, so
-old sales must stay at hand. They are kept as a digest with about one row per product and day.
+old sales must stay at hand. They are kept as a digest with about one row per product and day,
+filed by month. Each product's monthly measures and each month's confirmed drop are stored too, so a
+batch reads the digest only of the months in which it can change a drop.
 """
 
 from __future__ import annotations
@@ -11,15 +13,18 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import month_of
 from tillwatch.functions.logic import all_present
-from tillwatch.operators.dormancy import AMOUNT, dormant_series, sales_measures
+from tillwatch.operators import dormancy
+from tillwatch.operators.dormancy import AMOUNT, sales_measures
 from tillwatch.operators.joins import measure_for_join
+from tillwatch.runtime import checkpoint
 from tillwatch.sources import schemas
 from tillwatch.storage.table import Table
-from tillwatch.storage.updates import compact, partitions_of
+from tillwatch.storage.updates import in_full_files, partitions_of
 from tillwatch.streaming.sinks import Destination, LiveTable
-from tillwatch.tuning import FEW_FOLDERS
+from tillwatch.tuning import FEW_FOLDERS, MANY_SMALL_FOLDERS
 
 PRODUCT = ["market", "prod_key"]
+PRODUCT_MONTH = [*PRODUCT, "month"]
 
 ALERTS = schemas.schema_of(
     market=schemas.TEXT,
@@ -35,33 +40,43 @@ def track_dormant_products(sales: DataFrame, to: Destination) -> LiveTable:
     """Keep each product's first collapsed sale that was followed by a month with a zero sale."""
     sales = sales.where(all_present("prod_key", "sales_date"))
     sales = sales.select(*PRODUCT, "sales_date", AMOUNT)
-    digests = to.table(sales.sparkSession, _digest(sales).schema, ["market"], name="digest")
-    alerts = to.table(sales.sparkSession, ALERTS, ["market"])
+    spark = sales.sparkSession
+    digests = to.table(spark, _digest(sales).schema, ["month"], name="digest")
+    months = to.table(spark, _monthly(_digest(sales)).schema, ["market"], name="months")
+    drops = to.table(spark, ALERTS, ["market"], name="drops")
+    alerts = to.table(spark, ALERTS, ["market"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh, label = _digest(batch), f"batch {batch_id}"
-        if label not in digests.labels():
+        fresh, label = checkpoint(_digest(batch)), f"batch {batch_id}"
+        for table, fold in (digests, _folded), (months, _monthly):
+            if label in table.labels():
+                continue
             if to.compacts_after(batch_id):
-                digests.replace(_folded(digests.read().unionByName(fresh)), labels=[label])
+                pooled = table.read().unionByName(fold(fresh))
+                table.replace(in_full_files(fold(pooled), table.partition_by), labels=[label])
+                if to.retire:
+                    table.retire()
             else:
-                digests.append(fresh, [label])
-        _revise(alerts, digests, batch)
-        if to.compacts_after(batch_id):
-            compact(alerts)
+                table.append(in_full_files(fold(fresh), table.partition_by), [label])
+        markets = partitions_of(fresh, alerts)
+        revised = _revised(drops.read(markets), months.read(markets), digests, fresh)
+        drops.replace(revised, markets)
+        alerts.replace(dormancy.first_drops(drops.read(markets), PRODUCT), markets)
+        to.tidy_after(batch_id, drops, alerts)
 
-    return LiveTable(to.for_each_batch(sales, apply, settings=FEW_FOLDERS), alerts.read)
+    query = to.for_each_batch(sales, apply, settings=FEW_FOLDERS | MANY_SMALL_FOLDERS)
+    return LiveTable(query, alerts.read)
 
 
-def _revise(alerts: Table, digests: Table, batch: DataFrame) -> None:
-    """Redo the alerts of a batch's products. Markets that it has no rows for are not even read."""
-    if not alerts.exists():
-        alerts.replace(_alerts(digests.read()))
-        return
-    touched, _ = measure_for_join(batch.select(*PRODUCT).distinct())
-    markets = partitions_of(touched, alerts)
-    revised = _alerts(digests.read(markets).join(touched, PRODUCT, "left_semi"))
-    kept = alerts.read(markets).join(touched, PRODUCT, "left_anti")
-    alerts.replace(kept.unionByName(revised), markets)
+def _revised(drops: DataFrame, months: DataFrame, digests: Table, fresh: DataFrame) -> DataFrame:
+    """Each month's confirmed drop, found anew wherever the fresh rows can have moved it."""
+    touched = fresh.select(*PRODUCT_MONTH, F.lit(True).alias("changed")).distinct()
+    products, _ = measure_for_join(touched.select(*PRODUCT).distinct())
+    own = _monthly(months.join(products, PRODUCT, "left_semi")).join(touched, PRODUCT_MONTH, "left")
+    due = checkpoint(dormancy.months_to_recheck(own, PRODUCT, F.col("changed")))
+    sales = digests.read(partitions_of(due, digests)).select(*PRODUCT, "sales_date", AMOUNT)
+    kept = drops.withColumn("month", month_of()).join(due, PRODUCT_MONTH, "left_anti")
+    return kept.unionByName(dormancy.first_drop_per_month(sales, due, PRODUCT))
 
 
 def _digest(sales: DataFrame) -> DataFrame:
@@ -80,11 +95,10 @@ def _folded(digest: DataFrame) -> DataFrame:
 
 def _by_candidate(rows: DataFrame, measures: list[Column]) -> DataFrame:
     days = rows.groupBy(*PRODUCT, "sales_date", F.least(AMOUNT, F.lit(0)).alias("_up_to_zero"))
-    return days.agg(F.min(AMOUNT).alias(AMOUNT), *measures).drop("_up_to_zero")
+    digest = days.agg(F.min(AMOUNT).alias(AMOUNT), *measures).drop("_up_to_zero")
+    return digest.withColumn("month", month_of())
 
 
-def _alerts(digest: DataFrame) -> DataFrame:
-    months = digest.groupBy(*PRODUCT, month_of().alias("month")).agg(
-        *[F.sum(name).alias(name) for name in sales_measures()]
-    )
-    return dormant_series(digest, PRODUCT, months=months)
+def _monthly(parts: DataFrame) -> DataFrame:
+    months = parts.groupBy(*PRODUCT_MONTH)
+    return months.agg(*[F.sum(name).alias(name) for name in sales_measures()])

@@ -2,6 +2,9 @@
 
 Rows can be years late and must still count, so none of these streams has a watermark. Their results
 do not depend on the order of arrival, the size of batches or restarts.
+
+Where a stream takes ``today``, ``None`` means the real day of each batch. Rows dated later are
+kept, and count once their day has come.
 """
 
 from __future__ import annotations
@@ -12,15 +15,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import month_of, week_of
+from tillwatch.functions.dates import month_of, utc_today, week_of
 from tillwatch.functions.logic import all_present
 from tillwatch.operators import key_checks
 from tillwatch.operators.duplicates import BUSINESS_KEY
 from tillwatch.operators.fault_reports import LOADED_AT, daily_loads
 from tillwatch.operators.findings import Check, apply_checks, check_rows
 from tillwatch.operators.gaps import outage_ranges
-from tillwatch.operators.trends import totals_per_month
-from tillwatch.sources.schemas import BIGINT, DATE, TEXT, schema_of
+from tillwatch.operators.trends import months_up_to, totals_per_day
+from tillwatch.sources.schemas import BIGINT, DATE, MONTHLY_TOTALS, TEXT, schema_of
 from tillwatch.streaming.sinks import LARGE_STATE, Destination, LiveTable, calendar_state
 
 
@@ -60,10 +63,13 @@ def track_duplicate_groups(sales: DataFrame, to: Destination) -> LiveTable:
     return LiveTable(live.query, lambda: live.read().drop("month"))
 
 
-def track_monthly_totals(sales: DataFrame, today: date, to: Destination) -> LiveTable:
+def track_monthly_totals(sales: DataFrame, today: date | None, to: Destination) -> LiveTable:
     """Keep rows, amount and quantity per market and month."""
-    totals = totals_per_month(sales, ["market"], today)
-    return to.upsert(totals, ["market", "month"], calendar_state(sales.sparkSession))
+    return to.derive(
+        totals_per_day(sales, ["market"]),
+        to.table(sales.sparkSession, MONTHLY_TOTALS, ["market"]),
+        lambda days: months_up_to(days, ["market"], today or utc_today()),
+    )
 
 
 def track_loads(sales: DataFrame, to: Destination) -> LiveTable:
@@ -72,7 +78,7 @@ def track_loads(sales: DataFrame, to: Destination) -> LiveTable:
     return to.upsert(loads, ["market", "load_date"], calendar_state(sales.sparkSession))
 
 
-def track_retailer_gaps(sales: DataFrame, today: date, to: Destination) -> LiveTable:
+def track_retailer_gaps(sales: DataFrame, today: date | None, to: Destination) -> LiveTable:
     """Keep the weeks that each retailer has skipped.
 
     The state is the set of weeks with rows. The gaps follow from it afresh after every batch, which
@@ -80,21 +86,18 @@ def track_retailer_gaps(sales: DataFrame, today: date, to: Destination) -> LiveT
     """
     retailer = ["market", "retailer_id"]
     schema = schema_of(market=TEXT, retailer_id=BIGINT, week_start=DATE, week_end=DATE)
-    table = to.table(sales.sparkSession, schema)
     weeks_with_rows = (
-        sales.where(all_present("retailer_id") & (F.col("sales_date") <= today))
-        .groupBy(*retailer, week_of().alias("sales_date"))
-        .count()
+        sales.where(all_present("retailer_id", "sales_date"))
+        .groupBy(*retailer, week_of().alias("week"))
+        .agg(F.min("sales_date").alias("sales_date"))
     )
 
-    def store_gaps(weeks: DataFrame, _batch_id: int) -> None:
-        gaps = (
-            outage_ranges(weeks, retailer)
+    def gaps(weeks: DataFrame) -> DataFrame:
+        return (
+            outage_ranges(weeks.where(F.col("sales_date") <= (today or utc_today())), retailer)
             .withColumn("week", F.explode(F.sequence(F.lit(0), F.col("weeks_missing") - 1)))
             .withColumn("week_start", F.date_add("outage_start", F.col("week") * 7))
             .withColumn("week_end", F.date_add("week_start", 6))
         )
-        table.replace(gaps)
 
-    state = calendar_state(sales.sparkSession)
-    return LiveTable(to.for_each_batch(weeks_with_rows, store_gaps, "complete", state), table.read)
+    return to.derive(weeks_with_rows, to.table(sales.sparkSession, schema, ["market"]), gaps)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwatch.runtime import cached, session_settings
+from tillwatch.runtime import cached, concurrently, session_settings
 from tillwatch.storage.table import Table
-from tillwatch.storage.updates import compact, upsert
+from tillwatch.storage.updates import bring_to, compact, upsert
 
 # For state that grows with the sales: keep it on disk and upload only what each batch changed.
 LARGE_STATE = {
@@ -52,16 +53,28 @@ class Destination:
 
     Without an ``interval`` such as "1 minute", the stream handles the files that are there and
     stops. Starting it again with the same folder carries on with those that arrived since.
+
+    With ``retire``, each compaction deletes the superseded writes that the stream has made since it
+    started. A DataFrame read before then may stop working.
     """
 
     folder: str
     interval: str | None = None
     batches_per_compaction: int = 50
+    retire: bool = False
 
     def compacts_after(self, batch_id: int) -> bool:
         """Whether it is time to fold what the batches wrote separately into one write."""
         return (batch_id + 1) % self.batches_per_compaction == 0
 
+    def tidy_after(self, batch_id: int, *tables: Table) -> None:
+        """If it is time, fold each partitioned table into one write, and retire what is stale."""
+        for table in tables if self.compacts_after(batch_id) else ():
+            if table.partition_by:
+                compact(table)
+            if self.retire:
+                table.retire()
+
     def table(
         self,
         spark: SparkSession,
@@ -91,11 +104,32 @@ class Destination:
         def apply(changed: DataFrame, batch_id: int) -> None:
             with cached(changed):
                 upsert(table, changed, keys)
-            if partition_by and self.compacts_after(batch_id):
-                compact(table)
+            self.tidy_after(batch_id, table)
 
         return LiveTable(self.for_each_batch(aggregate, apply, "update", settings), table.read)
 
+    def derive(
+        self, calendar: DataFrame, table: Table, rows_of: Callable[[DataFrame], DataFrame]
+    ) -> LiveTable:
+        """Keep a table equal to what a function makes of an aggregate by date, which stays small.
+
+        The function may depend on the day. So the aggregate is stored too, and a stream that is
+        started again brings the table up to date even if no file has arrived.
+        """
+        spark = calendar.sparkSession
+        stored = self.table(spark, calendar.schema, name="calendar")
+        if stored.exists():
+            bring_to(table, rows_of(stored.read()))
+
+        def apply(days: DataFrame, batch_id: int) -> None:
+            with cached(days):
+                steps = [partial(stored.replace, days), partial(bring_to, table, rows_of(days))]
+                concurrently(spark, steps)
+            self.tidy_after(batch_id, stored, table)
+
+        query = self.for_each_batch(calendar, apply, "complete", calendar_state(spark))
+        return LiveTable(query, table.read)
+
     def for_each_batch(
         self,
         rows: DataFrame,

@@ -25,8 +25,11 @@ MAX_BROADCAST_BYTES = Limit("spark.tillwatch.maxBroadcastBytes", 64 * 1024**2)
 # A group with more rows than this is cut into pieces of about this size.
 HOT_GROUP_ROWS = Limit("spark.tillwatch.hotGroupRows", 50_000)
 
-# A run caches its slice up to this many rows. A larger one is read again by each check.
-MAX_CACHED_ROWS = Limit("spark.tillwatch.maxCachedRows", 2_000_000_000)
+# A Bloom filter is made for at most this many keys. Broadcast, it takes about four bytes for each.
+MAX_FILTER_KEYS = Limit("spark.tillwatch.maxFilterKeys", 16_000_000)
+
+# A run caches its slice up to this measured size. A larger one is read again by each check.
+MAX_CACHED_BYTES = Limit("spark.tillwatch.maxCachedBytes", 512 * 1024**3)
 
 # For writing many rows into a few partition folders: keep a file open for each instead of sorting.
 FEW_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
