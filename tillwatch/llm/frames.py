@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import tuning
 from tillwatch.operators.components import least_connected_nodes
-from tillwatch.operators.joins import join_null_safe, lookup_join
-from tillwatch.runtime import checkpoint, checkpoint_and_measure, output_folder, session_settings
+from tillwatch.operators.joins import lookup_join
+from tillwatch.runtime import checkpoint, checkpoint_and_measure, scratch_folder, session_settings
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -31,29 +31,12 @@ def fold_of(doc_id: str, folds: int) -> Column:
 def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute wide rows once into a Parquet table in the shared folder, to be read by column."""
     spark = rows.sparkSession
-    folder = output_folder(spark, None)
+    folder = scratch_folder(spark)
     with session_settings(spark, tuning.FEW_FOLDERS if partition_by else {}):
         rows.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def running_total(
-    rows: DataFrame, value: Column, name: str, within: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Add the sum of a value over the earlier rows of each group, without gathering any group.
-
-    The first column of ``order`` cuts a group into lanes. One task sums up a lane, and another
-    the totals of a group's lanes, so choose lanes that are neither huge nor countless.
-    """
-    lane = [*within, order[0]]
-    lanes = Window.partitionBy(*within).orderBy(order[0])
-    starts = rows.groupBy(*lane).agg(F.sum(value).alias("_total"))
-    starts = starts.select(*lane, (F.sum("_total").over(lanes) - F.col("_total")).alias(name))
-    so_far = Window.partitionBy(*lane).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = join_null_safe(rows, starts, lane, "inner")
-    return joined.withColumn(name, F.col(name) + F.sum(value).over(so_far) - value)
-
-
 def replicate(rows: DataFrame, times: str, number: str) -> DataFrame:
     """Each row as often as a column says, numbered from 0. Many copies are made by many tasks."""
     count, step = F.col(times), F.lit(_COPIES_PER_TASK)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import frames
 from tillwatch.operators.joins import lookup_join, measure_for_join
+from tillwatch.operators.running import running_total
 from tillwatch.runtime import checkpoint, checkpoint_and_measure
 
 _SHUFFLE_ROUNDS = 40
@@ -199,8 +200,8 @@ def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     rows = lookup_join(rows, facts, ["source"], size="documents")
     rank = F.xxhash64(F.lit(seed), "doc_id", "digest", "copy")
     rows = rows.withColumns({"lane": F.pmod(rank, F.ceil(F.sqrt("documents"))), "rank": rank})
-    order = ["lane", "rank", "doc_id", "digest", "copy"]
-    laid_out = frames.running_total(rows, F.col("size"), "start", ["source_id"], order)
+    order = ["rank", "doc_id", "digest", "copy"]
+    laid_out = running_total(rows, F.col("size"), "start", ["source_id"], "lane", order)
     return laid_out.drop("lane", "rank", "copy", "documents")
 
 
@@ -227,7 +228,7 @@ def _shard_counts(
     )
     closing = wanted.select(F.lit(math.ceil(slots / shard_blocks)), "source_id", "quota")
     counts = drawn.union(closing).withColumn("lane", _div(F.col("shard"), _SHARDS_PER_LANE))
-    return frames.running_total(counts, F.col("count"), "first", ["source_id"], ["lane", "shard"])
+    return running_total(counts, F.col("count"), "first", ["source_id"], "lane", ["shard"])
 
 
 def _draws(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:

@@ -78,7 +78,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near-duplicates."""
     documents = read_table(spark, data_dir, "documents")
     groups = simhash.near_duplicates(documents, SHINGLE_WORDS, MAX_DIFFERING_BITS)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

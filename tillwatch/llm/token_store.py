@@ -33,10 +33,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillwatch.llm import arrays, frames
+from tillwatch.llm import arrays
 from tillwatch.llm.perfect_hash import PerfectHash
 from tillwatch.llm.tokens import Encoder
 from tillwatch.llm.workers import ship_library
+from tillwatch.operators.running import running_total
 from tillwatch.runtime import checkpoint
 from tillwatch.storage.location import Location
 
@@ -157,9 +158,8 @@ def write_tokens(
     count, tokens, last_shard = entries.selectExpr(
         "count(*)", "nvl(sum(n_tokens), 0)", "nvl(max(shard), 0)"
     ).first()
-    order = ["shard", "offset"]
-    entries = frames.running_total(entries, F.col("n_tokens"), "start", [], order)
-    entries = checkpoint(frames.running_total(entries, F.lit(1), "copy", ["doc_id"], order))
+    entries = running_total(entries, F.col("n_tokens"), "start", [], "shard", ["offset"])
+    entries = checkpoint(running_total(entries, F.lit(1), "copy", ["doc_id"], "shard", ["offset"]))
     entries.select("doc_id", "copy").write.parquet(f"{target.uri}/{_KEYS}")
 
     buckets = max(last_shard + 1, math.ceil(count / MAX_BUCKET_KEYS))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.values import lower_ascii
 from tillwatch.operators.joins import lookup_join
 from tillwatch.runtime import checkpoint, checkpoint_and_measure
 
@@ -21,7 +22,6 @@ ALLOW, BLOCK = "allow", "block"
 MAX_RULE_LENGTH = 2_048
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _USER_PORT_OR_FINAL_DOT = r"^.*@|\.?(:[0-9]*)?\z"
 
 
@@ -52,15 +52,15 @@ def judge_urls(
     """
     rules, shapes = _prepare(rules)
     url = F.coalesce("url", F.lit(""))
-    host = _lower(F.regexp_extract(url, _HOST_AND_PATH, 1))
+    host = lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1))
+    if bare_hosts:
+        host = F.regexp_replace(host, _USER_PORT_OR_FINAL_DOT, "")
     urls = checkpoint(
         pages.select(
             F.monotonically_increasing_id().alias("row"),
             "page_id",
             "url",
-            (F.regexp_replace(host, _USER_PORT_OR_FINAL_DOT, "") if bare_hosts else host).alias(
-                "host"
-            ),
+            host.alias("host"),
             F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
         )
     )
@@ -85,7 +85,7 @@ def judge_urls(
 
 def _prepare(rules: DataFrame) -> tuple[DataFrame, dict]:
     """The distinct rules with their digests, and the shapes of the expressions among them."""
-    host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
+    host, path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     is_sound = (
         F.col("verdict").isin(ALLOW, BLOCK)
         & host.rlike(r"^[^/]+\z")
@@ -131,9 +131,5 @@ def _numbers(values: list[int]) -> Column:
     return F.lit(sorted(values)).cast("array<int>")
 
 
-def _lower(text: Column) -> Column:
-    return F.translate(text, _CAPITALS, _CAPITALS.lower())
-
-
 def _digest(expression: Column) -> Column:
     return F.unhex(F.sha2(expression, 256))
