@@ -37,6 +37,15 @@ def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def sample(rows: DataFrame, by: str, size: int, count: int) -> DataFrame:
+    """A repeatable sample of at most ``size`` out of ``count`` rows, by the hash of a unique column.
+
+    Most rows are filtered out where they lie, or every partition would send its best to one task.
+    """
+    rank, share = F.xxhash64(by), (2 * size + 100) / max(count, 1)
+    return rows.where(rank / 2.0**64 + 0.5 <= share).orderBy(rank).limit(size)
+
+
 def replicate(rows: DataFrame, times: str, number: str) -> DataFrame:
     """Each row as often as a column says, numbered from 0. Many copies are made by many tasks."""
     count, step = F.col(times), F.lit(_COPIES_PER_TASK)

@@ -78,8 +78,9 @@ class PivotIndex:
         in_cores = nodes.where(F.col("core") != _NO_CORE)
         cores = in_cores.groupBy("core").agg(F.sum("members").alias("core_size"))
         to_cores = in_cores.select("node", F.concat(F.lit("#"), "core").alias("other"))
+        narrow = nodes.drop("embedding", "pivots")
         counted = (
-            lookup_join(nodes.drop("embedding", "pivots"), cores, ["core"], "left", size="core_size")
+            lookup_join(narrow, cores, ["core"], "left", size="core_size")
             .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .withColumn("n_links", F.expr("nvl(core_size, members) - 1 + nvl(links, 0)"))
             .where("n_links > 0")
@@ -101,7 +102,7 @@ class PivotIndex:
         """
         usable = embeddings.select("vec_id", "embedding").where(_node_of("embedding").isNotNull())
         probes = usable.join(result.select("vec_id", "n_links"), "vec_id")
-        probes = probes.orderBy(F.xxhash64("vec_id")).limit(max_probes).toArrow()
+        probes = frames.sample(probes, "vec_id", max_probes, usable.count()).toArrow()
         vectors, threshold = probes["embedding"].combine_chunks(), self.threshold
         lengths = vectors.value_lengths().to_numpy()
         targets = _directions(vectors, lengths.max(initial=1))
@@ -125,7 +126,8 @@ class PivotIndex:
         If too few are left to fill a signature, random directions make up the number.
         """
         wanted = min(self.max_pivots, math.ceil(_PIVOTS_PER_ROOT * math.sqrt(count)))
-        sample = distinct.orderBy("node").limit(wanted).toArrow()["embedding"].combine_chunks()
+        sample = frames.sample(distinct, "node", wanted, count).toArrow()
+        sample = sample["embedding"].combine_chunks()
         lengths = Counter(sample.value_lengths().to_pylist())
         candidates = _directions(sample, max(lengths, key=lengths.get, default=1))
         chosen, too_close = 0, max(2 * self.threshold**2 - 1, 0.5)

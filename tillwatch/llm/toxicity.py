@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm import arrays
+from tillwatch.llm import arrays, frames
 from tillwatch.llm.factorization import FactorizationMachine
 from tillwatch.llm.workers import ship_library
 from tillwatch.runtime import checkpoint_and_measure
@@ -83,13 +83,12 @@ def fit_toxicity(
     copies of a text count once. Without any example, every text scores 0.1.
     """
     ship_library(documents.sparkSession)
-    sample = (
+    verdicts = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    sample = frames.sample(verdicts, "doc_id", max_examples, verdicts.count())
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples, measured = checkpoint_and_measure(
         labelled.select("text", "toxic").distinct(), count=F.count("*"), toxic=F.count_if("toxic")
