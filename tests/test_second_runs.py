@@ -101,17 +101,17 @@ def test_a_publication_changes_only_when_a_new_one_is_whole(spark, tmp_path, mon
     rows = frame(spark, "n int", [(1,), (1,)])
     table, published = Table(spark, f"{tmp_path}/table", rows.schema), tmp_path / "out" / "numbers"
     publications = Publications(spark, str(published.parent))
-    publications.publish("numbers", table)
+    publications.publish({"numbers": table})
     assert pq.read_table(published).to_pydict() == {"n": []}
 
     table.append(rows)
-    publications.publish("numbers", table)
+    publications.publish({"numbers": table})
     files = set(published.iterdir())
-    publications.publish("numbers", table)
+    publications.publish({"numbers": table})
     table.append(rows)
     monkeypatch.setattr(table, "read", lambda: rows.where(F.raise_error("disk full").isNull()))
     with pytest.raises(PySparkException, match="disk full"):
-        publications.publish("numbers", table)
+        publications.publish({"numbers": table})
     assert set(published.iterdir()) == files
     assert pq.read_table(published).to_pydict() == {"n": [1, 1]}
 

@@ -96,8 +96,7 @@ class QualityRun:
 
     def publish(self) -> None:
         """Offer every result, for all markets, as the plain Parquet folder ``published/<name>``."""
-        publish = self.publications.publish
-        concurrently(self.spark, [partial(publish, *named) for named in self.tables.items()])
+        self.publications.publish(self.tables)
 
     def retire(self) -> None:
         """Delete the results' superseded writes and publications that this process made."""

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.runtime import concurrently, session_settings
 from tillwatch.storage.location import Location
 from tillwatch.storage.table import Table
 
 # Parquet readers pass over names that start with an underscore.
 _EDITIONS, _NOTE = "_editions", "_edition.json"
 
+# Other tools would read the timestamps that Spark writes by default as times without a zone.
+_PORTABLE = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 class Publications:
     """A folder with one subfolder per published name. It takes one publisher at a time.
@@ -31,13 +37,18 @@ class Publications:
         """What any other reader finds."""
         return self.spark.read.parquet(self.path(name))
 
-    def publish(self, name: str, table: Table) -> None:
-        """Copy a table's current rows, unless they are the ones published already."""
-        sources = table.folders()
-        if self._note(name).get("sources") != sources:
-            edition = self.new_edition()
-            table.read().write.parquet(edition.uri)
-            self.put_in_place(name, edition, sources)
+    def publish(self, tables: Mapping[str, Table]) -> None:
+        """Copy each table's current rows, unless they are the ones published under its name."""
+
+        def publish_one(name: str, table: Table) -> None:
+            sources = table.folders()
+            if self._note(name).get("sources") != sources:
+                edition = self.new_edition()
+                table.read().write.parquet(edition.uri)
+                self.put_in_place(name, edition, sources)
+
+        with session_settings(self.spark, _PORTABLE):
+            concurrently(self.spark, [partial(publish_one, *named) for named in tables.items()])
 
     def new_edition(self) -> Location:
         return (self._root / _EDITIONS).new_folder("edition-")
