@@ -23,8 +23,8 @@ TARGETS = {"big": 2_600 * 2 / 3, "small": 1_000, None: 2_600 / 3}
 
 
 def plan(corpus, seed=0):
-    weights = named_weights(WEIGHTS)
-    return mix_sources(corpus, weights, 1.2, max_epochs=2, block_words=7, shard_blocks=40, seed=seed)
+    sizes = {"block_words": 7, "shard_blocks": 40}
+    return mix_sources(corpus, named_weights(WEIGHTS), 1.2, max_epochs=2, seed=seed, **sizes)
 
 
 @pytest.fixture(scope="module")

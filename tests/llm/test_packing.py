@@ -33,7 +33,8 @@ def fewest_bins(lengths: list[int], capacity: int, rooms: tuple[int, ...] = ())
     if not lengths:
         return len(rooms)
     first, *rest = lengths
-    ways = [(*rooms[:n], room - first, *rooms[n + 1 :]) for n, room in enumerate((*rooms, capacity))]
+    choices = enumerate((*rooms, capacity))
+    ways = [(*rooms[:n], room - first, *rooms[n + 1 :]) for n, room in choices]
     return min(fewest_bins(rest, capacity, way) for way in ways if min(way) >= 0)
 
 

@@ -1,4 +1,4 @@
-"""Pseudonyms: valid, consistent and reversible. Every value and key here is made up for the test."""
+"""Pseudonyms: valid, consistent and reversible. All values and keys are made up for the test."""
 
 from __future__ import annotations
 

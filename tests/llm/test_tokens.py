@@ -62,7 +62,8 @@ def test_a_rank_file_takes_endless_runs_without_loss():
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 20)
     for text in [prose(seed, 200) for seed in range(5)] + [row[1] for row in ODD_ROWS]:
-        assert encoded(load(PACKING_TOKENIZER, 2), [text]) == [plain_ids(PACKING_TOKENIZER, text, 2)]
+        [ids] = encoded(load(PACKING_TOKENIZER, 2), [text])
+        assert ids == plain_ids(PACKING_TOKENIZER, text, 2)
 
 
 @pytest.mark.parametrize("splitter", [None, pre_tokenizers.WhitespaceSplit()])

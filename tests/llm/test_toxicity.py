@@ -18,8 +18,8 @@ from tillwatch.llm.toxicity import fit_toxicity
 def fit(spark, examples: list[tuple[str, int]], **settings):
     corpus = documents(spark, [(n, text, "a") for n, (text, _) in enumerate(examples)])
     labels = [(n, label) for n, (_, label) in enumerate(examples)]
-    odd_labels = [(None, 1), (0, None), *labels[:3]]
-    return fit_toxicity(corpus, frame(spark, "doc_id long, toxic int", labels + odd_labels), **settings)
+    labels += [(None, 1), (0, None), *labels[:3]]
+    return fit_toxicity(corpus, frame(spark, "doc_id long, toxic int", labels), **settings)
 
 
 @pytest.fixture(scope="module")

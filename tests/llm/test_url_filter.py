@@ -55,8 +55,9 @@ def test_the_longest_fitting_rule_wins_however_often_prefixes_collide(spark, pre
 
 
 def test_a_port_user_or_final_dot_need_not_hide_a_host(spark):
-    urls = [f"http://{host}/en/" for host in ("example.com:80", "www.x@example.com", "example.com.")]
-    judged = judge_urls(pages(spark, enumerate(urls)), rule_table(spark, URL_RULES), bare_hosts=True)
+    hosts = ["example.com:80", "www.x@example.com", "example.com."]
+    disguised = pages(spark, [(1, f"http://{host}/en/") for host in hosts])
+    judged = judge_urls(disguised, rule_table(spark, URL_RULES), bare_hosts=True)
     assert_rows(judged.select("host", "verdict"), [("example.com", "block")] * 3)
 
 

@@ -38,7 +38,7 @@ def store(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 def sample(rows: DataFrame, by: str, size: int, count: int) -> DataFrame:
-    """A repeatable sample of at most ``size`` out of ``count`` rows, by the hash of a unique column.
+    """A repeatable sample of at most ``size`` of ``count`` rows, by the hash of a unique column.
 
     Most rows are filtered out where they lie, or every partition would send its best to one task.
     """

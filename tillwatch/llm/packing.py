@@ -64,7 +64,7 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> Da
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, ``length``, and its pieces' ``offsets`` and ``doc_ids``."""
+    """Per sequence: its ``ids``, ``length``, and its pieces' ``offsets`` and ``doc_ids``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     sequences = placed.groupBy("sequence_id").agg(pieces, F.sum("length").alias("length"))
@@ -172,4 +172,5 @@ def _place(items: pa.Table, packings: pa.Table) -> pa.Table:
     order = np.argsort(packing, kind="stable")
     rows, lengths = items["row"].to_numpy()[order], items["length"].to_numpy()[order]
     first, before = np.searchsorted(packing[order], packing[order]), arrays.offsets_of(lengths)
-    return pa.table({"row": rows, "sequence_id": rows[first], "offset": before[:-1] - before[first]})
+    offsets = before[:-1] - before[first]
+    return pa.table({"row": rows, "sequence_id": rows[first], "offset": offsets})
