@@ -87,9 +87,9 @@ def calendar_gap_log(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def gap_history_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which gaps of the histories later deliveries have filled, and which must still be chased.
+    """Tell which stored gaps later deliveries have filled, and which must still be chased.
 
-    Returns a row per distinct gap, dated as in ``calendar_gap_log``, with its periods, those of them
+    Returns a row per distinct gap, dated as in ``calendar_gap_log``, with its periods, those
     that now have sales, and those sales. Nothing is stored.
     """
     warehouse = Warehouse(spark, data_dir)

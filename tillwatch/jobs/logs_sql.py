@@ -241,7 +241,8 @@ unknown AS MATERIALIZED (
         SELECT 1 FROM history h
         WHERE h.entity_kind = g.entity_kind AND h.country = g.country AND h.entity = g.entity
             AND h.missing_period = g.missing_period
-            AND h.period_start_date <= g.period_start_date AND g.period_end_date <= h.period_end_date
+            AND h.period_start_date <= g.period_start_date
+            AND g.period_end_date <= h.period_end_date
     )
 ), steps AS (
     SELECT {_CALENDAR_SERIES}, period_start_date - 1 AS period_end_date, period_end_date AS new_end

@@ -24,7 +24,7 @@ SCHEMA = schema_of(**dict.fromkeys(SERIES, TEXT), **{START: DATE, END: DATE}, da
 
 
 def by_entity(log: DataFrame, subject: Subject) -> DataFrame:
-    """The rows of a retailer or product gap log in the common layout, with their dates unchanged."""
+    """A retailer or product gap log in the common layout, with its dates unchanged."""
     names = {"entity_kind": F.lit(subject.kind), "entity": F.col(subject.label)}
     return log.withColumns(names).select(*SCHEMA.names)
 

@@ -117,7 +117,7 @@ def out_of_reach(starts: Mapping[str, date], first_starts: Mapping[str, date]) -
 
 
 def size_out_of_reach(rows: DataFrame, checkpoints: Mapping[str, date]) -> DataFrame:
-    """Per retailer and ``reason``, the rows ``out_of_reach`` and the lookback that would catch them.
+    """Per retailer and ``reason``, the rows ``out_of_reach`` and the lookback to catch them.
 
     A row has "no date", or is "late": loaded after the checkpoint's day but dated before it.
     """

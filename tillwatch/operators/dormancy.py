@@ -155,7 +155,7 @@ def _drops(
     percent: float,
     only: Column | None = None,
 ) -> DataFrame:
-    """The rows of all months, or ``only`` some, that lie over ``percent`` below the previous mean."""
+    """The rows of all months, or ``only`` some, lying over ``percent`` below the prior mean."""
     sales = rows.where(all_present(*series, "sales_date", AMOUNT)).withColumn("month", month_of())
     unused = ("row_count", "amount_total", "zero_count", "previous_month")
     judged = (F.col("previous_total") != 0) & (F.lit(True) if only is None else only)

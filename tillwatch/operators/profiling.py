@@ -40,11 +40,11 @@ def unfilled_columns(rows: DataFrame, profiles: DataFrame, delivered: Column) ->
     A column is "absent" from the ``delivered`` names, is there only in the "wrong case", or is
     "empty" in all rows of the retailer given. ``row_count`` counts that retailer's rows.
     """
-    name = F.col("column_name")
+    name, lower = F.col("column_name"), values.lower_ascii
     expected = profiles.select(
         "market", F.explode(F.array_distinct("expected_columns")).alias("column_name")
     )
-    other_case = F.exists(delivered, lambda own: values.lower_ascii(own) == values.lower_ascii(name))
+    other_case = F.array_contains(F.transform(delivered, lower), lower(name))
     undelivered = expected.where(~F.array_contains(delivered, name)).withColumn(
         "problem", F.when(other_case, "wrong case").otherwise("absent")
     )

@@ -41,7 +41,7 @@ class Intake:
         return from_files.unionByName(rows.where(F.isnull("file")))
 
     def unchanged(self, rows: DataFrame) -> DataFrame:
-        """Those of some stored rows that stem from a file that was worked off and is still there."""
+        """Those of some stored rows whose file was worked off and is still there."""
         if self._read_before is None:
             return rows.limit(0)
         files, _ = measure_for_join(self._present.intersect(self._read_before).drop("purpose"))

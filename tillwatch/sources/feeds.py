@@ -67,7 +67,7 @@ class Feed:
         """The rows in the declared schema, whatever the ``delivered_schema`` is.
 
         A column that was not delivered is null. One of another type is converted, and null where a
-        value does not fit. ``with_files`` adds the ``FILE_VERSION``, which other sources leave null.
+        value does not fit. ``with_files`` adds the ``FILE_VERSION``, null for other sources.
         """
         extras, reader = extras or {}, spark.read.options(**self.options)
         if self.format in TEXT_FORMATS:
@@ -84,7 +84,7 @@ class Feed:
         return self._completed(_select(rows, cells), has_ids="transaction_key" in own_types)
 
     def delivered_schema(self, spark: SparkSession) -> T.StructType:
-        """The columns and types that the source itself reports; before its first file, the declared."""
+        """The schema that the source itself reports, or before its first file the declared one."""
         try:
             return self._load(spark.read.options(**self.options)).schema
         except AnalysisException as error:
@@ -107,7 +107,7 @@ class Feed:
         return _list_files(spark, [self.source] if self.format in FILE_FORMATS else [])
 
     def last_written(self, spark: SparkSession) -> DataFrame:
-        """One row with ``written_at``: when storage says that any of the source was last written."""
+        """One row with ``written_at``: when storage says that the source was last written."""
         paths = [self.source] if self.format in FILE_FORMATS else self._storage_paths(spark)
         # A folder without files has only its own time to go by.
         place = Location(spark, paths[0]) if paths else None

@@ -118,7 +118,8 @@ class Warehouse:
         """The schemas that some feeds report. Each is asked only once."""
         with self._asking:
             new = [feed for feed in feeds if feed.source not in self._delivered]
-            answers = concurrently(self.spark, [partial(f.delivered_schema, self.spark) for f in new])
+            questions = [partial(feed.delivered_schema, self.spark) for feed in new]
+            answers = concurrently(self.spark, questions)
             self._delivered.update(zip([feed.source for feed in new], answers, strict=True))
         return [self._delivered[feed.source] for feed in feeds]
 

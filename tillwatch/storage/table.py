@@ -100,7 +100,7 @@ class Table:
         return [f"{self._root.uri}/{name}" for name in self._log.folders() if name not in current]
 
     def retire(self) -> None:
-        """Delete the ``stale_folders`` that this process wrote. None may still be read or written."""
+        """Delete the ``stale_folders`` that this process wrote. None may still be in use."""
         for folder in self.stale_folders():
             Location(self.spark, folder).discard_if_own()
 
