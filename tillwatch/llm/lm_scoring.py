@@ -2,7 +2,7 @@
 
 The corpus is encoded into subword ids once. Training is one epoch over every training token, in
 rounds: each task trains a copy of the network on its part of the round's documents, and Spark
-averages the copies (McMahan et al., 2017). Only that average reaches the driver.
+averages the copies (McMahan et al., 2017). Only that average is collected.
 
 The network (see ``attention``) predicts symbols. The commonest subwords have a symbol each, and the
 others share the remaining symbols in proportion to their add-one counts in all training texts. So

@@ -1,6 +1,6 @@
 """Near-duplicate embeddings, found through a pivot-permutation index and verified by cosine.
 
-A vector is described by its nearest reference points, the pivots, in order of nearness. It is
+A vector is described by its nearest landmarks, the pivots, in order of nearness. It is
 posted to the list of each of them. Within a list, the members' other pivots are inverted again to
 count how many pivots any two share, and only pairs that share enough are verified. Of the lists
 that hold a pair, the one that comes first in the permutation of the earlier vector counts it.

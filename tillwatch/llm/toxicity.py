@@ -78,7 +78,7 @@ def fit_toxicity(
     """Learn from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1 in ``labels``.
 
     A sample of at most ``max_examples`` labelled texts, chosen by a hash of the id, is used whole.
-    Only their features, at most ``max_terms`` each, reach the driver. A ``rank`` of 0 leaves out
+    Only their features, at most ``max_terms`` each, are collected. A ``rank`` of 0 leaves out
     the interactions. Null ids and labels are ignored, an id with both labels counts as toxic, and
     copies of a text count once. Without any example, every text scores 0.1.
     """
