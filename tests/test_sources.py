@@ -15,6 +15,7 @@ from tillwatch.jobs import coverage, logs, profiles, runs, settings
 from tillwatch.jobs.rows import numeric_column_check
 from tillwatch.operators.rule_sheets import list_enabled_rules
 from tillwatch.plans.results import read_results
+from tillwatch.runtime import session_settings
 from tillwatch.sources import schemas
 from tillwatch.sources.feeds import Feed, read_feeds, stream_feeds
 from tillwatch.sources.imports import read_checkpoint_file, read_rule_sheet
@@ -110,6 +111,15 @@ def test_an_amount_that_turns_to_text_is_reported_and_still_checked(spark, tmp_p
     )
 
 
+def test_load_times_without_a_zone_are_utc_in_any_session(spark, tmp_path):
+    naive = F.expr("TIMESTAMP_NTZ '2024-03-05 08:00:00'")
+    feed = Feed(DAILY, str(tmp_path / "naive"))
+    sales(spark, [sale()]).withColumn("bq_insert_timestamp", naive).write.parquet(feed.source)
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+        rows = feed.read(spark, with_files=True).where("file LIKE '%/naive/%'")
+        assert_rows(rows.select("bq_insert_timestamp"), [(moment("2024-03-05 08:00:00"),)])
+
+
 def test_a_rule_on_an_undeclared_column_follows_each_markets_own_feed(spark, tmp_path):
     name, markets = "loyalty.id", {"XA": F.lit(0), "XB": F.lit(None).cast("date"), "XC": None}
     rules = {"null_check": ["store_key", name], "sales_mismatch": [name, "pos_sales_amt"]}

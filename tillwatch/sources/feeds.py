@@ -73,8 +73,8 @@ class Feed:
         if self.format in TEXT_FORMATS:
             named = {own.name: T.StructField(own.name, schemas.TEXT) for own in extras.values()}
             reader = reader.schema(T.StructType([*schemas.FEED, *named.values()]))
-        elif self.format in FILE_FORMATS and delivered:
-            reader = reader.schema(delivered)
+        elif self.format in FILE_FORMATS:
+            reader = reader.schema(delivered or self.delivered_schema(spark))
         rows = self._load(reader)
         own_types = {name.lower(): kind for name, kind in rows.dtypes}
         columns = {own.name: own for own in schemas.FEED} | dict(extras)
@@ -182,6 +182,8 @@ def _converted(wanted: T.StructField, own_types: Mapping[str, str]) -> str:
         return f"CAST(NULL AS {kind})"
     if own == kind:
         return cell
+    if (own, kind) == ("timestamp_ntz", "timestamp"):
+        return f"timestamp(concat(string({cell}), ' UTC'))"
     # Any type can be written as text and read from it, but "3.0" is not read as a whole number.
     text = f"string({cell})"
     if isinstance(wanted.dataType, T.IntegralType):
