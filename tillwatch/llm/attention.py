@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache
 
 import numpy as np
 
@@ -56,10 +56,10 @@ class Architecture:
             "value": (width, width),
             "widen": (width, self.hidden),
             "narrow": (self.hidden, width),
-            "group": (width, branches),
-            "group_bias": (1, branches),
+            "group": (branches, width),
+            "group_bias": (branches, 1),
             "gate": (branches, width),
-            "member": (width, branches),
+            "member": (branches, width),
             "member_bias": (branches, branches),
         }
 
@@ -77,8 +77,8 @@ class Architecture:
         parameters = np.random.default_rng(seed).normal(0, self.width**-0.5, size).astype("f4")
         weights = self.unpack(parameters)
         counts = symbol_counts.reshape(self.branches, self.branches)
-        weights["group_bias"][:] = np.log(counts.sum(axis=1) / counts.sum())
-        weights["member_bias"][:] = np.log(counts / counts.sum(axis=1, keepdims=True))
+        weights["group_bias"][:, 0] = np.log(counts.sum(axis=1) / counts.sum())
+        weights["member_bias"][:] = np.log(counts.T / counts.sum(axis=1))
         for name, scale in _INITIAL_SCALES.items():
             weights[name] *= scale
         weights["gate"] += 1
@@ -115,61 +115,71 @@ class Windows:
 class Network:
     def __init__(self, shape: Architecture, parameters: np.ndarray):
         self.shape, self.parameters, self.weights = shape, parameters, shape.unpack(parameters)
-        self.visible = np.tri(shape.context, dtype=parameters.dtype)[-shape.stride :]
 
     def run(self, windows: np.ndarray) -> Prediction:
         return Prediction(self, windows)
 
 
 class Prediction:
-    """One forward pass over a batch of windows, with what the backward pass needs of it."""
+    """One forward pass over a batch of windows, with what the backward pass needs of it.
+
+    Vectors are rows, one per prediction. Distributions are columns instead, because numpy is many
+    times faster at summing and scaling a few long rows than many short ones.
+    """
 
     def __init__(self, network: Network, windows: np.ndarray):
         self.network, shape, weights = network, network.shape, network.weights
         self.inputs = windows[:, :-1].astype(np.intp)
-        self.group, self.member = np.divmod(windows[:, -shape.stride :].ravel(), shape.branches)
+        targets = windows[:, -shape.stride :].astype(np.intp).ravel()
+        self.group, count = targets // shape.branches, len(targets)
+        # Where each prediction's true group and member lie in their flattened distributions.
+        self.true_group = self.group * count + np.arange(count)
+        self.true_member = (targets - self.group * shape.branches) * count + np.arange(count)
 
         self.keys = weights["symbol"].take(self.inputs, axis=0)
         self.keys += weights["position"]
         self.own = _rows(self.keys[:, -shape.stride :])
-        self.queries = self._by_window(self.own @ weights["query"])
-        self.attention = _softmax(self.queries @ self.keys.mT, network.visible)
-        self.gathered = _rows(self.attention @ self.keys)
+        self.queries = self.own @ weights["query"]
+        visible = _causal_mask(shape.context, shape.stride, len(windows))
+        self.attention = _softmax(self._match(self.queries), visible)
+        self.gathered = self._gather(self.attention)
         self.mixed = self.own + self.gathered @ weights["value"]
         self.wide = (self.mixed @ weights["widen"]).clip(0, np.inf)
         self.state = self.mixed + self.wide @ weights["narrow"]
 
         self.gate = weights["gate"].take(self.group, axis=0)
         self.gated = self.state * self.gate
-        self.groups = _softmax(self.state @ weights["group"] + weights["group_bias"])
-        member_bias = weights["member_bias"].take(self.group, axis=0)
-        self.members = _softmax(self.gated @ weights["member"] + member_bias)
+        self.groups = weights["group"] @ self.state.T
+        self.groups += weights["group_bias"]
+        self.members = weights["member"] @ self.gated.T
+        self.members += weights["member_bias"].take(self.group, axis=1, mode="wrap")
+        _softmax(self.groups)
+        _softmax(self.members)
 
     def log_probabilities(self) -> np.ndarray:
         """Per window and predicted position, the natural log of the next symbol's probability."""
-        of_group = self.groups.ravel().take(self._cells(self.group))
-        of_member = self.members.ravel().take(self._cells(self.member))
+        of_group, of_member = self.groups.take(self.true_group), self.members.take(self.true_member)
         return (np.log(of_group) + np.log(of_member)).reshape(len(self.inputs), -1)
 
     def gradient(self, counted: np.ndarray) -> np.ndarray:
-        """The gradient of minus the sum of the counted log probabilities."""
+        """The gradient of minus the sum of the counted log probabilities. It uses the pass up."""
         shape, weights = self.network.shape, self.network.weights
         flat = np.zeros_like(self.network.parameters)
         by = shape.unpack(flat)
 
-        one_hot = np.eye(shape.branches, dtype=flat.dtype)
-        in_group = one_hot.take(self.group, axis=0)
-        d_groups = self.groups - in_group
-        d_members = self.members - one_hot.take(self.member, axis=0)
-        padding = np.flatnonzero(~counted)
-        d_groups[padding] = d_members[padding] = 0
-        by["group"][:] = self.state.T @ d_groups
-        by["group_bias"][:] = np.ones(len(d_groups), flat.dtype) @ d_groups
-        by["member"][:] = self.gated.T @ d_members
-        by["member_bias"][:] = in_group.T @ d_members
-        d_gated = d_members @ weights["member"].T
-        by["gate"][:] = in_group.T @ (d_gated * self.state)
-        d_state = d_groups @ weights["group"].T + d_gated * self.gate
+        d_groups, d_members, padding = self.groups, self.members, np.flatnonzero(~counted)
+        for d_logits, true in (d_groups, self.true_group), (d_members, self.true_member):
+            d_logits.ravel()[true] -= 1
+            d_logits[:, padding] = 0
+        in_group = np.zeros_like(d_groups)
+        in_group.ravel()[self.true_group] = 1
+        by["group"][:] = d_groups @ self.state
+        by["group_bias"][:, 0] = d_groups.sum(axis=1)
+        by["member"][:] = d_members @ self.gated
+        by["member_bias"][:] = d_members @ in_group.T
+        d_gated = d_members.T @ weights["member"]
+        by["gate"][:] = in_group @ (d_gated * self.state)
+        d_state = d_groups.T @ weights["group"] + d_gated * self.gate
 
         by["narrow"][:] = self.wide.T @ d_state
         d_wide = d_state @ weights["narrow"].T * (self.wide > 0)
@@ -177,13 +187,14 @@ class Prediction:
         d_mixed = d_state + d_wide @ weights["widen"].T
 
         by["value"][:] = self.gathered.T @ d_mixed
-        d_gathered = self._by_window(d_mixed @ weights["value"].T)
-        d_scores = d_gathered @ self.keys.mT
-        d_scores -= _sums(d_scores * self.attention)
+        d_gathered = d_mixed @ weights["value"].T
+        d_scores = self._match(d_gathered)
+        d_scores -= np.einsum("kp,kp->p", d_scores, self.attention)
         d_scores *= self.attention
-        d_queries = _rows(d_scores @ self.keys)
+        d_queries = self._gather(d_scores)
         by["query"][:] = self.own.T @ d_queries
-        d_keys = self.attention.mT @ d_gathered + d_scores.mT @ self.queries
+        d_keys = self._per_key(self.attention) @ self._by_window(d_gathered)
+        d_keys += self._per_key(d_scores) @ self._by_window(self.queries)
         d_keys[:, -shape.stride :] += self._by_window(d_mixed + d_queries @ weights["query"].T)
 
         by["position"][:] = d_keys.sum(axis=0)
@@ -191,30 +202,41 @@ class Prediction:
             np.add.at(column, self.inputs.ravel(), changes)
         return flat
 
+    def _match(self, vectors: np.ndarray) -> np.ndarray:
+        """The product of each prediction's vector with every key of its window."""
+        products = np.empty((self.network.shape.context, len(vectors)), vectors.dtype)
+        np.matmul(self.keys, self._by_window(vectors).mT, out=self._per_key(products))
+        return products
+
+    def _gather(self, shares: np.ndarray) -> np.ndarray:
+        """For each prediction, the sum of its window's keys by their shares."""
+        return _rows(self._per_key(shares).mT @ self.keys)
+
+    def _per_key(self, columns: np.ndarray) -> np.ndarray:
+        """A view by window, key and prediction."""
+        return columns.reshape(len(columns), len(self.inputs), -1).swapaxes(0, 1)
+
     def _by_window(self, rows: np.ndarray) -> np.ndarray:
         return rows.reshape(len(self.inputs), -1, rows.shape[-1])
 
-    def _cells(self, columns: np.ndarray) -> np.ndarray:
-        return np.arange(len(columns)) * self.network.shape.branches + columns
-
 
 def _rows(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
 
-def _sums(values: np.ndarray) -> np.ndarray:
-    """Sums along the last axis. For short rows a matrix product is far faster than ``sum``."""
-    return (_rows(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
+@lru_cache(maxsize=4)
+def _causal_mask(context: int, stride: int, windows: int) -> np.ndarray:
+    """Per key and prediction, 1 if the key is no later than the predicting position."""
+    return np.tile(np.tri(context, dtype=np.float32)[-stride:].T, windows)
 
 
 def _softmax(logits: np.ndarray, visible: np.ndarray | None = None) -> np.ndarray:
-    """Turn logits into probabilities in place. What is not visible gets exactly 0."""
+    """Turn each column into probabilities in place. What is not visible gets exactly 0."""
     if max(logits.max(), -logits.min()) > _SAFE_LOGIT:
-        seen = logits if visible is None else np.where(visible > 0, logits, -np.inf)
-        logits -= reduce(np.maximum, np.moveaxis(seen, -1, 0))[..., None]
-        logits.clip(-2 * _SAFE_LOGIT, 0, out=logits)
+        logits -= (logits if visible is None else np.where(visible, logits, -np.inf)).max(axis=0)
+        logits.clip(-_SAFE_LOGIT, 0, out=logits)
     np.exp(logits, out=logits)
     if visible is not None:
         logits *= visible
-    logits *= 1 / _sums(logits)
+    logits *= 1 / logits.sum(axis=0)
     return logits

@@ -11,6 +11,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import arrays, frames
 from tillwatch.llm.workers import ship_library
+from tillwatch.runtime import collect_small
 
 # No word is empty, so this can stand for the token that ends every text.
 END = b""
@@ -27,6 +29,8 @@ END = b""
 # A longer word is replaced by a space and its digest, which bounds the size of the broadcast.
 _MAX_WORD_BYTES = 32
 
+_SLICES_PER_TALLY = 8
+
 
 @dataclass(frozen=True)
 class Unigram:
@@ -41,7 +45,7 @@ class Unigram:
         """Count the words of each ``text``, with A-Z as a-z, and one end per text."""
         ship_library(documents.sparkSession)
         texts = documents.select("text", is_training.alias("is_training"))
-        tallies = texts.mapInArrow(_tally_words, "word binary, count int, uses int")
+        tallies = texts.mapInArrow(_merged_tallies, "word binary, count long, uses long")
         sums = [F.sum(name).alias(name) for name in ("count", "uses")]
         # The tallies are sums already, so summing them up before the shuffle would save little.
         counts = frames.store(tallies.repartition("word").groupBy("word").agg(*sums))
@@ -51,8 +55,7 @@ class Unigram:
 
     def look_up(self, text: Column | str, max_common_words: int) -> Column:
         """Sum up a text's common words, and list the others as ``rare`` for ``complete``."""
-        ranked = self.counts.orderBy(F.desc("uses"), "word").limit(max_common_words)
-        common = ranked.select("word", "count").toArrow()
+        common = self._commonest(max_common_words).select("word", "count").toArrow()
         known = common["word"].combine_chunks().cast(pa.large_binary())
         # The last count is the one that a word which is not listed gets.
         listed = known, np.append(common["count"].to_numpy(), 0)
@@ -88,14 +91,31 @@ class Unigram:
             .agg(F.count("*").alias("more_known"), F.expr("sum(log10(count + 1)) AS more_logs"))
         )
         logs = F.expr("logs + nvl(more_logs, 0)") + math.log10(self.ends + 1)
+        per_token = math.log10(self.tokens + self.distinct + 1)
         return rows.join(rest, "row", "left").withColumns(
             {
                 "n_known": F.expr("n_known + nvl(more_known, 0)"),
                 "train_tokens": F.lit(self.tokens).cast("long"),
-                "base_score": logs - F.col("n_tokens") * math.log10(self.tokens + self.distinct + 1),
+                "base_score": logs - F.col("n_tokens") * per_token,
             }
         )
 
+    def _commonest(self, limit: int) -> DataFrame:
+        """At most this many words, cut off by a histogram so that no task has to rank them all."""
+        level = F.floor(8 * F.log2("uses"))
+        histogram = sorted(collect_small(self.counts.groupBy(level).count(), "levels"))[::-1]
+        totals = accumulate(count for _, count in histogram)
+        too_low = [own for (own, _), total in zip(histogram, totals) if total > limit]
+        return self.counts.where(level > max(too_low, default=-1))
+
+
+def _merged_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tallies = _tally_words(batches)
+    while some := list(islice(tallies, _SLICES_PER_TALLY)):
+        by_word = pa.Table.from_batches(some).group_by("word", use_threads=False)
+        merged = by_word.aggregate([("count", "sum"), ("uses", "sum")])
+        yield from merged.rename_columns(["word", "count", "uses"]).to_batches()
+
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.sliced_by(batches, "text"):
@@ -106,8 +126,8 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "word": pa.concat_arrays([words.cast(pa.binary()), pa.array([END])]),
-                "count": counts.astype(np.int32),
-                "uses": np.append(np.bincount(uses), len(batch)).astype(np.int32),
+                "count": counts,
+                "uses": np.append(np.bincount(uses), len(batch)),
             }
         )
 
