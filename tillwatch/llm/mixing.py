@@ -28,6 +28,7 @@ from tillwatch.runtime import checkpoint, checkpoint_and_measure
 
 _SHUFFLE_ROUNDS = 40
 _SHARDS_PER_LANE = 1_024
+_DRAWS_PER_TASK, _MAX_TASKS = 32_768, 20_000
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,9 @@ class Mix:
     draws: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Per row: its ``size``, its source's size and ``target``, and the words ``taken``."""
         shown = ["doc_id", "size", "source_size", "target"]
-        overlap = F.least(F.col("offset") + F.col("size"), "length") - F.greatest("offset", F.lit(0))
+        overlap = F.expr("least(offset + size, length) - greatest(offset, 0)")
         taken = F.sum(F.when(F.col("length").isNotNull() & (overlap > 0), overlap).otherwise(0))
         drawn = self._pieces().join(self.draws, ["source_id", "block"], "left")
         used = drawn.groupBy(*shown, "source", "start").agg(taken.alias("taken"))
@@ -137,7 +138,7 @@ def mix_sources(
     )
     slots, source_count = measured["slots"] or 0, (measured["last_source"] or 0) + 1
     counts = _shard_counts(sources, source_count, slots, shard_blocks, seed)
-    draws = _draws(counts, sources, block_words, seed)
+    draws = _draws(counts, sources, slots, block_words, seed)
     return Mix(documents, block_words, sources, checkpoint(_lay_out(sized, sources, seed)), draws)
 
 
@@ -231,7 +232,9 @@ def _shard_counts(
     return running_total(counts, F.col("count"), "first", ["source_id"], "lane", ["shard"])
 
 
-def _draws(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
+def _draws(
+    counts: DataFrame, sources: DataFrame, slots: int, block_words: int, seed: int
+) -> DataFrame:
     facts = sources.select("source_id", "source_size", "words", "blocks", "quota")
     granted = lookup_join(counts, facts, ["source_id"], size="quota").where("first < quota")
     numbers = F.expr("explode(sequence(first, least(first + count, quota) - 1))")
@@ -242,8 +245,10 @@ def _draws(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -
     words_left = F.least(size, F.col("words") - epoch * size) - index * block_words
     interleaved = F.xxhash64(F.lit(seed), "source_id", "draw")
     in_shard = Window.partitionBy("shard").orderBy(interleaved, "source_id", "draw")
+    # Spark would size tasks by the few counts rather than by the many draws that they stand for.
+    tasks = min(slots // _DRAWS_PER_TASK + 1, _MAX_TASKS)
     return (
-        granted.repartition("shard")
+        granted.repartition(tasks, "shard")
         .withColumn("draw", numbers)
         .select(
             "shard",
