@@ -163,6 +163,8 @@ def _salted_join(
         return join_null_safe(rows, groups, keys, how, large=True)
     piece_rows = max(hot_rows, math.ceil(measured["total"] / _PIECES_IN_ALL))
     hot = large.where(size > piece_rows).select("_hash", F.ceil(size / piece_rows).alias("_pieces"))
+    # This cuts nothing. It tells Spark the bound, or its size estimates explode in repeated joins.
+    hot = checkpoint(hot.limit(_PIECES_IN_ALL))
 
     def with_pieces(side: DataFrame) -> DataFrame:
         marked = side.select("*", key_hash).join(F.broadcast(hot), "_hash", "left")
