@@ -46,6 +46,34 @@ def test_the_gradient_is_the_slope_of_the_loss():
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
+def plain_log_probability(weights: dict[str, np.ndarray], past: np.ndarray, symbol: int) -> float:
+    def log_softmax(logits: np.ndarray) -> np.ndarray:
+        return logits - np.logaddexp.reduce(logits)
+
+    keys = weights["symbol"][past] + weights["position"][: len(past)]
+    attention = np.exp(log_softmax(keys @ (keys[-1] @ weights["query"])))
+    mixed = keys[-1] + attention @ keys @ weights["value"]
+    state = mixed + np.maximum(mixed @ weights["widen"], 0) @ weights["narrow"]
+    group, member = divmod(symbol, TINY.branches)
+    groups = weights["group"] @ state + weights["group_bias"][:, 0]
+    members = weights["member"] @ (state * weights["gate"][group]) + weights["member_bias"].T[group]
+    return log_softmax(groups)[group] + log_softmax(members)[member]
+
+
+@pytest.mark.parametrize("extreme", [0, 35, -35, 1_000, -1_000])
+def test_a_batch_equals_single_predictions_however_large_the_logits(extreme):
+    network = Network(TINY, random_parameters())
+    network.weights["query"] *= 1 + extreme
+    network.weights["member_bias"][:, 1] += extreme
+    windows = np.random.default_rng(4).integers(TINY.symbols, size=(40, TINY.context + 1))
+    places = range(TINY.context + 1)[-TINY.stride :]
+    wanted = [
+        [plain_log_probability(network.weights, own[:place], own[place]) for place in places]
+        for own in windows
+    ]
+    assert network.run(windows).log_probabilities() == pytest.approx(np.array(wanted), abs=1e-6)
+
+
 def test_a_prediction_sees_all_of_its_past_and_none_of_its_future():
     window, network = np.arange(TINY.context + 1), Network(TINY, random_parameters())
     before = network.run(window[None]).log_probabilities()[0]

@@ -19,8 +19,10 @@ import numpy as np
 
 from tillwatch.llm import arrays
 
-# Logits up to this size can be exponentiated as they are, which saves finding each row's largest.
+# Logits up to this size can be exponentiated as they are, which saves finding the largest.
 _SAFE_LOGIT = 40
+# Where the powers sum to something in between, clipping to that size changed nothing that counts.
+_SAFE_TOTALS = math.exp(-_SAFE_LOGIT / 2), math.exp(_SAFE_LOGIT - 1)
 
 # Inputs start out distinct, attention nearly even, and the state without any say in the output.
 _INITIAL_SCALES = {"symbol": 2, "position": 2, "query": 0.3, "group": 0, "member": 0}
@@ -123,38 +125,40 @@ class Network:
 class Prediction:
     """One forward pass over a batch of windows, with what the backward pass needs of it.
 
-    Vectors are rows, one per prediction. Distributions are columns instead, because numpy is many
-    times faster at summing and scaling a few long rows than many short ones.
+    Vectors and distributions are columns, one per prediction, because numpy is many times faster
+    on a few long rows than on many short ones. Only the keys are rows, so that no small product
+    has a transposed right side, for which BLAS has no fast kernel.
     """
 
     def __init__(self, network: Network, windows: np.ndarray):
         self.network, shape, weights = network, network.shape, network.weights
         self.inputs = windows[:, :-1].astype(np.intp)
         targets = windows[:, -shape.stride :].astype(np.intp).ravel()
-        self.group, count = targets // shape.branches, len(targets)
+        group, count = targets // shape.branches, len(targets)
         # Where each prediction's true group and member lie in their flattened distributions.
-        self.true_group = self.group * count + np.arange(count)
-        self.true_member = (targets - self.group * shape.branches) * count + np.arange(count)
+        self.true_group = group * count + np.arange(count)
+        self.true_member = (targets - group * shape.branches) * count + np.arange(count)
+        self.in_group = np.zeros((shape.branches, count), network.parameters.dtype)
+        self.in_group.ravel()[self.true_group] = 1
 
         self.keys = weights["symbol"].take(self.inputs, axis=0)
         self.keys += weights["position"]
-        self.own = _rows(self.keys[:, -shape.stride :])
-        self.queries = self.own @ weights["query"]
+        self.own = _rows(self.keys[:, -shape.stride :]).T.copy()
+        self.queries = weights["query"].T @ self.own
         visible = _causal_mask(shape.context, shape.stride, len(windows))
         self.attention = _softmax(self._match(self.queries), visible)
         self.gathered = self._gather(self.attention)
-        self.mixed = self.own + self.gathered @ weights["value"]
-        self.wide = (self.mixed @ weights["widen"]).clip(0, np.inf)
-        self.state = self.mixed + self.wide @ weights["narrow"]
+        self.mixed = _plus(weights["value"].T @ self.gathered, self.own)
+        self.wide = weights["widen"].T @ self.mixed
+        self.is_active = (self.wide > 0).astype(self.wide.dtype)
+        self.wide *= self.is_active
+        self.state = _plus(weights["narrow"].T @ self.wide, self.mixed)
 
-        self.gate = weights["gate"].take(self.group, axis=0)
+        self.gate = weights["gate"].T @ self.in_group
         self.gated = self.state * self.gate
-        self.groups = weights["group"] @ self.state.T
-        self.groups += weights["group_bias"]
-        self.members = weights["member"] @ self.gated.T
-        self.members += weights["member_bias"].take(self.group, axis=1, mode="wrap")
-        _softmax(self.groups)
-        _softmax(self.members)
+        self.groups = _softmax(_plus(weights["group"] @ self.state, weights["group_bias"]))
+        member_bias = weights["member_bias"] @ self.in_group
+        self.members = _softmax(_plus(weights["member"] @ self.gated, member_bias))
 
     def log_probabilities(self) -> np.ndarray:
         """Per window and predicted position, the natural log of the next symbol's probability."""
@@ -171,31 +175,31 @@ class Prediction:
         for d_logits, true in (d_groups, self.true_group), (d_members, self.true_member):
             d_logits.ravel()[true] -= 1
             d_logits[:, padding] = 0
-        in_group = np.zeros_like(d_groups)
-        in_group.ravel()[self.true_group] = 1
-        by["group"][:] = d_groups @ self.state
+        by["group"][:] = d_groups @ self.state.T
         by["group_bias"][:, 0] = d_groups.sum(axis=1)
-        by["member"][:] = d_members @ self.gated
-        by["member_bias"][:] = d_members @ in_group.T
-        d_gated = d_members.T @ weights["member"]
-        by["gate"][:] = in_group @ (d_gated * self.state)
-        d_state = d_groups.T @ weights["group"] + d_gated * self.gate
-
-        by["narrow"][:] = self.wide.T @ d_state
-        d_wide = d_state @ weights["narrow"].T * (self.wide > 0)
-        by["widen"][:] = self.mixed.T @ d_wide
-        d_mixed = d_state + d_wide @ weights["widen"].T
-
-        by["value"][:] = self.gathered.T @ d_mixed
-        d_gathered = d_mixed @ weights["value"].T
+        by["member"][:] = d_members @ self.gated.T
+        by["member_bias"][:] = d_members @ self.in_group.T
+        d_gated = weights["member"].T @ d_members
+        by["gate"][:] = self.in_group @ (d_gated * self.state).T
+        d_gated *= self.gate
+        d_state = _plus(weights["group"].T @ d_groups, d_gated)
+
+        by["narrow"][:] = self.wide @ d_state.T
+        d_wide = weights["narrow"] @ d_state
+        d_wide *= self.is_active
+        by["widen"][:] = self.mixed @ d_wide.T
+        d_mixed = _plus(weights["widen"] @ d_wide, d_state)
+
+        by["value"][:] = self.gathered @ d_mixed.T
+        d_gathered = weights["value"] @ d_mixed
         d_scores = self._match(d_gathered)
-        d_scores -= np.einsum("kp,kp->p", d_scores, self.attention)
+        d_scores -= np.einsum("dp,dp->p", d_gathered, self.gathered)
         d_scores *= self.attention
         d_queries = self._gather(d_scores)
-        by["query"][:] = self.own.T @ d_queries
-        d_keys = self._per_key(self.attention) @ self._by_window(d_gathered)
-        d_keys += self._per_key(d_scores) @ self._by_window(self.queries)
-        d_keys[:, -shape.stride :] += self._by_window(d_mixed + d_queries @ weights["query"].T)
+        by["query"][:] = self.own @ d_queries.T
+        d_keys = self._by_window(self.attention) @ self._as_rows(d_gathered)
+        d_keys += self._by_window(d_scores) @ self._as_rows(self.queries)
+        d_keys[:, -shape.stride :] += self._as_rows(_plus(weights["query"] @ d_queries, d_mixed))
 
         by["position"][:] = d_keys.sum(axis=0)
         for column, changes in zip(by["symbol"].T, _rows(d_keys).T):
@@ -204,26 +208,37 @@ class Prediction:
 
     def _match(self, vectors: np.ndarray) -> np.ndarray:
         """The product of each prediction's vector with every key of its window."""
-        products = np.empty((self.network.shape.context, len(vectors)), vectors.dtype)
-        np.matmul(self.keys, self._by_window(vectors).mT, out=self._per_key(products))
-        return products
+        return self._per_window(self.keys, vectors)
 
     def _gather(self, shares: np.ndarray) -> np.ndarray:
         """For each prediction, the sum of its window's keys by their shares."""
-        return _rows(self._per_key(shares).mT @ self.keys)
+        return self._per_window(self.keys.mT, shares)
+
+    def _per_window(self, matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Each window's own matrix times the columns of its predictions."""
+        products = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype)
+        np.matmul(matrices, self._by_window(columns), out=self._by_window(products))
+        return products
 
-    def _per_key(self, columns: np.ndarray) -> np.ndarray:
-        """A view by window, key and prediction."""
+    def _by_window(self, columns: np.ndarray) -> np.ndarray:
+        """A view by window, component and prediction."""
         return columns.reshape(len(columns), len(self.inputs), -1).swapaxes(0, 1)
 
-    def _by_window(self, rows: np.ndarray) -> np.ndarray:
-        return rows.reshape(len(self.inputs), -1, rows.shape[-1])
+    def _as_rows(self, columns: np.ndarray) -> np.ndarray:
+        """A copy by window, prediction and component. BLAS transposes faster than numpy does."""
+        rows = columns.T @ np.eye(len(columns), dtype=columns.dtype)
+        return rows.reshape(len(self.inputs), -1, len(columns))
 
 
 def _rows(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
 
+def _plus(fresh: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """A sum that reuses the memory of its first term."""
+    return np.add(fresh, other, out=fresh)
+
+
 @lru_cache(maxsize=4)
 def _causal_mask(context: int, stride: int, windows: int) -> np.ndarray:
     """Per key and prediction, 1 if the key is no later than the predicting position."""
@@ -231,12 +246,21 @@ def _causal_mask(context: int, stride: int, windows: int) -> np.ndarray:
 
 
 def _softmax(logits: np.ndarray, visible: np.ndarray | None = None) -> np.ndarray:
-    """Turn each column into probabilities in place. What is not visible gets exactly 0."""
-    if max(logits.max(), -logits.min()) > _SAFE_LOGIT:
-        logits -= (logits if visible is None else np.where(visible, logits, -np.inf)).max(axis=0)
-        logits.clip(-_SAFE_LOGIT, 0, out=logits)
-    np.exp(logits, out=logits)
+    """Each column as probabilities. What is not visible gets exactly 0."""
+    powers = _powers(logits, visible)
+    totals = powers.sum(axis=0)
+    if len(extreme := np.flatnonzero(totals != totals.clip(*_SAFE_TOTALS))):
+        own, seen = logits[:, extreme], None if visible is None else visible[:, extreme]
+        largest = own.max(axis=0, initial=-np.inf, where=seen is None or seen > 0)
+        powers[:, extreme] = shifted = _powers(own - largest, seen)
+        totals[extreme] = shifted.sum(axis=0)
+    powers *= 1 / totals
+    return powers
+
+
+def _powers(logits: np.ndarray, visible: np.ndarray | None) -> np.ndarray:
+    powers = logits.clip(-_SAFE_LOGIT, _SAFE_LOGIT)
+    np.exp(powers, out=powers)
     if visible is not None:
-        logits *= visible
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+        powers *= visible
+    return powers
