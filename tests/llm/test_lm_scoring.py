@@ -28,8 +28,8 @@ def encoder():
     return Encoder.load(SCORING_TOKENIZER)
 
 
-def random_parameters() -> np.ndarray:
-    size = len(TINY.initial_parameters(np.ones(TINY.symbols)))
+def random_parameters(shape: Architecture = TINY) -> np.ndarray:
+    size = len(shape.initial_parameters(np.ones(shape.symbols)))
     return np.random.default_rng(1).normal(0, 0.5, size)
 
 
@@ -93,12 +93,46 @@ def test_overlapping_windows_predict_each_token_once_and_stay_in_their_document(
 
 def test_the_probabilities_of_all_next_subwords_sum_to_one():
     untrained = LanguageModel.untrained(np.arange(20.0), Encoder("", 19, 20), TINY)
-    model, past = replace(untrained, parameters=random_parameters()), [3, 18, 0, 7, 7, 12, 15]
+    model = replace(untrained, parameters=random_parameters(untrained.shape))
+    past = [3, 18, 0, 7, 7, 12, 15]
     texts = [past] + [[*past, following] for following in range(20)]
     scores = model.log_probabilities(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
     assert (10 ** (scores[1:] - scores[0])).sum() == pytest.approx(1)
 
 
+def test_the_gradient_reaches_rare_symbols_and_their_forks():
+    shape, chance = replace(TINY, vocabulary=40), np.random.default_rng(2)
+    parameters = random_parameters(shape)
+    windows = chance.integers(shape.symbols, size=(6, shape.context + 1))
+    counted = chance.random((6, shape.stride)) < 0.8
+
+    def loss(nudge: np.ndarray) -> float:
+        return -Network(shape, parameters + nudge).run(windows).log_probabilities()[counted].sum()
+
+    slopes = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(parameters)) * 1e-6]
+    prediction = Network(shape, parameters).run(windows)
+    gradient = np.bincount(prediction.places(), prediction.gradient(counted), len(parameters))
+    assert gradient == pytest.approx(slopes, abs=1e-6)
+
+
+@pytest.mark.parametrize("size", [9, 10, 11, 20, 101])
+def test_the_untrained_model_is_the_add_one_unigram(size):
+    counts = np.random.default_rng(5).integers(50, size=size)
+    model = LanguageModel.untrained(counts, Encoder("", size - 1, size), TINY)
+    scores = model.log_probabilities(np.arange(size), np.arange(size + 1))
+    assert 10**scores == pytest.approx((counts + 1) / (counts + 1).sum(), rel=1e-5)
+
+
+def test_no_two_subwords_are_alike_as_context_or_as_target():
+    untrained = LanguageModel.untrained(np.arange(20.0), Encoder("", 19, 20), TINY)
+    model = replace(untrained, parameters=random_parameters(untrained.shape))
+    pairs = np.array([(first, second) for first in range(20) for second in range(20)])
+    scores = model.log_probabilities(pairs.ravel(), np.arange(0, 801, 2)).reshape(20, 20)
+    # The scores of two subwords that the network confused would differ by a constant.
+    for table in (scores, scores.T):
+        assert np.ptp(table[:, None] - table, axis=2)[np.triu_indices(20, 1)].min() > 1e-3
+
+
 @pytest.mark.parametrize("max_common_words", [3, 1_000])
 def test_the_unigram_counts_every_word_of_odd_rows(spark, encoder, max_common_words):
     rows = [*ODD_ROWS, (20, "X" * 20_000 + " " + "x" * 20_001, "a")]

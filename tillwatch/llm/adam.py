@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 import numpy as np
 
 
@@ -19,3 +21,13 @@ class Adam:
         sizes = rate / (np.sqrt(self.square / (1 - self.memory**self.steps)) + damping)
         self.parameters -= sizes * self.mean / (1 - self.momentum**self.steps)
         return sizes
+
+    def step_at(self, places: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        """Move only the parameters at these distinct places. The others keep their moments too."""
+        part = copy(self)
+        wholes = self.parameters, self.mean, self.square
+        part.parameters, part.mean, part.square = parts = [own.take(places) for own in wholes]
+        part.step(gradient, rate)
+        for whole, moved in zip(wholes, parts):
+            whole[places] = moved
+        self.steps = part.steps

@@ -2,7 +2,9 @@
 
 One attention head and one feed-forward layer, each with a residual connection, turn a window of
 symbols into a state per position. The next symbol is predicted in two steps, its group and then its
-place in the group (Goodman, 2001), which costs the square root of a flat softmax.
+place in the group (Goodman, 2001), which costs the square root of a flat softmax. The last group
+holds all rare symbols: its places fork again and again until each has a leaf of its own, and the
+state decides at every fork. Every symbol also has its own input vector.
 
 Windows overlap. The first positions of a window are only context, and the others are predicted, so
 each token is predicted exactly once and always sees at least the overlap before it.
@@ -13,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -25,7 +27,7 @@ _SAFE_LOGIT = 40
 _SAFE_TOTALS = math.exp(-_SAFE_LOGIT / 2), math.exp(_SAFE_LOGIT - 1)
 
 # Inputs start out distinct, attention nearly even, and the state without any say in the output.
-_INITIAL_SCALES = {"symbol": 2, "position": 2, "query": 0.3, "group": 0, "member": 0}
+_INITIAL_SCALES = {"symbol": 2, "position": 2, "query": 0.3, "group": 0, "member": 0, "branch": 0}
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,10 @@ class Architecture:
     # A window has this many positions, and predicts at the last ``stride`` of them.
     context: int = 16
     stride: int = 12
-    # There are this many groups of this many symbols each.
+    # There are this many groups, places in a group, and ways on from a fork.
     branches: int = 16
+    # How many symbols there are, if more than the groups have places.
+    vocabulary: int = 0
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.context:
@@ -46,13 +50,25 @@ class Architecture:
 
     @property
     def symbols(self) -> int:
-        return self.branches**2
+        return max(self.vocabulary, self.branches**2)
+
+    @property
+    def common(self) -> int:
+        """The symbols below this have a place outside the last group."""
+        return self.branches * (self.branches - 1)
+
+    @property
+    def forks(self) -> int:
+        """The last group's nodes are this many forks and then its symbols, in the order of a heap.
+
+        The first nodes are the group's places, and fork n leads to those from (n + 1) * branches.
+        """
+        return math.ceil((self.symbols - self.branches**2) / (self.branches - 1))
 
     def shapes(self) -> dict[str, tuple[int, int]]:
         """With one head, query and key projections are one matrix, as are value and output."""
         width, branches = self.width, self.branches
         return {
-            "symbol": (self.symbols, width),
             "position": (self.context, width),
             "query": (width, width),
             "value": (width, width),
@@ -63,6 +79,10 @@ class Architecture:
             "gate": (branches, width),
             "member": (branches, width),
             "member_bias": (branches, branches),
+            "branch": (branches, width),
+            # The tables come last. A row of "fork" is that fork's gate and then its biases.
+            "symbol": (self.symbols, width),
+            "fork": (self.forks, width + branches),
         }
 
     def unpack(self, parameters: np.ndarray) -> dict[str, np.ndarray]:
@@ -78,12 +98,19 @@ class Architecture:
         size = sum(math.prod(shape) for shape in self.shapes().values())
         parameters = np.random.default_rng(seed).normal(0, self.width**-0.5, size).astype("f4")
         weights = self.unpack(parameters)
-        counts = symbol_counts.reshape(self.branches, self.branches)
+        nodes = np.zeros((self.forks + 1, self.branches))
+        nodes.ravel()[self.forks :][: self.symbols - self.common] = symbol_counts[self.common :]
+        for fork in reversed(range(self.forks)):
+            nodes.ravel()[fork] = nodes[fork + 1].sum()
+        shares = nodes[1:] / nodes[1:].sum(axis=1, keepdims=True)
+        weights["fork"][:, self.width :] = np.log(np.where(shares > 0, shares, 1))
+        counts = np.append(symbol_counts[: self.common], nodes[0]).reshape(self.branches, -1)
         weights["group_bias"][:, 0] = np.log(counts.sum(axis=1) / counts.sum())
         weights["member_bias"][:] = np.log(counts.T / counts.sum(axis=1))
         for name, scale in _INITIAL_SCALES.items():
             weights[name] *= scale
         weights["gate"] += 1
+        weights["fork"][:, : self.width] += 1
         return parameters
 
 
@@ -133,7 +160,8 @@ class Prediction:
     def __init__(self, network: Network, windows: np.ndarray):
         self.network, shape, weights = network, network.shape, network.weights
         self.inputs = windows[:, :-1].astype(np.intp)
-        targets = windows[:, -shape.stride :].astype(np.intp).ravel()
+        following = windows[:, -shape.stride :].astype(np.intp).ravel()
+        targets, self.forking, nodes = _paths(following, shape)
         group, count = targets // shape.branches, len(targets)
         # Where each prediction's true group and member lie in their flattened distributions.
         self.true_group = group * count + np.arange(count)
@@ -160,16 +188,41 @@ class Prediction:
         member_bias = weights["member_bias"] @ self.in_group
         self.members = _softmax(_plus(weights["member"] @ self.gated, member_bias))
 
+        self.forks, branch = np.divmod(nodes - shape.branches, shape.branches)
+        self.true_branch = branch * len(nodes) + np.arange(len(nodes))
+        of_forks = weights["fork"].take(self.forks, axis=0).T.copy()
+        self.fork_gate, fork_bias = of_forks[: shape.width], of_forks[shape.width :]
+        self.fork_state = self.state.take(self.forking, axis=1)
+        logits = _plus(weights["branch"] @ (self.fork_state * self.fork_gate), fork_bias)
+        # The last fork may have fewer ways on than the others.
+        ways = shape.forks + shape.symbols - shape.common - (nodes - branch)
+        self.branches = _softmax(logits, np.arange(shape.branches)[:, None] < ways)
+
     def log_probabilities(self) -> np.ndarray:
         """Per window and predicted position, the natural log of the next symbol's probability."""
         of_group, of_member = self.groups.take(self.true_group), self.members.take(self.true_member)
-        return (np.log(of_group) + np.log(of_member)).reshape(len(self.inputs), -1)
+        logs = np.log(of_group) + np.log(of_member)
+        np.add.at(logs, self.forking, np.log(self.branches.take(self.true_branch)))
+        return logs.reshape(len(self.inputs), -1)
+
+    def places(self) -> np.ndarray:
+        """Where the parameters of this pass lie: all but the rare symbols and forks not in it."""
+        weights = self.network.weights
+        start = len(self.network.parameters) - sum(weights[name].size for name in self._used_rows)
+        places = [np.arange(start)]
+        for name, rows in self._used_rows.items():
+            width = weights[name].shape[1]
+            places.append((start + rows[:, None] * width + np.arange(width)).ravel())
+            start += weights[name].size
+        return np.concatenate(places)
 
     def gradient(self, counted: np.ndarray) -> np.ndarray:
-        """The gradient of minus the sum of the counted log probabilities. It uses the pass up."""
+        """The gradient of minus the sum of the counted log probabilities. It uses the pass up.
+
+        It is given at the ``places``, and is 0 everywhere else.
+        """
         shape, weights = self.network.shape, self.network.weights
-        flat = np.zeros_like(self.network.parameters)
-        by = shape.unpack(flat)
+        by = {name: np.empty_like(weights[name]) for name in weights if name not in self._used_rows}
 
         d_groups, d_members, padding = self.groups, self.members, np.flatnonzero(~counted)
         for d_logits, true in (d_groups, self.true_group), (d_members, self.true_member):
@@ -184,6 +237,15 @@ class Prediction:
         d_gated *= self.gate
         d_state = _plus(weights["group"].T @ d_groups, d_gated)
 
+        d_branches = self.branches
+        d_branches.ravel()[self.true_branch] -= 1
+        d_branches *= counted.take(self.forking)
+        by["branch"][:] = d_branches @ (self.fork_state * self.fork_gate).T
+        d_gated = weights["branch"].T @ d_branches
+        d_forks = np.concatenate([d_gated * self.fork_state, d_branches])
+        cells = np.arange(shape.width)[:, None] * d_state.shape[1] + self.forking
+        np.add.at(d_state.ravel(), cells.ravel(), (d_gated * self.fork_gate).ravel())
+
         by["narrow"][:] = self.wide @ d_state.T
         d_wide = weights["narrow"] @ d_state
         d_wide *= self.is_active
@@ -202,9 +264,25 @@ class Prediction:
         d_keys[:, -shape.stride :] += self._as_rows(_plus(weights["query"] @ d_queries, d_mixed))
 
         by["position"][:] = d_keys.sum(axis=0)
-        for column, changes in zip(by["symbol"].T, _rows(d_keys).T):
-            np.add.at(column, self.inputs.ravel(), changes)
-        return flat
+        by["symbol"] = self._sum_by_row("symbol", self.inputs.ravel(), _rows(d_keys).T)
+        by["fork"] = self._sum_by_row("fork", self.forks, d_forks)
+        return np.concatenate([by[name].ravel() for name in weights])
+
+    @cached_property
+    def _used_rows(self) -> dict[str, np.ndarray]:
+        shape = self.network.shape
+        symbols, forks = np.zeros(shape.symbols, bool), np.zeros(shape.forks, bool)
+        symbols[: shape.branches**2] = symbols[self.inputs] = forks[self.forks] = True
+        return {"symbol": np.flatnonzero(symbols), "fork": np.flatnonzero(forks)}
+
+    def _sum_by_row(self, table: str, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """For each used row of a table, the sum of the columns that belong to it."""
+        used, numbers = self._used_rows[table], np.empty(len(self.network.weights[table]), np.intp)
+        numbers[used] = np.arange(len(used))
+        sums, owners = np.zeros((len(columns), len(used)), columns.dtype), numbers.take(rows)
+        for component, changes in zip(sums, columns):
+            np.add.at(component, owners, changes)
+        return sums.T
 
     def _match(self, vectors: np.ndarray) -> np.ndarray:
         """The product of each prediction's vector with every key of its window."""
@@ -230,6 +308,21 @@ class Prediction:
         return rows.reshape(len(self.inputs), -1, len(columns))
 
 
+def _paths(symbols: np.ndarray, shape: Architecture) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each symbol's place in the groups, and per fork passed, by which one and to which node."""
+    places, rare = symbols.copy(), np.flatnonzero(symbols >= shape.common)
+    nodes = symbols[rare] - shape.common + shape.forks
+    forking, reached = [rare[:0]], [nodes[:0]]
+    while len(rare):
+        places[rare] = shape.common + nodes
+        is_below = nodes >= shape.branches
+        rare, nodes = rare[is_below], nodes[is_below]
+        forking.append(rare)
+        reached.append(nodes)
+        nodes = nodes // shape.branches - 1
+    return places, np.concatenate(forking), np.concatenate(reached)
+
+
 def _rows(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 

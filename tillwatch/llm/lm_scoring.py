@@ -4,9 +4,8 @@ The corpus is encoded into subword ids once. Training is one epoch over every tr
 rounds: each task trains a copy of the network on its part of the round's documents, and Spark
 averages the copies (McMahan et al., 2017). Only that average is collected.
 
-The network (see ``attention``) predicts symbols. The commonest subwords have a symbol each, and the
-others share the remaining symbols in proportion to their add-one counts in all training texts. So
-the probabilities of all subwords sum to 1, and a score is the log10 probability of the whole text.
+Each subword is a symbol of its own to the network (see ``attention``), in context and as target.
+The probabilities of all subwords sum to 1, and a score is the log10 probability of the whole text.
 """
 
 from __future__ import annotations
@@ -35,23 +34,20 @@ _FIRST_RATE, _LAST_RATE = 0.04, 0.004
 class LanguageModel:
     shape: Architecture
     parameters: np.ndarray
-    # Per subword id: its symbol, and the natural log of its share of that symbol.
+    # Per subword id: its symbol, which is its rank by frequency.
     symbols: np.ndarray
-    log_shares: np.ndarray
     dtype: str
     end_id: int
 
     @classmethod
     def untrained(cls, counts: np.ndarray, encoder: Encoder, shape: Architecture) -> LanguageModel:
         """The model that equals the add-one unigram of these subword counts."""
-        counts, side = counts + 1.0, shape.branches
         if len(counts) < shape.symbols:
             raise ValueError("the network has more symbols than the tokenizer has ids")
-        ranks, unshared = np.argsort(np.argsort(-counts, kind="stable")), shape.symbols - side
-        symbols = np.where(ranks < unshared, ranks, unshared + ranks % side).astype(np.int32)
-        totals = np.bincount(symbols, counts)
-        parameters, log_shares = shape.initial_parameters(totals), np.log(counts / totals[symbols])
-        return cls(shape, parameters, symbols, log_shares, encoder.dtype, encoder.end_id)
+        shape, by_rank = replace(shape, vocabulary=len(counts)), np.argsort(-counts, kind="stable")
+        parameters = shape.initial_parameters(counts[by_rank] + 1.0)
+        symbols = np.argsort(by_rank).astype(np.int32)
+        return cls(shape, parameters, symbols, encoder.dtype, encoder.end_id)
 
     def trained_on(self, encoded: DataFrame, rate: float) -> LanguageModel:
         """The average, weighted by their steps, of the copies that tasks train on ``ids``."""
@@ -62,12 +58,15 @@ class LanguageModel:
             for batch in arrays.sliced_by(batches, "ids"):
                 windows = self._windows(*arrays.from_binary(batch["ids"], self.dtype))
                 for some, counted in self._batches(windows, random.permutation(len(windows))):
-                    optimiser.step(network.run(some).gradient(counted), rate)
+                    prediction = network.run(some)
+                    optimiser.step_at(prediction.places(), prediction.gradient(counted), rate)
+            # Only changes are sent, so the subwords that a task never saw cost nothing.
             if steps := optimiser.steps:
-                yield _as_rows(np.append(network.parameters, 1.0) * steps)
+                yield _as_rows(np.append(network.parameters - self.parameters, 1.0) * steps)
 
         sums = _sum_over_tasks(encoded, train, len(self.parameters) + 1)
-        return replace(self, parameters=(sums[:-1] / sums[-1]).astype("f4")) if sums[-1] else self
+        change = sums[:-1] / max(sums[-1], 1)
+        return replace(self, parameters=(self.parameters + change).astype("f4"))
 
     def score(self, ids: Column | str) -> Column:
         """The log10 probability of a document's ``subword_ids``."""
@@ -85,8 +84,7 @@ class LanguageModel:
             (network.run(some).log_probabilities() * counted).sum(axis=1, dtype=np.float64)
             for some, counted in self._batches(windows, np.arange(len(windows)))
         ]
-        of_symbols = arrays.row_sums(np.concatenate(by_window), windows.offsets)
-        return (of_symbols + arrays.row_sums(self.log_shares.take(ids), offsets)) / math.log(10)
+        return arrays.row_sums(np.concatenate(by_window), windows.offsets) / math.log(10)
 
     def _windows(self, ids: np.ndarray, offsets: np.ndarray) -> Windows:
         return Windows(self.symbols.take(ids), offsets, self.symbols[self.end_id], self.shape)
