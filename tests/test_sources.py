@@ -35,6 +35,27 @@ def test_feeds_of_any_format_are_one_bag_of_rows(spark, tmp_path):
     assert together.drop("feed").subtract(rows).isEmpty()
 
 
+@pytest.mark.parametrize(("kind", "lacking"), [("parquet", 0), ("parquet", 1), ("orc", 0)])
+def test_columns_that_one_file_lacks_are_read_from_the_others(spark, tmp_path, kind, lacking):
+    columns = ["transaction_key", "pos_sales_amt", "note"]
+    rows = sales(spark, [sale(transaction_key=7, pos_sales_amt=-5)]).withColumn("note", F.lit("x"))
+    for number in range(2):
+        own = rows.drop(*columns) if number == lacking else rows
+        own.coalesce(1).write.save(str(tmp_path / f"delivery-{number}"), kind)
+    feed = Feed("feed", str(tmp_path), kind, {"recursiveFileLookup": "true"})
+    read = feed.read(spark, extras={"note": rows.schema["note"]})
+    assert_rows(read.select(columns), [(7, Decimal(-5), "x"), (None, None, None)])
+    assert set(feed.delivered_schema(spark).names) == set(rows.columns)
+
+
+def test_files_that_disagree_about_a_type_still_give_all_their_columns(spark, tmp_path):
+    files = [["1L AS transaction_key", "1 AS note"], ["2 AS transaction_key", "'x' AS note"]]
+    for number, cells in enumerate([*files, ["3L AS transaction_key", "0.5D AS discount"]]):
+        spark.range(1).selectExpr(*cells).coalesce(1).write.parquet(f"{tmp_path}/market=X{number}")
+    read = Feed("feed", str(tmp_path)).read(spark).select("transaction_key", "market", "discount")
+    assert_rows(read, [(1, "X0", None), (2, "X1", None), (3, "X2", 0.5)])
+
+
 def test_each_market_can_have_views_of_its_own_with_columns_of_its_own(spark, tmp_path):
     rows = sales(spark, [sale(store=None)]).drop("market")
     rows.createOrReplaceTempView("sales_of_XA")

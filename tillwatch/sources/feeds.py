@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import zip_longest
+from itertools import chain, zip_longest
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,23 +70,32 @@ class Feed:
         A column that was not delivered is null. One of another type is converted, and null where a
         value does not fit. ``with_files`` adds the ``FILE_VERSION``, null for other sources.
         """
-        extras, reader = extras or {}, spark.read.options(**self.options)
+        extras, lacking, reader = extras or {}, {}, spark.read.options(**self.options)
         if self.format in TEXT_FORMATS:
             named = {own.name: T.StructField(own.name, schemas.TEXT) for own in extras.values()}
             reader = reader.schema(T.StructType([*schemas.FEED, *named.values()]))
         elif self.format in FILE_FORMATS:
-            reader = reader.schema(delivered or self.delivered_schema(spark))
+            delivered = delivered or self.delivered_schema(spark)
+            known = {name.lower() for name in delivered.names}
+            lacking = {own.name: own for own in schemas.FEED if own.name not in known}
+            reader = reader.schema(T.StructType([*delivered, *lacking.values()]))
         rows = self._load(reader)
         own_types = {name.lower(): kind for name, kind in rows.dtypes}
         columns = {own.name: own for own in schemas.FEED} | dict(extras)
         cells = {name: _converted(own, own_types) for name, own in columns.items()}
         for own, cell in zip(FILE_VERSION, _FILE_METADATA) if with_files else ():
             cells[own.name] = cell if self.format in FILE_FORMATS else _converted(own, {})
-        return self._completed(_select(rows, cells), has_ids="transaction_key" in own_types)
+        has_ids = "transaction_key" in own_types.keys() - lacking.keys()
+        return self._completed(_select(rows, cells), has_ids)
 
     def delivered_schema(self, spark: SparkSession) -> T.StructType:
-        """The schema that the source itself reports, or before its first file the declared one."""
+        """The schema that the source itself reports, or before its first file the declared one.
+
+        A Parquet or ORC feed has the columns of all its files, which are null where one lacks them.
+        """
         try:
+            if self.format in FILE_FORMATS and self.format not in TEXT_FORMATS:
+                return self._merged_schema(spark, [self.source])
             return self._load(spark.read.options(**self.options)).schema
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
@@ -128,6 +138,23 @@ class Feed:
             )
         )
 
+    def _merged_schema(self, spark: SparkSession, paths: list[str]) -> T.StructType:
+        """The columns of all files. Where they disagree about a type, the first file's holds."""
+        reader = spark.read.option("mergeSchema", True).options(**self.options)
+        try:
+            return reader.load(paths, self.format).schema
+        except (Py4JJavaError, PySparkException) as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+        # Spark merges no unequal types, though it can read narrower ones and skips unused columns.
+        first = reader.option("mergeSchema", False).load(paths, self.format)
+        files = sorted(map(unquote, first.inputFiles()))
+        halves = files[: len(files) // 2], files[len(files) // 2 :]
+        columns = {}
+        for own in chain(first.schema, *[self._merged_schema(spark, half) for half in halves]):
+            columns.setdefault(own.name.lower(), own)
+        return T.StructType(list(columns.values()))
+
     def _storage_paths(self, spark: SparkSession) -> list[str]:
         """The folder of a catalog table, or else the files behind a view or a connector."""
         if self.format == CATALOG_TABLE:
