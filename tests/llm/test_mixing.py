@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,12 @@ def test_the_blocks_hold_the_words_taken_in_shards_of_mixed_sources(mix, usage):
     assert len({counts["big"] for counts in early}) > 2
 
 
+def test_only_words_that_reach_a_block_count_as_taken(mix):
+    partial = replace(mix, corpus=mix.corpus.where("source = 'small'"))
+    taken = partial.usage().groupBy("source").sum("taken")
+    assert_rows(taken, [("big", 0), ("small", TARGETS["small"]), (None, 0)])
+
+
 def test_the_seed_decides_the_mix_and_the_partitioning_does_not(spark, usage):
     reordered = documents(spark, ROWS[::-1]).repartition(3)
     assert_rows(plan(reordered).usage(), rows_of(usage))

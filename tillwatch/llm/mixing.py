@@ -33,7 +33,7 @@ _DRAWS_PER_TASK, _MAX_TASKS = 32_768, 20_000
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix. Its tables are narrow; texts move only if ``blocks`` or ``documents`` ask."""
+    """A planned mix. Its tables are narrow; texts move only when a result is asked for."""
 
     corpus: DataFrame
     block_words: int
@@ -45,11 +45,16 @@ class Mix:
     draws: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per row: its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Per row: its ``size``, its source's size and ``target``, and the words ``taken``.
+
+        The blocks are built for this, and the words are counted in them.
+        """
         shown = ["doc_id", "size", "source_size", "target"]
-        overlap = F.expr("least(offset + size, length) - greatest(offset, 0)")
-        taken = F.sum(F.when(F.col("length").isNotNull() & (overlap > 0), overlap).otherwise(0))
-        drawn = self._pieces().join(self.draws, ["source_id", "block"], "left")
+        spans = "transform(spans, s -> struct(s.offset AS offset, size(s.words) AS held))"
+        built = self._filled().withColumns({"length": F.size("words"), "spans": F.expr(spans)})
+        held = built.select("source_id", "block", "length", F.inline("spans"))
+        taken = F.expr("sum(greatest(least(held, length - greatest(offset, 0)), 0))")
+        drawn = self._pieces().join(held, ["source_id", "block", "offset"], "left")
         used = drawn.groupBy(*shown, "source", "start").agg(taken.alias("taken"))
         wordless = self.layout.where("size = 0").withColumn("taken", F.col("size"))
         columns = [*shown, "taken", "source"]
@@ -57,20 +62,7 @@ class Mix:
 
     def blocks(self) -> DataFrame:
         """The mix itself: per ``shard`` and ``slot``, a block's ``source`` and ``words``."""
-        digest = frames.row_digest(self.corpus).alias("digest")
-        texts = self.corpus.groupBy("doc_id", digest, "text").agg(F.count("*").alias("rows"))
-        skipped = F.greatest(-F.col("offset"), F.lit(0))
-        room = self.block_words - F.greatest("offset", F.lit(0))
-        span = F.slice("words", (skipped + 1).cast("int"), room.cast("int")).alias("span")
-        located = lookup_join(self.layout, texts, ["doc_id", "digest"], size="rows")
-        blocks = (
-            self._pieces(located.withColumn("words", frames.words_of("text")))
-            .groupBy("source", "source_id", "block")
-            .agg(F.sort_array(F.collect_list(F.struct("offset", span))).alias("spans"))
-        )
-        words = F.slice(F.flatten("spans.span"), 1, F.col("length").cast("int")).alias("words")
-        drawn = blocks.join(self.draws, ["source_id", "block"])
-        return drawn.select("shard", "slot", "source", "block", words)
+        return self._filled().select("shard", "slot", "source", "block", "words")
 
     def documents(self) -> DataFrame:
         """The mix in whole rows of the corpus, for steps that must not see cut texts.
@@ -88,6 +80,27 @@ class Mix:
         decisions = votes.groupBy(*keys).agg(F.count("place").alias("times"))
         return frames.repeat_documents(self.corpus, decisions)
 
+    def _filled(self) -> DataFrame:
+        """Each draw with its ``words``, and its block's ``spans``, of which a document has one."""
+        digest = frames.row_digest(self.corpus).alias("digest")
+        texts = self.corpus.groupBy("doc_id", digest, "text").agg(F.count("*").alias("rows"))
+        skipped = F.greatest(-F.col("offset"), F.lit(0))
+        room = self.block_words - F.greatest("offset", F.lit(0))
+        span = F.slice("words", (skipped + 1).cast("int"), room.cast("int"))
+        located = lookup_join(self.layout, texts, ["doc_id", "digest"], size="rows")
+        # Spans travel as text, which is far smaller than an array, and once for both later steps.
+        blocks = (
+            self._pieces(located.withColumn("words", frames.words_of("text")))
+            .select("source", "source_id", "block", "offset", F.concat_ws(" ", span).alias("text"))
+            .repartition("source_id", "block")
+            .groupBy("source_id", "block", "source")
+            .agg(F.sort_array(F.collect_list(F.struct("offset", "text"))).alias("spans"))
+        )
+        spans = "transform(spans, s -> struct(s.offset AS offset, split(s.text, ' ') AS words))"
+        words = F.slice(F.flatten("spans.words"), 1, F.col("length").cast("int"))
+        drawn = blocks.join(self.draws, ["source_id", "block"])
+        return drawn.withColumn("spans", F.expr(spans)).withColumn("words", words)
+
     def _pieces(self, layout: DataFrame | None = None) -> DataFrame:
         """Each document once per ``block`` that it lies in, with its ``offset`` from that block."""
         ends = [F.col("start"), F.col("start") + F.col("size") - 1]
