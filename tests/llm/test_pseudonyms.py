@@ -66,6 +66,20 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_shape(kind, value):
     assert replace_values(value, b"another key")[0] not in pseudonym
 
 
+@pytest.mark.parametrize("length", [512, 513, 2_000])
+@pytest.mark.parametrize(
+    ("lead", "unit", "end"),
+    [("token=", "0a1F", "0"), ("token=", "Up+/7", "z"), ("token=", "0a", "z"), ("sk-", "x", "y")],
+)
+def test_a_secret_of_any_length_is_replaced_whole(lead, unit, end, length):
+    # These secrets are made up for the test.
+    text = lead + (unit * length)[: length - 1] + end
+    pseudonym, kinds = replace_values(text, KEY)
+    assert kinds == ["secret"] and shape(pseudonym) == shape(text)
+    assert all(text[at : at + 24] != pseudonym[at : at + 24] for at in range(len(text) - 23))
+    assert replace_values(pseudonym, KEY, undo=True) == (text, ["secret"])
+
+
 def test_values_side_by_side_are_replaced_as_they_are_alone():
     alone = {value: replace_values(value, KEY)[0] for _, value in VALUES}
     for one in alone:

@@ -49,6 +49,9 @@ _SECRET_NAME = r"\w{0,40}(?i:token|secret|password|passwd|(?:api|access)[_-]?key
 _ASSIGNED = rf"""{_SECRET_NAME}["']? {{0,8}}(?:[=:] {{0,8}}["']|= {{0,8}})"""
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[opsur]_|sk-|[sr]k_live_|xox[abps]-)"
 
+# Numbering a value costs the square of its length, so longer secrets are replaced in chunks.
+_CHUNK_CHARACTERS = 512
+
 # Every value that is looked for holds one of these, so other lines need no closer look.
 _HINT = re.compile(r"[0-9@=:_-]|A[KS]IA|AIza")
 
@@ -153,12 +156,14 @@ def _is_not_hex(value: str) -> bool:
     return bool(value.strip(string.hexdigits))
 
 
+_HEX_SECRET = Format("secret", r"[0-9a-fA-F]{8,}(?![\w+/-])", _hex_digits, lead=_ASSIGNED)
+
 # Where several fit at the same place, the first valid one counts.
 FORMATS = (
     Format("email", r"\w[\w.%+'-]{0,127}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}", _mailbox),
-    Format("secret", r"[0-9a-fA-F]{8,512}(?![\w+/-])", _hex_digits, lead=_ASSIGNED),
-    Format("secret", r"[A-Za-z0-9_+/-]{8,512}", _characters, _is_not_hex, lead=_ASSIGNED),
-    Format("secret", r"[A-Za-z0-9_-]{16,512}", _characters, lead=_KEY_PREFIX),
+    _HEX_SECRET,
+    Format("secret", r"[A-Za-z0-9_+/-]{8,}", _characters, _is_not_hex, lead=_ASSIGNED),
+    Format("secret", r"[A-Za-z0-9_-]{16,}", _characters, lead=_KEY_PREFIX),
     Format("iban", r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", _account, is_iban),
     Format("iban", r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?", _account, is_iban),
     Format("card", r"[2-6][0-9]{12,18}", _card_digits, passes_luhn),
@@ -213,7 +218,7 @@ def replace_values(text: str, key: bytes, undo: bool = False) -> tuple[str, list
     for line in text.splitlines(keepends=True):
         done = 0
         for form, start, end in _find_values(line) if _HINT.search(line) else ():
-            parts += [line[done:start], _next_value(form, line[start:end], key, -1 if undo else 1)]
+            parts += [line[done:start], _pseudonym(form, line[start:end], key, -1 if undo else 1)]
             kinds.append(form.kind)
             done = end
         parts.append(line[done:])
@@ -231,12 +236,26 @@ def _find_values(line: str) -> Iterator[tuple[Format, int, int]]:
                 break
 
 
-def _next_value(form: Format, value: str, key: bytes, step: int) -> str:
+def _pseudonym(form: Format, value: str, key: bytes, step: int) -> str:
+    """The next value, or for a long secret the next of each of its nearly equal chunks."""
+    count = math.ceil(len(value) / _CHUNK_CHARACTERS)
+    if form.kind != "secret" or count == 1:
+        return _next_value(form, value, key, form.kind, step)
+    chunks = []
+    for number in range(count):
+        chunk = value[number * len(value) // count : (number + 1) * len(value) // count]
+        # Hexadecimal chunks stay so and no others become so, or undoing would misread the whole.
+        own = form if form.is_valid(chunk) else _HEX_SECRET
+        chunks.append(_next_value(own, chunk, key, f"{form.kind}:{len(value)}:{number}", step))
+    return "".join(chunks)
+
+
+def _next_value(form: Format, value: str, key: bytes, tweak: str, step: int) -> str:
     """The valid value of the same shape that follows or precedes this one in the secret order."""
     fields, number = form.fields(value), 0
     for start, end, choices in fields:
         number = number * len(choices) + choices.index(value[start:end])
-    order = Feistel(key, form.kind, math.prod(len(choices) for _, _, choices in fields))
+    order = Feistel(key, tweak, math.prod(len(choices) for _, _, choices in fields))
     place = order.forward(number)
     while True:
         place = (place + step) % order.size
