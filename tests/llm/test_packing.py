@@ -83,6 +83,14 @@ def test_evolution_needs_fewer_sequences_than_best_fit_decreasing(spark):
     assert count_sound_sequences(placed, 1_024) < 0.97 * best_fit_decreasing(lengths, 1_024)
 
 
+def test_evolution_saves_as_much_on_a_problem_of_full_size(spark):
+    lengths = np.random.default_rng(0).integers(250, 500, Packer().problem_pieces)
+    placed = records(Packer().pack(frame(spark, "length long", [(n,) for n in lengths.tolist()])))
+    assert Counter(piece["length"] for piece in placed) == Counter(lengths.tolist())
+    [best_fit] = Island(lengths, 1_024, [0]).founders(1)
+    assert count_sound_sequences(placed, 1_024) < 0.97 * (best_fit.max() + 1)
+
+
 def test_odd_documents_come_back_whole_from_their_sequences(spark):
     rows = [*ODD_ROWS, (20, " a" * 63, "a"), (21, " a" * 64, "a"), (22, " a" * 127, "a")]
     rows += [(n, prose(n, n % 30), "a") for n in range(100, 200)]

@@ -6,6 +6,7 @@ whole bins, not items. A packing is an array of each item's bin, numbered from 0
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -14,6 +15,7 @@ _LOOSE = -1
 _INJECTED_BINS = 12
 _DISSOLVED_BINS = 12
 _EXCHANGE_PASSES = 3
+_PART_ITEMS = 512
 
 
 class Island:
@@ -46,6 +48,27 @@ class Island:
             ranked[self.cost(child)] = child
         return [ranked[cost] for cost in sorted(ranked)[:size]]
 
+    def refine(self, packing: np.ndarray, size: int, children: int) -> np.ndarray:
+        """Deal all bins into small parts, and breed each part with that many children of its own.
+
+        A child changes only a few bins, so this is what makes the effort grow with the problem.
+        A part that is at its lower bound stays as it is, and no part gets worse.
+        """
+        bins = packing.max() + 1
+        parts = min(math.ceil(len(packing) / _PART_ITEMS), bins // _DISSOLVED_BINS)
+        if parts <= 1 or bins <= self.fewest_bins:
+            return packing
+        homes = (self.random.permutation(bins) % parts)[packing]
+        refined, used = np.empty_like(packing), 0
+        for items in np.split(np.argsort(homes, kind="stable"), np.bincount(homes).cumsum()[:-1]):
+            part = Island(self.lengths[items], self.capacity, [self.random.integers(2**63)])
+            best = _renumber(packing[items])
+            if best.max() + 1 > part.fewest_bins:
+                best = part.evolve([best, *part.founders(size)], size, children)[0]
+            refined[items] = used + best
+            used += best.max() + 1
+        return refined
+
     def cost(self, packing: np.ndarray) -> tuple[int, int]:
         """Fewer bins are better, and then uneven fills, since a nearly empty bin may yet vanish."""
         fills = self._fills(packing)

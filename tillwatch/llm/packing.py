@@ -148,7 +148,9 @@ class Packer:
             parents.sort(key=np.ndarray.tobytes)
         else:
             parents = island.founders(self.population)
-        survivors = island.evolve(parents, self.population, self.children_per_epoch)
+        effort = self.population, self.children_per_epoch
+        parents.append(island.refine(min(parents, key=island.cost), *effort))
+        survivors = island.evolve(parents, *effort)
         packings = [*(survivors if epoch + 1 < self.epochs else []), survivors[0]]
         homes = [number] * (len(packings) - 1) + [(number + 1) % self.islands]
         bins, spread = zip(*map(island.cost, packings))
