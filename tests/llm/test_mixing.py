@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from contextlib import suppress
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, records, words_in
 from tillwatch.llm.mixing import mix_sources, named_weights, permute, repeating_weights
+from tillwatch.runtime import shared_folder
 
 # Every word says where it comes from. The sources have 2,000, 500 and 500 words.
 ROWS = [
@@ -28,6 +31,18 @@ def plan(corpus, seed=0):
     return mix_sources(corpus, named_weights(WEIGHTS), 1.2, max_epochs=2, seed=seed, **sizes)
 
 
+def scratch_files(spark) -> dict[Path, int]:
+    """The size of each shuffle and checkpoint file that the session holds."""
+    local = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for folder in [*local, shared_folder(spark).removeprefix("file:")]:
+        for file in filter(Path.is_file, Path(folder).rglob("*")):
+            # Spark removes the files of earlier jobs in the background.
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
 @pytest.fixture(scope="module")
 def mix(spark):
     return plan(documents(spark, ROWS))
@@ -103,6 +118,31 @@ def test_odd_rows_are_all_taken_twice_when_the_budget_allows(spark):
     assert_rows(mix.documents().select("doc_id", "text", "source"), with_words * 2)
 
 
+@pytest.mark.usefixtures("at_both_sizes")
+def test_rows_that_repeat_or_share_an_id_each_bring_their_own_words(spark):
+    rows = ODD_ROWS + [(None, "a hot row", "a")] * 20 + [(None, "another one", None)] * 9
+    rows += [(10, "not quite hot", "b")] * 8
+    mix = mix_sources(documents(spark, rows), repeating_weights([1]), block_words=7)
+    held = Counter(word for block in records(mix.blocks()) for word in block["words"])
+    assert held == Counter(word for _, text, _ in rows for word in words_in(text))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("distinct", [400, 300])
+def test_building_the_blocks_writes_the_texts_to_disk_only_twice(spark, distinct):
+    # Hashes stand in for words because they do not compress.
+    words = "transform(sequence(1, 200), place -> sha2(concat(doc_id, '.', place), 256))"
+    corpus = spark.range(400).selectExpr(f"id % {distinct} AS doc_id", "'a' AS source")
+    corpus = corpus.withColumn("text", F.array_join(F.expr(words), " "))
+    [(text_bytes,)] = rows_of(corpus.select(F.sum(F.octet_length("text"))))
+
+    earlier = scratch_files(spark)
+    usage = mix_sources(corpus, named_weights({"a": 1})).usage()
+    assert [row["taken"] for row in records(usage)] == [200] * 400
+    written = sum(size for file, size in scratch_files(spark).items() if file not in earlier)
+    assert 0.9 < written / text_bytes < 2.2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, "a"), (2, "left out", "b")]])
 def test_a_mix_of_nothing_takes_nothing(spark, rows):
     usage = mix_sources(documents(spark, rows), named_weights({"a": 1})).usage()

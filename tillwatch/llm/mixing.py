@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch import tuning
 from tillwatch.llm import frames
 from tillwatch.operators.joins import lookup_join, measure_for_join
 from tillwatch.operators.running import running_total
@@ -82,15 +83,12 @@ class Mix:
 
     def _filled(self) -> DataFrame:
         """Each draw with its ``words``, and its block's ``spans``, of which a document has one."""
-        digest = frames.row_digest(self.corpus).alias("digest")
-        texts = self.corpus.groupBy("doc_id", digest, "text").agg(F.count("*").alias("rows"))
         skipped = F.greatest(-F.col("offset"), F.lit(0))
         room = self.block_words - F.greatest("offset", F.lit(0))
         span = F.slice("words", (skipped + 1).cast("int"), room.cast("int"))
-        located = lookup_join(self.layout, texts, ["doc_id", "digest"], size="rows")
         # Spans travel as text, which is far smaller than an array, and once for both later steps.
         blocks = (
-            self._pieces(located.withColumn("words", frames.words_of("text")))
+            self._pieces(self._located().withColumn("words", frames.words_of("text")))
             .select("source", "source_id", "block", "offset", F.concat_ws(" ", span).alias("text"))
             .repartition("source_id", "block")
             .groupBy("source_id", "block", "source")
@@ -98,9 +96,29 @@ class Mix:
         )
         spans = "transform(spans, s -> struct(s.offset AS offset, split(s.text, ' ') AS words))"
         words = F.slice(F.flatten("spans.words"), 1, F.col("length").cast("int"))
-        drawn = blocks.join(self.draws, ["source_id", "block"])
+        # Left to itself, Spark would either broadcast all draws or sort the blocks, texts and all.
+        drawn = blocks.join(self.draws.hint("shuffle_hash"), ["source_id", "block"])
         return drawn.withColumn("spans", F.expr(spans)).withColumn("words", words)
 
+    def _located(self) -> DataFrame:
+        """The layout with each document's ``text``.
+
+        A single shuffle of the texts both merges repeated rows and takes them to their places.
+        Rows with too many copies for one task are looked up apart.
+        """
+        # Null ids are equal within a struct. Unlike ``<=>``, it lets the join reuse the shuffle.
+        key = F.struct("doc_id", frames.row_digest(self.corpus).alias("digest"))
+        texts = self.corpus.select(key.alias("key"), "text")
+        places = self.layout.withColumn("key", F.struct("doc_id", "digest"))
+        is_hot = F.col("copies") > tuning.HOT_GROUP_ROWS.of(places)
+        located = places.where(~is_hot).join(texts.dropDuplicates(["key"]), "key")
+        hot = places.where(is_hot)
+        if hot.isEmpty():
+            return located
+        hot_texts = lookup_join(texts, hot.groupBy("key").count(), ["key"], size="count")
+        spread = lookup_join(hot, hot_texts.dropDuplicates(["key"]), ["key"], size="count")
+        return located.unionByName(spread.drop("count"))
+
     def _pieces(self, layout: DataFrame | None = None) -> DataFrame:
         """Each document once per ``block`` that it lies in, with its ``offset`` from that block."""
         ends = [F.col("start"), F.col("start") + F.col("size") - 1]
